@@ -1,0 +1,296 @@
+"""Linear and logistic regression with their uncertainty, diagnostics and influence measures."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deskscope.functions.aggregates import row_count, varies
+from deskscope.functions.distributions import SMALLEST_P_VALUE, chi_square_p, t_critical, t_p, z_critical
+from deskscope.functions.numeric import add_up, all_finite, interval, named, or_zero, ratio, square
+from deskscope.functions.samples import dagostino_k_squared
+from deskscope.operators.core.joins import salted_join
+from deskscope.operators.core.least_squares import (
+    NEGLIGIBLE_SHARE,
+    LinearFit,
+    Moments,
+    collect_moments,
+    fit_least_squares,
+    linear_combination,
+    with_inference,
+)
+from deskscope.operators.core.logistic import fit_logistic
+from deskscope.operators.core.ordering import with_position, with_previous
+from deskscope.operators.core.percentiles import accumulate, centred_rank, value_counts
+from deskscope.operators.core.reshape import METRIC, VALUE, rows_of
+from deskscope.session import concurrently, small_frame
+
+# Studentized residuals beyond these sizes mark outliers and extreme outliers.
+OUTLIER_SIZE = 2.5
+EXTREME_SIZE = 3.5
+
+
+def _fit_lines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The least-squares line of ``y`` on ``x`` for each key with three points and spread in both."""
+    sums = points.groupBy(*keys).agg(
+        row_count().alias("n"),
+        F.avg("x").alias("mean_x"),
+        F.avg("y").alias("mean_y"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.min("x").alias("min_x"),
+        F.max("x").alias("max_x"),
+        (varies("x") & varies("y")).alias("has_spread"),
+    )
+    slope = ratio("sxy", "sxx")
+    explained = ratio(slope * F.col("sxy"), "syy")
+    r_squared = F.when(explained < 1 - NEGLIGIBLE_SHARE, explained).otherwise(1.0)
+    return sums.where(F.col("has_spread") & (F.col("n") > 2)).withColumns(
+        {
+            "slope": slope,
+            "intercept": F.col("mean_y") - slope * F.col("mean_x"),
+            "r_squared": r_squared,
+            "residual_std": F.sqrt((1 - r_squared) * F.col("syy") / (F.col("n") - 2)),
+        }
+    )
+
+
+def _points(frame: DataFrame, keys: Sequence[str], outcome: str, predictor: str) -> DataFrame:
+    axes = {"x": F.col(predictor).cast("double"), "y": F.col(outcome).cast("double")}
+    return frame.where(all_finite([predictor, outcome])).select(*keys, *named(axes))
+
+
+def simple_regressions(
+    frame: DataFrame, keys: Sequence[str], outcome: str, predictor: str, alpha: float = 0.05
+) -> DataFrame:
+    """One line per key, with standard errors, the slope's test and interval, and the range of the residuals."""
+    points = _points(frame, keys, outcome, predictor)
+    lines = _fit_lines(points, keys).select(*keys, F.struct("*").alias("line"))
+    # Among points of equal height, the extreme residuals belong to the leftmost and the rightmost.
+    outermost = points.groupBy(*keys, "y").agg(F.min("x").alias("left"), F.max("x").alias("right"))
+    residuals = [F.col("y") - F.col("line.intercept") - F.col("line.slope") * F.col(end) for end in ("left", "right")]
+    fits = (
+        salted_join(outermost, lines, keys, spread_by=["y"])
+        .groupBy(*keys)
+        .agg(
+            F.first("line").alias("line"),
+            F.min(F.least(*residuals)).alias("residual_min"),
+            F.max(F.greatest(*residuals)).alias("residual_max"),
+        )
+        .select("line.*", "residual_min", "residual_max")
+        .withColumn("critical", t_critical(F.col("n") - 2, alpha))
+    )
+    n, residual_std = F.col("n"), F.col("residual_std")
+    slope_error = residual_std / F.sqrt("sxx")
+    return fits.select(
+        *keys,
+        n,
+        "slope",
+        "intercept",
+        slope_error.alias("slope_se"),
+        (residual_std * F.sqrt(1 / n + square("mean_x") / F.col("sxx"))).alias("intercept_se"),
+        "r_squared",
+        (1 - (1 - F.col("r_squared")) * (n - 1) / (n - 2)).alias("adj_r_squared"),
+        F.coalesce(t_p(ratio("slope", slope_error), n - 2), F.lit(SMALLEST_P_VALUE)).alias("p_value"),
+        *interval("slope", F.col("critical") * slope_error, "slope_ci"),
+        residual_std,
+        "residual_min",
+        "residual_max",
+    )
+
+
+def prediction_intervals(
+    frame: DataFrame, keys: Sequence[str], outcome: str, predictor: str, alpha: float = 0.05
+) -> DataFrame:
+    """Where a new outcome is expected at each key's lowest, mean and highest value of the predictor."""
+    places = rows_of({"point": F.lit(name), "x": F.col(f"{name}_x")} for name in ("min", "mean", "max"))
+    lines = _fit_lines(_points(frame, keys, outcome, predictor), keys)
+    widening = F.sqrt(1 + 1 / F.col("n") + square(F.col("x") - F.col("mean_x")) / F.col("sxx"))
+    predicted = F.col("intercept") + F.col("slope") * F.col("x")
+    return (
+        lines.withColumn("critical", t_critical(F.col("n") - 2, alpha))
+        .select("*", places)
+        .select(
+            *keys,
+            "point",
+            F.col("x").alias(predictor),
+            predicted.alias("predicted"),
+            *interval(predicted, F.col("critical") * F.col("residual_std") * widening, "prediction"),
+        )
+    )
+
+
+def _fit(frame: DataFrame, outcome: str, predictors: Sequence[str]) -> tuple[Moments, LinearFit | None]:
+    moments = collect_moments(frame, [outcome, *predictors])
+    fit = fit_least_squares(moments, outcome, predictors)
+    return moments, fit if fit and fit.df > 0 else None
+
+
+def multiple_regression(frame: DataFrame, outcome: str, predictors: Sequence[str], alpha: float = 0.05) -> DataFrame:
+    """One row per term, with standardized weights and variance inflation; none if the fit isn't unique."""
+    moments, fit = _fit(frame, outcome, predictors)
+    terms = [
+        {
+            "term": term,
+            "n": fit.n,
+            "df": fit.df,
+            "coefficient": coefficient,
+            "std_error": fit.std_error(term),
+            "unit_variance": fit.unit_variances[term],
+            "squares": moments.scatter([term]).item() if term in predictors else None,
+            "total_squares": fit.total_squares,
+            "r_squared": fit.r_squared,
+        }
+        for term, coefficient in (fit.coefficients if fit else {}).items()
+    ]
+    schema = """term string, n bigint, df bigint, coefficient double, std_error double, unit_variance double,
+        squares double, total_squares double, r_squared double"""
+    unexplained = (1 - F.col("r_squared")) / F.col("df")
+    return with_inference(small_frame(frame.sparkSession, terms, schema), "coefficient", alpha).select(
+        "term",
+        "n",
+        "coefficient",
+        "std_error",
+        "t_statistic",
+        "p_value",
+        "ci_lower",
+        "ci_upper",
+        (F.col("coefficient") * F.sqrt(ratio("squares", "total_squares"))).alias("standardized"),
+        (F.col("unit_variance") * F.col("squares")).alias("vif"),
+        "r_squared",
+        (1 - unexplained * (F.col("n") - 1)).alias("adj_r_squared"),
+        ratio(F.col("r_squared") / len(predictors), unexplained).alias("f_statistic"),
+    )
+
+
+def classification_scores(scored: DataFrame) -> DataFrame:
+    """One row of scores for a ``probability`` of the boolean ``event``, predicted from 0.5 up.
+
+    The area under the ROC curve is exact: it is the events' rank sum, rescaled.
+    """
+    cells = accumulate(value_counts(scored, [], ["probability"], flags=["event"]), [METRIC])
+    cases, events = F.sum("n"), F.sum("event")
+    predicted, hits = (F.sum(F.when(F.col(VALUE) >= 0.5, F.col(name)).otherwise(0)) for name in ("n", "event"))
+    scores = {
+        "accuracy": 1 - (predicted + events - 2 * hits) / cases,
+        "precision_score": or_zero(ratio(hits, predicted)),
+        "recall_score": or_zero(ratio(hits, events)),
+        "f1_score": or_zero(ratio(2 * hits, predicted + events)),
+        "roc_auc": 0.5 + ratio(F.sum(F.col("event") * centred_rank()), events.cast("double") * (cases - events)),
+    }
+    return cells.agg(*named(scores))
+
+
+def logistic_regression(frame: DataFrame, event: str, predictors: Sequence[str], alpha: float = 0.05) -> DataFrame:
+    """One row per term for the boolean column ``event``; none if there is no unique finite fit.
+
+    Odds ratios are per standard deviation of a predictor, and the scores are measured on the fitted rows.
+    """
+    schema = """term string, n bigint, coefficient double, std_error double, odds_ratio double, ci_lower double,
+        ci_upper double, accuracy double, precision_score double, recall_score double, f1_score double,
+        roc_auc double"""
+    cases = frame.where(F.col(event).isNotNull() & all_finite(predictors))
+    terms = []
+    if fit := fit_logistic(cases, F.col(event), predictors):
+        scored = cases.select(F.col(event).alias("event"), fit.probability().alias("probability"))
+        scores = classification_scores(scored).first().asDict()
+        terms = [
+            {"term": term, "n": fit.n, "coefficient": value, "std_error": fit.std_errors[term], **scores}
+            for term, value in fit.coefficients.items()
+        ]
+    coefficient, margin = F.col("coefficient"), z_critical(alpha) * F.col("std_error")
+    odds = {"odds_ratio": coefficient, "ci_lower": coefficient - margin, "ci_upper": coefficient + margin}
+    return small_frame(frame.sparkSession, terms, schema).withColumns({name: F.exp(log) for name, log in odds.items()})
+
+
+def _with_residuals(frame: DataFrame, fit: LinearFit, outcome: str, predictors: Sequence[str]) -> DataFrame:
+    residual = F.col(outcome) - F.col("fitted") if fit.residual_squares else F.lit(0.0)
+    return frame.where(all_finite([outcome, *predictors])).withColumn("fitted", fit.fitted()).withColumn("residual", residual)
+
+
+def regression_diagnostics(frame: DataFrame, outcome: str, predictors: Sequence[str], order: str) -> DataFrame:
+    """One row on the residuals' normality, constant variance and autocorrelation along the unique ``order``."""
+    schema = """n bigint, residual_std double, skewness double, kurtosis double, breusch_pagan double,
+        goldfeld_quandt double, durbin_watson double"""
+    _, fit = _fit(frame, outcome, predictors)
+    found = [_measure_residuals(_with_residuals(frame, fit, outcome, predictors), fit, predictors, order)] if fit else []
+    jarque_bera = F.col("n") * (square("skewness") / 6 + square("kurtosis") / 24)
+    return small_frame(frame.sparkSession, found, schema).select(
+        "n",
+        "residual_std",
+        "skewness",
+        "kurtosis",
+        jarque_bera.alias("jarque_bera"),
+        chi_square_p(jarque_bera, 2).alias("jarque_bera_p"),
+        dagostino_k_squared("n", "skewness", "kurtosis").alias("dagostino_statistic"),
+        "breusch_pagan",
+        chi_square_p("breusch_pagan", len(predictors)).alias("breusch_pagan_p"),
+        "goldfeld_quandt",
+        "durbin_watson",
+    )
+
+
+def _measure_residuals(cases: DataFrame, fit: LinearFit, predictors: Sequence[str], order: str) -> dict:
+    residual = F.col("residual")
+
+    def shape() -> dict:
+        moments = {"residual_std": F.std(residual), "skewness": F.skewness(residual), "kurtosis": F.kurtosis(residual)}
+        return cases.agg(*named(moments)).first().asDict()
+
+    def breusch_pagan() -> float | None:
+        moments = collect_moments(cases.withColumn("squared", square(residual)), ["squared", *predictors])
+        explained = fit_least_squares(moments, "squared", predictors).r_squared
+        return None if explained is None else fit.n * explained
+
+    def goldfeld_quandt() -> float | None:
+        placed = with_position(cases.select("fitted", order, residual), [], ["fitted", order], "place")
+        is_upper = F.col("place") >= fit.n // 2
+        upper, lower = (F.var_pop(F.when(half, residual)) for half in (is_upper, ~is_upper))
+        return placed.agg(ratio(upper, lower)).first()[0]
+
+    def durbin_watson() -> float | None:
+        linked = with_previous(cases.select(order, residual), [], [order])
+        steps = F.sum(square(residual - F.col("previous.residual")))
+        return linked.agg(ratio(steps, F.sum(square(residual)))).first()[0]
+
+    checks = {check.__name__: check for check in (shape, breusch_pagan, goldfeld_quandt, durbin_watson)}
+    results = concurrently(cases.sparkSession, checks)
+    return {"n": fit.n, **results.pop("shape"), **results}
+
+
+def regression_influence(frame: DataFrame, outcome: str, predictors: Sequence[str], id_column: str) -> DataFrame:
+    """Each case's residual, leverage and Cook's distance, with flags for outliers and influential cases.
+
+    Leverage is taken from the predictors as given, without an intercept. It is the squared length of a row after
+    whitening, so the n-by-n hat matrix is never formed.
+    """
+    moments, fit = _fit(frame, outcome, predictors)
+    if fit is None:
+        measures = "fitted double, residual double, studentized double, leverage double, cooks_d double"
+        flags = "is_outlier boolean, is_extreme boolean, is_influential boolean"
+        return small_frame(frame.sparkSession, [], f"{id_column} {dict(frame.dtypes)[id_column]}, {measures}, {flags}")
+    means = moments.mean(predictors)
+    whitening = np.linalg.inv(np.linalg.cholesky(moments.scatter(predictors) + fit.n * np.outer(means, means)))
+    standardized = ratio("residual", (fit.residual_squares / (fit.n - 1)) ** 0.5)
+    limits = {
+        "is_outlier": F.abs("studentized") > OUTLIER_SIZE,
+        "is_extreme": F.abs("studentized") > EXTREME_SIZE,
+        "is_influential": F.col("cooks_d") > 4 / fit.n,
+    }
+    remainder = F.when(F.col("leverage") < 1 - NEGLIGIBLE_SHARE, 1 - F.col("leverage"))
+    return (
+        _with_residuals(frame, fit, outcome, predictors)
+        .select(
+            id_column,
+            "fitted",
+            "residual",
+            ratio(standardized, max(1 - 3 / fit.n, 0.0) ** 0.5).alias("studentized"),
+            add_up(square(linear_combination(predictors, weights)) for weights in whitening).alias("leverage"),
+        )
+        .withColumn("cooks_d", square(standardized) / len(predictors) * ratio("leverage", remainder))
+        .withColumns({name: F.coalesce(exceeds, F.lit(False)) for name, exceeds in limits.items()})
+    )
