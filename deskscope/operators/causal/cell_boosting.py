@@ -1,0 +1,76 @@
+"""The part of the refit bootstrap that runs inside a task: all four learners on one resample of the cells."""
+
+from __future__ import annotations
+
+from functools import partial
+
+import numpy as np
+
+
+def _leaves(bins: np.ndarray, gradient: np.ndarray, weight: np.ndarray, depth: int) -> np.ndarray:
+    """Each cell's leaf in a least-squares tree grown level by level. ``bins`` has one row per feature."""
+    width, cells = bins.max() + 1, np.arange(bins.shape[1])
+    leaf = np.zeros(len(cells), dtype=np.intp)
+    for level in range(depth):
+        slots = leaf * width + bins
+        left_sum, left_weight = (
+            np.stack([np.bincount(slot, values, width << level).reshape(-1, width) for slot in slots], 1).cumsum(2)
+            for values in (gradient, weight)
+        )
+        right_sum, right_weight = left_sum[..., -1:] - left_sum, left_weight[..., -1:] - left_weight
+        gain = left_sum**2 / np.maximum(left_weight, 1) + right_sum**2 / np.maximum(right_weight, 1)
+        gain = np.where(left_weight * right_weight > 0, gain, -1.0).reshape(len(gain), -1)
+        feature, cut = np.divmod(np.where(gain.max(1) < 0, width - 1, gain.argmax(1)), width)
+        leaf = 2 * leaf + (bins[feature[leaf], cells] > cut[leaf])
+    return leaf
+
+
+def boost(
+    bins: np.ndarray, total: np.ndarray, weight: np.ndarray, trees: int, depth: int, rate: float, logistic: bool = False
+) -> np.ndarray:
+    """Every cell's prediction from trees boosted on cells of ``weight`` cases whose targets add up to ``total``."""
+    mean = total.sum() / weight.sum()
+    score = np.full(len(weight), np.log(mean / (1 - mean)) if logistic else mean)
+    predicted = np.full(len(weight), mean)
+    for _ in range(trees):
+        gradient = total - weight * predicted
+        curvature = weight * predicted * (1 - predicted) if logistic else weight
+        leaf = _leaves(bins, gradient, weight, depth)
+        score += rate * (np.bincount(leaf, gradient) / np.maximum(np.bincount(leaf, curvature), 1e-12))[leaf]
+        predicted = 1 / (1 + np.exp(-score)) if logistic else score
+    return predicted
+
+
+def average_effects(
+    bins: np.ndarray,
+    treatment: np.ndarray,
+    outcome: np.ndarray,
+    drawn: np.ndarray,
+    propensity_bounds: tuple[float, float],
+    score_percentiles: tuple[float, float],
+    **boosting,
+) -> dict[str, float]:
+    """Each learner's average effect when every row, a column of ``bins``, is ``drawn`` so many times."""
+    grid, cell = np.unique(bins, axis=1, return_inverse=True)
+    grid, cell, fit = np.ascontiguousarray(grid), cell.ravel(), partial(boost, **boosting)
+    n0, n1 = (np.bincount(cell, drawn * (treatment == arm)) for arm in (0, 1))
+    y0, y1 = (np.bincount(cell, drawn * outcome * (treatment == arm)) for arm in (0, 1))
+    if not (n0.any() and n1.any()):
+        return {}
+    with_arm = np.vstack([np.tile(grid, 2), np.repeat([0, 1], len(n0))])
+    joint_mu0, joint_mu1 = np.split(fit(with_arm, np.concatenate([y0, y1]), np.concatenate([n0, n1])), 2)
+    mu0, mu1, propensity = fit(grid, y0, n0), fit(grid, y1, n1), fit(grid, n1, n0 + n1, logistic=True)
+    tau0, tau1 = fit(grid, n0 * mu1 - y0, n0), fit(grid, y1 - n1 * mu0, n1)
+
+    bounded = np.clip(propensity, *propensity_bounds)[cell]
+    correction = np.where(treatment == 1, (outcome - mu1[cell]) / bounded, (mu0[cell] - outcome) / (1 - bounded))
+    scores = (mu1 - mu0)[cell] + correction
+    order = scores.argsort()
+    limits = scores[order][np.searchsorted(drawn[order].cumsum(), np.multiply(score_percentiles, drawn.sum()))]
+    effects = {
+        "s_learner": (joint_mu1 - joint_mu0)[cell],
+        "t_learner": (mu1 - mu0)[cell],
+        "x_learner": (propensity * tau0 + (1 - propensity) * tau1)[cell],
+        "dr_learner": np.clip(scores, *limits),
+    }
+    return {name: float(np.average(effect, weights=drawn)) for name, effect in effects.items()}

@@ -1,0 +1,94 @@
+"""The uncertainty of the learners' average effects, including that of fitting their models.
+
+Hundreds of refits can't each be a series of Spark jobs. Instead the cases are aggregated once, by feature bins,
+arm and a fine bin of the outcome, and the resamples are dealt out to tasks that refit on those cells.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deskscope.functions.aggregates import row_count
+from deskscope.functions.numeric import interval
+from deskscope.operators.causal import cell_boosting
+from deskscope.operators.causal.cell_boosting import average_effects
+from deskscope.operators.causal.learners import (
+    LEARNING_RATE,
+    PROPENSITY_BOUNDS,
+    SCORE_PERCENTILES,
+    BinnedCases,
+    Boosting,
+    with_quantile_bins,
+)
+from deskscope.session import checkpointed, ship_with_tasks
+
+REFIT_BOOSTING = Boosting(trees=50, depth=3)
+
+# The cuts between outcome bins, closer in the tails. A resample sees a cell's mean in place of its outcomes,
+# which hides about one percent of a bell-shaped outcome's variance.
+OUTCOME_CUTS = (0.001, 0.01, 0.03, 0.06, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.94, 0.97, 0.99, 0.999)
+
+# What one task may hold. Four features stay below this for any number of cases if a category has few values.
+MAX_CELLS = 20_000_000
+
+ship_with_tasks(cell_boosting)
+
+
+def resampled_effects(binned: BinnedCases, resamples: int = 100, boosting: Boosting = REFIT_BOOSTING) -> DataFrame:
+    """Each learner's ``ate`` in every ``resample``; resample 0 is the cases as they are."""
+    bins = list(binned.bins)
+    cell = [*bins, "treatment", "outcome_bin"]
+    cells = checkpointed(
+        with_quantile_bins(binned.cases, ["outcome"], OUTCOME_CUTS)
+        .groupBy(*cell)
+        .agg(row_count().alias("cases"), F.avg("outcome").alias("outcome"))
+    )
+    if (cell_count := cells.count()) > MAX_CELLS:
+        raise ValueError(f"These features make {cell_count} cells, but a refit holds {MAX_CELLS}; use fewer features")
+    tasks = min(resamples + 1, cells.sparkSession.sparkContext.defaultParallelism)
+    settings = {"trees": boosting.trees, "depth": boosting.depth, "rate": LEARNING_RATE}
+    seed = boosting.seed
+
+    def refit(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
+        table = table.sort_values(cell)
+        sizes, results = table["cases"].to_numpy(), []
+        for resample in range(key[0], resamples + 1, tasks):
+            random = np.random.default_rng([seed, resample])
+            drawn = random.multinomial(sizes.sum(), sizes / sizes.sum()) if resample else sizes
+            kept = table[drawn > 0]
+            columns = kept[bins].to_numpy(np.intp).T, kept["treatment"].to_numpy(), kept["outcome"].to_numpy()
+            effects = average_effects(*columns, drawn[drawn > 0], PROPENSITY_BOUNDS, SCORE_PERCENTILES, **settings)
+            results += [(resample, learner, ate) for learner, ate in effects.items()]
+        return pd.DataFrame(results, columns=["resample", "learner", "ate"])
+
+    return (
+        cells.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        .repartitionById(tasks, "task")
+        .groupBy("task")
+        .applyInPandas(refit, "resample int, learner string, ate double")
+    )
+
+
+def refit_bootstrap(
+    binned: BinnedCases, resamples: int = 100, boosting: Boosting = REFIT_BOOSTING, z: float = 1.96
+) -> DataFrame:
+    """Each learner's average effect, with the standard error and interval that refitting on resamples gives.
+
+    A resample that happens to lack an arm can't be fitted and isn't counted in ``resamples``.
+    """
+    is_original = F.col("resample") == 0
+    resampled = F.when(~is_original, F.col("ate"))
+    return (
+        resampled_effects(binned, resamples, boosting)
+        .groupBy("learner")
+        .agg(
+            F.count(resampled).alias("resamples"),
+            F.max(F.when(is_original, F.col("ate"))).alias("ate"),
+            F.avg(resampled).alias("resampled_mean"),
+            F.stddev_samp(resampled).alias("ate_se"),
+        )
+        .select("*", *interval("ate", z * F.col("ate_se")))
+    )

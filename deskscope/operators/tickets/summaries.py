@@ -26,6 +26,9 @@ from deskscope.operators.tickets.warehouse import (
     with_reporting_keys,
 )
 
+# The table in which a stored summary keeps its totals.
+TOTALS = "totals"
+
 _DAILY_MEDIANS = {
     "median_first_response_minutes": ("first_response_minutes", 0.5),
     "median_resolution_minutes": ("resolution_minutes", 0.5),

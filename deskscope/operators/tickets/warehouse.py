@@ -84,7 +84,6 @@ def clean_landed_tickets(raw: DataFrame) -> DataFrame:
                 "issue_group_standardized": lookup("issue_group", STANDARD_ISSUE_GROUPS, F.col("issue_group")),
             }
         )
-        .drop("loaded_at")
     )
 
 

@@ -28,7 +28,7 @@ def read_portal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return portal.sound_records(portal.parse_records(read_table(spark, data_dir, "portal_export")))
 
 
-def publish_processed(raw: DataFrame, store: Store) -> Version:
+def publish_processed(raw: DataFrame, store: Store, built_from: str | None = None) -> Version:
     """Publish the clean table, partitioned by day, and the five marts built from it, all in one version."""
     with store.publishing(PROCESSED) as version:
         version.write(CLEAN_TABLE, cleaning.clean_tickets(raw), partition_by=["created_date"])
@@ -38,6 +38,7 @@ def publish_processed(raw: DataFrame, store: Store) -> Version:
             for name, build in marts.MARTS.items()
         }
         concurrently(store.spark, writes)
+        version.notes["built_from"] = built_from
     return version
 
 

@@ -20,7 +20,7 @@ FIRST_LOAD_BEFORE = datetime(2024, 6, 1)
 
 
 def _read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.clean_landed_tickets(read_table(spark, data_dir, "raw_tickets"))
+    return warehouse.clean_landed_tickets(read_table(spark, data_dir, "raw_tickets")).drop("loaded_at")
 
 
 def _create_table(store: Store, name: str, build: Callable[[], DataFrame]) -> DataFrame:

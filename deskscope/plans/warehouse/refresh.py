@@ -9,13 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import row_count
-from deskscope.operators.tickets.summaries import WAREHOUSE_SUMMARIES, Summary, merge_totals
+from deskscope.operators.tickets.summaries import TOTALS, WAREHOUSE_SUMMARIES, Summary, merge_totals
 from deskscope.operators.tickets.warehouse import clean_landed_tickets
 from deskscope.session import concurrently
 from deskscope.sources.store import Store, Version
 
-TOTALS = "totals"
-
 
 def _covered_by(version: Version) -> Column:
     return F.col("loaded_at") <= F.lit(version.notes["loaded_until"]).cast("timestamp_ntz")

@@ -37,6 +37,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def remove_folder(self, path: str) -> None:
+        """Remove a folder with everything in it."""
+        system, location = self._resolve(path)
+        system.delete(location, True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, location = self._resolve(path)

@@ -3,7 +3,7 @@
 Overwriting a folder in place leaves readers with half a table while the job runs, and with nothing if it
 dies. So every publication goes to a new folder, ``<root>/<name>/v<number>-<id>``, and takes the place of the
 one before it when its commit file appears. Several tables can share one version and then change together.
-Nothing is deleted here; ``Store.superseded`` lists what a retention policy may expire.
+What earlier runs published is never deleted; ``Store.superseded`` lists what a retention policy may expire.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -64,6 +65,7 @@ class Store:
         self.spark = spark
         self.root = str(root) if root else new_shared_subfolder(spark)
         self._files = Files(spark)
+        self._own_versions: dict[str, list[str]] = defaultdict(list)
 
     def _version_names(self, name: str) -> list[str]:
         return [entry for entry in self._files.children(self.folder(name)) if _VERSION_FOLDER.fullmatch(entry)]
@@ -102,6 +104,13 @@ class Store:
         yield version
         commit = json.dumps({"tables": version.tables, "notes": version.notes})
         self._files.create_text(version.path(_COMMIT_FILE), commit)
+        self._own_versions[name].append(version.folder)
+
+    def discard_own_versions(self, name: str, keep: int) -> None:
+        """Remove the versions that this very object published, except for the newest ``keep``."""
+        own = self._own_versions[name]
+        while len(own) > max(keep, 1):
+            self._files.remove_folder(own.pop(0))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a publication that consists of one table."""

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from deskscope.sources.files import Files, MissingInputError
 from deskscope.sources.schemas import TABLE_SCHEMAS
 
+# A stream works off a backlog in batches of this many files.
+FILES_PER_BATCH = 1000
+
 
 def _existing_path(spark: SparkSession, data_dir: str, table: str) -> str:
     path = f"{data_dir}/{table}.parquet"
@@ -20,13 +23,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(_existing_path(spark, data_dir, table))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table's present and future files as a stream, with its declared schema."""
     path = _existing_path(spark, data_dir, table)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a glob, so a lone file is named by a glob that matches only itself.
     return reader.parquet(path if Files(spark).is_folder(path) else f"{data_dir}/{{{table}.parquet}}")
