@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from deskscope.functions.numeric import as_column
 
+EPOCH = datetime(1970, 1, 1)
+
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 

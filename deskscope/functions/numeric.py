@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def as_column(value: Column | str | float) -> Column:
-    """A name becomes a column reference and a number a literal."""
+    """A name becomes that column and a number a literal."""
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
@@ -30,6 +30,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one condition holds."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN and both infinities, null for null."""
     return F.abs(as_column(value).cast("double")) < float("inf")

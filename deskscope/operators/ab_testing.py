@@ -6,7 +6,7 @@ Measures skip null and non-finite values, and flags skip everything but 0 and 1.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +20,11 @@ from deskscope.functions.distributions import (
     t_p,
     z_critical,
 )
-from deskscope.functions.numeric import clip, interval, named, or_zero, percent, ratio, square
+from deskscope.functions.numeric import clip, finite, interval, named, or_zero, percent, ratio, square
 from deskscope.functions.samples import MeanComparison, RateComparison, Sample, sample_of
 from deskscope.operators.core.histograms import histograms
-from deskscope.operators.core.percentiles import (
-    accumulate,
-    accumulate_around,
-    at_fraction,
-    centred_rank,
-    grid_step,
-    in_blocks,
-    value_at,
-    value_counts,
-)
+from deskscope.operators.core.percentiles import Position, at_fraction, buckets_at, single_values, value_at
+from deskscope.operators.core.ranks import accumulate, centred_rank, value_counts
 from deskscope.operators.core.reshape import METRIC, VALUE, long_form, rows_of
 
 EXPERIMENT = "experiment_id"
@@ -46,7 +38,7 @@ def _arm_rows(outcomes: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
 
 
 def _both_arms(value: str, prefix: str = "") -> list[Column]:
-    return [sample_of(value, F.col(ARM) == arm).alias(prefix + arm) for arm in ARMS]
+    return [sample_of(finite(value), F.col(ARM) == arm).alias(prefix + arm) for arm in ARMS]
 
 
 def _samples_by_metric(rows: DataFrame, metrics: Sequence[str], least: int) -> DataFrame:
@@ -162,6 +154,12 @@ def confidence_intervals(
     ).drop("margin")
 
 
+def _order_statistics(values: DataFrame, keys: Sequence[str], positions: Mapping[str, Position]) -> DataFrame:
+    picks = {name: value_at(position) for name, position in positions.items()}
+    buckets = buckets_at(values, keys, list(positions.values()))
+    return buckets.groupBy(*keys).agg(F.max("n_total").alias("n"), *named(picks))
+
+
 def median_intervals(outcomes: DataFrame, measure: str, alpha: float = 0.05) -> DataFrame:
     """Each arm's exact median with its percentile-bootstrap interval, found without resampling.
 
@@ -174,32 +172,16 @@ def median_intervals(outcomes: DataFrame, measure: str, alpha: float = 0.05) ->
         "ci_lower": lambda n: F.greatest(F.floor((n - 1) / 2 - reach * F.sqrt(n) + 0.5), F.lit(0)),
         "ci_upper": lambda n: F.least(F.ceil((n - 1) / 2 + reach * F.sqrt(n) - 0.5), n - 1),
     }
-    cells = value_counts(_arm_rows(outcomes), [EXPERIMENT, ARM], [measure])
-    return (
-        accumulate_around(cells, [EXPERIMENT, ARM], list(positions.values()))
-        .groupBy(EXPERIMENT, ARM)
-        .agg(F.max("n_total").alias("n"), *[value_at(position).alias(name) for name, position in positions.items()])
-    )
+    values = single_values(_arm_rows(outcomes), [EXPERIMENT, ARM], [measure])
+    return _order_statistics(values, [EXPERIMENT, ARM], positions)
 
 
 def arm_distributions(outcomes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The five numbers of a box plot for each arm and, as arm 'both', for the two together."""
-    group = [EXPERIMENT, "arm", METRIC]
-    per_arm = [F.count_if(F.col(ARM) == arm).alias(arm) for arm in ARMS]
-    cells = (
-        long_form(_arm_rows(outcomes), [EXPERIMENT, ARM], measures)
-        .groupBy(EXPERIMENT, METRIC, VALUE)
-        .agg(*per_arm, row_count().alias("both"))
-        .unpivot([EXPERIMENT, METRIC, VALUE], [*ARMS, "both"], "arm", "n")
-        .where(F.col("n") > 0)
-    )
+    rows = _arm_rows(outcomes).withColumn("arm", F.explode(F.array(ARM, F.lit("both"))))
     fractions = {"min_value": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_value": 1}
     positions = {name: at_fraction(fraction) for name, fraction in fractions.items()}
-    return (
-        accumulate_around(in_blocks(cells, group, grid_step(outcomes, measures)), group, list(positions.values()))
-        .groupBy(*group)
-        .agg(F.max("n_total").alias("n"), *[value_at(position).alias(name) for name, position in positions.items()])
-    )
+    return _order_statistics(single_values(rows, [EXPERIMENT, "arm"], measures), [EXPERIMENT, "arm", METRIC], positions)
 
 
 def arm_histograms(outcomes: DataFrame, measures: Sequence[str], bins: int = 50) -> DataFrame:
@@ -227,17 +209,26 @@ def scorecards(outcomes: DataFrame, alpha: float = 0.05) -> DataFrame:
     csat = MeanComparison(control_csat, variant_csat)
     time = MeanComparison(Sample("time_control"), Sample("time_variant"))
     breaches = RateComparison(Sample("breach_control"), Sample("breach_variant"))
+    statistics = {
+        "csat_t": csat.welch_t,
+        "csat_df": csat.welch_df,
+        "time_t": time.welch_t,
+        "time_df": time.welch_df,
+        "breach_chi_square": breaches.chi_square,
+        "margin": variant_csat.margin(alpha),
+    }
     figures = {
         "csat_lift_pct": percent(csat.difference, control_csat.mean),
         "csat_effect_size": csat.standardized_difference,
-        "csat_p": t_p(csat.welch_t, csat.welch_df),
+        "csat_p": t_p("csat_t", "csat_df"),
         "minutes_saved": -time.difference,
-        "resolution_p": t_p(time.welch_t, time.welch_df),
+        "resolution_p": t_p("time_t", "time_df"),
         "breach_change": 100 * breaches.difference,
-        "breach_p": chi_square_p(breaches.chi_square, 1),
+        "breach_p": chi_square_p("breach_chi_square", 1),
     }
-    variant_interval = interval(variant_csat.mean, variant_csat.margin(alpha), "variant_csat")
-    return samples.select(EXPERIMENT, "n_control", "n_variant", *named(figures), *variant_interval)
+    return samples.withColumns(statistics).select(
+        EXPERIMENT, "n_control", "n_variant", *named(figures), *interval(variant_csat.mean, "margin", "variant_csat")
+    )
 
 
 def _rates_to_detect() -> tuple[Column, Column]:

@@ -25,13 +25,12 @@ from deskscope.functions.aggregates import correlation, row_count
 from deskscope.functions.labels import lookup
 from deskscope.functions.numeric import all_finite, clip, interval, or_zero
 from deskscope.operators.causal.subgroups import by_subgroup, usable_cases
-from deskscope.operators.core.joins import join_on_groups
+from deskscope.operators.core.joins import attach
 from deskscope.operators.core.percentiles import column_percentiles
 from deskscope.operators.core.reshape import aggregate_rows
-from deskscope.operators.learning.features import frequent_values
+from deskscope.operators.learning.features import BIN_FRACTIONS, NUMBER_BINS, frequent_values
 from deskscope.session import checkpointed, concurrently
 
-BINS = 32
 LEARNING_RATE = 0.1
 
 # The doubly robust learner keeps propensities within these bounds, and its scores within these percentiles.
@@ -46,7 +45,6 @@ LEARNERS = {
     "dr_learner": ["mu0", "mu1", "propensity"],
 }
 
-MAX_BROADCAST_CELLS = 1_000_000
 CELLS_PER_TASK = 20_000
 
 
@@ -59,6 +57,9 @@ class Boosting:
     seed: int = 42
 
 
+DEFAULT_BOOSTING = Boosting()
+
+
 @dataclass(frozen=True)
 class BinnedCases:
     """Cases with an ``outcome`` and, in the columns ``bins``, the bin of each feature."""
@@ -85,13 +86,13 @@ def bin_cases(study: DataFrame, outcome: str, categories: Sequence[str], numbers
         .dropna(subset=[*categories, *numbers])
         .select("case_id", "treatment", F.col(outcome).alias("outcome"), *categories, *numbers)
     )
-    for name, values in (frequent_values(cases, categories, BINS - 1) if categories else {}).items():
+    for name, values in (frequent_values(cases, categories, NUMBER_BINS - 1) if categories else {}).items():
         index = lookup(name, {value: place for place, value in enumerate(values)}, len(values))
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
         cases = cases.select("*", index.alias(f"{name}_bin", metadata=nominal))
     cases = cases.withColumns({f"{name}_bin": F.lit(0) for name in categories if f"{name}_bin" not in cases.columns})
     if numbers:
-        cases = with_quantile_bins(cases, numbers, [cut / BINS for cut in range(1, BINS)])
+        cases = with_quantile_bins(cases, numbers, BIN_FRACTIONS)
     return BinnedCases(cases, [f"{name}_bin" for name in [*categories, *numbers]])
 
 
@@ -150,12 +151,11 @@ def _with_model_outputs(binned: BinnedCases, wanted: Sequence[str], boosting: Bo
     if arms != 2:
         return cases.where(F.lit(False)).withColumns({name: F.lit(None).cast("double") for name in wanted})
     assembler = VectorAssembler(inputCols=bins, outputCol="features")
-    laid_out = cells.repartition(math.ceil(cell_count / CELLS_PER_TASK), *bins).sortWithinPartitions(*bins, "treatment")
+    tasks = math.ceil(cell_count / CELLS_PER_TASK)
+    laid_out = cells.repartition(tasks, *bins).sortWithinPartitions(*bins, "treatment")
     models = _fit_models(checkpointed(assembler.transform(laid_out)), wanted, boosting)
-    outputs = checkpointed(_evaluate_models(assembler.transform(laid_out.select(*bins).distinct()), models).select(*bins, *wanted))
-    if cell_count <= MAX_BROADCAST_CELLS:
-        return cases.join(F.broadcast(outputs), bins)
-    return join_on_groups(cases, outputs, bins, "inner")
+    outputs = _evaluate_models(assembler.transform(laid_out.select(*bins).distinct()), models)
+    return attach(cases, checkpointed(outputs.select(*bins, *wanted)), bins, spread_by=["case_id"])
 
 
 def bounded_propensity() -> Column:
@@ -170,7 +170,7 @@ def _with_doubly_robust_score(cases: DataFrame) -> DataFrame:
     return scored.withColumn("dr_learner", clip("raw_score", *bounds))
 
 
-def learn_effects(binned: BinnedCases, learners: Sequence[str], boosting: Boosting | None = None) -> DataFrame:
+def learn_effects(binned: BinnedCases, learners: Sequence[str], boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """The cases with each learner's effect in a column of its name, next to the model outputs behind it.
 
     Learners share the models that they have in common. If an arm has no cases, there are no rows.
@@ -186,7 +186,7 @@ def learn_effects(binned: BinnedCases, learners: Sequence[str], boosting: Boosti
         "t_learner": F.col("mu1") - F.col("mu0"),
         "x_learner": F.col("propensity") * F.col("tau0") + (1 - F.col("propensity")) * F.col("tau1"),
     }
-    cases = _with_model_outputs(binned, wanted, boosting or Boosting())
+    cases = _with_model_outputs(binned, wanted, boosting)
     cases = cases.withColumns({name: effect for name, effect in effects.items() if name in learners})
     return (_with_doubly_robust_score(cases) if "dr_learner" in learners else cases).drop(*binned.bins)
 

@@ -16,10 +16,11 @@ from deskscope.functions.numeric import add_up, all_finite, as_column, finite, o
 from deskscope.functions.samples import MeanComparison, Sample, sample_of
 from deskscope.operators.causal.subgroups import usable_cases
 from deskscope.operators.core.bootstrap import bootstrap_mean
-from deskscope.operators.core.joins import salted_join
+from deskscope.operators.core.joins import attach
 from deskscope.operators.core.logistic import fit_logistic
 from deskscope.operators.core.percentiles import column_percentiles
 from deskscope.operators.core.reshape import aggregate_rows, union_all
+from deskscope.session import checkpointed
 
 SCORE_SCALE = 1_000_000
 DEFAULT_CALIPER = 10_000
@@ -34,8 +35,8 @@ def _is_treated() -> Column:
 
 def scored_cases(study: DataFrame, score: Column | str, outcome: str) -> DataFrame:
     """The usable rows that have a score, with the ``score`` and ``outcome`` columns that matching reads."""
-    cases = usable_cases(study, outcome).withColumns({"score": as_column(score).cast("long"), "outcome": F.col(outcome)})
-    return cases.where(F.col("score").isNotNull())
+    columns = {"score": as_column(score).cast("long"), "outcome": F.col(outcome)}
+    return usable_cases(study, outcome).withColumns(columns).where(F.col("score").isNotNull())
 
 
 def in_millionths(probability: Column | str) -> Column:
@@ -89,7 +90,7 @@ def match_radius(cases: DataFrame, caliper: int = DEFAULT_CALIPER) -> DataFrame:
         .select("score", "n_controls", ratio("outcome_sum", "n_controls").alias("control_mean"))
     )
     treated = cases.where(_is_treated()).select("case_id", "score", "outcome")
-    return salted_join(treated, neighbourhoods, ["score"], spread_by=["case_id"]).select(
+    return attach(treated, checkpointed(neighbourhoods), ["score"], spread_by=["case_id"]).select(
         F.col("case_id").alias("treated_id"),
         "n_controls",
         "control_mean",
@@ -99,7 +100,7 @@ def match_radius(cases: DataFrame, caliper: int = DEFAULT_CALIPER) -> DataFrame:
 
 def with_stratum(cases: DataFrame, strata: int = 5) -> DataFrame:
     """Add the ``stratum``, from 1, between exact score quantiles. A score on an edge goes above it."""
-    edges = column_percentiles(cases, ["score"], [edge / strata for edge in range(1, strata)], step=1)
+    edges = column_percentiles(cases, ["score"], [edge / strata for edge in range(1, strata)])
     edges_passed = [(F.col("score") >= edge).cast("int") for edge in edges.get("score", [])]
     return cases.withColumn("stratum", add_up([F.lit(1), *edges_passed]))
 

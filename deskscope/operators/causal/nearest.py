@@ -52,8 +52,8 @@ def _pair_equal_scores(slots: DataFrame) -> tuple[DataFrame, DataFrame]:
         "start": paired,
         "stop": F.greatest("treated", "controls"),
     }
-    is_occupied = F.col("start") < F.col("stop")
-    return counts.select(score, *named(run)).where(is_occupied), counts.select(score, *named(surplus)).where(is_occupied)
+    has_cases = F.col("start") < F.col("stop")
+    return counts.select(score, *named(run)).where(has_cases), counts.select(score, *named(surplus)).where(has_cases)
 
 
 def _pair_off_bands(

@@ -1,11 +1,14 @@
 """The uncertainty of the learners' average effects, including that of fitting their models.
 
-Hundreds of refits can't each be a series of Spark jobs. Instead the cases are aggregated once, by feature bins,
-arm and a fine bin of the outcome, and the resamples are dealt out to tasks that refit on those cells.
+The cases are aggregated once, by feature bins, arm and a fine bin of the outcome. With a handful of features the
+number of such cells is small however many cases there are, so the resamples are dealt out to tasks that each
+refit on the cells. If there are too many cells for that, every resample is refitted by MLlib across the cluster.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,14 +19,17 @@ from deskscope.functions.numeric import interval
 from deskscope.operators.causal import cell_boosting
 from deskscope.operators.causal.cell_boosting import average_effects
 from deskscope.operators.causal.learners import (
+    LEARNERS,
     LEARNING_RATE,
     PROPENSITY_BOUNDS,
     SCORE_PERCENTILES,
     BinnedCases,
     Boosting,
+    learn_effects,
     with_quantile_bins,
 )
-from deskscope.session import checkpointed, ship_with_tasks
+from deskscope.operators.core.bootstrap import times_drawn
+from deskscope.session import checkpointed, ship_with_tasks, small_frame
 
 REFIT_BOOSTING = Boosting(trees=50, depth=3)
 
@@ -31,29 +37,21 @@ REFIT_BOOSTING = Boosting(trees=50, depth=3)
 # which hides about one percent of a bell-shaped outcome's variance.
 OUTCOME_CUTS = (0.001, 0.01, 0.03, 0.06, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.94, 0.97, 0.99, 0.999)
 
-# What one task may hold. Four features stay below this for any number of cases if a category has few values.
-MAX_CELLS = 20_000_000
+# Three numbers and a category of four values stay below this for any number of cases.
+MAX_CELLS_PER_TASK = 5_000_000
+
+_RESAMPLE_SCHEMA = "resample int, learner string, ate double"
 
 ship_with_tasks(cell_boosting)
 
 
-def resampled_effects(binned: BinnedCases, resamples: int = 100, boosting: Boosting = REFIT_BOOSTING) -> DataFrame:
-    """Each learner's ``ate`` in every ``resample``; resample 0 is the cases as they are."""
-    bins = list(binned.bins)
-    cell = [*bins, "treatment", "outcome_bin"]
-    cells = checkpointed(
-        with_quantile_bins(binned.cases, ["outcome"], OUTCOME_CUTS)
-        .groupBy(*cell)
-        .agg(row_count().alias("cases"), F.avg("outcome").alias("outcome"))
-    )
-    if (cell_count := cells.count()) > MAX_CELLS:
-        raise ValueError(f"These features make {cell_count} cells, but a refit holds {MAX_CELLS}; use fewer features")
+def _refit_in_tasks(cells: DataFrame, bins: list[str], resamples: int, boosting: Boosting) -> DataFrame:
     tasks = min(resamples + 1, cells.sparkSession.sparkContext.defaultParallelism)
     settings = {"trees": boosting.trees, "depth": boosting.depth, "rate": LEARNING_RATE}
     seed = boosting.seed
 
     def refit(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
-        table = table.sort_values(cell)
+        table = table.sort_values([*bins, "treatment", "outcome_bin"])
         sizes, results = table["cases"].to_numpy(), []
         for resample in range(key[0], resamples + 1, tasks):
             random = np.random.default_rng([seed, resample])
@@ -68,8 +66,31 @@ def resampled_effects(binned: BinnedCases, resamples: int = 100, boosting: Boost
         cells.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
         .repartitionById(tasks, "task")
         .groupBy("task")
-        .applyInPandas(refit, "resample int, learner string, ate double")
+        .applyInPandas(refit, _RESAMPLE_SCHEMA)
+    )
+
+
+def _refit_across_cluster(binned: BinnedCases, resamples: int, boosting: Boosting) -> DataFrame:
+    results = []
+    for resample in range(resamples + 1):
+        copies = times_drawn(F.lit(boosting.seed), F.lit(resample), "case_id") if resample else F.lit(1)
+        drawn = binned.cases.withColumn("case_id", F.explode(F.array_repeat("case_id", copies)))
+        effects = learn_effects(replace(binned, cases=drawn), list(LEARNERS), boosting)
+        means = effects.agg(*[F.avg(learner) for learner in LEARNERS]).first()
+        results += [{"resample": resample, "learner": learner, "ate": ate} for learner, ate in zip(LEARNERS, means)]
+    return small_frame(binned.cases.sparkSession, results, _RESAMPLE_SCHEMA).dropna()
+
+
+def resampled_effects(binned: BinnedCases, resamples: int = 100, boosting: Boosting = REFIT_BOOSTING) -> DataFrame:
+    """Each learner's ``ate`` in every ``resample``; resample 0 is the cases as they are."""
+    cells = checkpointed(
+        with_quantile_bins(binned.cases, ["outcome"], OUTCOME_CUTS)
+        .groupBy(*binned.bins, "treatment", "outcome_bin")
+        .agg(row_count().alias("cases"), F.avg("outcome").alias("outcome"))
     )
+    if cells.count() > MAX_CELLS_PER_TASK:
+        return _refit_across_cluster(binned, resamples, boosting)
+    return _refit_in_tasks(cells, list(binned.bins), resamples, boosting)
 
 
 def refit_bootstrap(

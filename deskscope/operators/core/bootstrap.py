@@ -1,4 +1,4 @@
-"""The Poisson bootstrap: every row decides by itself how often it is drawn, so resampling needs no shuffle."""
+"""The Poisson bootstrap: every unit decides by itself how often it is drawn, so resampling needs no coordination."""
 
 from __future__ import annotations
 
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from deskscope.functions.aggregates import sample_variance
 from deskscope.functions.numeric import add_up, ratio
 
+# Rows are dealt at random into this many lots, and whole lots are resampled. A mean then varies just as it does
+# when single rows are drawn, but the resamples cost the same for any number of rows.
+LOTS = 4096
+
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(14)))
 
 
@@ -20,6 +24,12 @@ def uniform_from_hash(*inputs: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*inputs), 11) / float(2**53)
 
 
+def times_drawn(*inputs: Column | str) -> Column:
+    """How often the unit and resample that ``inputs`` identify is drawn: a Poisson count with mean 1."""
+    uniform = uniform_from_hash(*inputs)
+    return add_up((uniform >= bound).cast("int") for bound in _POISSON_CDF)
+
+
 def bootstrap_mean(
     frame: DataFrame,
     keys: Sequence[str],
@@ -29,24 +39,22 @@ def bootstrap_mean(
     alpha: float = 0.05,
     seed: int = 42,
 ) -> DataFrame:
-    """Per key, the size ``n``, the ``mean``, and its bootstrap standard error and percentile interval.
-
-    The copies of a row exist only inside the scan; what is shuffled is a few sums per key and resample.
-    """
-    draws = add_up((F.col("uniform") >= bound).cast("int") for bound in _POISSON_CDF)
+    """Per key, the size ``n``, the ``mean``, and its bootstrap standard error and percentile interval."""
+    n, total, draws = F.col("n"), F.col("total"), F.col("draws")
     resampled = (
-        frame.select(*keys, id_column, value, F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("resample"))
-        .withColumn("uniform", uniform_from_hash(F.lit(seed), "resample", id_column))
-        .withColumn("draws", draws)
+        frame.groupBy(*keys, F.pmod(F.xxhash64(id_column), F.lit(LOTS)).alias("lot"))
+        .agg(F.count(value).alias("n"), F.sum(value).alias("total"))
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("draws", times_drawn(F.lit(seed), "resample", "lot"))
         .groupBy(*keys, "resample")
         .agg(
-            F.count(value).alias("n"),
-            F.avg(value).alias("mean"),
-            ratio(F.sum(F.col("draws") * F.col(value)), F.sum("draws")).alias("resampled_mean"),
+            F.sum(n).alias("n"),
+            ratio(F.sum(total), F.sum(n)).alias("mean"),
+            ratio(F.sum(draws * total), F.sum(draws * n)).alias("resampled_mean"),
         )
     )
     return resampled.groupBy(*keys).agg(
-        F.max("n").alias("n"),
+        F.max(n).alias("n"),
         F.max("mean").alias("mean"),
         F.sqrt(sample_variance("resampled_mean")).alias("std_error"),
         F.percentile("resampled_mean", alpha / 2).alias("ci_lower"),

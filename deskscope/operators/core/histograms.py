@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskscope.functions.numeric import named, or_zero, ratio
-from deskscope.operators.core.joins import join_on_groups, salted_join
+from deskscope.operators.core.joins import attach
 from deskscope.operators.core.reshape import METRIC, VALUE, long_form
+from deskscope.session import checkpointed
 
 
 def histograms(
@@ -21,19 +22,20 @@ def histograms(
     """
     group = [*keys, METRIC]
     values = long_form(frame.select(*keys, *metrics, *named(counts)), [*keys, *counts], metrics)
-    ranges = values.groupBy(*group).agg(F.min(VALUE).alias("low"), (F.max(VALUE) - F.min(VALUE)).alias("span"))
+    ranges = checkpointed(
+        values.groupBy(*group).agg(F.min(VALUE).alias("low"), (F.max(VALUE) - F.min(VALUE)).alias("span"))
+    )
     low, span, bin_no = F.col("low"), F.col("span"), F.col("bin_no")
     own_bin = F.least(F.floor(or_zero(ratio(bins * (F.col(VALUE) - low), span))), F.lit(bins - 1))
-    filled = (
-        salted_join(values, ranges, group, spread_by=[VALUE])
-        .groupBy(*group, own_bin.cast("int").alias("bin_no"))
-        .agg(*[F.count_if(name).alias(name) for name in counts])
-    )
     every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return join_on_groups(every_bin, filled, [*group, "bin_no"]).select(
-        *group,
-        bin_no,
-        (low + bin_no * span / bins).alias("bin_lower"),
-        (low + (bin_no + 1) * span / bins).alias("bin_upper"),
-        *[or_zero(name).alias(name) for name in counts],
+    return (
+        attach(values, ranges, group, spread_by=[VALUE])
+        .withColumn("bin_no", own_bin.cast("int"))
+        .unionByName(every_bin, allowMissingColumns=True)
+        .groupBy(*group, bin_no)
+        .agg(
+            (F.max(low) + bin_no * F.max(span) / bins).alias("bin_lower"),
+            (F.max(low) + (bin_no + 1) * F.max(span) / bins).alias("bin_upper"),
+            *[F.count_if(name).alias(name) for name in counts],
+        )
     )

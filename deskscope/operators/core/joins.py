@@ -1,7 +1,8 @@
-"""Joins for keys that may be null or hot. Spark picks a broadcast by itself when a side's size allows it."""
+"""Joins for keys that may be null or hot."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ SALTS = 16
 
 _KEY = "_key"
 _SALT = "_salt"
+_SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,11 +27,33 @@ def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Attach ``per_key``, which has one row per key, to many ``rows`` of which one key may hold most.
+    """Join ``per_key``, which has a row or a few per key, to many ``rows`` of which one key may hold most.
 
     A key's rows are dealt over several join keys by a hash of ``spread_by``, and adaptive execution splits
     further whatever is still too large. Null matches null.
     """
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return join_on_groups(salted, copies, [*keys, _SALT], how).drop(_SALT)
+    # Spark sizes exploded rows by their source, and without the hint would broadcast far beyond its threshold.
+    return join_on_groups(salted, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the rows, measured as JSON text, stay within the session's ``autoBroadcastJoinThreshold``."""
+    threshold = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?[0-9]+)([kmgt]?)", threshold.lower()).groups()
+    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= int(number) * _SIZE_UNITS[unit]
+
+
+def attach(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by a broadcast if ``per_key`` is measured to be small, and by a ``salted_join`` otherwise.
+
+    Left to itself, Spark takes a side that derives from a large table to be large, and shuffles all the ``rows``
+    before it learns better. Measuring reads ``per_key`` once more, so checkpoint it if it is costly.
+    """
+    if fits_broadcast(per_key):
+        return join_on_groups(rows, F.broadcast(per_key), keys, how)
+    return salted_join(rows, per_key, keys, spread_by, how)

@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 from deskscope.session import checkpointed
 
 BLOCK = "_block"
-GRID_POINTS_PER_BLOCK = 65_536
+NUMBERS_PER_BLOCK = 65_536
 
 _PART = "_part"
 
 
-def grid_blocks(cells: DataFrame, column: str, step: float) -> DataFrame:
-    """Number the blocks of distinct values that lie ``step`` or more apart, without looking at the data.
+def grid_blocks(cells: DataFrame, column: str) -> DataFrame:
+    """Number the blocks of distinct whole numbers, without looking at the data.
 
     A key has at most 65,536 rows in a block, and for 32-bit integers at most 65,536 blocks.
     """
-    return cells.withColumn(BLOCK, F.floor(F.col(column) / (step * GRID_POINTS_PER_BLOCK)))
+    return cells.withColumn(BLOCK, F.floor(F.col(column) / NUMBERS_PER_BLOCK))
 
 
 def range_blocks(frame: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -36,34 +36,22 @@ def range_blocks(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpointed(frame.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
-def block_offsets(blocked: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Per key and block, each weight's sum in it (``_inside``), before it (``_offset``) and in all (``_total``)."""
-    sums = blocked.groupBy(*keys, BLOCK).agg(*[F.sum(weight).alias(f"{weight}_inside") for weight in weights])
+def _block_offsets(blocked: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Per key and block, each weight's sum before the block (``_offset``) and over the whole key (``_total``)."""
+    sums = blocked.groupBy(*keys, BLOCK).agg(*[F.sum(weight).alias(weight) for weight in weights])
     in_order = Window.partitionBy(*keys).orderBy(BLOCK)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = [F.struct(*keys, BLOCK).alias(_PART)]
     for weight in weights:
-        inside = F.col(f"{weight}_inside")
-        offset = F.sum(inside).over(so_far) - inside
-        columns += [inside, offset.alias(f"{weight}_offset"), F.sum(inside).over(whole).alias(f"{weight}_total")]
+        offset = F.sum(weight).over(in_order) - F.col(weight)
+        columns += [offset.alias(f"{weight}_offset"), F.sum(weight).over(whole).alias(f"{weight}_total")]
     return sums.select(*columns)
 
 
-def running_totals(
-    blocked: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    weights: Sequence[str],
-    offsets: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``<weight>_before``, the sum over the key's earlier rows, and ``<weight>_total`` for each weight.
-
-    Pass a filtered ``block_offsets`` as ``offsets`` to get the rows of just those blocks.
-    """
-    offsets = block_offsets(blocked, keys, weights) if offsets is None else offsets
+def running_totals(blocked: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Add ``<weight>_before``, the sum over the key's earlier rows, and ``<weight>_total`` for each weight."""
     # Nulls inside a struct compare equal, so one shuffle on it serves both the join and the window.
-    rows = blocked.withColumn(_PART, F.struct(*keys, BLOCK)).join(offsets, _PART)
+    rows = blocked.withColumn(_PART, F.struct(*keys, BLOCK)).join(_block_offsets(blocked, keys, weights), _PART)
     so_far = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     columns = [name for name in blocked.columns if name != BLOCK]
     for weight in weights:

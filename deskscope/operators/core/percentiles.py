@@ -1,146 +1,160 @@
-"""Exact percentiles and ranks for groups of any size.
+"""Exact percentiles for groups of any size.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in the memory of one task. Here rows are
-reduced to counts per distinct value before the first shuffle, and those *cells* are accumulated block by
-block, so neither a hot group nor a hot value lands in one place.
+Spark's exact ``percentile`` merges every distinct value of a group in the memory of one task. Here the scan only
+counts values per *bucket*, of which there is a fixed number, and notes each bucket's least and greatest value.
+Running counts then show which buckets hold the wanted places. Such a bucket gives the answer at once unless it is
+*open*, with unknown values between its two ends. Open buckets are split further by another scan that shuffles
+nothing but their counts. Whole minutes and ratings take one scan, continuous measures two or three.
+
+The functions here run their scans when they are called.
 """
 
 from __future__ import annotations
 
-import operator
+import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from deskscope.functions.aggregates import row_count
-from deskscope.functions.numeric import named
-from deskscope.operators.core.joins import join_on_groups
-from deskscope.operators.core.ordering import block_offsets, grid_blocks, range_blocks, running_totals
-from deskscope.operators.core.reshape import METRIC, VALUE, long_form
+from deskscope.functions.numeric import any_of, named
+from deskscope.operators.core.joins import attach, join_on_groups
+from deskscope.operators.core.reshape import METRIC, VALUE, long_form, union_all
+from deskscope.session import checkpointed, small_frame
 
 Position = Callable[[Column], Column]
 """From a group's size to a place among its sorted values, counted from 0. Fractions interpolate."""
 
-_SMALL_INTEGERS = {"tinyint", "smallint", "int"}
-
+Percentile = tuple[str, float]
+"""A column's name and a fraction from 0 to 1."""
 
-def grid_step(frame: DataFrame, metrics: Sequence[str]) -> float | None:
-    """1 if the column types prove that all values are 32-bit whole numbers, otherwise nothing."""
-    types = dict(frame.dtypes)
-    return 1.0 if all(types[name] in _SMALL_INTEGERS for name in metrics) else None
+# The first scan has this many buckets for each sign, half of them for sizes below the midpoint. They widen with
+# distance from zero, and tell hundredths apart up to 600 and whole numbers up to 15,000.
+FIRST_BUCKETS = 2**18
+FIRST_MIDPOINT = 1024.0
+PARTS_PER_OPEN_BUCKET = 2**16
 
+_BUCKET = "_bucket"
 
-def in_blocks(cells: DataFrame, keys: Sequence[str], step: float | None) -> DataFrame:
-    """Cut cells into blocks along ``value``: on the grid if there is a ``step``, else at sampled boundaries."""
-    return grid_blocks(cells, VALUE, step) if step else range_blocks(cells, [*keys, VALUE])
 
+def _exactly(fraction: float) -> Fraction:
+    return Fraction(fraction).limit_denominator(1_000_000)
 
-def value_counts(
-    frame: DataFrame,
-    keys: Sequence[str],
-    metrics: Sequence[str],
-    step: float | None = None,
-    flags: Sequence[str] = (),
-) -> DataFrame:
-    """Cells in blocks: per key, ``metric_name`` and finite ``value``, the rows ``n`` and those with each flag.
 
-    ``step`` declares that distinct values lie at least that far apart, which saves a sampling pass. It
-    affects only how evenly the work is spread, never the result.
-    """
-    cells = (
-        long_form(frame, [*keys, *flags], metrics)
-        .groupBy(*keys, METRIC, VALUE)
-        .agg(row_count().alias("n"), *[F.count_if(flag).alias(flag) for flag in flags])
-    )
-    return in_blocks(cells, [*keys, METRIC], step or grid_step(frame, metrics))
+def at_fraction(fraction: float) -> Position:
+    """The position of a linearly interpolated percentile. Whole positions come out exactly whole."""
+    numerator, denominator = _exactly(fraction).as_integer_ratio()
+    return lambda size: (size - 1) * numerator / denominator
 
 
-def accumulate(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``n_before``, the count of the key's smaller values, and ``n_total`` to cells in blocks."""
-    return running_totals(cells, keys, [VALUE], ["n"])
+def _with_first_bucket(values: DataFrame) -> DataFrame:
+    distance = FIRST_BUCKETS - FIRST_BUCKETS * FIRST_MIDPOINT / (F.abs(VALUE) + FIRST_MIDPOINT)
+    return values.withColumn(_BUCKET, (F.signum(VALUE) * distance).cast("int"))
 
 
-def accumulate_around(cells: DataFrame, keys: Sequence[str], positions: Sequence[Position]) -> DataFrame:
-    """Like ``accumulate``, but only the blocks that touch one of the positions are sorted and returned."""
-    first, size = F.col("n_offset"), F.col("n_inside")
-    places = [position(F.col("n_total")) for position in positions]
-    is_needed = reduce(operator.or_, [(place > first - 1) & (place < first + size) for place in places])
-    return running_totals(cells, keys, [VALUE], ["n"], block_offsets(cells, keys, ["n"]).where(is_needed))
+def _count_parts(values: DataFrame, whole: Sequence[str], part: Column | str) -> DataFrame:
+    """Each part's count ``n`` and ends ``low`` and ``high``, with the counts of its whole before it and in all."""
+    in_order = Window.partitionBy(*whole).orderBy("low")
+    counts = {
+        "n_before": F.sum("n").over(in_order) - F.col("n"),
+        "n_whole": F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "is_open": (F.col("n") > 2) & (F.col("low") < F.col("high")),
+    }
+    parts = values.groupBy(*whole, part).agg(*named({"n": F.sum("n"), "low": F.min(VALUE), "high": F.max(VALUE)}))
+    return parts.withColumns(counts)
 
 
-def mean_rank() -> Column:
-    """The rank, from 1, that the tied rows of an accumulated cell share."""
-    return F.col("n_before") + (F.col("n") + 1) / 2
+def _first_buckets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _count_parts(values, keys, _BUCKET).withColumnRenamed("n_whole", "n_total")
 
 
-def centred_rank() -> Column:
-    """The mean rank minus the group's average rank. Sums of these don't cancel the way raw rank sums do."""
-    return F.col("n_before") + (F.col("n") - F.col("n_total")) / 2
+def _split_buckets(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The parts of open buckets, from values that are joined to the open buckets within their own first bucket."""
+    inside = candidates.where(F.col(VALUE).between(F.col("low"), F.col("high"))).withColumnRenamed("n_before", "start")
+    part = F.width_bucket(VALUE, "low", "high", PARTS_PER_OPEN_BUCKET).alias("part")
+    parts = _count_parts(inside, [*keys, _BUCKET, "n_total", "start"], part)
+    return parts.withColumn("n_before", F.col("start") + F.col("n_before")).drop("start", "part", "n_whole")
 
 
-def centred_ranks(counted: DataFrame, keys: Sequence[str], step: float | None) -> DataFrame:
-    """The centred ``rank`` of each key's distinct values, from rows that count a ``value`` ``n`` times."""
-    cells = counted.groupBy(*keys, VALUE).agg(F.sum("n").alias("n"))
-    return accumulate(in_blocks(cells, keys, step), keys).select(*keys, VALUE, centred_rank().alias("rank"))
+def _touches(positions: Sequence[Position]) -> Column:
+    """Whether a bucket holds a value on or next to one of the positions."""
+    size, previous, following = F.col("n_total"), F.col("n_before") - 1, F.col("n_before") + F.col("n")
+    places = [position(size) for position in positions]
+    return any_of((place > previous) & (place < following) for place in places)
 
 
-def at_fraction(fraction: float) -> Position:
-    """The position of a linearly interpolated percentile. Whole positions come out exactly whole."""
-    exact = Fraction(fraction).limit_denominator(1_000_000)
-    return lambda size: (size - 1) * exact.numerator / exact.denominator
+def buckets_at(values: DataFrame, keys: Sequence[str], positions: Sequence[Position]) -> DataFrame:
+    """Per key, the few buckets that ``value_at`` needs, from rows that count a finite ``value`` ``n`` times."""
+    values, is_needed = _with_first_bucket(values.select(*keys, VALUE, "n")), _touches(positions)
+    levels = [checkpointed(_first_buckets(values, keys).where(is_needed))]
+    while not (still_open := levels[-1].where("is_open").drop("n")).isEmpty():
+        candidates = attach(values, still_open, [*keys, _BUCKET], spread_by=[VALUE])
+        levels.append(checkpointed(_split_buckets(candidates, keys).where(is_needed)))
+    return union_all(levels)
 
 
 def value_at(position: Position, metric: str | None = None) -> Column:
-    """An aggregate over a group's accumulated cells: the value at ``position``, optionally of one metric."""
-    place = position(F.col("n_total"))
+    """An aggregate over a group's buckets: the value at ``position``, optionally that of one metric."""
+    place, first = position(F.col("n_total")), F.col("n_before")
     if metric is not None:
         place = F.when(F.col(METRIC) == metric, place)
-    below = F.max(F.when(F.col("n_before") <= place, F.col(VALUE)))
-    above = F.max(F.when(F.col("n_before") <= F.ceil(place), F.col(VALUE)))
-    return below + (above - below) * F.max(place - F.floor(place))
+    last, low, high = first + F.col("n") - 1, F.col("low"), F.col("high")
+    below, above = (F.max(F.when(last <= at, high).when(first <= at, low)) for at in (place, F.ceil(place)))
+    return below + (above - below) * F.max(place % 1)
 
 
-def percentiles_of_cells(
-    cells: DataFrame, keys: Sequence[str], wanted: Mapping[str, tuple[str, float]]
-) -> DataFrame:
-    """``percentiles`` for cells that are already counted and in blocks."""
-    fractions = sorted({fraction for _, fraction in wanted.values()})
-    accumulated = accumulate_around(cells, [*keys, METRIC], [at_fraction(fraction) for fraction in fractions])
-    picks = {name: value_at(at_fraction(fraction), metric) for name, (metric, fraction) in wanted.items()}
-    return accumulated.groupBy(*keys).agg(*named(picks))
+def single_values(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """The metrics' finite values in long form, each with a count ``n`` of one."""
+    return long_form(frame, keys, metrics).withColumn("n", F.lit(1))
 
 
-def percentiles(
-    frame: DataFrame, keys: Sequence[str], wanted: Mapping[str, tuple[str, float]], step: float | None = None
+def with_percentiles(
+    summary: DataFrame, values: DataFrame, keys: Sequence[str], wanted: Mapping[str, Percentile]
 ) -> DataFrame:
-    """Exact, interpolated percentiles per key. ``wanted`` maps each output name to a column and a fraction."""
-    metrics = list(dict.fromkeys(metric for metric, _ in wanted.values()))
-    return percentiles_of_cells(value_counts(frame, keys, metrics, step), keys, wanted)
+    """Add percentiles of the counted, long-form ``values`` to a ``summary`` that has one row per key."""
+    fractions = sorted({fraction for _, fraction in wanted.values()})
+    buckets = buckets_at(values, [*keys, METRIC], [at_fraction(fraction) for fraction in fractions])
+    carried = {name: f"_summary_{name}" for name in summary.columns if name not in keys}
+    measures = {name: F.max(alias) for name, alias in carried.items()}
+    measures |= {name: value_at(at_fraction(fraction), metric) for name, (metric, fraction) in wanted.items()}
+    # A union needs one shuffle where a join on nullable keys needs three.
+    both = summary.withColumnsRenamed(carried).unionByName(buckets, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*named(measures))
 
 
-def summarize(
-    frame: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, Column | tuple[str, float]],
-    step: float | None = None,
-) -> DataFrame:
+def summarize(frame: DataFrame, keys: Sequence[str], measures: Mapping[str, Column | Percentile]) -> DataFrame:
     """Group and aggregate, where a measure is an aggregate or a ``(column, fraction)`` exact percentile."""
     wanted = {name: measure for name, measure in measures.items() if isinstance(measure, tuple)}
     plain = {name: measure for name, measure in measures.items() if name not in wanted}
-    summary = frame.groupBy(*keys).agg(*named(plain))
+    summary = frame.groupBy(*keys).agg(*named(plain)) if plain else frame.select(*keys)
     if wanted:
-        summary = join_on_groups(summary, percentiles(frame, keys, wanted, step), keys)
+        metrics = list(dict.fromkeys(metric for metric, _ in wanted.values()))
+        summary = with_percentiles(summary, single_values(frame, keys, metrics), keys, wanted)
     return summary.select(*keys, *measures)
 
 
-def column_percentiles(
-    frame: DataFrame, metrics: Sequence[str], fractions: Sequence[float], step: float | None = None
-) -> dict[str, list[float]]:
-    """Whole-table percentiles as numbers, for use as literals. A column without values has no entry."""
-    positions = [at_fraction(fraction) for fraction in fractions]
-    accumulated = accumulate_around(value_counts(frame, [], metrics, step), [METRIC], positions)
-    per_metric = accumulated.groupBy(METRIC).agg(F.array(*[value_at(position) for position in positions]))
-    return dict(per_metric.collect())
+def _interpolate(buckets: Sequence[Row], fraction: float) -> float:
+    place = (buckets[0].n_total - 1) * _exactly(fraction)
+    below, above = (
+        max(row.high if row.n_before + row.n - 1 <= at else row.low for row in buckets if row.n_before <= at)
+        for at in (math.floor(place), math.ceil(place))
+    )
+    return below + (above - below) * float(place % 1)
+
+
+def column_percentiles(frame: DataFrame, metrics: Sequence[str], fractions: Sequence[float]) -> dict[str, list[float]]:
+    """Whole-table percentiles as numbers, for use as literals. A column without values has no entry.
+
+    Each scan hands back at most two buckets per column and fraction.
+    """
+    values = _with_first_bucket(single_values(frame, [], metrics))
+    is_needed = _touches([at_fraction(fraction) for fraction in fractions])
+    first = _first_buckets(values, [METRIC]).where(is_needed)
+    levels = [first.collect()]
+    while still_open := [row.asDict() for row in levels[-1] if row.is_open]:
+        ends = small_frame(frame.sparkSession, still_open, first.schema.toDDL()).drop("n")
+        candidates = join_on_groups(values, F.broadcast(ends), [METRIC, _BUCKET], "inner")
+        levels.append(_split_buckets(candidates, [METRIC]).where(is_needed).collect())
+    found = {name: [row for level in levels for row in level if row[METRIC] == name] for name in metrics}
+    return {name: [_interpolate(rows, fraction) for fraction in fractions] for name, rows in found.items() if rows}

@@ -31,7 +31,8 @@ def metric_rows(metrics: Iterable[str]) -> Column:
 
 def long_form(frame: DataFrame, carried: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row of ``metric_name`` and ``value`` per finite value, so that one scan serves all the metrics."""
-    return frame.select(*carried, metric_rows(metrics)).where(is_finite(VALUE))
+    doubles = [F.col(name).cast("double").alias(name) for name in metrics]
+    return frame.unpivot(list(carried), doubles, METRIC, VALUE).where(is_finite(VALUE))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import row_count, varies
+from deskscope.functions.clock import EPOCH, moment
 from deskscope.functions.labels import direction
 from deskscope.functions.numeric import is_finite
 from deskscope.operators.core.ordering import with_position
@@ -89,10 +90,11 @@ def best_by_tag(registry: DataFrame, log: DataFrame) -> DataFrame:
         .withColumn("tag", F.explode(F.array_distinct(F.array_append(own_tags, F.lit(None).cast("string")))))
     )
     entry = F.struct("experiment_id", "experiment_name", F.col("latest_value").alias("best_value"))
+    tie_breaks = ["updated_at", F.bitwise_not("experiment_id")]
     leaders = competitors.groupBy("tag", "metric_name").agg(
         row_count().alias("candidates"),
         *[
-            F.max_by(entry, F.struct(sign * F.col("latest_value"), "updated_at", F.bitwise_not("experiment_id"))).alias(goal)
+            F.max_by(entry, F.struct(sign * F.col("latest_value"), *tie_breaks)).alias(goal)
             for goal, sign in GOAL_SIGNS.items()
         ],
     )
@@ -109,7 +111,7 @@ def list_experiments(
         matches = matches.where(F.col("status") == status)
     if tags:
         matches = matches.where(F.arrays_overlap("tags", F.lit(list(tags))))
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("updated_at")
+    age = moment(EPOCH) - F.col("updated_at")
     if limit is not None:
         return top_rows(matches, [age, "experiment_id"], limit, "list_place")
     numbered = with_position(matches.withColumn("age", age), [], ["age", "experiment_id"], "list_place")

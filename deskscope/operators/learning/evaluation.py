@@ -34,7 +34,9 @@ def class_scores(outcomes: DataFrame, positive_class: str | None = None) -> Scor
     The overall F1 is that of ``positive_class``, or without one the support-weighted mean. A zero divisor gives 0.
     """
     actual, predicted, tested = F.col("actual").cast("string"), F.col("predicted").cast("string"), F.col("tested")
-    confusion = outcomes.groupBy("actual", "predicted").agg(row_count().alias("rows"), F.count_if("is_test").alias("tested"))
+    confusion = outcomes.groupBy("actual", "predicted").agg(
+        row_count().alias("rows"), F.count_if("is_test").alias("tested")
+    )
     none = F.lit(0).cast("long")
     hits = F.when(actual == predicted, tested).otherwise(none)
     roles = rows_of(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,10 @@ from deskscope.session import concurrently
 
 MISSING = "missing"
 
+# Trees split a number between its quantile bins. With an even count of them, the median is the middle cut.
+NUMBER_BINS = 32
+BIN_FRACTIONS = [cut / NUMBER_BINS for cut in range(1, NUMBER_BINS)]
+
 
 def frequent_values(frame: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[str]]:
     """Each text column's commonest values, commonest first, with null counted as 'missing'.
@@ -35,41 +40,45 @@ def frequent_values(frame: DataFrame, columns: Sequence[str], limit: int) -> dic
     return dict(commonest.collect())
 
 
+def code_column(feature: str) -> str:
+    """The column in which ``Preparation.encoders`` put a feature's code."""
+    return f"{feature}_code"
+
+
 @dataclass(frozen=True)
 class Preparation:
-    """What the training rows say about the features: each category's vocabulary and each number's median."""
+    """What the training rows say about the features: each category's vocabulary and each number's quantiles."""
 
     vocabularies: Mapping[str, Sequence[str]]
-    medians: Mapping[str, float]
+    quantiles: Mapping[str, Sequence[float]]
 
     @classmethod
-    def learn(
-        cls, training: DataFrame, categories: Sequence[str], numbers: Sequence[str], limit: int, step: float | None
-    ) -> Preparation:
+    def learn(cls, training: DataFrame, categories: Sequence[str], numbers: Sequence[str], limit: int) -> Preparation:
         """Learn both from the training rows. Values beyond the ``limit`` commonest are treated as unseen."""
         learned = concurrently(
             training.sparkSession,
             {
                 "vocabularies": lambda: frequent_values(training, categories, limit),
-                "medians": lambda: column_percentiles(training, numbers, [0.5], step),
+                "quantiles": lambda: column_percentiles(training, numbers, BIN_FRACTIONS),
             },
         )
-        return cls(learned["vocabularies"], {name: median for name, [median] in learned["medians"].items()})
+        return cls(**learned)
+
+    def _bin_sql(self, name: str) -> str:
+        """SQL for a number's bin. Null and NaN fall in the bin of the median."""
+        quantiles = self.quantiles.get(name, [0.0])
+        cuts, median = sorted(set(quantiles)), quantiles[len(quantiles) // 2]
+        bins = " ".join(f"WHEN {name} <= {cut!r}D THEN {place}" for place, cut in enumerate(cuts))
+        return f"CASE WHEN {name} IS NULL OR isnan({name}) THEN {bisect_left(cuts, median)} {bins} ELSE {len(cuts)} END"
 
-    def stages(self, categories: Sequence[str], numbers: Sequence[str]) -> list[Transformer]:
-        """Pipeline stages that build ``features``. All unseen values of a category share one extra index."""
+    def encoders(self, categories: Sequence[str], numbers: Sequence[str]) -> list[Transformer]:
+        """Pipeline stages that give each feature a small whole code. A category's unseen values share one."""
         fills = [f"coalesce({name}, '{MISSING}') AS {name}_filled" for name in categories]
-        for name in numbers:
-            usable = f"IF(abs(double({name})) < double('inf'), {name}, NULL)"
-            fills.append(f"coalesce({usable}, {self.medians.get(name, 0.0)!r}D) AS {name}_feature")
+        bins = [f"{self._bin_sql(name)} AS {code_column(name)}" for name in numbers]
         indexer = StringIndexerModel.from_arrays_of_labels(
             [list(self.vocabularies[name]) for name in categories],
             inputCols=[f"{name}_filled" for name in categories],
-            outputCols=[f"{name}_feature" for name in categories],
+            outputCols=[code_column(name) for name in categories],
             handleInvalid="keep",
         )
-        return [
-            SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__"),
-            indexer,
-            VectorAssembler(inputCols=[f"{name}_feature" for name in [*categories, *numbers]], outputCol="features"),
-        ]
+        return [SQLTransformer(statement=f"SELECT *, {', '.join(fills + bins)} FROM __THIS__"), indexer]

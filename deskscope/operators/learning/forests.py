@@ -1,32 +1,47 @@
-"""The four ticket models: random forests for priority, routing, satisfaction and SLA breaches."""
+"""The four ticket models: random forests for priority, routing, satisfaction and SLA breaches.
+
+Trees only see a feature's code, so tickets with equal codes and labels are merged into one weighted row before
+MLlib gets them. Every ticket counts, but the rows that the forests pass over again and again are bounded by the
+combinations of codes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString
+from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import row_count
 from deskscope.functions.labels import lookup
 from deskscope.functions.numeric import clip, named
 from deskscope.operators.core.bootstrap import uniform_from_hash
-from deskscope.operators.learning.features import Preparation
-from deskscope.operators.tickets.cleaning import DURATION_STEP
+from deskscope.operators.learning.evaluation import Scores, class_scores, regression_scores
+from deskscope.operators.learning.features import Preparation, code_column
+from deskscope.session import checkpointed
 
 SEED = 42
 TEST_SHARE = 0.2
 FOREST = {"numTrees": 100, "maxDepth": 8, "maxBins": 64, "seed": SEED, "weightCol": "weight"}
 
-# Equal training rows are merged into weighted ones, but in several shards: bagging draws whole rows, and
-# would otherwise take or leave millions of tickets at a time.
-SHARDS_PER_EXAMPLE = 64
+# Bagging takes or leaves whole rows, so a merged row with more than this share of the tickets is split up again.
+MAX_ROW_SHARE = 1e-4
+
+
+class Target(Enum):
+    """The kinds of thing that a model predicts."""
+
+    CLASS = auto()
+    RATING = auto()
+    BREACH = auto()
 
 
 @dataclass(frozen=True)
@@ -34,7 +49,9 @@ class ModelSpec:
     """What a model predicts, and from which columns of the clean ticket table."""
 
     name: str
+    target: Target
     label: str
+    prediction: str
     categories: Sequence[str]
     numbers: Sequence[str]
 
@@ -43,29 +60,47 @@ class ModelSpec:
         """All input columns."""
         return [*self.categories, *self.numbers]
 
+    @property
+    def outputs(self) -> list[str]:
+        """The columns that ``predict`` adds."""
+        return ["breach_probability", self.prediction] if self.target is Target.BREACH else [self.prediction]
+
 
 _CALENDAR = ["is_weekend", "is_business_hours"]
 
-PRIORITY_MODEL = ModelSpec("priority_model", "priority", ["channel", "issue_type", "sub_issue", "lang"], _CALENDAR)
+PRIORITY_MODEL = ModelSpec(
+    name="priority_model",
+    target=Target.CLASS,
+    label="priority",
+    prediction="predicted_priority",
+    categories=["channel", "issue_type", "sub_issue", "lang"],
+    numbers=_CALENDAR,
+)
 ROUTING_MODEL = ModelSpec(
-    "routing_model",
-    "issue_type",
-    ["channel", "priority", "lang"],
-    [*_CALENDAR, "first_response_time_min", "handling_time_min"],
+    name="routing_model",
+    target=Target.CLASS,
+    label="issue_type",
+    prediction="predicted_issue_type",
+    categories=["channel", "priority", "lang"],
+    numbers=[*_CALENDAR, "first_response_time_min", "handling_time_min"],
 )
 CSAT_MODEL = ModelSpec(
-    "csat_model",
-    "csat_score",
-    ["channel", "priority", "issue_type"],
-    [*_CALENDAR, "first_response_time_min", "resolution_time_min", "handling_time_min"],
+    name="csat_model",
+    target=Target.RATING,
+    label="csat_score",
+    prediction="predicted_csat",
+    categories=["channel", "priority", "issue_type"],
+    numbers=[*_CALENDAR, "first_response_time_min", "resolution_time_min", "handling_time_min"],
 )
 SLA_MODEL = ModelSpec(
-    "sla_model",
-    "sla_breach",
-    ["channel", "priority", "issue_type"],
-    [*_CALENDAR, "first_response_time_min", "handling_time_min", "wait_time_min"],
+    name="sla_model",
+    target=Target.BREACH,
+    label="sla_breach",
+    prediction="predicted_breach",
+    categories=["channel", "priority", "issue_type"],
+    numbers=[*_CALENDAR, "first_response_time_min", "handling_time_min", "wait_time_min"],
 )
-TICKET_MODELS = [PRIORITY_MODEL, ROUTING_MODEL, CSAT_MODEL, SLA_MODEL]
+TICKET_MODELS = (PRIORITY_MODEL, ROUTING_MODEL, CSAT_MODEL, SLA_MODEL)
 
 
 def _distinct(groups: Iterable[Iterable[str]]) -> list[str]:
@@ -78,69 +113,80 @@ def split_examples(tickets: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     The split hashes the ticket's id, or without one its time and customer, so it is the same in every run and
     keeps the versions of a ticket together.
     """
-    stand_in = F.when(F.col("ticket_id").isNull(), F.xxhash64("ticket_created_at", "customer_id"))
-    identity = F.coalesce("ticket_id", stand_in)
+    identity = F.coalesce("ticket_id", F.xxhash64("ticket_created_at", "customer_id"))
     return tickets.select(
         "ticket_id",
         *_distinct([spec.label, *spec.features] for spec in specs),
         (uniform_from_hash(F.lit(SEED), identity) < TEST_SHARE).alias("is_test"),
-        F.pmod(F.hash(identity), F.lit(SHARDS_PER_EXAMPLE)).alias("shard"),
     )
 
 
 def learn_preparation(examples: DataFrame, specs: Sequence[ModelSpec]) -> Preparation:
-    """Vocabularies and medians for all the models at once, from the training rows alone."""
+    """Vocabularies and quantiles for all the models at once, from the training rows alone."""
     categories, numbers = _distinct(spec.categories for spec in specs), _distinct(spec.numbers for spec in specs)
-    training = examples.where(~F.col("is_test"))
-    preparation = Preparation.learn(training, categories, numbers, FOREST["maxBins"] - 1, DURATION_STEP)
+    preparation = Preparation.learn(examples.where(~F.col("is_test")), categories, numbers, FOREST["maxBins"] - 1)
     if not preparation.vocabularies:
         raise ValueError("There are no tickets to train on")
     return preparation
 
 
-def _weighted_training_rows(examples: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Merged training rows, laid out by their content alone, so that the seed decides the forest and not the files."""
-    columns = [*spec.features, spec.label, "shard"]
+def _rows_for_bagging(merged: DataFrame, tickets: int) -> DataFrame:
+    """Split heavy rows, and lay all rows out by their content so that the input's files don't affect the forest."""
+    copies = F.ceil(F.col("weight") / math.ceil(tickets * MAX_ROW_SHARE)).cast("int")
     return (
-        examples.where(~F.col("is_test"))
-        .groupBy(*columns)
-        .agg(row_count().cast("double").alias("weight"))
-        .repartition(examples.sparkSession.sparkContext.defaultParallelism, *columns)
-        .sortWithinPartitions(*columns)
+        merged.repartition(merged.sparkSession.sparkContext.defaultParallelism, *merged.columns)
+        .sortWithinPartitions(*merged.columns)
+        .withColumn("weight", F.explode(F.array_repeat(F.col("weight") / copies, copies)))
     )
 
 
-def _as_class_index(label: str, classes: Sequence[object]) -> Column:
-    index = lookup(label, {value: float(place) for place, value in enumerate(classes)})
-    return index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}})
+def _fit_forest(rows: DataFrame, spec: ModelSpec, class_sizes: Mapping[object, int]) -> list[Transformer]:
+    """The forest, followed for a class by the stage that names its prediction."""
+
+    def classify(weighted: DataFrame, classes: Sequence[object]) -> Transformer:
+        index = lookup(spec.label, {value: float(place) for place, value in enumerate(classes)})
+        label = index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}})
+        return RandomForestClassifier(**FOREST).fit(weighted.select("features", "weight", label))
+
+    if spec.target is Target.RATING:
+        return [RandomForestRegressor(labelCol=spec.label, **FOREST).fit(rows)]
+    if spec.target is Target.BREACH:
+        balance = {value: sum(class_sizes.values()) / (2 * size) for value, size in class_sizes.items()}
+        return [classify(rows.withColumn("weight", F.col("weight") * lookup(spec.label, balance)), [False, True])]
+    names = sorted(class_sizes)
+    return [classify(rows, names), IndexToString(inputCol="prediction", outputCol="predicted_class", labels=names)]
 
 
 def train(examples: DataFrame, spec: ModelSpec, preparation: Preparation) -> PipelineModel:
     """Fit one model on the rows not marked ``is_test``. The result includes its feature preparation and class names."""
-    stages = preparation.stages(spec.categories, spec.numbers)
-    training = PipelineModel(stages).transform(_weighted_training_rows(examples, spec))
-    if spec is CSAT_MODEL:
-        return PipelineModel([*stages, RandomForestRegressor(labelCol=spec.label, **FOREST).fit(training)])
-
-    class_sizes = dict(examples.where(~F.col("is_test")).groupBy(spec.label).count().collect())
-    if spec is SLA_MODEL:
-        balance = {value: sum(class_sizes.values()) / (2 * size) for value, size in class_sizes.items()}
-        training = training.withColumn("weight", F.col("weight") * lookup(spec.label, balance))
-        classes, naming = [False, True], []
-    else:
-        classes = sorted(class_sizes)
-        naming = [IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)]
-    forest = RandomForestClassifier(**FOREST).fit(training.select("features", "weight", _as_class_index(spec.label, classes)))
-    return PipelineModel([*stages, forest, *naming])
+    encoders, codes = preparation.encoders(spec.categories, spec.numbers), [code_column(name) for name in spec.features]
+    encoded = PipelineModel(encoders).transform(examples.where(~F.col("is_test")))
+    merged = checkpointed(encoded.groupBy(*codes, spec.label).agg(row_count().alias("weight")))
+    own_class = F.lit("any") if spec.target is Target.RATING else spec.label
+    class_sizes = dict(merged.groupBy(own_class).sum("weight").collect())
+    assembler = VectorAssembler(inputCols=codes, outputCol="features")
+    rows = checkpointed(assembler.transform(_rows_for_bagging(merged, sum(class_sizes.values()))).drop(*codes))
+    return PipelineModel([*encoders, assembler, *_fit_forest(rows, spec, class_sizes)])
 
 
 def predict(tickets: DataFrame, spec: ModelSpec, model: PipelineModel) -> DataFrame:
-    """Add the model's prediction columns to clean tickets. The last one added is the predicted label."""
-    if spec is CSAT_MODEL:
-        outputs = {"predicted_csat": clip("prediction", 1.0, 5.0)}
-    elif spec is SLA_MODEL:
+    """Add the model's ``outputs`` to clean tickets."""
+    if spec.target is Target.RATING:
+        outputs = [clip("prediction", 1.0, 5.0)]
+    elif spec.target is Target.BREACH:
         probability = vector_to_array(F.col("probability"))[1]
-        outputs = {"breach_probability": probability, "predicted_breach": probability > 0.5}
+        outputs = [probability, probability > 0.5]
     else:
-        outputs = {f"predicted_{spec.label}": F.col("predicted_class")}
-    return model.transform(tickets).select(*tickets.columns, *named(outputs))
+        outputs = [F.col("predicted_class")]
+    return model.transform(tickets).select(*tickets.columns, *named(dict(zip(spec.outputs, outputs))))
+
+
+def held_out_scores(examples: DataFrame, spec: ModelSpec, model: PipelineModel) -> Scores:
+    """The model's scores on the rows marked ``is_test``. The other rows are counted but not predicted."""
+    predicted = F.when(F.col("is_test"), F.col(spec.prediction)).otherwise(F.col(spec.label))
+    outcomes = predict(examples, spec, model).select(
+        F.col(spec.label).alias("actual"), predicted.alias("predicted"), "is_test"
+    )
+    if spec.target is Target.RATING:
+        return regression_scores(outcomes)
+    return class_scores(outcomes, positive_class="true" if spec.target is Target.BREACH else None)

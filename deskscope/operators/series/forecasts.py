@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskscope.functions.aggregates import row_count
 from deskscope.functions.distributions import z_critical
 from deskscope.functions.numeric import at_least, interval, named, or_zero, ratio, square
 from deskscope.operators.core.joins import join_on_groups
@@ -38,7 +37,7 @@ def _histories(series: DataFrame, keys: Sequence[str], value: str, min_days: int
     return histories.where(F.size("history") >= min_days)
 
 
-def _fit_in_tasks(histories: DataFrame, keys: Sequence[str], fit_one: Callable) -> DataFrame:
+def _fit_in_tasks(histories: DataFrame, fit_one: Callable) -> DataFrame:
     """Add each history's ``fit``. Fitting costs far more than the rows' size suggests, so they get all the cores."""
     schema = StructType.fromDDL(fitting.FIT_SCHEMA)
 
@@ -48,7 +47,7 @@ def _fit_in_tasks(histories: DataFrame, keys: Sequence[str], fit_one: Callable)
 
     cores = histories.sparkSession.sparkContext.defaultParallelism
     # Declared nondeterministic only so that the optimizer never evaluates it twice.
-    return histories.repartition(cores, *keys).withColumn("fit", fit.asNondeterministic()("history"))
+    return histories.repartition(cores).withColumn("fit", fit.asNondeterministic()("history"))
 
 
 def _days_ahead(fitted: DataFrame, keys: Sequence[str], alpha: float, *extras: str) -> DataFrame:
@@ -101,7 +100,7 @@ def holt_winters(
 ) -> DataFrame:
     """Additive Holt-Winters for series of two periods or more. ``params`` are its level, trend and season weights."""
     fit = partial(fitting.fit_holt_winters, horizon=horizon, period=period, trend=trend, seasonal=seasonal)
-    return _days_ahead(_fit_in_tasks(_histories(series, keys, value, 2 * period), keys, fit), keys, alpha)
+    return _days_ahead(_fit_in_tasks(_histories(series, keys, value, 2 * period), fit), keys, alpha)
 
 
 def arima(
@@ -114,7 +113,7 @@ def arima(
 ) -> DataFrame:
     """Least-squares ARIMA for series of two weeks or more. ``params`` are its AR and then its MA coefficients."""
     fit = partial(fitting.fit_arima, horizon=horizon, order=order)
-    return _days_ahead(_fit_in_tasks(_histories(series, keys, value, MIN_DAYS_TO_FIT), keys, fit), keys, alpha)
+    return _days_ahead(_fit_in_tasks(_histories(series, keys, value, MIN_DAYS_TO_FIT), fit), keys, alpha)
 
 
 def seasonal_arima(
@@ -144,7 +143,7 @@ def seasonal_arima(
         return fit_model(history, horizon, *orders)
 
     model_name = F.coalesce(*[F.when(F.size("history") >= min_days, name) for name, min_days, *_ in models])
-    fitted = _fit_in_tasks(_histories(series, keys, value).withColumn("model_name", model_name), keys, fit)
+    fitted = _fit_in_tasks(_histories(series, keys, value).withColumn("model_name", model_name), fit)
     return _days_ahead(fitted, keys, alpha, "model_name", "fit.aic", "fit.bic")
 
 
@@ -176,10 +175,11 @@ def forecast_with_profile(
             or_zero("count").alias("anomaly_count"),
         )
     )
-    forecasts = union_all(
-        forecast(join_on_groups(series, profiles.where(F.col("model_name") == name), keys, "left_semi"), keys, value, horizon)
-        for name, forecast in MODELS.items()
-    )
+
+    def chosen_for(name: str) -> DataFrame:
+        return join_on_groups(series, profiles.where(F.col("model_name") == name), keys, "left_semi")
+
+    forecasts = union_all(forecast(chosen_for(name), keys, value, horizon) for name, forecast in MODELS.items())
     return join_on_groups(profiles, forecasts, keys, "inner")
 
 

@@ -41,7 +41,8 @@ def trends(series: DataFrame, keys: Sequence[str], value: str, window: int = WEE
         )
     )
     slope = F.col("slope")
-    trend_type = F.when(F.abs(slope) < STABLE_SLOPE, "Stable").when(slope > 0, "Increasing").when(slope < 0, "Decreasing")
+    is_stable = F.abs(slope) < STABLE_SLOPE
+    trend_type = F.when(is_stable, "Stable").when(slope > 0, "Increasing").when(slope < 0, "Decreasing")
     return lines.where(F.col("day_count") > 1).select(
         *keys,
         "day_count",
@@ -59,9 +60,10 @@ def _with_components(series: DataFrame, keys: Sequence[str], value: str, period:
     """Add ``trend``, ``seasonal`` and ``residual``, which are null for series too short to decompose."""
     around = in_time_order(keys).rowsBetween(-(period // 2), (period - 1) // 2)
     is_long = row_count().over(whole_series(keys)) >= MIN_PERIODS * period
+    is_full = F.count(value).over(around) == period
     detrended = F.col(value) - F.col("raw_trend")
     return (
-        series.withColumn("centred", F.when(is_long & (F.count(value).over(around) == period), F.avg(value).over(around)))
+        series.withColumn("centred", F.when(is_long & is_full, F.avg(value).over(around)))
         .withColumn("raw_trend", (F.col("centred") + F.lag("centred").over(in_time_order(keys))) / 2)
         .withColumns({"trend": nearest_known("raw_trend", keys), "phase": F.col("day_index") % period})
         .withColumn("seasonal", F.avg(detrended).over(whole_series([*keys, "phase"])))

@@ -12,7 +12,7 @@ from deskscope.functions.distributions import chi_square_p, t_p
 from deskscope.functions.labels import CORRELATION_BANDS, CRAMERS_V_BANDS, band_below
 from deskscope.functions.numeric import add_up, all_finite, at_least, clip, is_finite, ratio, square
 from deskscope.operators.core.joins import join_on_groups
-from deskscope.operators.core.percentiles import centred_ranks, grid_step
+from deskscope.operators.core.ranks import are_integers, centred_ranks
 from deskscope.operators.core.reshape import METRIC, VALUE, aggregate_rows, long_form, rows_of
 from deskscope.session import checkpointed
 
@@ -89,16 +89,16 @@ def independence_tests(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> Da
     )
 
 
-def _rank_correlations(frame: DataFrame, metrics: Sequence[str], target: str, step: float | None) -> DataFrame:
+def _rank_correlations(frame: DataFrame, metrics: Sequence[str], target: str) -> DataFrame:
     cells = (
         long_form(frame.where(is_finite(target)), [target], metrics)
         .groupBy(METRIC, F.col(VALUE).alias("x"), F.col(target).cast("double").alias("y"))
         .agg(row_count().alias("n"))
     )
     sides = cells.unpivot([METRIC, "n"], ["x", "y"], "side", VALUE)
-    ranks = checkpointed(centred_ranks(sides, [METRIC, "side"], step or grid_step(frame, [*metrics, target])))
+    ranks = checkpointed(centred_ranks(sides, [METRIC, "side"], are_integers(frame, [*metrics, target])))
     for side in ("x", "y"):
-        own = ranks.where(F.col("side") == side).select(METRIC, F.col(VALUE).alias(side), F.col("rank").alias(f"r{side}"))
+        own = ranks.where(F.col("side") == side).select(METRIC, VALUE, "rank").toDF(METRIC, side, f"r{side}")
         cells = join_on_groups(cells, own, [METRIC, side], "inner")
     n, rx, ry = F.col("n"), F.col("rx"), F.col("ry")
     rho = ratio(F.sum(n * rx * ry), F.sqrt(F.sum(n * rx * rx) * F.sum(n * ry * ry)))
@@ -110,9 +110,7 @@ def _correlation_p(r: Column, n: Column) -> Column:
     return t_p(t, n - 2)
 
 
-def correlations(
-    frame: DataFrame, metrics: Sequence[str], target: str, z: float = 1.96, step: float | None = None
-) -> DataFrame:
+def correlations(frame: DataFrame, metrics: Sequence[str], target: str, z: float = 1.96) -> DataFrame:
     """Pearson's and Spearman's correlation of each metric with ``target``, over the rows that have both.
 
     With fewer than four such rows or a constant side, only ``n`` is given.
@@ -123,7 +121,7 @@ def correlations(
         return {METRIC: F.lit(name), "n": F.count(x), "r": F.when(F.count(x) >= 4, correlation(x, y))}
 
     both = aggregate_rows(frame, [linear(name) for name in metrics]).join(
-        F.broadcast(_rank_correlations(frame, metrics, target, step)), METRIC, "left"
+        F.broadcast(_rank_correlations(frame, metrics, target)), METRIC, "left"
     )
     n, r = F.col("n"), F.col("r")
     rho = F.when(r.isNotNull(), F.col("rho"))

@@ -7,84 +7,84 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskscope.functions.aggregates import row_count, sample_variance, varies
+from deskscope.functions.aggregates import varies
 from deskscope.functions.distributions import chi_square_p, kolmogorov_p, normal_cdf
-from deskscope.functions.numeric import named, percent
+from deskscope.functions.numeric import named, percent, ratio, square
 from deskscope.functions.samples import dagostino_k_squared
-from deskscope.operators.core.joins import join_on_groups, salted_join
-from deskscope.operators.core.percentiles import accumulate, at_fraction, value_at, value_counts
+from deskscope.operators.core.joins import salted_join
+from deskscope.operators.core.percentiles import at_fraction, value_at
+from deskscope.operators.core.ranks import accumulate, value_counts
 from deskscope.operators.core.reshape import METRIC, VALUE, long_form
 
 PROFILE_PERCENTILES = (5, 10, 25, 75, 90, 95, 99)
 
 
-def _moments(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    moments = {
-        "size": row_count(),
-        "mean": F.avg(VALUE),
-        "variance": sample_variance(VALUE),
-        "min_value": F.min(VALUE),
-        "max_value": F.max(VALUE),
-        "skewness": F.when(varies(VALUE), F.skewness(VALUE)),
-        "kurtosis": F.when(varies(VALUE), F.kurtosis(VALUE)),
-    }
-    return long_form(frame, keys, metrics).groupBy(*keys, METRIC).agg(*named(moments))
+def _cells_with_deviation(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Accumulated cells, each with its value's ``deviation`` from the mean of its key and metric."""
+    cells = value_counts(frame, keys, metrics).withColumn("mass", F.col("n") * F.col(VALUE))
+    accumulated = accumulate(cells, [*keys, METRIC], ["n", "mass"])
+    return accumulated.withColumn("deviation", F.col(VALUE) - F.col("mass_total") / F.col("n_total"))
 
 
-def describe(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str], step: float | None = None) -> DataFrame:
+def describe(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Centre, spread, shape and exact percentiles per key and metric. The mode is the smallest commonest value."""
-    group = [*keys, METRIC]
+    n, value = F.col("n"), F.col(VALUE)
+    moments = {
+        f"m{power}": F.when(varies(value), F.sum(n * F.pow("deviation", power)) / F.sum(n)).otherwise(0.0)
+        for power in (2, 3, 4)
+    }
     places = {f"p{share}": value_at(at_fraction(share / 100)) for share in PROFILE_PERCENTILES}
-    order_statistics = (
-        accumulate(value_counts(frame, keys, metrics, step), group)
-        .groupBy(*group)
+    profiles = (
+        _cells_with_deviation(frame, keys, metrics)
+        .withColumns({"low": value, "high": value})
+        .groupBy(*keys, METRIC)
         .agg(
+            F.sum(n).alias("n"),
+            (F.sum("mass") / F.sum(n)).alias("mean"),
             value_at(at_fraction(0.5)).alias("median"),
-            F.min_by(VALUE, F.struct(-F.col("n"), VALUE)).alias("mode_value"),
-            *named(places),
+            F.min_by(value, F.struct(-n, value)).alias("mode_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            *named(moments | places),
         )
     )
-    std = F.sqrt("variance")
-    return join_on_groups(_moments(frame, keys, metrics), order_statistics, group).select(
-        *group,
-        F.col("size").alias("n"),
+    variance = ratio(n * F.col("m2"), n - 1)
+    std = F.sqrt(variance)
+    return profiles.select(
+        *keys,
+        METRIC,
+        n,
         "mean",
         "median",
         "mode_value",
         std.alias("std"),
-        "variance",
+        variance.alias("variance"),
         "min_value",
         "max_value",
         (F.col("max_value") - F.col("min_value")).alias("value_range"),
         (F.col("p75") - F.col("p25")).alias("iqr"),
-        "skewness",
-        "kurtosis",
+        ratio("m3", F.pow("m2", 1.5)).alias("skewness"),
+        (ratio("m4", square("m2")) - 3).alias("kurtosis"),
         percent(std, "mean").alias("cv_pct"),
-        (std / F.sqrt("size")).alias("sem"),
+        (std / F.sqrt(n)).alias("sem"),
         *places,
     )
 
 
-def normality(
-    frame: DataFrame, keys: Sequence[str], metrics: Sequence[str], alpha: float = 0.05, step: float | None = None
-) -> DataFrame:
+def normality(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str], alpha: float = 0.05) -> DataFrame:
     """The D'Agostino-Pearson and Kolmogorov-Smirnov tests for every key and metric that isn't constant.
 
     A measure counts as normal if at least one of the tests doesn't reject that.
     """
     group = [*keys, METRIC]
-    fitted = (
-        _moments(frame, keys, metrics)
-        .where(F.col("variance") > 0)
-        .select(
-            *group,
-            "mean",
-            F.sqrt(F.col("variance") * (1 - 1 / F.col("size"))).alias("population_std"),
-            "skewness",
-            "kurtosis",
-        )
-    )
-    cells = accumulate(value_counts(frame, keys, metrics, step), group)
+    moments = {
+        "mean": F.avg(VALUE),
+        "population_std": F.when(varies(VALUE), F.stddev_pop(VALUE)),
+        "skewness": F.skewness(VALUE),
+        "kurtosis": F.kurtosis(VALUE),
+    }
+    fitted = long_form(frame, keys, metrics).groupBy(*group).agg(*named(moments)).where(F.col("population_std") > 0)
+    cells = accumulate(value_counts(frame, keys, metrics), group)
     below, up_to = F.col("n_before") / F.col("n_total"), (F.col("n_before") + F.col("n")) / F.col("n_total")
     distances = (
         salted_join(cells, fitted, group, spread_by=[VALUE])

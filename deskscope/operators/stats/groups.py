@@ -11,20 +11,26 @@ from pyspark.sql import functions as F
 from deskscope.functions.aggregates import row_count, sample_variance, varies
 from deskscope.functions.distributions import chi_square_p, f_p, t_p
 from deskscope.functions.labels import COHENS_D_BANDS, ETA_SQUARED_BANDS, band_below, lookup
-from deskscope.functions.numeric import at_least, interval, is_finite, or_zero, ratio, square
+from deskscope.functions.numeric import at_least, interval, is_finite, named, or_zero, ratio, square
 from deskscope.functions.samples import MeanComparison, Sample, sample_of
 from deskscope.operators.core.joins import join_on_groups
-from deskscope.operators.core.percentiles import centred_ranks, grid_step, percentiles
+from deskscope.operators.core.percentiles import column_percentiles
+from deskscope.operators.core.ranks import are_integers, centred_ranks
 from deskscope.operators.core.reshape import VALUE, rows_of
 
 
+def _level_medians(frame: DataFrame, factor: str, levels: Sequence[str], value: str) -> dict[str, float]:
+    columns = {f"level_{place}": F.when(F.col(factor) == level, F.col(value)) for place, level in enumerate(levels)}
+    medians = column_percentiles(frame.select(*named(columns)), list(columns), [0.5])
+    return {level: medians.get(column, [0.0])[0] for level, column in zip(levels, columns)}
+
+
 def pairwise_welch_tests(
-    frame: DataFrame, factor: str, levels: Sequence[str], value: str, z: float = 1.96, step: float | None = None
+    frame: DataFrame, factor: str, levels: Sequence[str], value: str, z: float = 1.96
 ) -> DataFrame:
     """Welch's test of means and Levene's median-based test of spread for every two of the listed levels."""
     values = frame.where(F.col(factor).isin(list(levels)) & is_finite(value))
-    medians = dict(percentiles(values, [factor], {"median": (value, 0.5)}, step).collect())
-    deviation = F.abs(F.col(value) - lookup(factor, {level: medians.get(level, 0.0) for level in levels}))
+    deviation = F.abs(F.col(value) - lookup(factor, _level_medians(values, factor, levels, value)))
     samples = values.groupBy(factor).agg(
         F.struct(sample_of(value).alias("values"), sample_of(deviation).alias("deviations")).alias("samples")
     )
@@ -112,13 +118,13 @@ def one_way_anova(frame: DataFrame, factors: Sequence[str], value: str) -> DataF
     )
 
 
-def kruskal_wallis(frame: DataFrame, factors: Sequence[str], value: str, step: float | None = None) -> DataFrame:
+def kruskal_wallis(frame: DataFrame, factors: Sequence[str], value: str) -> DataFrame:
     """The rank-based test of whether ``value`` differs between each factor's levels.
 
     H is N - 1 times the share of the ranks' variance that lies between levels, which corrects for ties.
     """
     cells = _by_factor(frame, factors, value).groupBy("factor", "level", VALUE).agg(row_count().alias("n"))
-    ranks = centred_ranks(cells, ["factor"], step or grid_step(frame, [value]))
+    ranks = centred_ranks(cells, ["factor"], are_integers(frame, [value]))
     n, rank = F.col("n"), F.col("rank")
     groups = (
         join_on_groups(cells, ranks, ["factor", VALUE], "inner")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskscope.functions.aggregates import row_count, sample_variance
 from deskscope.functions.distributions import normal_p, t_p
 from deskscope.functions.numeric import all_finite, at_least, interval, or_zero, percent, ratio
-from deskscope.operators.core.percentiles import accumulate, grid_step, mean_rank, value_counts
+from deskscope.operators.core.ranks import accumulate, are_integers, mean_rank, value_counts
 from deskscope.operators.core.reshape import METRIC, VALUE
 
 
@@ -69,7 +69,7 @@ def signed_rank_test(pairs: DataFrame, keys: Sequence[str], before: str = "befor
     changes = _with_change(pairs, before, after).select(
         *keys, F.abs("change").alias("size"), (F.col("change") > 0).alias("gains")
     )
-    cells = value_counts(changes, keys, ["size"], grid_step(pairs, [before, after]), flags=["gains"])
+    cells = value_counts(changes, keys, ["size"], flags=["gains"], integers=are_integers(pairs, [before, after]))
     # Unchanged pairs take the lowest ranks, so leaving them out lowers every other rank by their number.
     unchanged = F.sum(F.when(F.col(VALUE) == 0, F.col("n")).otherwise(0))
     sums = (

@@ -24,7 +24,7 @@ from deskscope.operators.core.least_squares import (
 )
 from deskscope.operators.core.logistic import fit_logistic
 from deskscope.operators.core.ordering import with_position, with_previous
-from deskscope.operators.core.percentiles import accumulate, centred_rank, value_counts
+from deskscope.operators.core.ranks import accumulate, centred_rank, value_counts
 from deskscope.operators.core.reshape import METRIC, VALUE, rows_of
 from deskscope.session import concurrently, small_frame
 
@@ -209,7 +209,8 @@ def logistic_regression(frame: DataFrame, event: str, predictors: Sequence[str],
 
 def _with_residuals(frame: DataFrame, fit: LinearFit, outcome: str, predictors: Sequence[str]) -> DataFrame:
     residual = F.col(outcome) - F.col("fitted") if fit.residual_squares else F.lit(0.0)
-    return frame.where(all_finite([outcome, *predictors])).withColumn("fitted", fit.fitted()).withColumn("residual", residual)
+    cases = frame.where(all_finite([outcome, *predictors]))
+    return cases.withColumn("fitted", fit.fitted()).withColumn("residual", residual)
 
 
 def regression_diagnostics(frame: DataFrame, outcome: str, predictors: Sequence[str], order: str) -> DataFrame:
@@ -217,7 +218,9 @@ def regression_diagnostics(frame: DataFrame, outcome: str, predictors: Sequence[
     schema = """n bigint, residual_std double, skewness double, kurtosis double, breusch_pagan double,
         goldfeld_quandt double, durbin_watson double"""
     _, fit = _fit(frame, outcome, predictors)
-    found = [_measure_residuals(_with_residuals(frame, fit, outcome, predictors), fit, predictors, order)] if fit else []
+    found = []
+    if fit:
+        found.append(_measure_residuals(_with_residuals(frame, fit, outcome, predictors), fit, predictors, order))
     jarque_bera = F.col("n") * (square("skewness") / 6 + square("kurtosis") / 24)
     return small_frame(frame.sparkSession, found, schema).select(
         "n",

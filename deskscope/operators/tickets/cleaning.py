@@ -56,9 +56,6 @@ BUSINESS_HOURS = (9, 17)
 DURATIONS = ["first_response_time_min", "resolution_time_min", "handling_time_min", "wait_time_min"]
 MEASURES = [*DURATIONS, "csat_score"]
 
-# Clean durations are whole seconds, counted in minutes.
-DURATION_STEP = 1 / 60
-
 CLEAN_COLUMNS = [
     "ticket_id",
     "ticket_created_at",
@@ -108,9 +105,9 @@ def label_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def fill_with_medians(tickets: DataFrame, measures: Sequence[str], step: float | None = None) -> DataFrame:
+def fill_with_medians(tickets: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Fill the gaps in each measure with its exact median. The medians are computed right away."""
-    medians = column_percentiles(tickets, measures, [0.5], step)
+    medians = column_percentiles(tickets, measures, [0.5])
     filled = {}
     for name in measures:
         [median] = medians.get(name, [0.0])

@@ -2,22 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskscope.functions.clock import hours_between
+from deskscope.functions.aggregates import row_count
+from deskscope.functions.clock import EPOCH, hours_between, moment
+from deskscope.functions.numeric import ratio
 from deskscope.operators.core.ordering import with_previous
 
 REPEAT_WINDOW_HOURS = 168
 
 
+def _contacts(tickets: DataFrame, time: str) -> DataFrame:
+    return tickets.select("customer_id", time, "ticket_id").dropna().distinct()
+
+
+def repeat_contact_rate(tickets: DataFrame, time: str, within_hours: float = REPEAT_WINDOW_HOURS) -> DataFrame:
+    """One row with the share of contacts that ``mark_repeat_contacts`` marks, found without ordering them.
+
+    Time is cut into stretches as long as the window. Within a stretch, all but a customer's first contact are
+    repeats, and whether that one is depends only on the last contact of their stretch before.
+    """
+    stretches = (
+        _contacts(tickets, time)
+        .groupBy("customer_id", F.floor(hours_between(moment(EPOCH), time) / within_hours))
+        .agg(row_count().alias("contacts"), F.min(time).alias("first"), F.max(time).alias("last"))
+        .withColumn("previous", F.lag("last").over(Window.partitionBy("customer_id").orderBy("first")))
+    )
+    repeats = F.sum(F.col("contacts") - 1) + F.count_if(hours_between("previous", "first") <= within_hours)
+    return stretches.agg(ratio(repeats, F.sum("contacts")).alias("repeat_rate"))
+
+
 def mark_repeat_contacts(tickets: DataFrame, time: str, within_hours: float = REPEAT_WINDOW_HOURS) -> DataFrame:
     """One row per distinct customer, time and ticket, linked to that customer's previous contact.
 
     Contacts are spread over tasks by range and not by customer, because shared accounts such as the guest
     account own a large part of all tickets.
     """
-    contacts = tickets.select("customer_id", time, "ticket_id").dropna().distinct()
+    contacts = _contacts(tickets, time)
     hours = hours_between(F.col("previous")[time], time)
     return with_previous(contacts, ["customer_id"], [time, "ticket_id"]).select(
         *contacts.columns,

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import correlation, percent_of_rows, row_count
 from deskscope.functions.labels import band_up_to, lookup
 from deskscope.functions.numeric import all_of, named, or_zero, percent
-from deskscope.operators.core.joins import join_on_groups
-from deskscope.operators.core.ordering import BLOCK
-from deskscope.operators.core.percentiles import percentiles_of_cells, value_counts
-from deskscope.operators.core.reshape import METRIC, VALUE, top_rows, union_all
-from deskscope.operators.tickets.cleaning import DURATION_STEP
+from deskscope.operators.core.percentiles import with_percentiles
+from deskscope.operators.core.reshape import METRIC, VALUE, long_form, top_rows, union_all
 from deskscope.session import checkpointed
 
 FILTERS = ["channel", "priority", "issue_type"]
@@ -61,11 +56,11 @@ def filter_options(tickets: DataFrame) -> DataFrame:
     return options.groupBy("filter_name", "filter_value").agg(row_count().alias("tickets"))
 
 
-def _for_every_setting(totals: DataFrame, detail: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """Roll totals per combination of filter values up to all settings, with null standing for All."""
+def _for_every_setting(totals: DataFrame) -> DataFrame:
+    """Each row once for every setting of the filters that it passes, with null standing for All."""
     for name in FILTERS:
         totals = totals.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
-    return totals.groupBy(*FILTERS, *detail).agg(*[F.sum(name).alias(name) for name in sums])
+    return totals
 
 
 def filter_statistics(tickets: DataFrame) -> DataFrame:
@@ -85,14 +80,17 @@ def filter_statistics(tickets: DataFrame) -> DataFrame:
     totals = tickets.groupBy(*FILTERS).agg(
         row_count().alias("total_tickets"), *[F.sum(column).alias(column) for column in means.values()]
     )
-    settings = _for_every_setting(totals, [], ["total_tickets", *means.values()]).select(
-        *FILTERS,
-        "total_tickets",
-        *[(F.col(column) / F.col("total_tickets")).alias(name) for name, column in means.items()],
+    settings = (
+        _for_every_setting(totals)
+        .groupBy(*FILTERS)
+        .agg(
+            F.sum("total_tickets").alias("total_tickets"),
+            *[(F.sum(column) / F.sum("total_tickets")).alias(name) for name, column in means.items()],
+        )
     )
-    cells = value_counts(tickets, FILTERS, [column for column, _ in wanted.values()], DURATION_STEP)
-    times = percentiles_of_cells(_for_every_setting(cells, [METRIC, VALUE, BLOCK], ["n"]), FILTERS, wanted)
-    return join_on_groups(settings, times, FILTERS)
+    times = long_form(tickets, FILTERS, [column for column, _ in wanted.values()])
+    counted = times.groupBy(*FILTERS, METRIC, VALUE).agg(row_count().alias("n"))
+    return with_percentiles(settings, _for_every_setting(counted), FILTERS, wanted)
 
 
 def recent_tickets(tickets: DataFrame, limit: int = 50) -> DataFrame:

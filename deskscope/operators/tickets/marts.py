@@ -11,7 +11,7 @@ from deskscope.functions.aggregates import percent_of_rows
 from deskscope.functions.labels import lookup
 from deskscope.functions.numeric import named, percent
 from deskscope.operators.core.percentiles import summarize
-from deskscope.operators.tickets.cleaning import DURATION_STEP, LOW_CSAT, PRIORITIES
+from deskscope.operators.tickets.cleaning import LOW_CSAT, PRIORITIES
 
 
 def _averages() -> list[Column]:
@@ -48,7 +48,7 @@ def daily_metrics(tickets: DataFrame, only: Sequence[str] | None = None) -> Data
         "solved_rate": percent(F.count_if(_is_solved()), _ticket_count()),
     }
     dated = tickets.where(F.col("created_date").isNotNull())
-    return summarize(dated, ["created_date"], {name: measures[name] for name in only or measures}, DURATION_STEP)
+    return summarize(dated, ["created_date"], {name: measures[name] for name in only or measures})
 
 
 def issue_type_metrics(tickets: DataFrame) -> DataFrame:

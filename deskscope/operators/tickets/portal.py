@@ -12,15 +12,10 @@ from deskscope.functions.clock import minutes_between, moment, parse_time, plus_
 from deskscope.functions.csv_records import split_record, unquote
 from deskscope.functions.labels import lookup
 from deskscope.functions.numeric import clip
-from deskscope.operators.core.joins import salted_join
+from deskscope.operators.core.joins import attach
 from deskscope.operators.core.ordering import with_position
-from deskscope.operators.tickets.cleaning import (
-    DURATION_STEP,
-    fill_with_medians,
-    standardize_labels,
-    with_outcomes,
-)
-from deskscope.session import checkpointed
+from deskscope.operators.tickets.cleaning import fill_with_medians, standardize_labels, with_outcomes
+from deskscope.session import checkpointed, spread_out
 from deskscope.sources.schemas import COLUMN_SYNONYMS
 
 logger = logging.getLogger(__name__)
@@ -69,8 +64,8 @@ def parse_records(export: DataFrame) -> DataFrame:
     A record is corrupt if it or its header is badly quoted, or if their widths differ. Its fields are then
     null and ``raw_text`` holds what was sent.
     """
-    records = export.where(F.col("line_no") != 0)
-    records = salted_join(records, _file_layouts(export), ["file_id"], spread_by=["line_no"], how="left")
+    records = spread_out(export.where(F.col("line_no") != 0))
+    records = attach(records, checkpointed(_file_layouts(export)), ["file_id"], spread_by=["line_no"], how="left")
     records = records.withColumn("fields", split_record(F.col("csv_text")))
     is_sound = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
     picked = records.select(
@@ -119,7 +114,7 @@ def clean_portal_tickets(records: DataFrame) -> DataFrame:
         .select(*RECORD_KEY, "ticket_id", "ticket_created_at", "channel", "priority", "status", "issue_type", *measures)
     )
     # The medians need a pass of their own; the checkpoint keeps it from parsing all the text again.
-    filled = fill_with_medians(checkpointed(tickets), list(measures), DURATION_STEP)
+    filled = fill_with_medians(checkpointed(tickets), list(measures))
     return with_outcomes(standardize_labels(filled))
 
 

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import row_count
 from deskscope.functions.numeric import named, percent, ratio
-from deskscope.operators.core.joins import join_on_groups
-from deskscope.operators.core.ordering import grid_blocks
-from deskscope.operators.core.percentiles import percentiles_of_cells
+from deskscope.operators.core.percentiles import with_percentiles
 from deskscope.operators.core.reshape import METRIC, VALUE, metric_rows
 from deskscope.operators.tickets.warehouse import (
     SEGMENT,
@@ -119,8 +117,7 @@ def finish_days(totals: DataFrame) -> DataFrame:
     """The daily summary, with exact medians, from the totals of ``tally_days``."""
     days = counted_once(totals).groupBy("created_date").agg(*[F.sum(name).alias(name) for name in _DAILY_TOTALS])
     cells = totals.where(F.col(VALUE).isNotNull()).select("created_date", METRIC, VALUE, F.col("tickets").alias("n"))
-    medians = percentiles_of_cells(grid_blocks(cells, VALUE, step=1), ["created_date"], _DAILY_MEDIANS)
-    return join_on_groups(days, medians, ["created_date"]).select(
+    return with_percentiles(days, cells, ["created_date"], _DAILY_MEDIANS).select(
         "created_date",
         F.col("tickets").alias("total_tickets"),
         F.col("solved").alias("solved_count"),

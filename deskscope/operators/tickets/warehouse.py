@@ -10,10 +10,10 @@ from deskscope.functions.clock import is_weekend
 from deskscope.functions.labels import lookup
 from deskscope.functions.numeric import percent, ratio
 from deskscope.operators.core.joins import join_on_groups
-from deskscope.operators.core.percentiles import percentiles, summarize
+from deskscope.operators.core.percentiles import column_percentiles, summarize
 from deskscope.operators.core.reshape import top_rows
 from deskscope.operators.tickets.cleaning import LOW_CSAT, PRIORITIES
-from deskscope.operators.tickets.contacts import mark_repeat_contacts
+from deskscope.operators.tickets.contacts import repeat_contact_rate
 from deskscope.session import small_frame
 
 # Raw issue groups with their standard names. Any other group keeps its own name.
@@ -155,19 +155,18 @@ def daily_overall_metrics(cleaned: DataFrame) -> DataFrame:
 
 def executive_kpis(cleaned: DataFrame) -> DataFrame:
     """One row of company-wide KPIs. Rates are fractions, and times are cut to whole minutes."""
-    wanted = {"response": ("first_response_minutes", 0.5), "resolution": ("resolution_minutes", 0.75)}
-    times = percentiles(cleaned, [], wanted).select(F.struct(*wanted)).scalar()
-    contacts = mark_repeat_contacts(cleaned, "created_at")
-    repeat_rate = contacts.agg(ratio(F.count_if("is_repeat"), row_count())).scalar()
+    times = column_percentiles(cleaned, ["first_response_minutes", "resolution_minutes"], [0.5, 0.75])
+    median_response, _ = times.get("first_response_minutes", [None, None])
+    _, p75_resolution = times.get("resolution_minutes", [None, None])
     critical_breaches = F.count_if(is_critical() & F.col("sla_breached"))
     return cleaned.agg(
         row_count().alias("total_tickets"),
         ratio(F.count_if(is_solved()), row_count()).alias("solved_rate"),
-        times["response"].cast("long").alias("median_first_response_minutes"),
-        times["resolution"].cast("long").alias("p75_resolution_minutes"),
+        F.lit(median_response).cast("long").alias("median_first_response_minutes"),
+        F.lit(p75_resolution).cast("long").alias("p75_resolution_minutes"),
         F.avg("csat").alias("csat_avg"),
         ratio(F.count_if(is_low_csat()), F.count("csat")).alias("low_csat_rate"),
-        repeat_rate.alias("repeat_contact_7d_rate"),
+        repeat_contact_rate(cleaned, "created_at").scalar().alias("repeat_contact_7d_rate"),
         ratio(critical_breaches, F.count_if(is_critical())).alias("critical_sla_breach_rate"),
     )
 

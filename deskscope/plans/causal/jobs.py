@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskscope.operators.causal import designs, learners, matching, nearest, refit, subgroups
+from deskscope.operators.causal.learners import DEFAULT_BOOSTING, Boosting
 from deskscope.operators.causal.matching import DEFAULT_CALIPER
 from deskscope.operators.core.reshape import union_all
 from deskscope.session import checkpointed
@@ -117,43 +118,48 @@ def _read_binned_cases(spark: SparkSession, data_dir: str) -> learners.BinnedCas
     return learners.bin_cases(_read_study(spark, data_dir), OUTCOME, CATEGORIES, COVARIATES)
 
 
-def _learn(spark: SparkSession, data_dir: str, learner: str) -> DataFrame:
-    return learners.learn_effects(_read_binned_cases(spark, data_dir), [learner]).withColumnRenamed(learner, "cate")
+def _learn(spark: SparkSession, data_dir: str, learner: str, boosting: Boosting) -> DataFrame:
+    effects = learners.learn_effects(_read_binned_cases(spark, data_dir), [learner], boosting)
+    return effects.withColumnRenamed(learner, "cate")
 
 
-def cate_s_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+def cate_s_learner(spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Estimate each case's own effect with one outcome model that sees the treatment."""
-    effects = _learn(spark, data_dir, "s_learner").withColumnsRenamed({"joint_mu0": "mu0", "joint_mu1": "mu1"})
-    return effects.select("case_id", "treatment", "mu0", "mu1", "cate")
+    effects = _learn(spark, data_dir, "s_learner", boosting)
+    return effects.selectExpr("case_id", "treatment", "joint_mu0 AS mu0", "joint_mu1 AS mu1", "cate")
 
 
-def cate_t_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+def cate_t_learner(spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Estimate each case's own effect with a separate outcome model for each arm."""
-    return _learn(spark, data_dir, "t_learner").select("case_id", "treatment", "mu0", "mu1", "cate")
+    return _learn(spark, data_dir, "t_learner", boosting).select("case_id", "treatment", "mu0", "mu1", "cate")
 
 
-def cate_x_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+def cate_x_learner(spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Estimate each case's own effect by modelling imputed effects in both arms and blending them."""
-    return _learn(spark, data_dir, "x_learner").select("case_id", "treatment", "tau0", "tau1", "propensity", "cate")
+    effects = _learn(spark, data_dir, "x_learner", boosting)
+    return effects.select("case_id", "treatment", "tau0", "tau1", "propensity", "cate")
 
 
-def cate_dr_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+def cate_dr_learner(spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Give each case a doubly robust effect score."""
-    effects = _learn(spark, data_dir, "dr_learner").withColumn("propensity", learners.bounded_propensity())
+    effects = _learn(spark, data_dir, "dr_learner", boosting).withColumn("propensity", learners.bounded_propensity())
     return effects.select("case_id", "treatment", "mu0", "mu1", "propensity", "raw_score", "cate")
 
 
-def cate_compare_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+def cate_compare_learners(spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Run all four learners on the same cases, compare their average effects and recommend the steadiest."""
     names = list(learners.LEARNERS)
-    return learners.compare_learners(learners.learn_effects(_read_binned_cases(spark, data_dir), names), names)
+    effects = learners.learn_effects(_read_binned_cases(spark, data_dir), names, boosting)
+    return learners.compare_learners(effects, names)
 
 
-def cate_heterogeneity(spark: SparkSession, data_dir: str) -> DataFrame:
+def cate_heterogeneity(spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Show how the X-learner's effect varies with each feature."""
-    return learners.effects_by_feature(_learn(spark, data_dir, "x_learner"), "cate", CATEGORIES, COVARIATES)
+    return learners.effects_by_feature(_learn(spark, data_dir, "x_learner", boosting), "cate", CATEGORIES, COVARIATES)
 
 
-def cate_refit_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the uncertainty of each learner's average effect by refitting it on 100 resamples."""
-    return refit.refit_bootstrap(_read_binned_cases(spark, data_dir))
+def cate_refit_bootstrap(
+    spark: SparkSession, data_dir: str, resamples: int = 100, boosting: Boosting = refit.REFIT_BOOSTING
+) -> DataFrame:
+    """Measure the uncertainty of each learner's average effect by refitting it on resamples of the cases."""
+    return refit.refit_bootstrap(_read_binned_cases(spark, data_dir), resamples, boosting)

@@ -33,11 +33,11 @@ def publish_processed(raw: DataFrame, store: Store, built_from: str | None = Non
     with store.publishing(PROCESSED) as version:
         version.write(CLEAN_TABLE, cleaning.clean_tickets(raw), partition_by=["created_date"])
         tickets = version.read(CLEAN_TABLE)
-        writes = {
-            name: partial(version.write, name, marts.for_readers(name, build(tickets)))
-            for name, build in marts.MARTS.items()
-        }
-        concurrently(store.spark, writes)
+
+        def write_mart(name: str) -> None:
+            version.write(name, marts.for_readers(name, marts.MARTS[name](tickets)))
+
+        concurrently(store.spark, {name: partial(write_mart, name) for name in marts.MARTS})
         version.notes["built_from"] = built_from
     return version
 

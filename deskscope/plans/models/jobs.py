@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deskscope.operators.learning import evaluation, forests
 from deskscope.operators.learning.forests import TICKET_MODELS, ModelSpec
 from deskscope.plans.etl.jobs import CLEAN_TABLE, PROCESSED, publish_processed, read_clean_tickets
-from deskscope.session import checkpointed, concurrently, small_frame
+from deskscope.session import checkpointed, concurrently, small_frame, spread_out
 from deskscope.sources.store import Store
 from deskscope.sources.tables import read_table
 
@@ -24,19 +24,9 @@ OPEN_STATUSES = ["Open", "Pending"]
 _MODEL_FOLDER = "model"
 
 
-def _held_out_scores(examples: DataFrame, spec: ModelSpec, model: PipelineModel) -> evaluation.Scores:
-    predictions = forests.predict(examples, spec, model)
-    predicted = F.when(F.col("is_test"), F.col(predictions.columns[-1])).otherwise(F.col(spec.label))
-    outcomes = predictions.select(F.col(spec.label).alias("actual"), predicted.alias("predicted"), "is_test")
-    if spec is forests.CSAT_MODEL:
-        return evaluation.regression_scores(outcomes)
-    return evaluation.class_scores(outcomes, positive_class="true" if spec is forests.SLA_MODEL else None)
-
-
 def _examples(tickets: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    """The split examples, stored once and spread over all cores for the many passes that follow."""
-    cores = tickets.sparkSession.sparkContext.defaultParallelism
-    return checkpointed(forests.split_examples(tickets, specs).repartition(cores))
+    """The few columns that the models need, stored once for preparing, training and evaluating."""
+    return checkpointed(spread_out(forests.split_examples(tickets, specs)))
 
 
 def train_and_save(
@@ -49,7 +39,7 @@ def train_and_save(
         model = forests.train(examples, spec, preparation)
         with store.publishing(spec.name) as version:
             model.save(version.path(_MODEL_FOLDER))
-            version.notes.update(scores=_held_out_scores(examples, spec, model), built_from=built_from)
+            version.notes.update(scores=forests.held_out_scores(examples, spec, model), built_from=built_from)
         return model
 
     return concurrently(store.spark, {spec.name: partial(build, spec) for spec in specs})
@@ -96,8 +86,7 @@ def _train_one(spark: SparkSession, data_dir: str, output_dir: str | None, spec:
     """Train and save one model, and return its prediction for every ticket next to the feature ``shown``."""
     examples = _examples(read_clean_tickets(spark, data_dir), [spec])
     model = train_and_save(examples, [spec], Store(spark, output_dir))[spec.name]
-    predictions = forests.predict(examples, spec, model)
-    return predictions.select("ticket_id", shown, spec.label, "is_test", *predictions.columns[len(examples.columns) :])
+    return forests.predict(examples, spec, model).select("ticket_id", shown, spec.label, "is_test", *spec.outputs)
 
 
 def train_priority_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,7 +116,8 @@ def score_open_tickets(spark: SparkSession, data_dir: str, output_dir: str | Non
     if missing := [spec for spec in TICKET_MODELS if store.find(spec.name) is None]:
         train_and_save(_examples(tickets, missing), missing, store)
     models = concurrently(spark, {spec.name: partial(load_model, store, spec) for spec in TICKET_MODELS})
-    backlog = tickets.where(F.col("status").isin(OPEN_STATUSES))
+    backlog = spread_out(tickets.where(F.col("status").isin(OPEN_STATUSES)))
     for spec in TICKET_MODELS:
         backlog = forests.predict(backlog, spec, models[spec.name])
-    return backlog.select("ticket_id", "ticket_created_at", "status", *backlog.columns[len(tickets.columns) :])
+    outputs = [name for spec in TICKET_MODELS for name in spec.outputs]
+    return backlog.select("ticket_id", "ticket_created_at", "status", *outputs)

@@ -7,7 +7,7 @@ fences AS (
 )
 SELECT fences.*, min(x)::DOUBLE AS min_value, max(x)::DOUBLE AS max_value,
     count(*) FILTER (x NOT BETWEEN lower_fence AND upper_fence) AS outlier_count,
-    outlier_count / count(*) AS outlier_rate,
+    outlier_count / greatest(count(is_ticket), 1) AS outlier_rate,
     outlier_rate <= 0.01 AS is_consistent
 FROM fences JOIN measures USING (column_name)
 GROUP BY column_name, q1, q3, lower_fence, upper_fence

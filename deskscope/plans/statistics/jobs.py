@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskscope.operators.stats import association, descriptive, groups, paired
-from deskscope.operators.tickets.cleaning import DURATION_STEP, DURATIONS, MEASURES, PRIORITIES
+from deskscope.operators.tickets.cleaning import DURATIONS, MEASURES, PRIORITIES
 from deskscope.plans.etl.jobs import read_clean_tickets
 from deskscope.session import concurrently, small_frame
 from deskscope.sources.store import Store
@@ -36,15 +36,15 @@ def read_queued_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report_sections(tickets: DataFrame) -> dict[str, tuple[Callable[[], DataFrame], list[str]]]:
     """Each analysis of the report, with the statistics that are taken from its single row."""
-    csat, resolution, step = "csat_score", "resolution_time_min", DURATION_STEP
+    csat, resolution = "csat_score", "resolution_time_min"
     main_channels = tickets.where(F.col("channel").isin(REPORTED_CHANNELS))
     return {
         "csat_descriptive": (
-            partial(descriptive.describe, tickets, [], [csat], step=step),
+            partial(descriptive.describe, tickets, [], [csat]),
             ["n", "mean", "median", "std"],
         ),
         "csat_normality": (
-            partial(descriptive.normality, tickets, [], [csat], step=step),
+            partial(descriptive.normality, tickets, [], [csat]),
             ["dagostino_statistic", "ks_statistic"],
         ),
         "anova_csat_by_channel": (
@@ -52,23 +52,24 @@ def _report_sections(tickets: DataFrame) -> dict[str, tuple[Callable[[], DataFra
             ["f_statistic", "eta_squared", "p_value"],
         ),
         "kruskal_csat_by_channel": (
-            partial(groups.kruskal_wallis, main_channels, ["channel"], csat, step=step),
+            partial(groups.kruskal_wallis, main_channels, ["channel"], csat),
             ["h_statistic", "p_value"],
         ),
         "correlation_resolution_csat": (
-            partial(association.correlations, tickets, [resolution], csat, step=step),
+            partial(association.correlations, tickets, [resolution], csat),
             ["pearson_r", "spearman_rho"],
         ),
         "ttest_resolution_by_priority": (
-            partial(groups.pairwise_welch_tests, tickets, "priority", ["High", "Low"], resolution, step=step),
+            partial(groups.pairwise_welch_tests, tickets, "priority", ["High", "Low"], resolution),
             ["t_statistic", "df", "p_value"],
         ),
     }
 
 
 def _read_statistics(analyse: Callable[[], DataFrame], names: Sequence[str]) -> dict[str, float | None]:
-    """The named values of an analysis's single row; all null if it lacked the data for a row."""
-    return analyse().agg(*[F.max(name).cast("double").alias(name) for name in names]).first().asDict()
+    """The named values of an analysis's single row. If it lacked the data for a row, only a count ``n`` is known."""
+    found = analyse().select(*[F.col(name).cast("double") for name in names]).collect()
+    return found[0].asDict() if found else {name: 0.0 if name == "n" else None for name in names}
 
 
 def statistics_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

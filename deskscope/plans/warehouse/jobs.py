@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +52,8 @@ def warehouse_standardized_tickets(
 
 def daily_segment_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create ``daily_ticket_metrics``, the figures per day and segment, unless it exists."""
-    metrics = warehouse.daily_segment_metrics(_read_cleaned(spark, data_dir))
-    return _create_table(Store(spark, output_dir), "daily_ticket_metrics", lambda: metrics)
+    build = partial(warehouse.daily_segment_metrics, _read_cleaned(spark, data_dir))
+    return _create_table(Store(spark, output_dir), "daily_ticket_metrics", build)
 
 
 def daily_overall_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -38,6 +38,8 @@ def refresh_summaries(
     def refresh(summary: Summary) -> DataFrame:
         earlier = stored.get(summary.name)
         if earlier and 0 < earlier.notes["rows"] == extent[summary.name]:
+            if earlier.notes["rows"] == extent["rows"]:
+                return earlier.read(summary.name)
             arrived = summary.tally(clean_landed_tickets(landed.where(~_covered_by(earlier))))
             totals = merge_totals(summary, earlier.read(TOTALS), arrived)
         else:

@@ -19,7 +19,7 @@ from deskscope.operators.learning.evaluation import OVERALL
 from deskscope.operators.learning.forests import TICKET_MODELS
 from deskscope.plans.etl.jobs import PROCESSED, publish_processed
 from deskscope.plans.models.jobs import saved_scores, train_from_published
-from deskscope.session import small_frame
+from deskscope.session import small_frame, spread_out
 from deskscope.sources.csv_export import read_csv, write_csv
 from deskscope.sources.store import Store
 from deskscope.sources.tables import read_table
@@ -49,7 +49,7 @@ def _land(store: Store, data_dir: str) -> None:
     if store.find(RAW_EXPORT) is None:
         export = read_table(store.spark, data_dir, "helpdesk_tickets")
         with store.publishing(RAW_EXPORT) as version:
-            write_csv(export, version.path(RAW_EXPORT))
+            write_csv(spread_out(export), version.path(RAW_EXPORT))
 
 
 def _process(store: Store, rerun: bool) -> None:

@@ -60,6 +60,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread_out(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows over all cores ahead of costly per-row work, unless it has more splits than cores anyway."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few literal rows, such as a lookup or a coefficient table. Absent keys become null."""
     fields = StructType.fromDDL(schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deskscope.operators.core.joins import salted_join
+from deskscope.operators.core.joins import attach
 from deskscope.sources.store import Store
 from deskscope.streaming.sinks import resumable_writer
 
@@ -24,10 +24,12 @@ def _entries_folder(store: Store, name: str) -> str:
     return f"{store.folder(name)}/entries"
 
 
-def append_metrics(entries: DataFrame, registry: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
+def append_metrics(
+    entries: DataFrame, registry: DataFrame, store: Store, every: str | None = None
+) -> list[StreamingQuery]:
     """Start two streams: entries of registered experiments go to the log, and the others to a report."""
     names = registry.select("experiment_id", "experiment_name", F.lit(True).alias("is_registered"))
-    checked = salted_join(entries, names, ["experiment_id"], spread_by=["entry_id"], how="left")
+    checked = attach(entries, names, ["experiment_id"], spread_by=["entry_id"], how="left")
     outputs = {
         METRIC_LOG: checked.where("is_registered").drop("is_registered"),
         REJECTED_ENTRIES: checked.where(F.col("is_registered").isNull()).select(

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local session and the folders of sample tables."""
+"""Shared fixtures: one local session, and folders of sample, awkward and empty tables."""
 
 from __future__ import annotations
 
@@ -7,19 +7,25 @@ from pathlib import Path
 
 import pytest
 
+from deskscope.operators.learning import forests
 from deskscope.session import build_session
-from tests.support import settings
+from deskscope.sources.schemas import TABLE_SCHEMAS
+from tests.awkward_tables import awkward_rows
+from tests.support import add_table_file, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
+            # Many short queries run sooner with the JVM's quick compiler alone.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -28,7 +34,7 @@ def spark():
 
 
 @pytest.fixture
-def many_blocks(spark):
+def as_if_large(spark):
     """Make small inputs behave like large ones: no merging of partitions and no broadcasts."""
     changes = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -38,23 +44,41 @@ def many_blocks(spark):
         yield
 
 
-def _sample_folder(name: str) -> str:
-    folder = Path(os.environ["TEST_DATA_DIR"], name)
-    if name == "odd" and not folder.is_dir():
-        pytest.skip("the optional tables with extra nulls and repeats aren't there")
+@pytest.fixture
+def small_forests(monkeypatch):
+    """For tests of what happens around the models, and not of how good they are."""
+    monkeypatch.setitem(forests.FOREST, "numTrees", 3)
+    monkeypatch.setitem(forests.FOREST, "maxDepth", 3)
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """The sample tables, in their version with extra nulls and repeats if that is there."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+    return str(root / "odd" if (root / "odd").is_dir() else root / "sf0.01")
+
+
+def _write_tables(folder: Path, rows_of_table) -> str:
+    for table in TABLE_SCHEMAS:
+        add_table_file(folder, table, rows_of_table(table))
     return str(folder)
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return _sample_folder("sf0.001")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return _write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows)
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return _sample_folder("sf0.01")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return _write_tables(tmp_path_factory.mktemp("empty"), lambda _table: [])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
-    return _sample_folder(request.param)
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def filled_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")

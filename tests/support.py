@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,7 +12,6 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -101,8 +100,20 @@ def assert_close(row: Mapping, expected: Mapping, rel: float = 1e-7) -> None:
     """The row holds the expected values; its other columns don't matter."""
     for name, value in expected.items():
         floor = 1e-15 if name == "p_value" or name.endswith("_p") else 1e-10
-        wanted = pytest.approx(value, rel=rel, abs=floor, nan_ok=True) if isinstance(value, float) else value
-        assert row[name] == wanted, f"{name}: {row[name]} instead of {value} in {row}"
+        got = row[name]
+        if isinstance(value, float) and got is not None:
+            agrees = math.isclose(got, value, rel_tol=rel, abs_tol=floor) or (math.isnan(got) and math.isnan(value))
+        else:
+            agrees = got == value
+        assert agrees, f"{name}: {got} instead of {value} in {row}"
+
+
+def assert_keyed_rows(frame: DataFrame, keys: Sequence[str], expected: Mapping) -> None:
+    """There is one row for each expected key, and it holds that key's expected values."""
+    actual = keyed(frame, *keys)
+    assert set(actual) == set(expected)
+    for key, values in expected.items():
+        assert_close(actual[key], values)
 
 
 def assert_matches_definition(spark, job, data_dir: str) -> None:
