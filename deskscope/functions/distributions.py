@@ -7,6 +7,7 @@ Spark SQL has no distribution functions, but it ships Apache Commons Math and ca
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from statistics import NormalDist
 
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ SMALLEST_P_VALUE = 1e-12
 # more than the incomplete beta function still resolves there.
 _NORMAL_LIMIT_DF = 1e9
 _NEWTON_STEPS = 6
+_HALVINGS = 40
+
+# No usual power needs a larger noncentrality, and this many Poisson terms cover it.
+_MAX_NONCENTRALITY = 100
+_POISSON_TERMS = 120
 
 
 def _special(method: str, *arguments: Column | float) -> Column:
@@ -49,6 +55,11 @@ def normal_cdf(z: Column | str) -> Column:
     return _special("Erf.erfc", -as_column(z) / math.sqrt(2)) / 2
 
 
+def normal_score(probability: Column) -> Column:
+    """The standard normal quantile of a probability strictly between 0 and 1."""
+    return _special("Erf.erfInv", 2 * probability - 1) * math.sqrt(2)
+
+
 def normal_p(z: Column | str) -> Column:
     """The two-sided p-value of a standard normal score."""
     z = as_column(z)
@@ -107,3 +118,46 @@ def t_critical(df: Column | str | float, alpha: float = 0.05) -> Column:
         return t * F.exp(F.log(tails / alpha) * ratio(tails, 2 * t * density))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), F.lit(z_critical(alpha)), improve)
+
+
+def _least_where(holds: Callable[[Column], Column], low: Column, high: Column) -> Column:
+    """The point between two positive bounds from which ``holds`` is true, by halving on a log scale."""
+
+    def halve(bounds: Column, _step: Column) -> Column:
+        middle = F.sqrt(bounds[0] * bounds[1])
+        return F.when(holds(middle), F.array(bounds[0], middle)).otherwise(F.array(middle, bounds[1]))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.array(low, high).cast("array<double>"), halve)[1]
+
+
+def f_test_power(noncentrality: Column, df_between: int, df_within: Column, alpha: float = 0.05) -> Column:
+    """The chance that an F test rejects: a Poisson mixture of beta tails beyond the critical value."""
+
+    def tail(f: Column, term: Column | int = 0) -> Column:
+        share = df_within / (df_within + df_between * f)
+        return _special("Beta.regularizedBeta", share, df_within / 2, df_between / 2 + term)
+
+    def power_beyond(critical: Column) -> Column:
+        def take_off_misses(power: Column, term: Column) -> Column:
+            log_weight = term * F.log(noncentrality / 2) - noncentrality / 2 - _special("Gamma.logGamma", term + 1)
+            return power - F.exp(log_weight) * (1 - tail(critical, term))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(_POISSON_TERMS)), F.lit(1.0), take_off_misses)
+
+    critical = _least_where(lambda f: tail(f) <= alpha, F.lit(0.1), F.lit(1e8))
+    # Passing it through an array finds the critical value once and not for every term.
+    return F.transform(F.array(critical), power_beyond)[0]
+
+
+def regression_sample_size(effect: Column | str, predictors: int, alpha: float = 0.05, power: float = 0.8) -> Column:
+    """The fewest rows at which a regression's F test detects Cohen's f-squared ``effect`` with that power.
+
+    It is null for an effect so small that billions of rows wouldn't do.
+    """
+    effect = F.when(as_column(effect) > 1 / _NORMAL_LIMIT_DF, as_column(effect))
+
+    def is_enough(size: Column) -> Column:
+        return f_test_power(F.round(size) * effect, predictors, F.round(size) - predictors - 1, alpha) >= power
+
+    fewest = F.lit(predictors + 2)
+    return F.round(_least_where(is_enough, fewest, 2 * fewest + _MAX_NONCENTRALITY / effect)).cast("long")

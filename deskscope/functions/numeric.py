@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -70,6 +70,11 @@ def square(value: Column | str) -> Column:
     return F.pow(as_column(value), 2.0)
 
 
+def polynomial(x: Column, coefficients: Sequence[float]) -> Column:
+    """The polynomial in ``x`` with these coefficients, lowest power first."""
+    return reduce(lambda total, coefficient: total * x + coefficient, reversed(coefficients), F.lit(0.0))
+
+
 def at_least(value: Column | str, lowest: float) -> Column:
     """The value raised to ``lowest``. Unlike ``greatest``, this keeps null as null."""
     value = as_column(value)

@@ -9,7 +9,7 @@ the grid, and the results are joined back.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,7 +28,7 @@ from deskscope.operators.causal.subgroups import by_subgroup, usable_cases
 from deskscope.operators.core.joins import attach
 from deskscope.operators.core.percentiles import column_percentiles
 from deskscope.operators.core.reshape import aggregate_rows
-from deskscope.operators.learning.features import BIN_FRACTIONS, NUMBER_BINS, frequent_values
+from deskscope.operators.learning.features import BIN_FRACTIONS, NUMBER_BINS, as_category, frequent_values
 from deskscope.session import checkpointed, concurrently
 
 LEARNING_RATE = 0.1
@@ -62,10 +62,14 @@ DEFAULT_BOOSTING = Boosting()
 
 @dataclass(frozen=True)
 class BinnedCases:
-    """Cases with an ``outcome`` and, in the columns ``bins``, the bin of each feature."""
+    """Cases with an ``outcome`` and, in the columns ``bins``, the bin of each feature.
+
+    ``levels`` names the bin columns that stand for categories, with the number of bins in each.
+    """
 
     cases: DataFrame
     bins: Sequence[str]
+    levels: Mapping[str, int]
 
 
 def with_quantile_bins(cases: DataFrame, numbers: Sequence[str], fractions: Sequence[float]) -> DataFrame:
@@ -86,24 +90,44 @@ def bin_cases(study: DataFrame, outcome: str, categories: Sequence[str], numbers
         .dropna(subset=[*categories, *numbers])
         .select("case_id", "treatment", F.col(outcome).alias("outcome"), *categories, *numbers)
     )
-    for name, values in (frequent_values(cases, categories, NUMBER_BINS - 1) if categories else {}).items():
-        index = lookup(name, {value: place for place, value in enumerate(values)}, len(values))
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
-        cases = cases.select("*", index.alias(f"{name}_bin", metadata=nominal))
-    cases = cases.withColumns({f"{name}_bin": F.lit(0) for name in categories if f"{name}_bin" not in cases.columns})
+    vocabularies, levels = frequent_values(cases, categories, NUMBER_BINS - 1) if categories else {}, {}
+    for name in categories:
+        places = {value: place for place, value in enumerate(vocabularies.get(name, [""]))}
+        levels[f"{name}_bin"] = len(places) + 1
+        cases = cases.select("*", as_category(lookup(name, places, len(places)), f"{name}_bin", len(places) + 1))
     if numbers:
         cases = with_quantile_bins(cases, numbers, BIN_FRACTIONS)
-    return BinnedCases(cases, [f"{name}_bin" for name in [*categories, *numbers]])
+    return BinnedCases(cases, [f"{name}_bin" for name in [*categories, *numbers]], levels)
+
 
+def _with_arm_features(cells: DataFrame, arm: Column, levels: Mapping[str, int]) -> DataFrame:
+    """Add ``with_arm``: the features, the arm, and each category crossed with the arm.
+
+    Trees choose one split at a time. Without the crossing they would overlook an effect that differs by category,
+    because neither the category nor the arm shows it alone.
+    """
+    crossed = {f"{name}_by_arm": (2 * F.col(name) + arm, 2 * count) for name, count in levels.items()}
+    columns = [as_category(code, name, count) for name, (code, count) in crossed.items()]
+    assembler = VectorAssembler(inputCols=["features", "arm", *crossed], outputCol="with_arm")
+    return assembler.transform(cells.select("*", arm.alias("arm"), *columns)).drop("arm", *crossed)
 
-def _fit_models(cells: DataFrame, wanted: Collection[str], boosting: Boosting) -> dict[str, Transformer]:
+
+def _fit_models(
+    cells: DataFrame, levels: Mapping[str, int], wanted: Collection[str], boosting: Boosting
+) -> dict[str, Transformer]:
     """Fit the models behind the wanted outputs, side by side where they don't depend on each other."""
-    common = {"maxIter": boosting.trees, "maxDepth": boosting.depth, "seed": boosting.seed, "weightCol": "cases"}
+    common = {
+        "maxIter": boosting.trees,
+        "maxDepth": boosting.depth,
+        "maxBins": 2 * NUMBER_BINS,
+        "seed": boosting.seed,
+        "weightCol": "cases",
+        # MLlib's gradients are twice the residuals.
+        "stepSize": LEARNING_RATE / 2,
+    }
 
     def regress(rows: DataFrame, label: Column, name: str, features: str = "features") -> Transformer:
-        # MLlib's gradient of the squared error is twice the residual.
-        regressor = GBTRegressor(featuresCol=features, predictionCol=name, stepSize=LEARNING_RATE / 2, **common)
-        return regressor.fit(rows.withColumn("label", label))
+        return GBTRegressor(featuresCol=features, predictionCol=name, **common).fit(rows.withColumn("label", label))
 
     def from_arm(arm: int) -> dict[str, Transformer]:
         """An arm's outcome model, and the model of the effects that it imputes for the other arm."""
@@ -115,25 +139,22 @@ def _fit_models(cells: DataFrame, wanted: Collection[str], boosting: Boosting) -
         return models
 
     def joint() -> dict[str, Transformer]:
-        return {"joint": regress(_with_arm_feature(cells, F.col("treatment")), F.col("outcome"), "joint", "with_arm")}
+        rows = _with_arm_features(cells, F.col("treatment"), levels)
+        return {"joint": regress(rows, F.col("outcome"), "joint", "with_arm")}
 
     def propensity() -> dict[str, Transformer]:
-        return {"propensity": GBTClassifier(labelCol="treatment", stepSize=LEARNING_RATE / 2, **common).fit(cells)}
+        return {"propensity": GBTClassifier(labelCol="treatment", **common).fit(cells)}
 
     fits = {"mu0": partial(from_arm, 0), "mu1": partial(from_arm, 1), "joint_mu0": joint, "propensity": propensity}
     fitted = concurrently(cells.sparkSession, {name: fit for name, fit in fits.items() if name in wanted})
     return {name: model for models in fitted.values() for name, model in models.items()}
 
 
-def _with_arm_feature(cells: DataFrame, arm: Column) -> DataFrame:
-    return VectorAssembler(inputCols=["features", "arm"], outputCol="with_arm").transform(cells.withColumn("arm", arm))
-
-
-def _evaluate_models(grid: DataFrame, models: dict[str, Transformer]) -> DataFrame:
+def _evaluate_models(grid: DataFrame, levels: Mapping[str, int], models: dict[str, Transformer]) -> DataFrame:
     for name, model in models.items():
         if name == "joint":
             for arm in (0, 1):
-                predicted = model.transform(_with_arm_feature(grid, F.lit(arm)))
+                predicted = model.transform(_with_arm_features(grid, F.lit(arm), levels))
                 grid = predicted.withColumnRenamed("joint", f"joint_mu{arm}").drop("with_arm")
         elif name == "propensity":
             grid = model.transform(grid).withColumn("propensity", vector_to_array(F.col("probability"))[1])
@@ -153,8 +174,8 @@ def _with_model_outputs(binned: BinnedCases, wanted: Sequence[str], boosting: Bo
     assembler = VectorAssembler(inputCols=bins, outputCol="features")
     tasks = math.ceil(cell_count / CELLS_PER_TASK)
     laid_out = cells.repartition(tasks, *bins).sortWithinPartitions(*bins, "treatment")
-    models = _fit_models(checkpointed(assembler.transform(laid_out)), wanted, boosting)
-    outputs = _evaluate_models(assembler.transform(laid_out.select(*bins).distinct()), models)
+    models = _fit_models(checkpointed(assembler.transform(laid_out)), binned.levels, wanted, boosting)
+    outputs = _evaluate_models(assembler.transform(laid_out.select(*bins).distinct()), binned.levels, models)
     return attach(cases, checkpointed(outputs.select(*bins, *wanted)), bins, spread_by=["case_id"])
 
 

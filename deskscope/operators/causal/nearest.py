@@ -25,11 +25,10 @@ from deskscope.functions.numeric import named
 from deskscope.operators.causal import piles as pile_pairing
 from deskscope.operators.causal.piles import COLUMNS, pair_off_band
 from deskscope.operators.core.ordering import with_position
-from deskscope.operators.core.reshape import union_all
+from deskscope.operators.core.reshape import expand_counts, union_all
 from deskscope.session import checkpointed, ship_with_tasks
 
 CALIPERS_PER_BAND = 8
-PAIRS_PER_SLICE = 100_000
 
 # Ids only matter for breaking ties between equally near piles. A task gets at most this many, shared among
 # its piles; a tie that outlasts them goes on in the next pass.
@@ -92,20 +91,12 @@ def _find_runs(slots: DataFrame, caliper: int, ids_per_task: int) -> DataFrame:
 
 
 def _expand_runs(runs: DataFrame) -> DataFrame:
-    """One row per pair of places. Long runs are cut into slices and spread over tasks before they are expanded."""
-    last_offset = F.col("stop") - F.col("start") - 1
-    slice_end = F.least(F.col("slice") + (PAIRS_PER_SLICE - 1), last_offset)
-    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        runs.withColumn("slice", F.explode(F.sequence(F.lit(0), last_offset, F.lit(PAIRS_PER_SLICE))))
-        .repartition(partitions, "score", "start", "slice")
-        .withColumn("offset", F.explode(F.sequence("slice", slice_end)))
-        .select(
-            F.col("score").alias("treated_score"),
-            (F.col("start") + F.col("offset")).alias("treated_place"),
-            F.col("partner_score").alias("control_score"),
-            (F.col("partner_start") + F.col("offset")).alias("control_place"),
-        )
+    """One row per pair of places."""
+    return expand_counts(runs, F.col("stop") - F.col("start")).select(
+        F.col("score").alias("treated_score"),
+        (F.col("start") + F.col("offset")).alias("treated_place"),
+        F.col("partner_score").alias("control_score"),
+        (F.col("partner_start") + F.col("offset")).alias("control_place"),
     )
 
 

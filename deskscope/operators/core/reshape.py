@@ -13,6 +13,8 @@ from deskscope.functions.numeric import is_finite, named
 METRIC = "metric_name"
 VALUE = "value"
 
+ROWS_PER_SLICE = 100_000
+
 
 def rows_of(rows: Iterable[Mapping[str, Column]]) -> Column:
     """A generator for ``select`` that turns each input row into the given rows, which share their column names."""
@@ -35,6 +37,21 @@ def long_form(frame: DataFrame, carried: Sequence[str], metrics: Sequence[str])
     return frame.unpivot(list(carried), doubles, METRIC, VALUE).where(is_finite(VALUE))
 
 
+def expand_counts(frame: DataFrame, count: Column) -> DataFrame:
+    """Each row ``count`` times, which must be positive, with an ``offset`` that numbers its copies from 0.
+
+    Large counts are cut into slices, and these are spread over tasks before they are expanded.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last_in_slice = F.least(F.col("_slice") + ROWS_PER_SLICE, count) - 1
+    return (
+        frame.withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1, F.lit(ROWS_PER_SLICE))))
+        .repartition(partitions, *frame.columns, "_slice")
+        .withColumn("offset", F.explode(F.sequence("_slice", last_in_slice)))
+        .drop("_slice")
+    )
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

@@ -1,6 +1,6 @@
 """Reports over the experiment registry and its append-only metric log.
 
-The log is reduced per experiment before it meets the registry, so a very chatty experiment skews no join.
+Reports reduce the log per experiment before it meets the registry, so a very chatty experiment skews no join.
 "Latest" always means last appended, by ``entry_id``; callers set ``logged_at`` and may set it wrongly.
 """
 
@@ -15,6 +15,7 @@ from deskscope.functions.aggregates import row_count, varies
 from deskscope.functions.clock import EPOCH, moment
 from deskscope.functions.labels import direction
 from deskscope.functions.numeric import is_finite
+from deskscope.operators.core.joins import attach
 from deskscope.operators.core.ordering import with_position
 from deskscope.operators.core.reshape import rows_of, top_rows
 from deskscope.session import checkpointed
@@ -102,6 +103,23 @@ def best_by_tag(registry: DataFrame, log: DataFrame) -> DataFrame:
     return per_goal.select("tag", "metric_name", "goal", "candidates", "best.*")
 
 
+def experiment_records(registry: DataFrame, log: DataFrame) -> DataFrame:
+    """The registry with ``params`` parsed into a map, null if malformed, and the extent of each experiment's log."""
+    extents = (
+        log.groupBy("experiment_id", "metric_name")
+        .count()
+        .groupBy("experiment_id")
+        .agg(row_count().alias("metric_count"), F.sum("count").alias("entry_count"))
+    )
+    records = registry.withColumn("params", F.from_json("params", "map<string, string>"))
+    return records.join(extents, "experiment_id", "left").fillna(0, ["metric_count", "entry_count"])
+
+
+def registered_entries(registry: DataFrame, log: DataFrame) -> DataFrame:
+    """Every entry of the log whose experiment is in the registry."""
+    return attach(log, registry.select("experiment_id"), ["experiment_id"], spread_by=["entry_id"])
+
+
 def list_experiments(
     registry: DataFrame, tags: Sequence[str] | None = None, status: str | None = None, limit: int | None = None
 ) -> DataFrame:

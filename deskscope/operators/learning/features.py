@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskscope.operators.core.percentiles import column_percentiles
@@ -40,6 +40,11 @@ def frequent_values(frame: DataFrame, columns: Sequence[str], limit: int) -> dic
     return dict(commonest.collect())
 
 
+def as_category(code: Column, name: str, levels: int) -> Column:
+    """Name a column of codes from 0 and mark it for MLlib as that many unordered levels."""
+    return code.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": levels}})
+
+
 def code_column(feature: str) -> str:
     """The column in which ``Preparation.encoders`` put a feature's code."""
     return f"{feature}_code"

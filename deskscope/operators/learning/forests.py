@@ -25,7 +25,7 @@ from deskscope.functions.labels import lookup
 from deskscope.functions.numeric import clip, named
 from deskscope.operators.core.bootstrap import uniform_from_hash
 from deskscope.operators.learning.evaluation import Scores, class_scores, regression_scores
-from deskscope.operators.learning.features import Preparation, code_column
+from deskscope.operators.learning.features import Preparation, as_category, code_column
 from deskscope.session import checkpointed
 
 SEED = 42
@@ -145,7 +145,7 @@ def _fit_forest(rows: DataFrame, spec: ModelSpec, class_sizes: Mapping[object, i
 
     def classify(weighted: DataFrame, classes: Sequence[object]) -> Transformer:
         index = lookup(spec.label, {value: float(place) for place, value in enumerate(classes)})
-        label = index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}})
+        label = as_category(index, "label", max(len(classes), 2))
         return RandomForestClassifier(**FOREST).fit(weighted.select("features", "weight", label))
 
     if spec.target is Target.RATING:

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import row_count, varies
-from deskscope.functions.distributions import SMALLEST_P_VALUE, chi_square_p, t_critical, t_p, z_critical
+from deskscope.functions.distributions import (
+    SMALLEST_P_VALUE,
+    chi_square_p,
+    regression_sample_size,
+    t_critical,
+    t_p,
+    z_critical,
+)
 from deskscope.functions.numeric import add_up, all_finite, interval, named, or_zero, ratio, square
 from deskscope.functions.samples import dagostino_k_squared
 from deskscope.operators.core.joins import salted_join
@@ -124,6 +131,19 @@ def prediction_intervals(
     )
 
 
+def needed_sample_sizes(
+    frame: DataFrame, keys: Sequence[str], outcome: str, predictor: str, alpha: float = 0.05, power: float = 0.8
+) -> DataFrame:
+    """The rows that each key needs to detect a slope as strong as the one it shows, next to the rows that it has."""
+    return (
+        _fit_lines(_points(frame, keys, outcome, predictor), keys)
+        .select(*keys, "n", ratio("r_squared", 1 - F.col("r_squared")).alias("f_squared"))
+        .repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+        .withColumn("n_needed", regression_sample_size("f_squared", 1, alpha, power))
+        .withColumn("is_adequate", F.col("n") >= F.col("n_needed"))
+    )
+
+
 def _fit(frame: DataFrame, outcome: str, predictors: Sequence[str]) -> tuple[Moments, LinearFit | None]:
     moments = collect_moments(frame, [outcome, *predictors])
     fit = fit_least_squares(moments, outcome, predictors)

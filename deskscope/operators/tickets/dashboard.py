@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskscope.functions.aggregates import correlation, percent_of_rows, row_count
 from deskscope.functions.labels import band_up_to, lookup
 from deskscope.functions.numeric import all_of, named, or_zero, percent
+from deskscope.operators.core.histograms import histograms
 from deskscope.operators.core.percentiles import with_percentiles
 from deskscope.operators.core.reshape import METRIC, VALUE, long_form, top_rows, union_all
 from deskscope.session import checkpointed
@@ -106,6 +107,11 @@ def recent_tickets(tickets: DataFrame, limit: int = 50) -> DataFrame:
     )
 
 
+def duration_histograms(tickets: DataFrame, bins: int = 50) -> DataFrame:
+    """Equal-width histograms of resolution time and first response time."""
+    return histograms(tickets, [], ["resolution_time_min", "first_response_time_min"], {"tickets": F.lit(True)}, bins)
+
+
 def agent_leaderboard(agent_mart: DataFrame, top: int = 10) -> DataFrame:
     """Every agent's tier next to the team's averages, with places for the ``top`` by satisfaction and workload."""
     agent = ["agent_id", "agent_name"]

@@ -57,14 +57,14 @@ def propensity_matching_effect(
     return matching.effects_on_treated(cases, pairs, caliper)
 
 
-def match_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each called case to its nearest uncalled case by score, using no control twice."""
-    return nearest.match_nearest(_read_cases_with_given_scores(spark, data_dir), DEFAULT_CALIPER)
+def match_nearest(spark: SparkSession, data_dir: str, caliper: int = DEFAULT_CALIPER, matches: int = 1) -> DataFrame:
+    """Match each called case to its nearest uncalled case or cases by score, using no control twice."""
+    return nearest.match_nearest(_read_cases_with_given_scores(spark, data_dir), caliper, matches)
 
 
-def match_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_radius(spark: SparkSession, data_dir: str, caliper: int = DEFAULT_CALIPER) -> DataFrame:
     """Compare each called case with all uncalled cases whose score lies within the caliper."""
-    return matching.match_radius(_read_cases_with_given_scores(spark, data_dir))
+    return matching.match_radius(_read_cases_with_given_scores(spark, data_dir), caliper)
 
 
 def match_strata(spark: SparkSession, data_dir: str) -> DataFrame:

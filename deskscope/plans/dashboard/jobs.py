@@ -1,16 +1,54 @@
-"""The dashboard jobs. Each cleans the help desk's export and returns what one panel shows."""
+"""The dashboard jobs: a snapshot of all panels from the published tables, and each panel straight from the export."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskscope.operators.core.histograms import histograms
+from deskscope.functions.aggregates import row_count
+from deskscope.operators.core.reshape import union_all
 from deskscope.operators.tickets import dashboard, marts
 from deskscope.operators.tickets.contacts import mark_repeat_contacts
-from deskscope.plans.etl.jobs import read_clean_tickets
+from deskscope.plans.etl.processed import CLEAN_TABLE, PROCESSED, open_processed_store
+from deskscope.plans.inputs import read_clean_tickets
+from deskscope.session import concurrently
 from deskscope.sources.tables import read_table
 
+# Each panel with the operator that computes it and the processed table that this reads.
+PANELS = {
+    "kpi_cards_30d": (dashboard.kpi_cards, "daily_metrics"),
+    "agent_leaderboard": (dashboard.agent_leaderboard, "agent_performance"),
+    "issue_improvement_ranking": (dashboard.improvement_ranking, "issue_type_metrics"),
+    "ticket_filter_options": (dashboard.filter_options, CLEAN_TABLE),
+    "ticket_filter_stats": (dashboard.filter_statistics, CLEAN_TABLE),
+    "recent_tickets": (dashboard.recent_tickets, CLEAN_TABLE),
+    "duration_histograms": (dashboard.duration_histograms, CLEAN_TABLE),
+    "sla_csat_trend_summary": (dashboard.trend_summary, CLEAN_TABLE),
+    "weekday_hour_profile": (dashboard.weekday_hour_profile, CLEAN_TABLE),
+}
+
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export all panels as JSON from one version of the tables in ``output_dir``, and count each panel's rows.
+
+    Panels that read a mart see its published, two-decimal values. Without an ``output_dir`` the ETL runs first.
+    """
+    store = open_processed_store(spark, data_dir, output_dir)
+    processed = store.current(PROCESSED)
+    with store.publishing("dashboard") as snapshot:
+
+        def export(panel: str) -> None:
+            compute, table = PANELS[panel]
+            snapshot.write_json(panel, compute(processed.read(table)))
+
+        concurrently(spark, {panel: partial(export, panel) for panel in PANELS})
+        snapshot.notes["built_from"] = processed.folder
+    return union_all(
+        snapshot.read(panel).agg(F.lit(panel).alias("panel"), row_count().alias("row_count")) for panel in PANELS
+    )
+
 
 def kpi_cards_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four KPI cards of the latest thirty days, each with its change against the previous day."""
@@ -35,8 +73,7 @@ def recent_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin histograms of resolution time and first response time."""
-    durations = ["resolution_time_min", "first_response_time_min"]
-    return histograms(read_clean_tickets(spark, data_dir), [], durations, {"tickets": F.lit(True)})
+    return dashboard.duration_histograms(read_clean_tickets(spark, data_dir))
 
 
 def agent_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,65 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from deskscope.functions.aggregates import percent_of_rows, row_count
-from deskscope.functions.numeric import named, or_zero
 from deskscope.operators.tickets import cleaning, marts, portal
-from deskscope.session import checkpointed, concurrently
-from deskscope.sources.store import Store, Version
+from deskscope.plans.etl.processed import CLEAN_TABLE, describe_processed, publish_processed
+from deskscope.plans.inputs import read_clean_tickets, read_portal_records
+from deskscope.session import checkpointed
+from deskscope.sources.store import Store
 from deskscope.sources.tables import read_table
 
-PROCESSED = "processed"
-CLEAN_TABLE = "tickets_cleaned"
-
-
-def read_clean_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The help desk's export, cleaned on the fly."""
-    return cleaning.clean_tickets(read_table(spark, data_dir, "helpdesk_tickets"))
-
-
-def read_portal_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portal's records that parse, split into named text fields."""
-    return portal.sound_records(portal.parse_records(read_table(spark, data_dir, "portal_export")))
-
-
-def publish_processed(raw: DataFrame, store: Store, built_from: str | None = None) -> Version:
-    """Publish the clean table, partitioned by day, and the five marts built from it, all in one version."""
-    with store.publishing(PROCESSED) as version:
-        version.write(CLEAN_TABLE, cleaning.clean_tickets(raw), partition_by=["created_date"])
-        tickets = version.read(CLEAN_TABLE)
-
-        def write_mart(name: str) -> None:
-            version.write(name, marts.for_readers(name, marts.MARTS[name](tickets)))
-
-        concurrently(store.spark, {name: partial(write_mart, name) for name in marts.MARTS})
-        version.notes["built_from"] = built_from
-    return version
-
-
-def describe_processed(version: Version) -> DataFrame:
-    """One row per published table as read back, with the date range and main averages of the clean table."""
-    profile = {
-        "table_name": F.lit(CLEAN_TABLE),
-        "row_count": row_count(),
-        "tickets": F.count("ticket_id"),
-        "first_created_at": F.min("ticket_created_at"),
-        "last_created_at": F.max("ticket_created_at"),
-        "avg_csat": F.avg("csat_score"),
-        "avg_resolution_min": F.avg("resolution_time_min"),
-        "sla_breach_rate": percent_of_rows(F.col("sla_breach")),
-    }
-    summary = version.read(CLEAN_TABLE).agg(*named(profile))
-    for name in marts.MARTS:
-        tickets = or_zero(F.sum(marts.volume_column(name)))
-        counts = named({"table_name": F.lit(name), "row_count": row_count(), "tickets": tickets})
-        summary = summary.unionByName(version.read(name).agg(*counts), allowMissingColumns=True)
-    return summary
-
 
 def etl_publish_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole ETL and summarize the six tables that it published."""

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deskscope.functions.numeric import or_zero
 from deskscope.operators import experiments
+from deskscope.sources.store import Store
 from deskscope.sources.tables import read_table
 
 
@@ -29,6 +32,23 @@ def experiment_best_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.best_by_tag(*_read_registry_and_log(spark, data_dir))
 
 
+def experiment_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export every experiment with its parameters, notes and metric history as JSON, and count what each holds."""
+    registry, log = _read_registry_and_log(spark, data_dir)
+    with Store(spark, output_dir).publishing("experiment_export") as version:
+        version.write_json("experiments", experiments.experiment_records(registry, log))
+        version.write_json("metric_history", experiments.registered_entries(registry, log))
+    return version.read("experiments").select(
+        "experiment_id",
+        "experiment_name",
+        "status",
+        or_zero(F.array_size(F.map_keys("params"))).alias("parameter_count"),
+        or_zero(F.array_size("notes")).alias("note_count"),
+        "metric_count",
+        "entry_count",
+    )
+
+
 def experiment_listing(
     spark: SparkSession,
     data_dir: str,

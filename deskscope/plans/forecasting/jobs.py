@@ -11,8 +11,7 @@ from deskscope.operators.series import forecasts, patterns
 from deskscope.operators.series.grid import regular_series
 from deskscope.operators.tickets import marts
 from deskscope.operators.tickets.dashboard import KPI_METRICS
-from deskscope.plans.etl.jobs import read_clean_tickets
-from deskscope.plans.statistics.jobs import read_queued_tickets
+from deskscope.plans.inputs import read_clean_tickets, read_queued_tickets
 from deskscope.session import checkpointed
 from deskscope.sources.store import Store
 

@@ -1,77 +1,29 @@
-"""The model jobs. A saved model is an MLlib pipeline, committed together with its held-out scores."""
+"""The model jobs: training the four ticket models, and scoring the backlog with them."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskscope.operators.learning import evaluation, forests
+from deskscope.operators.learning import forests
 from deskscope.operators.learning.forests import TICKET_MODELS, ModelSpec
-from deskscope.plans.etl.jobs import CLEAN_TABLE, PROCESSED, publish_processed, read_clean_tickets
-from deskscope.session import checkpointed, concurrently, small_frame, spread_out
+from deskscope.plans.etl.processed import open_processed_store
+from deskscope.plans.inputs import read_clean_tickets
+from deskscope.plans.models.saved import load_model, saved_scores, stored_examples, train_and_save, train_from_published
+from deskscope.session import concurrently, small_frame, spread_out
 from deskscope.sources.store import Store
-from deskscope.sources.tables import read_table
-
-logger = logging.getLogger(__name__)
 
 OPEN_STATUSES = ["Open", "Pending"]
 
-_MODEL_FOLDER = "model"
-
-
-def _examples(tickets: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    """The few columns that the models need, stored once for preparing, training and evaluating."""
-    return checkpointed(spread_out(forests.split_examples(tickets, specs)))
-
-
-def train_and_save(
-    examples: DataFrame, specs: Sequence[ModelSpec], store: Store, built_from: str | None = None
-) -> dict[str, PipelineModel]:
-    """Fit, evaluate and save the models side by side, each in place of its earlier version."""
-    preparation = forests.learn_preparation(examples, specs)
-
-    def build(spec: ModelSpec) -> PipelineModel:
-        model = forests.train(examples, spec, preparation)
-        with store.publishing(spec.name) as version:
-            model.save(version.path(_MODEL_FOLDER))
-            version.notes.update(scores=forests.held_out_scores(examples, spec, model), built_from=built_from)
-        return model
-
-    return concurrently(store.spark, {spec.name: partial(build, spec) for spec in specs})
-
-
-def train_from_published(store: Store, specs: Sequence[ModelSpec] = TICKET_MODELS) -> None:
-    """Train the models on the store's clean table, which must have been published."""
-    processed = store.current(PROCESSED)
-    tickets = processed.read(CLEAN_TABLE)
-    has_targets = F.col("priority").isNotNull() & F.col("csat_score").isNotNull()
-    logger.info("Dropping %d rows without a priority or a rating", tickets.where(~has_targets).count())
-    train_and_save(_examples(tickets.where(has_targets), specs), specs, store, built_from=processed.folder)
-
-
-def load_model(store: Store, spec: ModelSpec) -> PipelineModel:
-    """The current saved version of a model."""
-    return PipelineModel.load(store.current(spec.name).path(_MODEL_FOLDER))
-
-
-def saved_scores(store: Store, spec: ModelSpec) -> evaluation.Scores:
-    """The held-out scores that were saved with a model."""
-    return store.current(spec.name).notes["scores"]
-
 
 def train_all_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the four models on the clean table in ``output_dir``, and list their held-out scores.
 
     Without an ``output_dir`` there is nothing published to read, so the ETL runs first.
     """
-    store = Store(spark, output_dir)
-    if output_dir is None:
-        publish_processed(read_table(spark, data_dir, "helpdesk_tickets"), store)
+    store = open_processed_store(spark, data_dir, output_dir)
     train_from_published(store)
     lines = [
         {"model_name": spec.name, "class_label": label, "metric_name": metric, "metric_value": float(value)}
@@ -84,7 +36,7 @@ def train_all_models(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _train_one(spark: SparkSession, data_dir: str, output_dir: str | None, spec: ModelSpec, shown: str) -> DataFrame:
     """Train and save one model, and return its prediction for every ticket next to the feature ``shown``."""
-    examples = _examples(read_clean_tickets(spark, data_dir), [spec])
+    examples = stored_examples(read_clean_tickets(spark, data_dir), [spec])
     model = train_and_save(examples, [spec], Store(spark, output_dir))[spec.name]
     return forests.predict(examples, spec, model).select("ticket_id", shown, spec.label, "is_test", *spec.outputs)
 
@@ -114,7 +66,7 @@ def score_open_tickets(spark: SparkSession, data_dir: str, output_dir: str | Non
     store = Store(spark, output_dir)
     tickets = read_clean_tickets(spark, data_dir)
     if missing := [spec for spec in TICKET_MODELS if store.find(spec.name) is None]:
-        train_and_save(_examples(tickets, missing), missing, store)
+        train_and_save(stored_examples(tickets, missing), missing, store)
     models = concurrently(spark, {spec.name: partial(load_model, store, spec) for spec in TICKET_MODELS})
     backlog = spread_out(tickets.where(F.col("status").isin(OPEN_STATUSES)))
     for spec in TICKET_MODELS:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskscope.functions.numeric import finite
 from deskscope.operators.stats import regression
-from deskscope.plans.statistics.jobs import read_queued_tickets
+from deskscope.plans.inputs import read_queued_tickets
 from deskscope.sources.tables import read_table
 
 OUTCOME = "csat_score"
@@ -30,6 +30,12 @@ def regression_prediction_intervals(spark: SparkSession, data_dir: str) -> DataF
     return regression.prediction_intervals(tickets, ["queue_name"], OUTCOME, "resolution_time_min")
 
 
+def regression_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out how many rated tickets each queue needs to confirm its link of resolution time and satisfaction."""
+    tickets = read_queued_tickets(spark, data_dir)
+    return regression.needed_sample_sizes(tickets, ["queue_name"], OUTCOME, "resolution_time_min")
+
+
 def multiple_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain satisfaction by resolution time, response time, experience and complexity at once."""
     return regression.multiple_regression(_read_study(spark, data_dir), OUTCOME, PREDICTORS)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskscope.operators.stats import association, descriptive, groups, paired
+from deskscope.operators.stats.shapiro_wilk import shapiro_wilk
 from deskscope.operators.tickets.cleaning import DURATIONS, MEASURES, PRIORITIES
-from deskscope.plans.etl.jobs import read_clean_tickets
+from deskscope.plans.inputs import read_clean_tickets, read_queued_tickets
 from deskscope.session import concurrently, small_frame
 from deskscope.sources.store import Store
 from deskscope.sources.tables import read_table
@@ -22,6 +23,7 @@ ATTRIBUTE_PAIRS = [
     ("agent_id", "escalated"),
     ("escalated", "reopened"),
 ]
+NORMALITY_MEASURES = ["csat_score", "resolution_time_min", "wait_time_min"]
 REPORTED_CHANNELS = ["Email", "Chat", "Phone"]
 
 
@@ -29,11 +31,6 @@ def _read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "helpdesk_tickets")
 
 
-def read_queued_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw tickets that belong to a queue."""
-    return _read_tickets(spark, data_dir).where(F.col("queue_name").isNotNull())
-
-
 def _report_sections(tickets: DataFrame) -> dict[str, tuple[Callable[[], DataFrame], list[str]]]:
     """Each analysis of the report, with the statistics that are taken from its single row."""
     csat, resolution = "csat_score", "resolution_time_min"
@@ -93,8 +90,12 @@ def descriptive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test per queue whether measures look normal, to choose between parametric and rank tests."""
-    metrics = ["csat_score", "resolution_time_min", "wait_time_min"]
-    return descriptive.normality(read_queued_tickets(spark, data_dir), ["queue_name"], metrics)
+    return descriptive.normality(read_queued_tickets(spark, data_dir), ["queue_name"], NORMALITY_MEASURES)
+
+
+def shapiro_wilk_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the same measures per queue with Shapiro-Wilk, which suits queues with few tickets."""
+    return shapiro_wilk(read_queued_tickets(spark, data_dir), ["queue_name"], NORMALITY_MEASURES)
 
 
 def welch_levene_tests(spark: SparkSession, data_dir: str) -> DataFrame:

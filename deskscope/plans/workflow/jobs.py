@@ -17,8 +17,8 @@ from deskscope.functions.numeric import named
 from deskscope.operators.core.reshape import union_all
 from deskscope.operators.learning.evaluation import OVERALL
 from deskscope.operators.learning.forests import TICKET_MODELS
-from deskscope.plans.etl.jobs import PROCESSED, publish_processed
-from deskscope.plans.models.jobs import saved_scores, train_from_published
+from deskscope.plans.etl.processed import PROCESSED, publish_processed
+from deskscope.plans.models.saved import saved_scores, train_from_published
 from deskscope.session import small_frame, spread_out
 from deskscope.sources.csv_export import read_csv, write_csv
 from deskscope.sources.store import Store

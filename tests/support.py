@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -38,7 +40,10 @@ def add_table_file(folder: Path, table: str, rows: Iterable[Mapping]) -> str:
     table_folder = folder / f"{table}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(table_schema(table)))
-    pq.write_table(content, table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
+    # A running stream must never see half a file.
+    pending = table_folder / "_pending"
+    pq.write_table(content, pending)
+    pending.rename(table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
     return str(folder)
 
 
@@ -53,7 +58,15 @@ def table_frame(data_dir: str, table: str) -> pd.DataFrame:
     return frame.assign(**decimals.where(decimals.abs() < math.inf))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows(frame: DataFrame) -> list[dict]:
+    """The frame's rows. Its plan may hold neither a cross join nor row-at-a-time Python."""
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
     return frame.toArrow().to_pylist()
 
 

@@ -9,8 +9,10 @@ import pytest
 from deskscope.operators.learning import forests
 from deskscope.operators.learning.forests import CSAT_MODEL, PRIORITY_MODEL, ROUTING_MODEL, SLA_MODEL, TICKET_MODELS
 from deskscope.plans.definitions import sql_definition
-from deskscope.plans.etl.jobs import etl_publish_tables, read_clean_tickets
+from deskscope.plans.etl.jobs import etl_publish_tables
+from deskscope.plans.inputs import read_clean_tickets
 from deskscope.plans.models import jobs
+from deskscope.plans.models.saved import load_model
 from deskscope.sources.files import MissingInputError
 from deskscope.sources.store import Store
 from tests import textbook
@@ -36,7 +38,7 @@ def predictions(spark, sample_dir, store, report) -> pd.DataFrame:
     """What the reloaded models predict for every sample ticket."""
     examples = forests.split_examples(read_clean_tickets(spark, sample_dir), TICKET_MODELS)
     for spec in TICKET_MODELS:
-        examples = forests.predict(examples, spec, jobs.load_model(store, spec))
+        examples = forests.predict(examples, spec, load_model(store, spec))
     return examples.toArrow().to_pandas()
 
 

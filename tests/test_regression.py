@@ -64,6 +64,17 @@ def test_prediction_intervals(spark, data_dir):
     assert_keyed_rows(jobs.regression_prediction_intervals(spark, data_dir), ["queue_name", "point"], expected)
 
 
+def test_needed_sample_sizes_are_just_above_the_normal_approximation(spark, data_dir):
+    sizes = keyed(jobs.regression_sample_sizes(spark, data_dir), "queue_name")
+    for queue, x, fit in _queue_lines(data_dir):
+        row = sizes.pop(queue)
+        if fit.r_squared < 1:
+            approximation = 7.84886 * (1 - fit.r_squared) / fit.r_squared
+            assert row["n_needed"] == pytest.approx(approximation + 2.5, abs=1, rel=1e-4)
+            assert row["is_adequate"] == (len(x) >= row["n_needed"])
+    assert not sizes
+
+
 def test_multiple_regression(spark, filled_dir):
     cases = _cases(filled_dir)
     fit, expected = textbook.least_squares(cases[PREDICTORS], cases[OUTCOME]), {}

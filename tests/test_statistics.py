@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 from itertools import combinations
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 
+from deskscope.operators.stats.shapiro_wilk import shapiro_wilk
 from deskscope.plans.definitions import sql_definition
 from deskscope.plans.statistics import jobs
 from deskscope.sources.store import Store
 from tests import textbook
-from tests.support import assert_keyed_rows, exported_json, keyed, query_tables, table_frame
+from tests.support import assert_close, assert_keyed_rows, exported_json, keyed, query_tables, table_frame
 
 
 def _samples(tickets: pd.DataFrame, factor: str, value: str) -> dict:
@@ -50,6 +52,35 @@ def test_normality_tests(spark, data_dir):
     assert_keyed_rows(jobs.normality_tests(spark, data_dir), ["queue_name", "metric_name"], expected)
 
 
+def test_shapiro_wilk_on_published_samples(spark):
+    samples = {
+        "weights of eleven men": ([148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236], 0.78881, 0.006704),
+        "one to five": (range(1, 6), 0.98676, 0.9672),
+        "one to twenty": (range(1, 21), 0.96038, 0.5514),
+        "one to a hundred": (range(1, 101), 0.95472, 0.001722),
+        "three": ([1, 2, 4], 0.96429, 0.6369),
+    }
+    values = [(name, x) for name, (sample, *_) in samples.items() for x in sample]
+    frame = spark.createDataFrame([*values, *[("constant", 1)] * 5, ("two", 1), ("two", 2)], "key string, x int")
+    results = keyed(shapiro_wilk(frame, ["key"], ["x"]), "key")
+    assert set(results) == set(samples)
+    for name, (_, w, p) in samples.items():
+        assert_close(results[name], {"w_statistic": w}, rel=1e-5)
+        assert_close(results[name], {"p_value": p, "is_normal": p > 0.05}, rel=3e-4)
+
+
+def test_shapiro_wilk_follows_the_normal_probability_plot(spark, data_dir):
+    results = keyed(jobs.shapiro_wilk_tests(spark, data_dir), "queue_name", "metric_name")
+    for metric in jobs.NORMALITY_MEASURES:
+        for queue, values in _samples(table_frame(data_dir, "helpdesk_tickets"), "queue_name", metric).items():
+            if (n := len(values)) >= 3 and np.ptp(values):
+                scores = [NormalDist().inv_cdf((rank + 5 / 8) / (n + 1 / 4)) for rank in range(n)]
+                straightness = np.corrcoef(scores, np.sort(values))[0, 1] ** 2
+                row = results.pop((queue, metric))
+                assert row["n"] == n and abs(row["w_statistic"] - straightness) < 0.2 / math.sqrt(n)
+    assert not results
+
+
 def test_welch_and_levene_tests(spark, data_dir):
     samples = _samples(table_frame(data_dir, "helpdesk_tickets"), "priority", "resolution_time_min")
     expected = {}
