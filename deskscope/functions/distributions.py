@@ -80,7 +80,9 @@ def t_p(t: Column | str, df: Column | str | float) -> Column:
 def f_p(f: Column | str, df_between: Column | str | float, df_within: Column | str | float) -> Column:
     """The upper tail of the F distribution."""
     f, between, within = as_column(f), as_column(df_between), as_column(df_within)
-    tail = _special("Beta.regularizedBeta", ratio(within, within + between * f), within / 2, between / 2)
+    # Far beyond the numerator's degrees of freedom, more of the denominator's only add rounding noise.
+    settled = F.least(within, _NORMAL_LIMIT_DF + 1e6 * between)
+    tail = _special("Beta.regularizedBeta", ratio(settled, settled + between * f), settled / 2, between / 2)
     return _as_p_value(tail, f, between, within)
 
 

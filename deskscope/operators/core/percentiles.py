@@ -127,7 +127,7 @@ def summarize(frame: DataFrame, keys: Sequence[str], measures: Mapping[str, Colu
     """Group and aggregate, where a measure is an aggregate or a ``(column, fraction)`` exact percentile."""
     wanted = {name: measure for name, measure in measures.items() if isinstance(measure, tuple)}
     plain = {name: measure for name, measure in measures.items() if name not in wanted}
-    summary = frame.groupBy(*keys).agg(*named(plain)) if plain else frame.select(*keys)
+    summary = frame.groupBy(*keys).agg(*named(plain)) if plain else frame.select(*keys).distinct()
     if wanted:
         metrics = list(dict.fromkeys(metric for metric, _ in wanted.values()))
         summary = with_percentiles(summary, single_values(frame, keys, metrics), keys, wanted)

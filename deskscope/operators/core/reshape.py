@@ -21,9 +21,10 @@ def rows_of(rows: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*[F.struct(*named(row)) for row in rows]))
 
 
-def aggregate_rows(frame: DataFrame, rows: Iterable[Mapping[str, Column]]) -> DataFrame:
+def aggregate_rows(frame: DataFrame, rows: Sequence[Mapping[str, Column]]) -> DataFrame:
     """The given rows of whole-table aggregates, all from one scan. An empty table gives the same rows."""
-    return frame.agg(F.array(*[F.struct(*named(row)) for row in rows]).alias("rows")).select(F.inline("rows"))
+    packed = frame.agg(F.array(*[F.struct(*row.values()) for row in rows]).alias("rows"))
+    return packed.select(F.inline("rows")).toDF(*rows[0])
 
 
 def metric_rows(metrics: Iterable[str]) -> Column:

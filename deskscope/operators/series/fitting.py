@@ -11,6 +11,9 @@ FIT_SCHEMA = "params array<double>, predicted array<double>, std_errors array<do
 
 _MAX_REFINEMENTS = 40
 
+# Each doubling covers twice as many past shocks; after this many, the rest have died out.
+_DOUBLINGS = 14
+
 
 def minimize(loss: Callable, grids: Sequence[Sequence[float]], bounds: tuple[float, float], precision: float):
     """The best point of the grid, refined by trying its neighbours at a shrinking distance."""
@@ -116,29 +119,42 @@ def _lag_polynomial(plain: np.ndarray, seasonal: np.ndarray, period: int, size:
     return polynomial
 
 
+def _stationary_covariances(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Each model's covariance of its state with the observed value, at unit noise, one model per column."""
+    power = np.eye(ar.shape[1], k=1) + np.zeros((len(ar), 1, 1))
+    power[:, :-1, 0] -= ar[:, 1:]
+    covariance = ma[:, :, None] * ma[:, None, :]
+    for _ in range(_DOUBLINGS):
+        covariance, power = covariance + power @ covariance @ power.transpose(0, 2, 1), power @ power
+    return covariance[:, 0].T
+
+
 def arma_likelihood(changes: np.ndarray, ar: np.ndarray, ma: np.ndarray):
     """The exact Gaussian deviance, the noise variance and the final state of ARMA models with these lag polynomials.
 
     This is a Kalman filter from the stationary distribution in its Chandrasekhar form, which updates vectors
     instead of a covariance matrix.
     """
-    transition = np.eye(ar.shape[1], k=1) + np.zeros((len(ar), 1, 1))
-    transition[:, :-1, 0] -= ar[:, 1:]
-    covariance, power = ma[:, :, None] * ma[:, None, :], transition
-    for _ in range(14):
-        covariance, power = covariance + power @ covariance @ power.transpose(0, 2, 1), power @ power
-    variance, gain = covariance[:, :1, :1], transition @ covariance[:, :, :1]
+    feedback = np.pad(-ar.T[1:], ((0, 1), (0, 0))).copy()
+
+    def advance(vector: np.ndarray) -> np.ndarray:
+        moved = feedback * vector[0]
+        moved[:-1] += vector[1:]
+        return moved
+
+    covariances = _stationary_covariances(ar, ma)
+    variance, gain = covariances[0], advance(covariances)
     state, shift, shift_scale = np.zeros_like(gain), gain, -1 / variance
-    squares, log_variances = 0.0, 0.0
-    for change in changes:
-        surprise, lead, moved = change - state[:, :1], shift[:, :1], transition @ shift
-        squares, log_variances = squares + surprise**2 / variance, log_variances + np.log(variance)
-        state = transition @ state + gain * (surprise / variance)
+    surprises, variances = np.empty((2, len(changes), len(ar)))
+    for day, change in enumerate(changes):
+        surprises[day], variances[day] = change - state[0], variance
+        state = advance(state) + gain * (surprises[day] / variance)
+        lead, moved = shift[0], advance(shift)
         pull = shift_scale * lead
         gain, variance, shift_scale = gain + moved * pull, variance + lead * pull, shift_scale + pull**2 / variance
         shift = moved - gain * (lead / variance)
-    noise = (squares / len(changes)).ravel()
-    return len(changes) * (np.log(2 * np.pi * noise) + 1) + log_variances.ravel(), noise, state[:, :, 0]
+    noise = (surprises**2 / variances).mean(axis=0)
+    return len(changes) * (np.log(2 * np.pi * noise) + 1) + np.log(variances).sum(axis=0), noise, state.T
 
 
 def fit_seasonal_arima(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskscope.functions.numeric import finite
-from deskscope.operators.stats import regression
+from deskscope.operators.regression import diagnostics, lines, models
 from deskscope.plans.inputs import read_queued_tickets
 from deskscope.sources.tables import read_table
 
@@ -21,37 +21,37 @@ def _read_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def simple_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit satisfaction against resolution time separately for every queue."""
     tickets = read_queued_tickets(spark, data_dir)
-    return regression.simple_regressions(tickets, ["queue_name"], OUTCOME, "resolution_time_min")
+    return lines.simple_regressions(tickets, ["queue_name"], OUTCOME, "resolution_time_min")
 
 
 def regression_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rating to expect in each queue at its fastest, average and slowest resolution, with a 95% range."""
     tickets = read_queued_tickets(spark, data_dir)
-    return regression.prediction_intervals(tickets, ["queue_name"], OUTCOME, "resolution_time_min")
+    return lines.prediction_intervals(tickets, ["queue_name"], OUTCOME, "resolution_time_min")
 
 
 def regression_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out how many rated tickets each queue needs to confirm its link of resolution time and satisfaction."""
     tickets = read_queued_tickets(spark, data_dir)
-    return regression.needed_sample_sizes(tickets, ["queue_name"], OUTCOME, "resolution_time_min")
+    return lines.needed_sample_sizes(tickets, ["queue_name"], OUTCOME, "resolution_time_min")
 
 
 def multiple_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain satisfaction by resolution time, response time, experience and complexity at once."""
-    return regression.multiple_regression(_read_study(spark, data_dir), OUTCOME, PREDICTORS)
+    return models.multiple_regression(_read_study(spark, data_dir), OUTCOME, PREDICTORS)
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain high satisfaction by the same four predictors, as odds ratios."""
     study = _read_study(spark, data_dir).withColumn("is_high_csat", finite(OUTCOME) > HIGH_CSAT_ABOVE)
-    return regression.logistic_regression(study, "is_high_csat", PREDICTORS)
+    return models.logistic_regression(study, "is_high_csat", PREDICTORS)
 
 
 def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the satisfaction regression's residuals for normality, constant variance and autocorrelation."""
-    return regression.regression_diagnostics(_read_study(spark, data_dir), OUTCOME, PREDICTORS, "case_id")
+    return diagnostics.regression_diagnostics(_read_study(spark, data_dir), OUTCOME, PREDICTORS, "case_id")
 
 
 def regression_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every case of the satisfaction regression as an outlier and for its influence on the fit."""
-    return regression.regression_influence(_read_study(spark, data_dir), OUTCOME, PREDICTORS, "case_id")
+    return diagnostics.regression_influence(_read_study(spark, data_dir), OUTCOME, PREDICTORS, "case_id")

@@ -16,7 +16,6 @@ RECORDS_PER_FILE = 500_000
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -25,7 +24,8 @@ _DIALECT = {
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV files in which null is an empty field and the empty string is ``""``."""
-    frame.write.options(**_DIALECT, nullValue="", emptyValue='""', maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    writer = frame.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer.csv(path, lineSep="\n", nullValue="", emptyValue='""')
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

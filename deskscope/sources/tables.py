@@ -1,9 +1,15 @@
-"""Readers for the input tables. Each is ``<data_dir>/<table>.parquet``, a single file or a folder of them."""
+"""Readers for the input tables. Each is ``<data_dir>/<table>.parquet``, a single file or a folder of them.
+
+For batch jobs it may also be ``<data_dir>/<table>.csv``, with a header.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from deskscope.sources.csv_export import read_csv
 from deskscope.sources.files import Files, MissingInputError
 from deskscope.sources.schemas import TABLE_SCHEMAS
 
@@ -11,16 +17,19 @@ from deskscope.sources.schemas import TABLE_SCHEMAS
 FILES_PER_BATCH = 1000
 
 
-def _existing_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    path = f"{data_dir}/{table}.parquet"
-    if not Files(spark).exists(path):
-        raise MissingInputError(f"The input table {table} is missing: nothing found at {path}")
-    return path
+def _existing_path(spark: SparkSession, data_dir: str, table: str, formats: Sequence[str] = ("parquet",)) -> str:
+    paths = [f"{data_dir}/{table}.{suffix}" for suffix in formats]
+    if path := next(filter(Files(spark).exists, paths), None):
+        return path
+    raise MissingInputError(f"The input table {table} is missing: nothing found at {' or '.join(paths)}")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema. A column that the files lack is all null."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(_existing_path(spark, data_dir, table))
+    path = _existing_path(spark, data_dir, table, ("parquet", "csv"))
+    if path.endswith(".csv"):
+        return read_csv(spark, path, table)
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -14,7 +14,7 @@ START = datetime(2024, 3, 1)
 SKIPPED_TIME = datetime(2024, 3, 10, 2, 30)
 LARGEST_INT = 2**31 - 1
 UNUSABLE = [None, math.nan, math.inf, -math.inf]
-TEXTS = [None, "", " ", "-", "N/A", "null", '""', " padded\t", 'say "hi", then\r\ngo\n', "back\\", "#1", "Grüße 🙂"]
+TEXTS = [None, "", " ", "-", "N/A", "null", '""', " padded\t", 'say "hi", then\r\ngo\n', "back\\", "#1\r", "Grüße 🙂"]
 
 
 def _pick(random: Random, **choices: list) -> dict:

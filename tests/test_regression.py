@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deskscope.operators.stats import regression
+from deskscope.operators.regression import diagnostics, models
 from deskscope.plans.regression import jobs
 from deskscope.plans.regression.jobs import OUTCOME, PREDICTORS
 from tests import textbook
@@ -183,8 +183,8 @@ def points(spark):
 @pytest.mark.parametrize("copy", ["0.1", "3 * x - wave + 0.1"], ids=["constant", "collinear"])
 def test_redundant_predictors_give_no_fit(points, copy):
     cases = points.withColumns({"copy": F.expr(copy), "y": F.cos("id"), "event": F.col("id") % 3 == 0})
-    assert rows(regression.multiple_regression(cases, "y", ["x", "wave", "copy"])) == []
-    assert rows(regression.logistic_regression(cases, "event", ["x", "wave", "copy"])) == []
+    assert rows(models.multiple_regression(cases, "y", ["x", "wave", "copy"])) == []
+    assert rows(models.logistic_regression(cases, "event", ["x", "wave", "copy"])) == []
 
 
 @pytest.mark.parametrize(
@@ -192,14 +192,14 @@ def test_redundant_predictors_give_no_fit(points, copy):
 )
 def test_separable_classes_give_no_logistic_fit(points, event):
     cases = points.withColumn("level", F.floor("x")).withColumn("event", F.expr(event))
-    assert rows(regression.logistic_regression(cases, "event", ["x", "wave", "level"])) == []
+    assert rows(models.logistic_regression(cases, "event", ["x", "wave", "level"])) == []
 
 
 def test_a_perfect_fit_has_no_tests_and_no_outliers(points):
     cases = points.withColumn("y", F.expr("2 + 0.3 * x - wave"))
-    slope = keyed(regression.multiple_regression(cases, "y", ["x", "wave"]), "term")["x"]
+    slope = keyed(models.multiple_regression(cases, "y", ["x", "wave"]), "term")["x"]
     assert_close(slope, {"coefficient": 0.3, "std_error": 0.0, "t_statistic": None, "f_statistic": None})
-    diagnostics = only_row(regression.regression_diagnostics(cases, "y", ["x", "wave"], "id"))
-    assert_close(diagnostics, {"residual_std": 0.0, "skewness": None, "breusch_pagan": None, "durbin_watson": None})
-    for case in rows(regression.regression_influence(cases, "y", ["x", "wave"], "id")):
+    residuals = only_row(diagnostics.regression_diagnostics(cases, "y", ["x", "wave"], "id"))
+    assert_close(residuals, {"residual_std": 0.0, "skewness": None, "breusch_pagan": None, "durbin_watson": None})
+    for case in rows(diagnostics.regression_influence(cases, "y", ["x", "wave"], "id")):
         assert_close(case, {"cooks_d": None, "is_outlier": False, "is_influential": False})

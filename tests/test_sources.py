@@ -26,12 +26,14 @@ def test_csv_files_give_back_exactly_what_was_written(spark, data_dir, tmp_path)
     assert_same_rows(landed, table_rows(data_dir, "helpdesk_tickets"))
 
 
-def test_csv_headings_are_matched_by_name_and_bad_values_become_null(spark, tmp_path):
-    (tmp_path / "export.csv").write_text(
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_headings_are_matched_by_name_and_bad_values_become_null(spark, tmp_path, line_end):
+    (tmp_path / "helpdesk_tickets.csv").write_text(
         "Customer Satisfaction Rating,Ticket-ID,Ticket Priority,Shoe Size,Ticket Created At\n"
-        "five,7,High,41,2024-03-10 02:30:00\n"
+        "five,7,High,41,2024-03-10 02:30:00\n",
+        newline=line_end,
     )
-    ticket = only_row(read_csv(spark, str(tmp_path), "helpdesk_tickets"))
+    ticket = only_row(read_table(spark, str(tmp_path), "helpdesk_tickets"))
     assert_close(ticket, {"csat_score": None, "ticket_id": 7, "priority": "High", "shoe_size": "41", "channel": None})
     assert ticket["ticket_created_at"] == datetime(2024, 3, 10, 2, 30)
 

@@ -13,7 +13,7 @@ from deskscope.sources.store import Store
 from tests.support import assert_same_rows, query_tables, rows, table_rows
 
 
-def test_steps_build_on_each_other_and_only_what_is_out_of_date_is_rebuilt(spark, awkward_dir, tmp_path):
+def test_steps_build_on_each_other_and_only_stale_ones_run_again(spark, awkward_dir, tmp_path, small_forests):
     store, tickets = Store(spark, tmp_path), len(table_rows(awkward_dir, "helpdesk_tickets"))
     tables = query_tables(awkward_dir, sql_definition("etl_publish_tables"))
     artifacts = [
