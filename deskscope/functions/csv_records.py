@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 
 
-def split_record(record: Column) -> Column:
-    """The record's fields with their quotes still on, or null if it breaks the quoting rule."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
+def leading_fields(record: Column) -> Column:
+    """The record's fields with their quotes still on, up to the first one that breaks the quoting rule."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def is_whole(fields: Column, record: Column) -> Column:
+    """Whether ``leading_fields`` got to the end of the record."""
+    return F.array_join(fields, ",") == record
 
 
 def unquote(field: Column) -> Column:

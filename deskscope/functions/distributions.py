@@ -23,9 +23,9 @@ _NORMAL_LIMIT_DF = 1e9
 _NEWTON_STEPS = 6
 _HALVINGS = 40
 
-# No usual power needs a larger noncentrality, and this many Poisson terms cover it.
-_MAX_NONCENTRALITY = 100
-_POISSON_TERMS = 120
+# No usual power needs a larger noncentrality, and Poisson terms beyond this many only occur with a near-perfect fit.
+_AMPLE_NONCENTRALITY = 100
+_MAX_POISSON_TERMS = 1000
 
 
 def _special(method: str, *arguments: Column | float) -> Column:
@@ -122,18 +122,20 @@ def t_critical(df: Column | str | float, alpha: float = 0.05) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), F.lit(z_critical(alpha)), improve)
 
 
-def _least_where(holds: Callable[[Column], Column], low: Column, high: Column) -> Column:
-    """The point between two positive bounds from which ``holds`` is true, by halving on a log scale."""
+def _least_where(holds: Callable[[Column], Column], low: Column, high: Column, whole: bool = False) -> Column:
+    """The least number, or ``whole`` number, above ``low`` for which ``holds`` is true, by halving on a log scale."""
 
     def halve(bounds: Column, _step: Column) -> Column:
-        middle = F.sqrt(bounds[0] * bounds[1])
-        return F.when(holds(middle), F.array(bounds[0], middle)).otherwise(F.array(middle, bounds[1]))
+        middle = F.round(F.sqrt(bounds[0] * bounds[1])) if whole else F.sqrt(bounds[0] * bounds[1])
+        narrowed = F.when(holds(middle), F.array(bounds[0], middle)).otherwise(F.array(middle, bounds[1]))
+        return F.when(F.array_contains(bounds, middle), bounds).otherwise(narrowed)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.array(low, high).cast("array<double>"), halve)[1]
 
 
-def f_test_power(noncentrality: Column, df_between: int, df_within: Column, alpha: float = 0.05) -> Column:
+def _f_test_power(noncentrality: Column, df_between: int, df_within: Column, alpha: float) -> Column:
     """The chance that an F test rejects: a Poisson mixture of beta tails beyond the critical value."""
+    mean = noncentrality / 2
 
     def tail(f: Column, term: Column | int = 0) -> Column:
         share = df_within / (df_within + df_between * f)
@@ -141,10 +143,11 @@ def f_test_power(noncentrality: Column, df_between: int, df_within: Column, alph
 
     def power_beyond(critical: Column) -> Column:
         def take_off_misses(power: Column, term: Column) -> Column:
-            log_weight = term * F.log(noncentrality / 2) - noncentrality / 2 - _special("Gamma.logGamma", term + 1)
-            return power - F.exp(log_weight) * (1 - tail(critical, term))
+            weight = F.exp(term * F.log(mean) - mean - _special("Gamma.logGamma", term + 1))
+            return power - weight * (1 - tail(critical, term))
 
-        return F.aggregate(F.sequence(F.lit(0), F.lit(_POISSON_TERMS)), F.lit(1.0), take_off_misses)
+        terms = F.least(F.ceil(mean + 8 * F.sqrt(mean) + 8), F.lit(_MAX_POISSON_TERMS))
+        return F.aggregate(F.sequence(F.lit(0), terms), F.lit(1.0), take_off_misses)
 
     critical = _least_where(lambda f: tail(f) <= alpha, F.lit(0.1), F.lit(1e8))
     # Passing it through an array finds the critical value once and not for every term.
@@ -156,10 +159,10 @@ def regression_sample_size(effect: Column | str, predictors: int, alpha: float =
 
     It is null for an effect so small that billions of rows wouldn't do.
     """
-    effect = F.when(as_column(effect) > 1 / _NORMAL_LIMIT_DF, as_column(effect))
+    effect, too_few = as_column(effect), F.lit(predictors + 1)
 
     def is_enough(size: Column) -> Column:
-        return f_test_power(F.round(size) * effect, predictors, F.round(size) - predictors - 1, alpha) >= power
+        return _f_test_power(size * effect, predictors, size - too_few, alpha) >= power
 
-    fewest = F.lit(predictors + 2)
-    return F.round(_least_where(is_enough, fewest, 2 * fewest + _MAX_NONCENTRALITY / effect)).cast("long")
+    plenty = 4 * too_few + F.ceil(_AMPLE_NONCENTRALITY / effect)
+    return F.when(effect > 1 / _NORMAL_LIMIT_DF, _least_where(is_enough, too_few, plenty, whole=True).cast("long"))

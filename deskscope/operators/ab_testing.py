@@ -169,8 +169,8 @@ def median_intervals(outcomes: DataFrame, measure: str, alpha: float = 0.05) ->
     reach = z_critical(alpha) / 2
     positions = {
         "median": at_fraction(0.5),
-        "ci_lower": lambda n: F.greatest(F.floor((n - 1) / 2 - reach * F.sqrt(n) + 0.5), F.lit(0)),
-        "ci_upper": lambda n: F.least(F.ceil((n - 1) / 2 + reach * F.sqrt(n) - 0.5), n - 1),
+        "ci_lower": Position(lambda n: F.greatest(F.floor((n - 1) / 2 - reach * F.sqrt(n) + 0.5), F.lit(0))),
+        "ci_upper": Position(lambda n: F.least(F.ceil((n - 1) / 2 + reach * F.sqrt(n) - 0.5), n - 1)),
     }
     values = single_values(_arm_rows(outcomes), [EXPERIMENT, ARM], [measure])
     return _order_statistics(values, [EXPERIMENT, ARM], positions)

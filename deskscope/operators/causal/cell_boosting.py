@@ -5,40 +5,55 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
+import pandas as pd
 
 
-def _leaves(bins: np.ndarray, gradient: np.ndarray, weight: np.ndarray, depth: int) -> np.ndarray:
-    """Each cell's leaf in a least-squares tree grown level by level. ``bins`` has one row per feature."""
-    width, cells = bins.max() + 1, np.arange(bins.shape[1])
-    leaf = np.zeros(len(cells), dtype=np.intp)
+def _left_sums(pairs: np.ndarray, values: np.ndarray, leaves: int, width: int) -> np.ndarray:
+    """Per leaf, feature and bin, the sum of ``values`` up to that bin. One pass serves two features."""
+    tables = [np.bincount(slots, values, leaves * width**2).reshape(leaves, width, width) for slots in pairs]
+    return np.stack([table.sum(axis) for table in tables for axis in (2, 1)], 1).cumsum(2)
+
+
+def _leaves(bins: np.ndarray, pairs: np.ndarray, gradient: np.ndarray, weight: np.ndarray, depth: int) -> np.ndarray:
+    """Each cell's leaf in a least-squares tree that is grown, level by level, on the leading cells."""
+    width, leaf = int(bins.max()) + 1, np.zeros(bins.shape[1], dtype=np.int16)
     for level in range(depth):
-        slots = leaf * width + bins
-        left_sum, left_weight = (
-            np.stack([np.bincount(slot, values, width << level).reshape(-1, width) for slot in slots], 1).cumsum(2)
-            for values in (gradient, weight)
-        )
+        slots = pairs + leaf[: len(weight)] * np.intp(width**2)
+        left_sum, left_weight = (_left_sums(slots, values, 2**level, width) for values in (gradient, weight))
         right_sum, right_weight = left_sum[..., -1:] - left_sum, left_weight[..., -1:] - left_weight
         gain = left_sum**2 / np.maximum(left_weight, 1) + right_sum**2 / np.maximum(right_weight, 1)
         gain = np.where(left_weight * right_weight > 0, gain, -1.0).reshape(len(gain), -1)
-        feature, cut = np.divmod(np.where(gain.max(1) < 0, width - 1, gain.argmax(1)), width)
-        leaf = 2 * leaf + (bins[feature[leaf], cells] > cut[leaf])
-    return leaf
+        splits = zip(*np.divmod(np.where(gain.max(1) < 0, width - 1, gain.argmax(1)), width))
+        goes_right = [(leaf == node) & (bins[feature] > int(cut)) for node, (feature, cut) in enumerate(splits)]
+        leaf = 2 * leaf + np.any(goes_right, axis=0)
+    return leaf.astype(np.intp)
 
 
 def boost(
     bins: np.ndarray, total: np.ndarray, weight: np.ndarray, trees: int, depth: int, rate: float, logistic: bool = False
 ) -> np.ndarray:
-    """Every cell's prediction from trees boosted on cells of ``weight`` cases whose targets add up to ``total``."""
+    """Every cell's prediction from trees boosted on cells of ``weight`` cases whose targets add up to ``total``.
+
+    ``bins`` has one row per feature. Cells without cases are moved to the end, where they are only predicted.
+    """
+    order, fitted = np.argsort(weight == 0, kind="stable"), slice(np.count_nonzero(weight))
+    bins, total, weight = np.ascontiguousarray(bins[:, order], np.int16), total[order[fitted]], weight[order[fitted]]
+    even = np.pad(bins[:, fitted], ((0, len(bins) % 2), (0, 0))).astype(np.intp)
+    pairs = even[::2] * (bins.max() + 1) + even[1::2]
+
+    def predict(score: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-score)) if logistic else score
+
     mean = total.sum() / weight.sum()
-    score = np.full(len(weight), np.log(mean / (1 - mean)) if logistic else mean)
-    predicted = np.full(len(weight), mean)
+    score = np.full(len(order), np.log(mean / (1 - mean)) if logistic else mean)
     for _ in range(trees):
+        predicted = predict(score[fitted])
         gradient = total - weight * predicted
         curvature = weight * predicted * (1 - predicted) if logistic else weight
-        leaf = _leaves(bins, gradient, weight, depth)
-        score += rate * (np.bincount(leaf, gradient) / np.maximum(np.bincount(leaf, curvature), 1e-12))[leaf]
-        predicted = 1 / (1 + np.exp(-score)) if logistic else score
-    return predicted
+        leaf = _leaves(bins, pairs, gradient, weight, depth)
+        gradients, curvatures = (np.bincount(leaf[fitted], values, 2**depth) for values in (gradient, curvature))
+        score += (rate * gradients / np.maximum(curvatures, 1e-12))[leaf]
+    return predict(score)[order.argsort()]
 
 
 def average_effects(
@@ -51,8 +66,8 @@ def average_effects(
     **boosting,
 ) -> dict[str, float]:
     """Each learner's average effect when every row, a column of ``bins``, is ``drawn`` so many times."""
-    grid, cell = np.unique(bins, axis=1, return_inverse=True)
-    grid, cell, fit = np.ascontiguousarray(grid), cell.ravel(), partial(boost, **boosting)
+    cell = pd.DataFrame(bins.T).groupby(list(range(len(bins)))).ngroup().to_numpy()
+    grid, fit = bins[:, np.unique(cell, return_index=True)[1]], partial(boost, **boosting)
     n0, n1 = (np.bincount(cell, drawn * (treatment == arm)) for arm in (0, 1))
     y0, y1 = (np.bincount(cell, drawn * outcome * (treatment == arm)) for arm in (0, 1))
     if not (n0.any() and n1.any()):

@@ -101,8 +101,8 @@ def match_radius(cases: DataFrame, caliper: int = DEFAULT_CALIPER) -> DataFrame:
 def with_stratum(cases: DataFrame, strata: int = 5) -> DataFrame:
     """Add the ``stratum``, from 1, between exact score quantiles. A score on an edge goes above it."""
     edges = column_percentiles(cases, ["score"], [edge / strata for edge in range(1, strata)])
-    edges_passed = [(F.col("score") >= edge).cast("int") for edge in edges.get("score", [])]
-    return cases.withColumn("stratum", add_up([F.lit(1), *edges_passed]))
+    edges_passed = add_up((F.col("score") >= edge).cast("int") for edge in edges.get("score", [0.0]))
+    return cases.withColumn("stratum", 1 + edges_passed)
 
 
 def stratum_effects(stratified: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from deskscope.operators.causal import piles as pile_pairing
 from deskscope.operators.causal.piles import COLUMNS, pair_off_band
 from deskscope.operators.core.ordering import with_position
 from deskscope.operators.core.reshape import expand_counts, union_all
-from deskscope.session import checkpointed, ship_with_tasks
+from deskscope.session import checkpointed, ship_with_tasks, shuffle_partitions
 
 CALIPERS_PER_BAND = 8
 
@@ -71,6 +71,7 @@ def _pair_off_bands(
         .withColumn("place", F.explode(F.sequence("start", "last_known")))
         .join(slots.hint("merge"), _SLOT)
         .select("band", *_SLOT, "stop", "case_id")
+        .repartition(shuffle_partitions(slots.sparkSession), "band")
         .groupBy("band")
         .applyInPandas(pair_off, ", ".join(f"{name} bigint" for name in COLUMNS))
     )

@@ -27,7 +27,7 @@ def by_subgroup(cases: DataFrame, categories: Sequence[str], numbers: Sequence[s
 
     A category's subgroup is its value. A number's is its quartile, 'Q1' to 'Q4'; a value on a cut goes below it.
     """
-    quartiles = column_percentiles(cases, numbers, [0.25, 0.5, 0.75]) if numbers else {}
+    quartiles = column_percentiles(cases, numbers, [0.25, 0.5, 0.75])
     subgroups = {name: (F.col(name).cast("string"), F.lit(None)) for name in categories}
     for name in numbers:
         cuts_below = add_up((finite(name) > cut).cast("int") for cut in quartiles.get(name, [0.0]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deskscope.functions.numeric import add_up, all_finite, named
 from deskscope.operators.core.least_squares import INTERCEPT, collect_moments
+from deskscope.session import spread_out
 
 # Newton's method needs well under this many passes for a finite optimum. If the classes can be separated,
 # the coefficients keep growing until the last pass instead.
@@ -48,7 +49,8 @@ def fit_logistic(frame: DataFrame, event: Column, predictors: Sequence[str]) ->
         for name, mean, spread in zip(predictors, moments.mean(predictors), spreads)
     }
     assembler = VectorAssembler(inputCols=list(predictors), outputCol="features")
-    training = assembler.transform(cases.select("label", *named(standardized))).select("label", "features").persist()
+    scaled = spread_out(cases.select("label", *named(standardized)))
+    training = assembler.transform(scaled).select("label", "features").persist()
     try:
         model = GeneralizedLinearRegression(family="binomial", maxIter=MAX_PASSES, tol=TOLERANCE).fit(training)
         if model.summary.numIterations >= MAX_PASSES:

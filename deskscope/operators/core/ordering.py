@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskscope.session import checkpointed
+from deskscope.session import checkpointed, shuffle_partitions
 
 BLOCK = "_block"
 NUMBERS_PER_BLOCK = 65_536
@@ -79,8 +79,10 @@ def with_previous(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         .agg(F.max_by(row, F.struct(*full_order)).alias("_last"))
         .select(BLOCK, F.lag("_last").over(Window.orderBy(BLOCK)).alias("_handover"))
     )
-    linked = blocked.join(F.broadcast(handovers), BLOCK).select(
-        *frame.columns, F.coalesce(F.lag(row).over(in_block), "_handover").alias("previous")
+    linked = (
+        blocked.repartitionById(shuffle_partitions(frame.sparkSession), BLOCK)
+        .join(F.broadcast(handovers), BLOCK)
+        .select(*frame.columns, F.coalesce(F.lag(row).over(in_block), "_handover").alias("previous"))
     )
     if not keys:
         return linked

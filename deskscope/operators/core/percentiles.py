@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -23,9 +24,6 @@ from deskscope.operators.core.joins import attach, join_on_groups
 from deskscope.operators.core.reshape import METRIC, VALUE, long_form, union_all
 from deskscope.session import checkpointed, small_frame
 
-Position = Callable[[Column], Column]
-"""From a group's size to a place among its sorted values, counted from 0. Fractions interpolate."""
-
 Percentile = tuple[str, float]
 """A column's name and a fraction from 0 to 1."""
 
@@ -38,14 +36,30 @@ PARTS_PER_OPEN_BUCKET = 2**16
 _BUCKET = "_bucket"
 
 
+@dataclass(frozen=True)
+class Position:
+    """A place among a group's sorted values, counted from 0, as a ratio whose numerator depends on the group's size."""
+
+    numerator: Callable[[Column], Column]
+    denominator: int = 1
+
+    def place(self) -> Column:
+        """The place, which may lie between two values."""
+        return self.numerator(F.col("n_total")) / self.denominator
+
+    def overshoot(self) -> Column:
+        """The place's fractional part, at full precision however large the group is."""
+        return self.numerator(F.col("n_total")) % self.denominator / self.denominator
+
+
 def _exactly(fraction: float) -> Fraction:
     return Fraction(fraction).limit_denominator(1_000_000)
 
 
 def at_fraction(fraction: float) -> Position:
-    """The position of a linearly interpolated percentile. Whole positions come out exactly whole."""
+    """The position of a linearly interpolated percentile."""
     numerator, denominator = _exactly(fraction).as_integer_ratio()
-    return lambda size: (size - 1) * numerator / denominator
+    return Position(lambda size: (size - 1) * numerator, denominator)
 
 
 def _with_first_bucket(values: DataFrame) -> DataFrame:
@@ -79,8 +93,8 @@ def _split_buckets(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _touches(positions: Sequence[Position]) -> Column:
     """Whether a bucket holds a value on or next to one of the positions."""
-    size, previous, following = F.col("n_total"), F.col("n_before") - 1, F.col("n_before") + F.col("n")
-    places = [position(size) for position in positions]
+    previous, following = F.col("n_before") - 1, F.col("n_before") + F.col("n")
+    places = [position.place() for position in positions]
     return any_of((place > previous) & (place < following) for place in places)
 
 
@@ -96,12 +110,12 @@ def buckets_at(values: DataFrame, keys: Sequence[str], positions: Sequence[Posit
 
 def value_at(position: Position, metric: str | None = None) -> Column:
     """An aggregate over a group's buckets: the value at ``position``, optionally that of one metric."""
-    place, first = position(F.col("n_total")), F.col("n_before")
+    place, first = position.place(), F.col("n_before")
     if metric is not None:
         place = F.when(F.col(METRIC) == metric, place)
     last, low, high = first + F.col("n") - 1, F.col("low"), F.col("high")
     below, above = (F.max(F.when(last <= at, high).when(first <= at, low)) for at in (place, F.ceil(place)))
-    return below + (above - below) * F.max(place % 1)
+    return below + (above - below) * F.max(F.when(place.isNotNull(), position.overshoot()))
 
 
 def single_values(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -148,6 +162,8 @@ def column_percentiles(frame: DataFrame, metrics: Sequence[str], fractions: Sequ
 
     Each scan hands back at most two buckets per column and fraction.
     """
+    if not metrics:
+        return {}
     values = _with_first_bucket(single_values(frame, [], metrics))
     is_needed = _touches([at_fraction(fraction) for fraction in fractions])
     first = _first_buckets(values, [METRIC]).where(is_needed)

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import row_count
+from deskscope.functions.numeric import is_finite
 from deskscope.operators.core.ordering import grid_blocks, range_blocks, running_totals
-from deskscope.operators.core.reshape import METRIC, VALUE, long_form
+from deskscope.operators.core.reshape import METRIC, VALUE, metric_rows
 
 
 def are_integers(frame: DataFrame, metrics: Sequence[str]) -> bool:
@@ -34,17 +35,20 @@ def value_counts(
     ``integers`` vouches for whole numbers in columns of a wider type, which saves sampling block boundaries. It
     affects only how evenly the work is spread, never the result.
     """
+    # Accumulating reads the cells twice. Spark shares that scan below a generator, but not below an unpivot.
     cells = (
-        long_form(frame, [*keys, *flags], metrics)
+        frame.select(*keys, *flags, metric_rows(metrics))
+        .where(is_finite(VALUE))
         .groupBy(*keys, METRIC, VALUE)
         .agg(row_count().alias("n"), *[F.count_if(flag).alias(flag) for flag in flags])
     )
     return _in_blocks(cells, [*keys, METRIC], integers or are_integers(frame, metrics))
 
 
-def accumulate(cells: DataFrame, keys: Sequence[str], weights: Sequence[str] = ("n",)) -> DataFrame:
-    """Add ``n_before``, the count of the key's smaller values, and ``n_total``; likewise for other ``weights``."""
-    return running_totals(cells, keys, [VALUE], weights)
+def accumulate(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``n_before``, the count of the key's smaller values, ``n_total``, and the ``deviation`` from its mean."""
+    accumulated = running_totals(cells.withColumn("mass", F.col("n") * F.col(VALUE)), keys, [VALUE], ["n", "mass"])
+    return accumulated.withColumn("deviation", F.col(VALUE) - F.col("mass_total") / F.col("n_total"))
 
 
 def mean_rank() -> Column:
@@ -58,6 +62,7 @@ def centred_rank() -> Column:
 
 
 def centred_ranks(counted: DataFrame, keys: Sequence[str], integers: bool) -> DataFrame:
-    """The centred ``rank`` of each key's distinct values, from rows that count a ``value`` ``n`` times."""
+    """The centred ``rank`` and the ``deviation`` of each key's distinct values, from rows with counts ``n``."""
     cells = counted.groupBy(*keys, VALUE).agg(F.sum("n").alias("n"))
-    return accumulate(_in_blocks(cells, keys, integers), keys).select(*keys, VALUE, centred_rank().alias("rank"))
+    accumulated = accumulate(_in_blocks(cells, keys, integers), keys)
+    return accumulated.select(*keys, VALUE, centred_rank().alias("rank"), "deviation")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskscope.functions.numeric import is_finite, named
+from deskscope.session import shuffle_partitions
 
 METRIC = "metric_name"
 VALUE = "value"
@@ -43,11 +44,10 @@ def expand_counts(frame: DataFrame, count: Column) -> DataFrame:
 
     Large counts are cut into slices, and these are spread over tasks before they are expanded.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last_in_slice = F.least(F.col("_slice") + ROWS_PER_SLICE, count) - 1
     return (
         frame.withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1, F.lit(ROWS_PER_SLICE))))
-        .repartition(partitions, *frame.columns, "_slice")
+        .repartition(shuffle_partitions(frame.sparkSession), *frame.columns, "_slice")
         .withColumn("offset", F.explode(F.sequence("_slice", last_in_slice)))
         .drop("_slice")
     )

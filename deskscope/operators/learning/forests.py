@@ -35,6 +35,9 @@ FOREST = {"numTrees": 100, "maxDepth": 8, "maxBins": 64, "seed": SEED, "weightCo
 # Bagging takes or leaves whole rows, so a merged row with more than this share of the tickets is split up again.
 MAX_ROW_SHARE = 1e-4
 
+# Every task reports statistics for every node of the forest, which doesn't pay for fewer tickets than this.
+MIN_TICKETS_PER_TASK = 10_000
+
 
 class Target(Enum):
     """The kinds of thing that a model predicts."""
@@ -133,8 +136,9 @@ def learn_preparation(examples: DataFrame, specs: Sequence[ModelSpec]) -> Prepar
 def _rows_for_bagging(merged: DataFrame, tickets: int) -> DataFrame:
     """Split heavy rows, and lay all rows out by their content so that the input's files don't affect the forest."""
     copies = F.ceil(F.col("weight") / math.ceil(tickets * MAX_ROW_SHARE)).cast("int")
+    tasks = min(merged.sparkSession.sparkContext.defaultParallelism, math.ceil(tickets / MIN_TICKETS_PER_TASK))
     return (
-        merged.repartition(merged.sparkSession.sparkContext.defaultParallelism, *merged.columns)
+        merged.repartition(tasks, *merged.columns)
         .sortWithinPartitions(*merged.columns)
         .withColumn("weight", F.explode(F.array_repeat(F.col("weight") / copies, copies)))
     )
@@ -181,12 +185,10 @@ def predict(tickets: DataFrame, spec: ModelSpec, model: PipelineModel) -> DataFr
     return model.transform(tickets).select(*tickets.columns, *named(dict(zip(spec.outputs, outputs))))
 
 
-def held_out_scores(examples: DataFrame, spec: ModelSpec, model: PipelineModel) -> Scores:
-    """The model's scores on the rows marked ``is_test``. The other rows are counted but not predicted."""
+def held_out_scores(predictions: DataFrame, spec: ModelSpec) -> Scores:
+    """The scores of the predictions on the rows marked ``is_test``. The other rows are only counted."""
     predicted = F.when(F.col("is_test"), F.col(spec.prediction)).otherwise(F.col(spec.label))
-    outcomes = predict(examples, spec, model).select(
-        F.col(spec.label).alias("actual"), predicted.alias("predicted"), "is_test"
-    )
+    outcomes = predictions.select(F.col(spec.label).alias("actual"), predicted.alias("predicted"), "is_test")
     if spec.target is Target.RATING:
         return regression_scores(outcomes)
     return class_scores(outcomes, positive_class="true" if spec.target is Target.BREACH else None)

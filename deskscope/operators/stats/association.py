@@ -7,14 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskscope.functions.aggregates import correlation, row_count
+from deskscope.functions.aggregates import row_count, varies
 from deskscope.functions.distributions import chi_square_p, t_p
 from deskscope.functions.labels import CORRELATION_BANDS, CRAMERS_V_BANDS, band_below
-from deskscope.functions.numeric import add_up, all_finite, at_least, clip, is_finite, ratio, square
+from deskscope.functions.numeric import add_up, at_least, clip, is_finite, ratio, square
 from deskscope.operators.core.joins import join_on_groups
 from deskscope.operators.core.ranks import are_integers, centred_ranks
-from deskscope.operators.core.reshape import METRIC, VALUE, aggregate_rows, long_form, rows_of
-from deskscope.session import checkpointed
+from deskscope.operators.core.reshape import METRIC, VALUE, long_form, rows_of
+from deskscope.session import checkpointed, small_frame
 
 
 def goodness_of_fit(
@@ -53,7 +53,7 @@ def independence_tests(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> Da
         {"column_a": F.lit(a), "column_b": F.lit(b), "a": F.col(a).cast("string"), "b": F.col(b).cast("string")}
         for a, b in pairs
     )
-    cells = frame.select(crossings).dropna().groupBy(*pair, "a", "b").agg(row_count().alias("observed"))
+    cells = checkpointed(frame.select(crossings).dropna().groupBy(*pair, "a", "b").agg(row_count().alias("observed")))
     margins = checkpointed(
         cells.unpivot([*pair, "observed"], ["a", "b"], "side", "level")
         .groupBy(*pair, "side", "level")
@@ -89,20 +89,25 @@ def independence_tests(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> Da
     )
 
 
-def _rank_correlations(frame: DataFrame, metrics: Sequence[str], target: str) -> DataFrame:
-    cells = (
+def _coefficients(frame: DataFrame, metrics: Sequence[str], target: str) -> DataFrame:
+    """Per metric that has points: ``n``, and the correlation of the sides' ``deviation`` and of their ``rank``."""
+    points = checkpointed(
         long_form(frame.where(is_finite(target)), [target], metrics)
         .groupBy(METRIC, F.col(VALUE).alias("x"), F.col(target).cast("double").alias("y"))
         .agg(row_count().alias("n"))
     )
-    sides = cells.unpivot([METRIC, "n"], ["x", "y"], "side", VALUE)
-    ranks = checkpointed(centred_ranks(sides, [METRIC, "side"], are_integers(frame, [*metrics, target])))
+    sides = points.unpivot([METRIC, "n"], ["x", "y"], "side", VALUE)
+    centred = checkpointed(centred_ranks(sides, [METRIC, "side"], are_integers(frame, [*metrics, target])))
     for side in ("x", "y"):
-        own = ranks.where(F.col("side") == side).select(METRIC, VALUE, "rank").toDF(METRIC, side, f"r{side}")
-        cells = join_on_groups(cells, own, [METRIC, side], "inner")
-    n, rx, ry = F.col("n"), F.col("rx"), F.col("ry")
-    rho = ratio(F.sum(n * rx * ry), F.sqrt(F.sum(n * rx * rx) * F.sum(n * ry * ry)))
-    return cells.groupBy(METRIC).agg(clip(rho, -1.0, 1.0).alias("rho"))
+        own = centred.where(F.col("side") == side).select(METRIC, VALUE, F.struct("deviation", "rank"))
+        points = join_on_groups(points, own.toDF(METRIC, side, f"centred_{side}"), [METRIC, side], "inner")
+
+    def correlation_of(measure: str) -> Column:
+        n, x, y = F.col("n"), F.col("centred_x")[measure], F.col("centred_y")[measure]
+        estimate = ratio(F.sum(n * x * y), F.sqrt(F.sum(n * x * x) * F.sum(n * y * y)))
+        return F.when((F.sum(n) >= 4) & varies("x") & varies("y"), clip(estimate, -1.0, 1.0)).alias(measure)
+
+    return points.groupBy(METRIC).agg(F.sum("n").alias("n"), correlation_of("deviation"), correlation_of("rank"))
 
 
 def _correlation_p(r: Column, n: Column) -> Column:
@@ -115,16 +120,9 @@ def correlations(frame: DataFrame, metrics: Sequence[str], target: str, z: float
 
     With fewer than four such rows or a constant side, only ``n`` is given.
     """
-
-    def linear(name: str) -> dict[str, Column]:
-        x, y = (F.when(all_finite([name, target]), F.col(side)) for side in (name, target))
-        return {METRIC: F.lit(name), "n": F.count(x), "r": F.when(F.count(x) >= 4, correlation(x, y))}
-
-    both = aggregate_rows(frame, [linear(name) for name in metrics]).join(
-        F.broadcast(_rank_correlations(frame, metrics, target)), METRIC, "left"
-    )
-    n, r = F.col("n"), F.col("r")
-    rho = F.when(r.isNotNull(), F.col("rho"))
+    every_metric = small_frame(frame.sparkSession, [{METRIC: name} for name in metrics], f"{METRIC} string")
+    both = every_metric.join(F.broadcast(_coefficients(frame, metrics, target)), METRIC, "left").fillna(0, "n")
+    n, r, rho = F.col("n"), F.col("deviation"), F.col("rank")
     margin = ratio(z, F.sqrt(n - 3))
     return both.select(
         METRIC,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import varies
@@ -14,38 +14,42 @@ from deskscope.functions.samples import dagostino_k_squared
 from deskscope.operators.core.joins import salted_join
 from deskscope.operators.core.percentiles import at_fraction, value_at
 from deskscope.operators.core.ranks import accumulate, value_counts
-from deskscope.operators.core.reshape import METRIC, VALUE, long_form
+from deskscope.operators.core.reshape import METRIC, VALUE
+from deskscope.session import checkpointed
 
 PROFILE_PERCENTILES = (5, 10, 25, 75, 90, 95, 99)
 
 
-def _cells_with_deviation(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Accumulated cells, each with its value's ``deviation`` from the mean of its key and metric."""
-    cells = value_counts(frame, keys, metrics).withColumn("mass", F.col("n") * F.col(VALUE))
-    accumulated = accumulate(cells, [*keys, METRIC], ["n", "mass"])
-    return accumulated.withColumn("deviation", F.col(VALUE) - F.col("mass_total") / F.col("n_total"))
+def _central_moments() -> list[Column]:
+    """The aggregates ``m2`` to ``m4`` of accumulated cells, exactly zero for constant values."""
+    n = F.col("n")
+    return [
+        F.when(varies(VALUE), F.sum(n * F.pow("deviation", power)) / F.sum(n)).otherwise(0.0).alias(f"m{power}")
+        for power in (2, 3, 4)
+    ]
+
+
+def _shape() -> dict[str, Column]:
+    return {"skewness": ratio("m3", F.pow("m2", 1.5)), "kurtosis": ratio("m4", square("m2")) - 3}
 
 
 def describe(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Centre, spread, shape and exact percentiles per key and metric. The mode is the smallest commonest value."""
     n, value = F.col("n"), F.col(VALUE)
-    moments = {
-        f"m{power}": F.when(varies(value), F.sum(n * F.pow("deviation", power)) / F.sum(n)).otherwise(0.0)
-        for power in (2, 3, 4)
-    }
     places = {f"p{share}": value_at(at_fraction(share / 100)) for share in PROFILE_PERCENTILES}
     profiles = (
-        _cells_with_deviation(frame, keys, metrics)
+        accumulate(value_counts(frame, keys, metrics), [*keys, METRIC])
         .withColumns({"low": value, "high": value})
         .groupBy(*keys, METRIC)
         .agg(
             F.sum(n).alias("n"),
-            (F.sum("mass") / F.sum(n)).alias("mean"),
+            (F.sum(n * value) / F.sum(n)).alias("mean"),
             value_at(at_fraction(0.5)).alias("median"),
             F.min_by(value, F.struct(-n, value)).alias("mode_value"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            *named(moments | places),
+            *_central_moments(),
+            *named(places),
         )
     )
     variance = ratio(n * F.col("m2"), n - 1)
@@ -63,8 +67,7 @@ def describe(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> D
         "max_value",
         (F.col("max_value") - F.col("min_value")).alias("value_range"),
         (F.col("p75") - F.col("p25")).alias("iqr"),
-        ratio("m3", F.pow("m2", 1.5)).alias("skewness"),
-        (ratio("m4", square("m2")) - 3).alias("kurtosis"),
+        *named(_shape()),
         percent(std, "mean").alias("cv_pct"),
         (std / F.sqrt(n)).alias("sem"),
         *places,
@@ -76,24 +79,17 @@ def normality(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str], alp
 
     A measure counts as normal if at least one of the tests doesn't reject that.
     """
-    group = [*keys, METRIC]
-    moments = {
-        "mean": F.avg(VALUE),
-        "population_std": F.when(varies(VALUE), F.stddev_pop(VALUE)),
-        "skewness": F.skewness(VALUE),
-        "kurtosis": F.kurtosis(VALUE),
-    }
-    fitted = long_form(frame, keys, metrics).groupBy(*group).agg(*named(moments)).where(F.col("population_std") > 0)
-    cells = accumulate(value_counts(frame, keys, metrics), group)
-    below, up_to = F.col("n_before") / F.col("n_total"), (F.col("n_before") + F.col("n")) / F.col("n_total")
+    group, n = [*keys, METRIC], F.col("n")
+    cells = checkpointed(accumulate(value_counts(frame, keys, metrics), group))
+    moments = cells.groupBy(*group).agg(*_central_moments()).where(F.col("m2") > 0)
+    below, up_to = F.col("n_before") / F.col("n_total"), (F.col("n_before") + n) / F.col("n_total")
     distances = (
-        salted_join(cells, fitted, group, spread_by=[VALUE])
-        .withColumn("expected", normal_cdf((F.col(VALUE) - F.col("mean")) / F.col("population_std")))
+        salted_join(cells, moments, group, spread_by=[VALUE])
+        .withColumn("expected", normal_cdf(F.col("deviation") / F.sqrt("m2")))
         .groupBy(*group)
         .agg(
-            F.sum("n").alias("n"),
-            F.max("skewness").alias("skewness"),
-            F.max("kurtosis").alias("kurtosis"),
+            F.sum(n).alias("n"),
+            *[F.max(measure).alias(name) for name, measure in _shape().items()],
             F.max(F.greatest(F.col("expected") - below, up_to - F.col("expected"))).alias("ks_statistic"),
         )
         .withColumn("dagostino_statistic", dagostino_k_squared("n", "skewness", "kurtosis"))

@@ -17,6 +17,7 @@ from deskscope.operators.core.joins import join_on_groups
 from deskscope.operators.core.percentiles import column_percentiles
 from deskscope.operators.core.ranks import are_integers, centred_ranks
 from deskscope.operators.core.reshape import VALUE, rows_of
+from deskscope.session import checkpointed
 
 
 def _level_medians(frame: DataFrame, factor: str, levels: Sequence[str], value: str) -> dict[str, float]:
@@ -81,14 +82,14 @@ def _is_testable() -> Column:
 
 def one_way_anova(frame: DataFrame, factors: Sequence[str], value: str) -> DataFrame:
     """How much of the variance of ``value`` each factor explains. A factor may have any number of levels."""
-    groups = (
+    groups = checkpointed(
         _by_factor(frame, factors, value)
         .groupBy("factor", "level")
         .agg(row_count().alias("n"), F.avg(VALUE).alias("mean"), sample_variance(VALUE).alias("variance"))
     )
-    # Group means are measured from the table's mean, so that their squares don't cancel.
-    origin = frame.where(is_finite(value)).agg(F.avg(value)).scalar()
     n, offset = F.col("n"), F.col("offset")
+    # Group means are measured from their overall mean, so that their squares don't cancel.
+    origin = groups.agg(F.sum(n * F.col("mean")) / F.sum(n)).scalar()
     between = F.sum(n * square(offset)) - square(F.sum(n * offset)) / F.sum(n)
     table = (
         groups.withColumn("offset", F.col("mean") - origin)

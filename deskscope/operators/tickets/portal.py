@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskscope.functions.clock import minutes_between, moment, parse_time, plus_hours
-from deskscope.functions.csv_records import split_record, unquote
+from deskscope.functions.csv_records import is_whole, leading_fields, unquote
 from deskscope.functions.labels import lookup
 from deskscope.functions.numeric import clip
 from deskscope.operators.core.joins import attach
@@ -50,9 +50,10 @@ def _standard_heading(field: Column) -> Column:
 
 
 def _file_layouts(export: DataFrame) -> DataFrame:
-    """Per file, its header's ``width`` and the index of each portal field in it (-1 if absent)."""
-    headers = export.where(F.col("line_no") == 0).select(
-        "file_id", F.transform(split_record(F.col("csv_text")), _standard_heading).alias("headings")
+    """Per file with a sound header, its ``width`` and the index of each portal field in it (-1 if absent)."""
+    fields = leading_fields(F.col("csv_text"))
+    headers = export.where((F.col("line_no") == 0) & is_whole(fields, F.col("csv_text"))).select(
+        "file_id", F.transform(fields, _standard_heading).alias("headings")
     )
     indexes = [(F.array_position("headings", name) - 1).cast("int") for name in PORTAL_FIELDS]
     return headers.select("file_id", F.array_size("headings").alias("width"), F.array(*indexes).alias("indexes"))
@@ -66,9 +67,11 @@ def parse_records(export: DataFrame) -> DataFrame:
     """
     records = spread_out(export.where(F.col("line_no") != 0))
     records = attach(records, checkpointed(_file_layouts(export)), ["file_id"], spread_by=["line_no"], how="left")
-    records = records.withColumn("fields", split_record(F.col("csv_text")))
-    is_sound = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
-    picked = records.select(
+    # A filter on a generator's output stays above it, so later filters don't make Spark split each record twice.
+    records = records.withColumn("fields", F.explode_outer(F.array(leading_fields(F.col("csv_text")))))
+    fits_header = is_whole(F.col("fields"), F.col("csv_text")) & F.array_size("fields").eqNullSafe(F.col("width"))
+    is_sound = F.col("is_sound")
+    picked = records.withColumn("is_sound", fits_header).select(
         *RECORD_KEY,
         (~is_sound).alias("is_corrupt"),
         *[
@@ -120,7 +123,7 @@ def clean_portal_tickets(records: DataFrame) -> DataFrame:
 
 def fill_creation_times(tickets: DataFrame, start: datetime = FIRST_STAND_IN_TIME) -> DataFrame:
     """Give each ticket without a creation time a marked stand-in: ``start`` plus its position in hours."""
-    numbered = with_position(tickets, [], RECORD_KEY, "row_position")
+    numbered = with_position(checkpointed(tickets), [], RECORD_KEY, "row_position")
     stand_in = plus_hours(moment(start), F.col("row_position"))
     filled = numbered.withColumns(
         {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import row_count
 from deskscope.operators.core.reshape import union_all
-from deskscope.operators.tickets import dashboard, marts
+from deskscope.operators.tickets import cleaning, dashboard, marts
 from deskscope.operators.tickets.contacts import mark_repeat_contacts
 from deskscope.plans.etl.processed import CLEAN_TABLE, PROCESSED, open_processed_store
 from deskscope.plans.inputs import read_clean_tickets
@@ -58,7 +58,7 @@ def kpi_cards_30d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the channel, priority and issue-type filters offer, with their ticket counts."""
-    return dashboard.filter_options(read_clean_tickets(spark, data_dir))
+    return dashboard.filter_options(cleaning.standardize_labels(read_table(spark, data_dir, "helpdesk_tickets")))
 
 
 def ticket_filter_stats(spark: SparkSession, data_dir: str) -> DataFrame:

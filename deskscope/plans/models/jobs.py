@@ -11,8 +11,8 @@ from deskscope.operators.learning import forests
 from deskscope.operators.learning.forests import TICKET_MODELS, ModelSpec
 from deskscope.plans.etl.processed import open_processed_store
 from deskscope.plans.inputs import read_clean_tickets
-from deskscope.plans.models.saved import load_model, saved_scores, stored_examples, train_and_save, train_from_published
-from deskscope.session import concurrently, small_frame, spread_out
+from deskscope.plans.models import saved
+from deskscope.session import checkpointed, concurrently, small_frame, spread_out
 from deskscope.sources.store import Store
 
 OPEN_STATUSES = ["Open", "Pending"]
@@ -24,11 +24,11 @@ def train_all_models(spark: SparkSession, data_dir: str, output_dir: str | None
     Without an ``output_dir`` there is nothing published to read, so the ETL runs first.
     """
     store = open_processed_store(spark, data_dir, output_dir)
-    train_from_published(store)
+    saved.train_from_published(store)
     lines = [
         {"model_name": spec.name, "class_label": label, "metric_name": metric, "metric_value": float(value)}
         for spec in TICKET_MODELS
-        for label, metrics in saved_scores(store, spec).items()
+        for label, metrics in saved.load_scores(store, spec).items()
         for metric, value in metrics.items()
     ]
     return small_frame(spark, lines, "model_name string, class_label string, metric_name string, metric_value double")
@@ -36,9 +36,11 @@ def train_all_models(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _train_one(spark: SparkSession, data_dir: str, output_dir: str | None, spec: ModelSpec, shown: str) -> DataFrame:
     """Train and save one model, and return its prediction for every ticket next to the feature ``shown``."""
-    examples = stored_examples(read_clean_tickets(spark, data_dir), [spec])
-    model = train_and_save(examples, [spec], Store(spark, output_dir))[spec.name]
-    return forests.predict(examples, spec, model).select("ticket_id", shown, spec.label, "is_test", *spec.outputs)
+    examples = saved.stored_examples(read_clean_tickets(spark, data_dir), [spec])
+    model = forests.train(examples, spec, forests.learn_preparation(examples, [spec]))
+    predictions = checkpointed(forests.predict(examples, spec, model))
+    saved.save_model(Store(spark, output_dir), spec, model, predictions)
+    return predictions.select("ticket_id", shown, spec.label, "is_test", *spec.outputs)
 
 
 def train_priority_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,8 +68,8 @@ def score_open_tickets(spark: SparkSession, data_dir: str, output_dir: str | Non
     store = Store(spark, output_dir)
     tickets = read_clean_tickets(spark, data_dir)
     if missing := [spec for spec in TICKET_MODELS if store.find(spec.name) is None]:
-        train_and_save(stored_examples(tickets, missing), missing, store)
-    models = concurrently(spark, {spec.name: partial(load_model, store, spec) for spec in TICKET_MODELS})
+        saved.train_and_save(tickets, missing, store)
+    models = concurrently(spark, {spec.name: partial(saved.load_model, store, spec) for spec in TICKET_MODELS})
     backlog = spread_out(tickets.where(F.col("status").isin(OPEN_STATUSES)))
     for spec in TICKET_MODELS:
         backlog = forests.predict(backlog, spec, models[spec.name])

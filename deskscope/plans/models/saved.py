@@ -26,20 +26,28 @@ def stored_examples(tickets: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame
     return checkpointed(spread_out(forests.split_examples(tickets, specs)))
 
 
-def train_and_save(
-    examples: DataFrame, specs: Sequence[ModelSpec], store: Store, built_from: str | None = None
-) -> dict[str, PipelineModel]:
-    """Fit, evaluate and save the models side by side, each in place of its earlier version."""
+def save_model(
+    store: Store, spec: ModelSpec, model: PipelineModel, predictions: DataFrame, built_from: str | None = None
+) -> None:
+    """Save a model in place of its earlier version, along with the held-out scores of its ``predictions``."""
+    with store.publishing(spec.name) as version:
+        steps = {
+            "files": partial(model.save, version.path(_MODEL_FOLDER)),
+            "scores": partial(forests.held_out_scores, predictions, spec),
+        }
+        version.notes.update(scores=concurrently(store.spark, steps)["scores"], built_from=built_from)
+
+
+def train_and_save(tickets: DataFrame, specs: Sequence[ModelSpec], store: Store, built_from: str | None = None) -> None:
+    """Fit, evaluate and save the models side by side."""
+    examples = stored_examples(tickets, specs)
     preparation = forests.learn_preparation(examples, specs)
 
-    def build(spec: ModelSpec) -> PipelineModel:
+    def build(spec: ModelSpec) -> None:
         model = forests.train(examples, spec, preparation)
-        with store.publishing(spec.name) as version:
-            model.save(version.path(_MODEL_FOLDER))
-            version.notes.update(scores=forests.held_out_scores(examples, spec, model), built_from=built_from)
-        return model
+        save_model(store, spec, model, forests.predict(examples, spec, model), built_from)
 
-    return concurrently(store.spark, {spec.name: partial(build, spec) for spec in specs})
+    concurrently(store.spark, {spec.name: partial(build, spec) for spec in specs})
 
 
 def train_from_published(store: Store, specs: Sequence[ModelSpec] = TICKET_MODELS) -> None:
@@ -48,7 +56,7 @@ def train_from_published(store: Store, specs: Sequence[ModelSpec] = TICKET_MODEL
     tickets = processed.read(CLEAN_TABLE)
     has_targets = F.col("priority").isNotNull() & F.col("csat_score").isNotNull()
     logger.info("Dropping %d rows without a priority or a rating", tickets.where(~has_targets).count())
-    train_and_save(stored_examples(tickets.where(has_targets), specs), specs, store, built_from=processed.folder)
+    train_and_save(tickets.where(has_targets), specs, store, built_from=processed.folder)
 
 
 def load_model(store: Store, spec: ModelSpec) -> PipelineModel:
@@ -56,6 +64,6 @@ def load_model(store: Store, spec: ModelSpec) -> PipelineModel:
     return PipelineModel.load(store.current(spec.name).path(_MODEL_FOLDER))
 
 
-def saved_scores(store: Store, spec: ModelSpec) -> evaluation.Scores:
+def load_scores(store: Store, spec: ModelSpec) -> evaluation.Scores:
     """The held-out scores that were saved with a model."""
     return store.current(spec.name).notes["scores"]

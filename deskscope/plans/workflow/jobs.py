@@ -18,7 +18,7 @@ from deskscope.operators.core.reshape import union_all
 from deskscope.operators.learning.evaluation import OVERALL
 from deskscope.operators.learning.forests import TICKET_MODELS
 from deskscope.plans.etl.processed import PROCESSED, publish_processed
-from deskscope.plans.models.saved import saved_scores, train_from_published
+from deskscope.plans.models.saved import load_scores, train_from_published
 from deskscope.session import small_frame, spread_out
 from deskscope.sources.csv_export import read_csv, write_csv
 from deskscope.sources.store import Store
@@ -62,13 +62,13 @@ def _train(store: Store, rerun: bool) -> None:
         train_from_published(store, stale)
 
 
-def list_artifacts(store: Store) -> DataFrame:
+def _list_artifacts(store: Store) -> DataFrame:
     """Every artifact that exists, with its step and its records as read back; for a model, the rows it was built on."""
     tables = [(RAW_EXPORT, 1, _read_landed(store))] if store.find(RAW_EXPORT) else []
     if processed := store.find(PROCESSED):
         tables += [(name, 2, processed.read(name)) for name in processed.tables]
     models = [
-        {"artifact": spec.name, "step_no": 3, "row_count": saved_scores(store, spec)[OVERALL]["total_rows"]}
+        {"artifact": spec.name, "step_no": 3, "row_count": load_scores(store, spec)[OVERALL]["total_rows"]}
         for spec in TICKET_MODELS
         if store.find(spec.name)
     ]
@@ -100,4 +100,4 @@ def run_all_steps(
             actions[step]()
         except Exception as error:
             raise StepFailedError(f"Step {step} ({STEP_NAMES[step]}) failed: {error}") from error
-    return list_artifacts(store)
+    return _list_artifacts(store)

@@ -60,10 +60,19 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it in a repartition keeps Spark from merging them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fills_cluster(scan: DataFrame) -> bool:
+    """Whether a scan has more splits than there are cores."""
+    return scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread_out(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows over all cores ahead of costly per-row work, unless it has more splits than cores anyway."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    """Deal a scan's rows over all cores ahead of costly per-row work, unless it keeps them busy anyway."""
+    return scan if fills_cluster(scan) else scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

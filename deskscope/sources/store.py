@@ -18,14 +18,31 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskscope.session import new_shared_subfolder
+from deskscope.session import fills_cluster, new_shared_subfolder
 from deskscope.sources.files import Files, MissingInputError
 
 _COMMIT_FILE = "_COMMIT.json"
 _VERSION_FOLDER = re.compile(r"v([0-9]{9})-[0-9a-f]{8}")
 
+# Perfectly clustered rows make one file per task and one more per partition. This many times that is still fine.
+_TOLERATED_FILE_FACTOR = 4
+
+
+def _arranged_for_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rebalance rows so that each partition gets a few well-sized files, however large it is.
+
+    A large input that is already clustered by partition, as exports in time order are, is spared that shuffle.
+    """
+    if fills_cluster(rows):
+        outputs = rows.select(F.spark_partition_id().alias("task"), F.struct(*partition_by).alias("folder")).distinct()
+        files, tasks, folders = outputs.agg(F.count("task"), F.countDistinct("task"), F.countDistinct("folder")).first()
+        if files <= _TOLERATED_FILE_FACTOR * (tasks + folders):
+            return rows
+    return rows.hint("rebalance", *partition_by)
+
 
 @dataclass
 class Version:
@@ -41,8 +58,8 @@ class Version:
         return f"{self.folder}/{name}"
 
     def write(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add a Parquet table. Partitions are rebalanced, so a huge one is split over several writers."""
-        rows = frame.hint("rebalance", *partition_by) if partition_by else frame
+        """Add a Parquet table."""
+        rows = _arranged_for_partitions(frame, partition_by) if partition_by else frame
         rows.write.partitionBy(*partition_by).parquet(self.path(table))
         self.tables[table] = {"format": "parquet", "schema": frame.schema.jsonValue()}
 
@@ -116,18 +133,16 @@ class Store:
         """The current rows of a publication that consists of one table."""
         return self.current(name).read(name)
 
-    def publish(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace the table ``name`` and return it as stored."""
         with self.publishing(name) as version:
-            version.write(name, frame, partition_by)
+            version.write(name, frame)
         return version.read(name)
 
-    def publish_once(
-        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def publish_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and store the table unless it exists. Either way, return it as stored."""
         version = self.find(name)
-        return version.read(name) if version else self.publish(name, build(), partition_by)
+        return version.read(name) if version else self.publish(name, build())
 
     def export_json(self, name: str, frame: DataFrame) -> None:
         """Replace the JSON export ``name``."""

@@ -1,16 +1,18 @@
 """The summaries that are kept fresh from the stream of landed tickets.
 
-None depends on arrival order: lateness is read from a row's own ``loaded_at``, never from a watermark.
+Their results don't depend on arrival order: lateness is read from a row's own ``loaded_at``, not from a watermark.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskscope.functions.clock import hour_start
+from deskscope.functions.clock import EPOCH, hour_start, moment, seconds_between
 from deskscope.functions.numeric import or_zero, percent, ratio
 from deskscope.operators.core.reshape import METRIC, VALUE
 from deskscope.operators.tickets.summaries import (
@@ -68,12 +70,15 @@ def _finish_clock_hours(totals: DataFrame) -> DataFrame:
     )
 
 
-def _tally_sliding_hours(cleaned: DataFrame) -> DataFrame:
+def _tally_sliding_hours(cleaned: DataFrame, remember_for: str | None = None) -> DataFrame:
     """Every row says that its ticket exists, and may say that it breached. Each such fact counts once."""
-    facts = F.when(F.col("sla_breached"), F.lit(["exists", "breached"])).otherwise(F.lit(["exists"]))
+    claims = F.when(F.col("sla_breached"), F.lit(["exists", "breached"])).otherwise(F.lit(["exists"]))
+    facts = cleaned.select("ticket_id", "created_at", F.explode(claims).alias("fact"))
+    if remember_for:
+        instant = F.timestamp_seconds(seconds_between(moment(EPOCH), "created_at"))
+        facts = facts.withColumn("event_time", instant).withWatermark("event_time", remember_for)
     return (
-        cleaned.select("ticket_id", "created_at", F.explode(facts).alias("fact"))
-        .dropDuplicates()
+        facts.dropDuplicates()
         .groupBy(F.window("created_at", ALERT_WINDOW, ALERT_SLIDE))
         .agg(
             F.count_if(F.col("fact") == "exists").alias("tickets"),
@@ -103,13 +108,7 @@ LIVE_HOURLY_VOLUME = Summary(
     finish=_finish_clock_hours,
     volume="ticket_volume",
 )
-LIVE_AGENT_PERFORMANCE = Summary(
-    name="live_agent_performance",
-    keys=AGENT_PERFORMANCE.keys,
-    tally=AGENT_PERFORMANCE.tally,
-    finish=AGENT_PERFORMANCE.finish,
-    volume=AGENT_PERFORMANCE.volume,
-)
+LIVE_AGENT_PERFORMANCE = replace(AGENT_PERFORMANCE, name="live_agent_performance")
 SLA_ALERTS = Summary(
     name="sla_alerts",
     keys=["window_start", "window_end"],
@@ -117,3 +116,12 @@ SLA_ALERTS = Summary(
     finish=_finish_alerts,
     volume="tickets",
 )
+
+
+def recent_sla_alerts(remember_for: str) -> Summary:
+    """``SLA_ALERTS`` for a stream that forgets tickets created longer ago than, say, "30 days".
+
+    Telling a repeated row from a new ticket takes one entry of state per ticket. This bounds that state, at the price
+    of ignoring rows that land even later.
+    """
+    return replace(SLA_ALERTS, name="recent_sla_alerts", tally=partial(_tally_sliding_hours, remember_for=remember_for))

@@ -83,6 +83,15 @@ def test_a_date_range_of_the_clean_table_is_read_alone(spark, awkward_dir, tmp_p
     assert "ticket_text" in tickets.columns
 
 
+@pytest.mark.parametrize(("day", "files_per_day"), [("id DIV 24", 2), ("id % 12", 1)], ids=["clustered", "scattered"])
+def test_only_scattered_rows_are_shuffled_into_their_partitions(spark, tmp_path, monkeypatch, day, files_per_day):
+    monkeypatch.setattr("deskscope.sources.store.fills_cluster", lambda _rows: True)
+    with Store(spark, tmp_path).publishing("days") as version:
+        version.write("days", spark.range(144, numPartitions=12).withColumn("day", F.expr(day)), partition_by=["day"])
+    assert version.read("days").count() == 144
+    assert {len(list(folder.glob("part-*"))) for folder in Path(version.path("days")).glob("day=*")} == {files_per_day}
+
+
 def test_checkpoints_and_unnamed_outputs_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))

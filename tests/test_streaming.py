@@ -14,7 +14,7 @@ from deskscope.sources.store import Store
 from deskscope.sources.tables import stream_table
 from deskscope.streaming import sinks
 from deskscope.streaming.metric_log import REJECTED_ENTRIES, read_entries
-from deskscope.streaming.tickets import SLA_ALERTS
+from deskscope.streaming.tickets import SLA_ALERTS, recent_sla_alerts
 from tests.awkward_tables import awkward_rows
 from tests.support import add_table_file, assert_same_rows, query_tables, rows, stored_rows
 
@@ -66,6 +66,16 @@ def test_a_running_stream_raises_and_withdraws_alerts(spark, tmp_path):
         query.stop()
 
 
+def test_recent_alerts_forget_old_tickets_but_keep_their_alerts(spark, tmp_path):
+    store, alerts = Store(spark, tmp_path / "output"), recent_sla_alerts("10 days")
+    for ticket_id, days in enumerate([(1, 25, 30), (1, 25)]):
+        landed = [{"ticket_id": ticket_id, "created_at": datetime(2024, 5, day), "sla_breached": True} for day in days]
+        data_dir = add_table_file(tmp_path, "raw_tickets", landed)
+        sinks.keep_current(stream_table(spark, data_dir, "raw_tickets"), alerts, store).awaitTermination()
+    tickets_by_day = {row["window_end"].day: row["tickets"] for row in stored_rows(store, alerts.name)}
+    assert tickets_by_day == {1: 1, 25: 2, 30: 1}
+
+
 def test_the_metric_log_resumes_and_reports_unknown_experiments(spark, tmp_path):
     data_dir, output_dir = add_table_file(tmp_path, "experiments", awkward_rows("experiments")), tmp_path / "output"
     for part in (*_in_two_parts("experiment_metrics"), []):
