@@ -5,10 +5,12 @@ Their results don't depend on arrival order: lateness is read from a row's own `
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,10 +72,24 @@ def _finish_clock_hours(totals: DataFrame) -> DataFrame:
     )
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch.
+
+    A stream's own de-duplication combines nothing before its shuffle, so all copies of a row would meet in one task.
+    """
+    columns = rows.columns
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.Table.from_batches([batch]).group_by(columns, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema.toNullable())
+
+
 def _tally_sliding_hours(cleaned: DataFrame, remember_for: str | None = None) -> DataFrame:
     """Every row says that its ticket exists, and may say that it breached. Each such fact counts once."""
     claims = F.when(F.col("sla_breached"), F.lit(["exists", "breached"])).otherwise(F.lit(["exists"]))
-    facts = cleaned.select("ticket_id", "created_at", F.explode(claims).alias("fact"))
+    facts = _without_nearby_copies(cleaned.select("ticket_id", "created_at", F.explode(claims).alias("fact")))
     if remember_for:
         instant = F.timestamp_seconds(seconds_between(moment(EPOCH), "created_at"))
         facts = facts.withColumn("event_time", instant).withWatermark("event_time", remember_for)

@@ -86,11 +86,13 @@ def test_positions_and_predecessors_carry_across_blocks(skewed, as_if_large):
         assert [row["previous"] and row["previous"]["time"] for row in own] == [None, *[r["time"] for r in own[:-1]]]
 
 
-@pytest.mark.parametrize("kind", ["int32", "float64"])
-def test_ranks_carry_across_blocks(spark, as_if_large, kind):
+@pytest.mark.parametrize(("kind", "second_read"), [("int32", "ReusedExchange"), ("float64", "Scan ExistingRDD")])
+def test_ranks_carry_across_blocks_and_scan_once(spark, as_if_large, kind, second_read):
     values = pd.Series(np.random.default_rng(2).integers(-40, 40, 500) * 9000, dtype=kind)
     cells = accumulate(value_counts(spark.createDataFrame(pa.table({"x": values})), [], ["x"]), ["metric_name"])
-    assert dict(cells.select("value", mean_rank()).collect()) == dict(zip(values, values.rank()))
+    ranks = cells.select("value", mean_rank())
+    assert dict(ranks.collect()) == dict(zip(values, values.rank()))
+    assert second_read in plan_of(ranks)
 
 
 @pytest.mark.parametrize(("threshold", "join"), [("1MB", "BroadcastHashJoin"), ("200b", "SortMergeJoin")])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 from fractions import Fraction
 from itertools import accumulate, product
 
@@ -11,7 +11,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from deskscope.functions.aggregates import row_count
 from deskscope.operators.series import fitting
+from deskscope.operators.series.grid import regular_series
 from deskscope.plans.definitions import sql_definition
 from deskscope.plans.forecasting import jobs
 from deskscope.sources.store import Store
@@ -94,6 +96,13 @@ def test_holt_winters_without_trend_and_season_is_flat(spark, awkward_dir):
     assert not forecasts[["beta", "gamma"]].any(axis=None)
 
 
+def test_monthly_series_fill_skipped_months(spark):
+    events = spark.createDataFrame([("a", date(2024, 1, 31)), ("a", date(2024, 1, 2)), ("a", date(2024, 3, 9))])
+    months = rows(regular_series(events.toDF("key", "day"), ["key"], "day", {"n": row_count()}, "month"))
+    found = sorted((row["series_date"], row["n"], row["is_filled"]) for row in months)
+    assert found == [(date(2024, 1, 1), 2, False), (date(2024, 2, 1), 2, True), (date(2024, 3, 1), 1, False)]
+
+
 def test_backtest(spark, data_dir):
     expected = {}
     for queue, series in _volumes(data_dir, 8).items():

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from deskscope.operators.tickets.dashboard import apply_filters
 from deskscope.plans.ab_tests.jobs import ab_achieved_power
 from deskscope.plans.etl import jobs as etl
-from deskscope.session import checkpointed
+from deskscope.plans.inputs import read_clean_tickets
+from deskscope.session import checkpointed, shared_folder
 from deskscope.sources.csv_export import read_csv, write_csv
 from deskscope.sources.files import MissingInputError
 from deskscope.sources.store import Store
@@ -55,6 +58,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir):
     assert "ReadSchema: struct<experiment_id:bigint,experiment_group:string,solved:int>" in plan
 
 
+def test_a_dashboard_filter_reaches_the_scan_through_the_cleaning(spark, awkward_dir):
+    chats = apply_filters(read_clean_tickets(spark, awkward_dir), channel="Chat", priority=None)
+    assert "EqualTo(channel,Chat)" in plan_of(chats)
+    assert chats.count() == sum(row["channel"] == "Chat" for row in table_rows(awkward_dir, "helpdesk_tickets"))
+
+
 def test_readers_keep_the_old_version_until_the_new_one_is_complete(spark, tmp_path):
     store = Store(spark, tmp_path)
     first = store.publish("numbers", spark.range(1))
@@ -98,3 +107,9 @@ def test_checkpoints_and_unnamed_outputs_go_to_the_shared_folder(spark):
     numbers = checkpointed(spark.range(3))
     assert set(shared.glob("*/rdd-*")) - before and numbers.count() == 3
     assert str(shared) in Store(spark).root
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
