@@ -90,7 +90,8 @@ def bin_cases(study: DataFrame, outcome: str, categories: Sequence[str], numbers
         .dropna(subset=[*categories, *numbers])
         .select("case_id", "treatment", F.col(outcome).alias("outcome"), *categories, *numbers)
     )
-    vocabularies, levels = frequent_values(cases, categories, NUMBER_BINS - 1) if categories else {}, {}
+    vocabularies = frequent_values(cases, categories, NUMBER_BINS - 1) if categories else {}
+    levels = {}
     for name in categories:
         places = {value: place for place, value in enumerate(vocabularies.get(name, [""]))}
         levels[f"{name}_bin"] = len(places) + 1
@@ -135,7 +136,9 @@ def _fit_models(
         models = {mu: regress(cells.where(F.col("treatment") == arm), F.col("outcome"), mu)}
         if tau in wanted:
             imputed = (F.col(mu) - F.col("outcome")) * (1 if arm else -1)
-            models[tau] = regress(models[mu].transform(cells.where(F.col("treatment") != arm)), imputed, tau)
+            # Without the checkpoint, each of boosting's many stages would ship the outcome model to its tasks.
+            other_arm = checkpointed(models[mu].transform(cells.where(F.col("treatment") != arm)))
+            models[tau] = regress(other_arm, imputed, tau)
         return models
 
     def joint() -> dict[str, Transformer]:

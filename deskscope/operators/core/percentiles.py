@@ -12,15 +12,17 @@ The functions here run their scans when they are called.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from deskscope.functions.numeric import any_of, named
-from deskscope.operators.core.joins import attach, join_on_groups
+from deskscope.functions.numeric import any_of, is_finite, named
+from deskscope.operators.core.joins import attach
 from deskscope.operators.core.reshape import METRIC, VALUE, long_form, union_all
 from deskscope.session import checkpointed, small_frame
 
@@ -34,6 +36,7 @@ FIRST_MIDPOINT = 1024.0
 PARTS_PER_OPEN_BUCKET = 2**16
 
 _BUCKET = "_bucket"
+_COLUMN = "_column"
 
 
 @dataclass(frozen=True)
@@ -164,13 +167,17 @@ def column_percentiles(frame: DataFrame, metrics: Sequence[str], fractions: Sequ
     """
     if not metrics:
         return {}
-    values = _with_first_bucket(single_values(frame, [], metrics))
+    # Telling the columns apart by number and not by name makes the scan about a third cheaper.
+    numbered = F.posexplode(F.array(*[F.col(name).cast("double") for name in metrics])).alias(_COLUMN, VALUE)
+    values = _with_first_bucket(frame.select(numbered, F.lit(1).alias("n")).where(is_finite(VALUE)))
     is_needed = _touches([at_fraction(fraction) for fraction in fractions])
-    first = _first_buckets(values, [METRIC]).where(is_needed)
+    first = _first_buckets(values, [_COLUMN]).where(is_needed)
     levels = [first.collect()]
     while still_open := [row.asDict() for row in levels[-1] if row.is_open]:
         ends = small_frame(frame.sparkSession, still_open, first.schema.toDDL()).drop("n")
-        candidates = join_on_groups(values, F.broadcast(ends), [METRIC, _BUCKET], "inner")
-        levels.append(_split_buckets(candidates, [METRIC]).where(is_needed).collect())
-    found = {name: [row for level in levels for row in level if row[METRIC] == name] for name in metrics}
-    return {name: [_interpolate(rows, fraction) for fraction in fractions] for name, rows in found.items() if rows}
+        candidates = values.join(F.broadcast(ends), [_COLUMN, _BUCKET])
+        levels.append(_split_buckets(candidates, [_COLUMN]).where(is_needed).collect())
+    found = defaultdict(list)
+    for row in chain.from_iterable(levels):
+        found[metrics[row[_COLUMN]]].append(row)
+    return {name: [_interpolate(found[name], fraction) for fraction in fractions] for name in metrics if name in found}

@@ -26,9 +26,9 @@ def ab_test_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return scorecards
 
 
-def ab_mean_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_mean_tests(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """Compare the arms' means with Welch's and the pooled t-test."""
-    return ab_testing.mean_tests(_read_outcomes(spark, data_dir), MEASURES)
+    return ab_testing.mean_tests(_read_outcomes(spark, data_dir), MEASURES, alpha)
 
 
 def ab_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,19 +36,19 @@ def ab_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab_testing.mann_whitney_tests(_read_outcomes(spark, data_dir), MEASURES)
 
 
-def ab_proportion_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_proportion_tests(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """Compare the arms' solved, breach and escalation rates."""
-    return ab_testing.proportion_tests(_read_outcomes(spark, data_dir), FLAGS)
+    return ab_testing.proportion_tests(_read_outcomes(spark, data_dir), FLAGS, alpha)
 
 
-def ab_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give 95% intervals for each arm's means and rates."""
-    return ab_testing.confidence_intervals(_read_outcomes(spark, data_dir), MEASURES, FLAGS)
+def ab_confidence_intervals(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Give confidence intervals, by default at 95%, for each arm's means and rates."""
+    return ab_testing.confidence_intervals(_read_outcomes(spark, data_dir), MEASURES, FLAGS, alpha)
 
 
-def ab_median_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each arm's median resolution time with its 95% bootstrap interval."""
-    return ab_testing.median_intervals(_read_outcomes(spark, data_dir), "resolution_time_min")
+def ab_median_intervals(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Give each arm's median resolution time with its bootstrap interval."""
+    return ab_testing.median_intervals(_read_outcomes(spark, data_dir), "resolution_time_min", alpha)
 
 
 def ab_arm_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +61,14 @@ def ab_arm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab_testing.arm_histograms(_read_outcomes(spark, data_dir), MEASURES)
 
 
-def plan_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the tickets and days that each queue needs to detect a 5% lift in satisfied ratings."""
+def plan_sample_size(spark: SparkSession, data_dir: str, lift: float = 0.05, power: float = 0.8) -> DataFrame:
+    """Work out the tickets and days that each queue needs to detect a relative ``lift`` in satisfied ratings."""
     tickets = read_table(spark, data_dir, "helpdesk_tickets")
     rated = tickets.dropna(subset=["queue_name", "ticket_created_at", "csat_score"])
     is_satisfied = F.col("csat_score") >= SATISFIED_FROM
-    return ab_testing.plan_sample_sizes(rated, ["queue_name"], is_satisfied, "ticket_created_at")
+    return ab_testing.plan_sample_sizes(rated, ["queue_name"], is_satisfied, "ticket_created_at", lift, power=power)
 
 
-def ab_achieved_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each experiment has enough tickets yet to detect a 5% lift in the solved rate."""
-    return ab_testing.achieved_power(_read_outcomes(spark, data_dir), "solved")
+def ab_achieved_power(spark: SparkSession, data_dir: str, lift: float = 0.05, power: float = 0.8) -> DataFrame:
+    """Tell whether each experiment has enough tickets yet to detect a relative ``lift`` in the solved rate."""
+    return ab_testing.achieved_power(_read_outcomes(spark, data_dir), "solved", lift, power=power)

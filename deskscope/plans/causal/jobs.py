@@ -97,10 +97,12 @@ def instrumental_variable_effect(spark: SparkSession, data_dir: str) -> DataFram
     return designs.instrumental_variable(_read_study(spark, data_dir), OUTCOME, "treatment", "invited", COVARIATES)
 
 
-def regression_discontinuity(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_discontinuity(
+    spark: SparkSession, data_dir: str, cutoff: float = FAST_LANE_FROM_URGENCY, bandwidth: float | None = None
+) -> DataFrame:
     """Estimate the fast lane's effect from the jump in satisfaction at the urgency cutoff."""
     study = _read_study(spark, data_dir)
-    jumps = designs.regression_discontinuity(study, OUTCOME, "fast_lane", "urgency_score", FAST_LANE_FROM_URGENCY)
+    jumps = designs.regression_discontinuity(study, OUTCOME, "fast_lane", "urgency_score", cutoff, bandwidth)
     return jumps.drop("ci_lower", "ci_upper")
 
 

@@ -50,9 +50,9 @@ def series_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.seasonality(queue_daily_series(spark, data_dir), QUEUE, VOLUME)
 
 
-def series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days on which a queue's volume was far from its usual level."""
-    return patterns.anomalies(queue_daily_series(spark, data_dir), QUEUE, VOLUME)
+def series_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """List the days on which a queue's volume was over ``threshold`` standard deviations from its usual level."""
+    return patterns.anomalies(queue_daily_series(spark, data_dir), QUEUE, VOLUME, threshold)
 
 
 def series_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,32 +67,35 @@ def _with_named_params(forecast: DataFrame, *names: str) -> DataFrame:
     return forecast.select(*forecast.columns[:place], *params, *forecast.columns[place + 1 :])
 
 
-def forecast_simple_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast a week of volume for every queue with simple exponential smoothing."""
-    return forecasts.simple_smoothing(queue_daily_series(spark, data_dir), QUEUE, VOLUME).drop("params")
+def forecast_simple_smoothing(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
+    """Forecast every queue's volume for ``horizon`` days with simple exponential smoothing."""
+    return forecasts.simple_smoothing(queue_daily_series(spark, data_dir), QUEUE, VOLUME, horizon).drop("params")
 
 
-def forecast_holt_winters(spark: SparkSession, data_dir: str, trend: bool = True, seasonal: bool = True) -> DataFrame:
-    """Forecast a week of volume for every queue with a fitted trend and weekly season, each optional."""
+def forecast_holt_winters(
+    spark: SparkSession, data_dir: str, horizon: int = 7, trend: bool = True, seasonal: bool = True
+) -> DataFrame:
+    """Forecast every queue's volume with a fitted trend and weekly season, each optional."""
     series = queue_daily_series(spark, data_dir)
-    forecast = forecasts.holt_winters(series, QUEUE, VOLUME, trend=trend, seasonal=seasonal)
+    forecast = forecasts.holt_winters(series, QUEUE, VOLUME, horizon, trend=trend, seasonal=seasonal)
     return _with_named_params(forecast, "alpha", "beta", "gamma")
 
 
-def forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast a week of volume for every queue with a fitted ARIMA(1,1,1)."""
-    return _with_named_params(forecasts.arima(queue_daily_series(spark, data_dir), QUEUE, VOLUME), "phi", "theta")
+def forecast_arima(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
+    """Forecast every queue's volume with a fitted ARIMA(1,1,1)."""
+    forecast = forecasts.arima(queue_daily_series(spark, data_dir), QUEUE, VOLUME, horizon)
+    return _with_named_params(forecast, "phi", "theta")
 
 
-def forecast_seasonal_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast a week of volume for every queue with a maximum-likelihood weekly ARIMA(1,1,1)(1,1,1)."""
-    forecast = forecasts.seasonal_arima(queue_daily_series(spark, data_dir), QUEUE, VOLUME)
+def forecast_seasonal_arima(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
+    """Forecast every queue's volume with a maximum-likelihood weekly ARIMA(1,1,1)(1,1,1)."""
+    forecast = forecasts.seasonal_arima(queue_daily_series(spark, data_dir), QUEUE, VOLUME, horizon)
     return _with_named_params(forecast, "phi", "theta", "seasonal_phi", "seasonal_theta")
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every queue's smoothing forecast against its held-out last week."""
-    return forecasts.backtest(queue_daily_series(spark, data_dir), QUEUE, VOLUME)
+def forecast_backtest(spark: SparkSession, data_dir: str, holdout: int = 7, model: str = "simple") -> DataFrame:
+    """Check every queue's forecast, by 'simple', 'holt_winters' or 'arima', against its held-out last days."""
+    return forecasts.backtest(queue_daily_series(spark, data_dir), QUEUE, VOLUME, holdout, forecasts.MODELS[model])
 
 
 def forecast_daily_kpis(

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,10 +30,17 @@ DEFAULT_SETTINGS = {
 }
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings. The library works in any other session too."""
     builder = SparkSession.builder.appName("deskscope").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="deskscope-"))
     return context.getCheckpointDir()
@@ -62,7 +70,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions. Naming it in a repartition keeps Spark from merging them."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def fills_cluster(scan: DataFrame) -> bool:

@@ -187,17 +187,17 @@ def _outreach_study(random: Random) -> list[dict]:
 
 
 def _rollout_panel(random: Random) -> list[dict]:
-    def survey(account: int, cohort: str | None, phase: str, outcome: int | None) -> dict:
+    def rating(account: int, cohort: str | None, phase: str, outcome: int | None) -> dict:
         drawn = _pick(random, measured_at=[START, SKIPPED_TIME], seats=[None, 1, 5, 20, 400])
         return {"account_id": account, "cohort": cohort, "phase": phase, "outcome": outcome, **drawn}
 
     scattered = [
-        survey(random.randrange(40), cohort, phase, _spoil(random, random.randrange(60, 70)))
+        rating(random.randrange(40), cohort, phase, _spoil(random, random.randrange(60, 70)))
         for cohort in ("treatment", "control", None)
         for phase in ("pre", "post", "Post") * 45
     ]
     steady = [
-        survey(account, cohort, phase, change * (phase == "post"))
+        rating(account, cohort, phase, change * (phase == "post"))
         for cohort, accounts, change in [("unchanged", 3, 0), ("all up", 4, 2), ("lone", 1, -1)]
         for account in range(accounts)
         for phase in ("pre", "post")

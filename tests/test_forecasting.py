@@ -120,6 +120,16 @@ def test_backtest(spark, data_dir):
     assert_keyed_rows(jobs.forecast_backtest(spark, data_dir), ["queue_name"], expected)
 
 
+def test_backtest_of_a_fitted_model_sees_only_the_training_days(spark, awkward_dir):
+    expected = {}
+    for queue, series in _volumes(awkward_dir, 14 + 3).items():
+        training, actual = np.split(series.to_numpy(float), [-3])
+        predicted = fitting.fit_holt_winters(training, 3, 7, trend=True, seasonal=True)["predicted"]
+        expected[queue] = {"train_days": len(training), "mae": np.abs(actual - predicted).mean()}
+    scores = jobs.forecast_backtest(spark, awkward_dir, holdout=3, model="holt_winters")
+    assert_keyed_rows(scores, ["queue_name"], expected)
+
+
 def test_change_points(spark, data_dir):
     expected = {}
     for queue, series in _volumes(data_dir).items():

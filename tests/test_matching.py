@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from deskscope.operators.causal import nearest
+from deskscope.operators.causal.piles import pair_off_band
 from deskscope.plans.causal import jobs
 from deskscope.plans.causal.jobs import COVARIATES
 from deskscope.sources.store import Store
@@ -62,6 +63,33 @@ def test_nearest_matching_with_ties_across_bands(spark, as_if_large, caliper, ma
     assert set(keyed(pairs, "treated_id", "control_id")) == textbook.greedy_pairs(cases, caliper, matches)
 
 
+def _random_piles(random: np.random.Generator) -> pd.DataFrame:
+    """Cases on forty scores, each score with one arm only, in the columns that a band's task gets."""
+    scores, arms = random.integers(0, 40, random.integers(5, 90)), random.integers(0, 2, 40)
+    cases = pd.DataFrame({"case_id": range(len(scores)), "treatment": arms[scores], "score": scores})
+    by_score = cases.groupby("score").case_id
+    return cases.assign(place=by_score.cumcount(), stop=by_score.transform("size"))
+
+
+def test_a_band_decides_only_what_holds_whatever_lies_outside_it():
+    random = np.random.default_rng(7)
+    for _ in range(500):
+        cases, caliper = _random_piles(random), int(random.integers(1, 7))
+        low, high, ids_known = random.integers(-10, 10), random.integers(28, 50), random.integers(1, 6)
+        inside = cases[cases.score.between(low, high)]
+        outcome = pair_off_band(inside[inside.place < ids_known], low, high, caliper)
+        ids = cases.groupby("score").case_id.agg(list)
+        decided, deferred = set(), set()
+        for run in outcome.itertuples():
+            own = ids[run.score][run.start : run.stop]
+            if pd.isna(run.partner_score):
+                deferred.update(own)
+            else:
+                decided.update(zip(own, ids[run.partner_score][run.partner_start :]))
+        settled = set(inside.case_id) - deferred
+        assert decided == {pair for pair in textbook.greedy_pairs(cases, caliper) if settled.intersection(pair)}
+
+
 def test_covariate_balance(spark, data_dir):
     cases = _with_given_scores(data_dir)
     paired = cases.loc[[case for pair in textbook.greedy_pairs(cases, CALIPER) for case in pair]]

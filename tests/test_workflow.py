@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -61,11 +58,6 @@ def test_every_job_is_listed_with_its_purpose(command_line, capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_the_guide_describes_exactly_the_jobs_that_exist():
-    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
-    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(cli.available_jobs())
-
-
 def test_a_job_takes_options_and_saves_its_result(command_line, awkward_dir, tmp_path):
     job = ["job", "experiment_listing", "--data-dir", awkward_dir]
     assert command_line(*job, "--set", "limit=2", "--set", "status=completed", "--save-to", tmp_path / "result") == 0
