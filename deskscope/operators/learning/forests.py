@@ -2,7 +2,7 @@
 
 Trees only see a feature's code, so tickets with equal codes and labels are merged into one weighted row before
 MLlib gets them. Every ticket counts, but the rows that the forests pass over again and again are bounded by the
-combinations of codes.
+combinations of codes. Predictions are likewise made once per combination and joined back to the tickets.
 """
 
 from __future__ import annotations
@@ -17,20 +17,21 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import row_count
 from deskscope.functions.labels import lookup
 from deskscope.functions.numeric import clip, named
 from deskscope.operators.core.bootstrap import uniform_from_hash
+from deskscope.operators.core.joins import join_on_groups
 from deskscope.operators.learning.evaluation import Scores, class_scores, regression_scores
 from deskscope.operators.learning.features import Preparation, as_category, code_column
 from deskscope.session import checkpointed
 
 SEED = 42
 TEST_SHARE = 0.2
-FOREST = {"numTrees": 100, "maxDepth": 8, "maxBins": 64, "seed": SEED, "weightCol": "weight"}
+FOREST = {"numTrees": 100, "maxDepth": 8, "maxBins": 64, "seed": SEED, "weightCol": "weight", "cacheNodeIds": True}
 
 # Bagging takes or leaves whole rows, so a merged row with more than this share of the tickets is split up again.
 MAX_ROW_SHARE = 1e-4
@@ -63,6 +64,11 @@ class ModelSpec:
         """All input columns."""
         return [*self.categories, *self.numbers]
 
+    @property
+    def codes(self) -> list[str]:
+        """The columns that hold the features' codes."""
+        return [code_column(name) for name in self.features]
+
     @property
     def outputs(self) -> list[str]:
         """The columns that ``predict`` adds."""
@@ -163,7 +169,7 @@ def _fit_forest(rows: DataFrame, spec: ModelSpec, class_sizes: Mapping[object, i
 
 def train(examples: DataFrame, spec: ModelSpec, preparation: Preparation) -> PipelineModel:
     """Fit one model on the rows not marked ``is_test``. The result includes its feature preparation and class names."""
-    encoders, codes = preparation.encoders(spec.categories, spec.numbers), [code_column(name) for name in spec.features]
+    encoders, codes = preparation.encoders(spec.categories, spec.numbers), spec.codes
     encoded = PipelineModel(encoders).transform(examples.where(~F.col("is_test")))
     merged = checkpointed(encoded.groupBy(*codes, spec.label).agg(row_count().alias("weight")))
     own_class = F.lit("any") if spec.target is Target.RATING else spec.label
@@ -173,16 +179,31 @@ def train(examples: DataFrame, spec: ModelSpec, preparation: Preparation) -> Pip
     return PipelineModel([*encoders, assembler, *_fit_forest(rows, spec, class_sizes)])
 
 
-def predict(tickets: DataFrame, spec: ModelSpec, model: PipelineModel) -> DataFrame:
-    """Add the model's ``outputs`` to clean tickets."""
+def _outputs(spec: ModelSpec) -> list[Column]:
     if spec.target is Target.RATING:
-        outputs = [clip("prediction", 1.0, 5.0)]
+        values = [clip("prediction", 1.0, 5.0)]
     elif spec.target is Target.BREACH:
         probability = vector_to_array(F.col("probability"))[1]
-        outputs = [probability, probability > 0.5]
+        values = [probability, probability > 0.5]
     else:
-        outputs = [F.col("predicted_class")]
-    return model.transform(tickets).select(*tickets.columns, *named(dict(zip(spec.outputs, outputs))))
+        values = [F.col("predicted_class")]
+    return named(dict(zip(spec.outputs, values)))
+
+
+def predict(tickets: DataFrame, spec: ModelSpec, model: PipelineModel) -> DataFrame:
+    """Add the model's ``outputs`` to clean tickets, which are read twice."""
+    assembly = [type(stage) for stage in model.stages].index(VectorAssembler)
+    encoders, forest = PipelineModel(model.stages[:assembly]), PipelineModel(model.stages[assembly:])
+    encoded = encoders.transform(tickets).select(*tickets.columns, *spec.codes)
+    # Sorted combinations take similar paths through the trees, which keeps these in the processor's cache.
+    combinations = (
+        encoded.select(*spec.codes)
+        .distinct()
+        .repartition(tickets.sparkSession.sparkContext.defaultParallelism)
+        .sortWithinPartitions(*spec.codes)
+    )
+    answers = checkpointed(forest.transform(combinations).select(*spec.codes, *_outputs(spec)))
+    return join_on_groups(encoded, answers, spec.codes).drop(*spec.codes)
 
 
 def held_out_scores(predictions: DataFrame, spec: ModelSpec) -> Scores:

@@ -70,8 +70,9 @@ def score_open_tickets(spark: SparkSession, data_dir: str, output_dir: str | Non
     if missing := [spec for spec in TICKET_MODELS if store.find(spec.name) is None]:
         saved.train_and_save(tickets, missing, store)
     models = concurrently(spark, {spec.name: partial(saved.load_model, store, spec) for spec in TICKET_MODELS})
-    backlog = spread_out(tickets.where(F.col("status").isin(OPEN_STATUSES)))
+    shown = ["ticket_id", "ticket_created_at", "status"]
+    features = sorted({name for spec in TICKET_MODELS for name in spec.features})
+    backlog = spread_out(tickets.where(F.col("status").isin(OPEN_STATUSES)).select(*shown, *features))
     for spec in TICKET_MODELS:
-        backlog = forests.predict(backlog, spec, models[spec.name])
-    outputs = [name for spec in TICKET_MODELS for name in spec.outputs]
-    return backlog.select("ticket_id", "ticket_created_at", "status", *outputs)
+        backlog = forests.predict(checkpointed(backlog), spec, models[spec.name])
+    return backlog.drop(*features)

@@ -45,7 +45,9 @@ def train_and_save(tickets: DataFrame, specs: Sequence[ModelSpec], store: Store,
 
     def build(spec: ModelSpec) -> None:
         model = forests.train(examples, spec, preparation)
-        save_model(store, spec, model, forests.predict(examples, spec, model), built_from)
+        tested = forests.predict(examples.where("is_test"), spec, model)
+        predictions = tested.unionByName(examples.where("NOT is_test"), allowMissingColumns=True)
+        save_model(store, spec, model, predictions, built_from)
 
     concurrently(store.spark, {spec.name: partial(build, spec) for spec in specs})
 

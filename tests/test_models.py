@@ -104,6 +104,13 @@ def test_reported_scores_are_those_of_the_reloaded_models(report, predictions):
     assert report == pytest.approx(expected)
 
 
+def test_predicting_by_combination_equals_applying_the_saved_stages_to_every_row(spark, awkward_dir, store, report):
+    tickets, model = read_clean_tickets(spark, awkward_dir), load_model(store, CSAT_MODEL)
+    row_by_row = model.transform(tickets).withColumnRenamed("prediction", "predicted_csat")
+    predicted = forests.predict(tickets, CSAT_MODEL, model)
+    assert_same_rows(rows(predicted), rows(row_by_row.select(predicted.columns)))
+
+
 def test_saved_models_score_unseen_and_null_values_without_retraining(spark, awkward_dir, store, report):
     versions = [store.current(spec.name).folder for spec in TICKET_MODELS]
     scored = jobs.score_open_tickets(spark, awkward_dir, store.root).toArrow().to_pandas()
