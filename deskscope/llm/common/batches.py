@@ -21,7 +21,8 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
-        yield texts[start:end].fill_null("").cast(pa.large_string())
+        # Arrow can misplace the bytes when it widens a slice, so the slice is copied first.
+        yield pa.concat_arrays([texts[start:end]]).fill_null("").cast(pa.large_string())
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:

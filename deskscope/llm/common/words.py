@@ -44,10 +44,10 @@ def plain_words(texts: pa.Array) -> Words:
 
 
 def bare_words(texts: pa.Array) -> Words:
-    """The runs between any white space, in NFKC and lower case and stripped of punctuation and symbols."""
+    """The runs between any white space, in NFKD and lower case and stripped of punctuation and symbols."""
     split = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, _UNSPACED_SCRIPTS, r" \1 "))
     coded = split.flatten().dictionary_encode()
-    folded = pc.utf8_lower(pc.utf8_normalize(coded.dictionary, "NFKC"))
+    folded = pc.utf8_lower(pc.utf8_normalize(coded.dictionary, "NFKD"))
     return _without_empty_words(split, coded.indices, pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", ""))
 
 
