@@ -16,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskscope.functions.numeric import or_zero
 from deskscope.llm.common.rows import ROW_KEY, row_key, sieve
 from deskscope.operators.core.joins import attach
 from deskscope.session import checkpointed
@@ -68,6 +69,15 @@ def boilerplate_lines(occurrences: DataFrame, min_sites: int = MIN_SITES, sketch
     return certain.withColumn("is_exact", F.lit(False)).union(counted.withColumn("is_exact", F.lit(True)))
 
 
+def _flags_at(places: Column) -> Column:
+    """An array that is true at the ascending ``places`` and null in between."""
+
+    def up_to(place: Column, previous: Column) -> Column:
+        return F.array_append(F.array_repeat(F.lit(None).cast("boolean"), place - previous - 1), True)
+
+    return F.flatten(F.array_compact(F.zip_with(places, F.array_prepend(places, -1), up_to)))
+
+
 def _cleaned(docs: DataFrame, site: Column, min_sites: int) -> DataFrame:
     """Each whole ``row`` as a struct, with its cleaned ``text`` and the number of ``lines_removed``."""
     occurrences = line_occurrences(docs, site)
@@ -76,18 +86,19 @@ def _cleaned(docs: DataFrame, site: Column, min_sites: int) -> DataFrame:
     removals = checkpointed(
         attach(candidates, boilerplate, ["line_hash"], [ROW_KEY])
         .groupBy(ROW_KEY)
-        .agg(F.collect_set("line_no").alias("removed"))
+        .agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+        .select(ROW_KEY, F.array_size("line_nos").alias("lines_removed"), _flags_at(F.col("line_nos")).alias("flags"))
     )
     suspects, others = sieve(docs, row_key(), removals.select(ROW_KEY))
     row = F.struct("*").alias("row")
-    split = (
+    staying = F.zip_with(
+        _lines(F.col("row.text")), F.coalesce("flags", F.array()), lambda line, flag: F.when(flag.isNull(), line)
+    )
+    rewritten = (
         suspects.select(row_key().alias(ROW_KEY), row)
         .join(removals, ROW_KEY, "left")
-        .select("row", _lines(F.col("row.text")).alias("lines"), F.coalesce("removed", F.array()).alias("removed"))
+        .select("row", F.array_join(staying, "\n").alias("text"), or_zero("lines_removed").alias("lines_removed"))
     )
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
-    text = F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n")
-    rewritten = split.select("row", text.alias("text"), F.array_size("removed").alias("lines_removed"))
     return rewritten.union(others.select(row, "text", F.lit(0)))
 
 
