@@ -18,6 +18,7 @@ from deskscope.llm.mixing import mix_documents, repeating_weights
 from deskscope.llm.near_dedup import Forest, drop_near_duplicates
 from deskscope.llm.tables import read_corpus_table
 from deskscope.session import new_shared_subfolder
+from deskscope.sources.files import Files
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,9 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read back."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), new_shared_subfolder(spark)
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared folder as Parquet and read back, and is removed once the next one is written.
+    """
+    docs, folder, previous = read_corpus_table(spark, sf_dir, "documents"), new_shared_subfolder(spark), None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        written = f"{folder}/{name}"
+        stage(spark, docs, sf_dir).write.parquet(written)
+        if previous:
+            Files(spark).remove_folder(previous)
+        docs, previous = spark.read.parquet(written), written
     return docs
