@@ -15,20 +15,26 @@ from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import correlation, row_count
-from deskscope.functions.labels import lookup
 from deskscope.functions.numeric import all_finite, clip, interval, or_zero
 from deskscope.operators.causal.subgroups import by_subgroup, usable_cases
 from deskscope.operators.core.joins import attach
 from deskscope.operators.core.percentiles import column_percentiles
 from deskscope.operators.core.reshape import aggregate_rows
-from deskscope.operators.learning.features import BIN_FRACTIONS, NUMBER_BINS, as_category, frequent_values
+from deskscope.operators.learning.features import (
+    NUMBER_BINS,
+    Vocabulary,
+    as_category,
+    code_column,
+    learn_bins,
+    with_enough_rows,
+)
 from deskscope.session import checkpointed, concurrently
 
 LEARNING_RATE = 0.1
@@ -72,33 +78,20 @@ class BinnedCases:
     levels: Mapping[str, int]
 
 
-def with_quantile_bins(cases: DataFrame, numbers: Sequence[str], fractions: Sequence[float]) -> DataFrame:
-    """Add ``<name>_bin`` for each number, cut at its exact percentiles."""
-    cuts = column_percentiles(cases, numbers, fractions)
-    splits = [[-math.inf, *sorted(set(cuts.get(name, [0.0]))), math.inf] for name in numbers]
-    outputs = [f"{name}_bin" for name in numbers]
-    binned = Bucketizer(splitsArray=splits, inputCols=list(numbers), outputCols=outputs).transform(cases)
-    # Without the bucketizer's metadata, trees treat the bins as ordered.
-    return binned.select(*cases.columns, *[F.col(name).cast("int").alias(name, metadata={}) for name in outputs])
-
-
 def bin_cases(study: DataFrame, outcome: str, categories: Sequence[str], numbers: Sequence[str]) -> BinnedCases:
-    """The cases that have all features, binned. Categories beyond the commonest few share their last bin."""
+    """The cases that have all features, binned. Every value of a category has a bin of its own."""
     cases = (
         usable_cases(study, outcome)
         .where(all_finite(numbers))
         .dropna(subset=[*categories, *numbers])
         .select("case_id", "treatment", F.col(outcome).alias("outcome"), *categories, *numbers)
     )
-    vocabularies = frequent_values(cases, categories, NUMBER_BINS - 1) if categories else {}
-    levels = {}
-    for name in categories:
-        places = {value: place for place, value in enumerate(vocabularies.get(name, [""]))}
-        levels[f"{name}_bin"] = len(places) + 1
-        cases = cases.select("*", as_category(lookup(name, places, len(places)), f"{name}_bin", len(places) + 1))
-    if numbers:
-        cases = with_quantile_bins(cases, numbers, BIN_FRACTIONS)
-    return BinnedCases(cases, [f"{name}_bin" for name in [*categories, *numbers]], levels)
+    binned, levels = cases.selectExpr("*", *learn_bins(cases, numbers).values()), {}
+    if categories:
+        vocabulary = Vocabulary.of(cases.unpivot([], list(categories), "feature", "value").distinct())
+        binned = vocabulary.encode(binned, categories)
+        levels = {code_column(name): vocabulary.levels(name) for name in categories}
+    return BinnedCases(binned, [code_column(name) for name in [*categories, *numbers]], levels)
 
 
 def _with_arm_features(cells: DataFrame, arm: Column, levels: Mapping[str, int]) -> DataFrame:
@@ -113,6 +106,11 @@ def _with_arm_features(cells: DataFrame, arm: Column, levels: Mapping[str, int])
     return assembler.transform(cells.select("*", arm.alias("arm"), *columns)).drop("arm", *crossed)
 
 
+def _most_levels(levels: Mapping[str, int]) -> int:
+    """The levels of the largest category, once it is crossed with the arm."""
+    return 2 * max(levels.values(), default=1)
+
+
 def _fit_models(
     cells: DataFrame, levels: Mapping[str, int], wanted: Collection[str], boosting: Boosting
 ) -> dict[str, Transformer]:
@@ -120,7 +118,7 @@ def _fit_models(
     common = {
         "maxIter": boosting.trees,
         "maxDepth": boosting.depth,
-        "maxBins": 2 * NUMBER_BINS,
+        "maxBins": max(2 * NUMBER_BINS, _most_levels(levels)),
         "seed": boosting.seed,
         "weightCol": "cases",
         # MLlib's gradients are twice the residuals.
@@ -171,13 +169,14 @@ def _with_model_outputs(binned: BinnedCases, wanted: Sequence[str], boosting: Bo
     cells = checkpointed(
         cases.groupBy(*bins, "treatment").agg(row_count().alias("cases"), F.avg("outcome").alias("outcome"))
     )
-    cell_count, arms = cells.agg(row_count(), F.max("treatment") - F.min("treatment") + 1).first()
-    if arms != 2:
+    arm_sizes = [row["count"] for row in cells.groupBy("treatment").count().collect()]
+    if len(arm_sizes) != 2:
         return cases.where(F.lit(False)).withColumns({name: F.lit(None).cast("double") for name in wanted})
     assembler = VectorAssembler(inputCols=bins, outputCol="features")
-    tasks = math.ceil(cell_count / CELLS_PER_TASK)
+    tasks = math.ceil(sum(arm_sizes) / CELLS_PER_TASK)
     laid_out = cells.repartition(tasks, *bins).sortWithinPartitions(*bins, "treatment")
-    models = _fit_models(checkpointed(assembler.transform(laid_out)), binned.levels, wanted, boosting)
+    training = with_enough_rows(laid_out, "cases", min(arm_sizes), _most_levels(binned.levels))
+    models = _fit_models(checkpointed(assembler.transform(training)), binned.levels, wanted, boosting)
     outputs = _evaluate_models(assembler.transform(laid_out.select(*bins).distinct()), binned.levels, models)
     return attach(cases, checkpointed(outputs.select(*bins, *wanted)), bins, spread_by=["case_id"])
 
@@ -218,7 +217,7 @@ def learn_effects(binned: BinnedCases, learners: Sequence[str], boosting: Boosti
 def compare_learners(effects: DataFrame, learners: Sequence[str], z: float = 1.96) -> DataFrame:
     """Each learner's average effect and spread, recommending the first with the lowest standard error.
 
-    That error describes the scatter of the cases' effects only; see ``refit_bootstrap`` for the error of fitting.
+    That error describes the scatter of the cases' effects only, and leaves out the error of fitting.
     """
     summaries = [
         {
@@ -255,12 +254,18 @@ def compare_learners(effects: DataFrame, learners: Sequence[str], z: float = 1.9
 
 def effects_by_feature(effects: DataFrame, effect: str, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
     """The mean effect per subgroup of each feature, with the feature's range of means and its correlation."""
-    members = by_subgroup(effects, categories, numbers)
-    means = members.groupBy("feature", "subgroup").agg(row_count().alias("n"), F.avg(effect).alias("mean_cate"))
-    ranges = means.groupBy("feature").agg((F.max("mean_cate") - F.min("mean_cate")).alias("cate_range"))
-    correlations = (
-        members.where(F.col("feature_value").isNotNull())
-        .groupBy("feature")
-        .agg(or_zero(correlation("feature_value", effect)).alias("correlation"))
+    members = by_subgroup(checkpointed(effects.select(effect, *categories, *numbers)), categories, numbers)
+    totals = checkpointed(
+        members.groupingSets([["feature", "subgroup"], ["feature"]], "feature", "subgroup").agg(
+            row_count().alias("n"),
+            F.avg(effect).alias("mean_cate"),
+            F.when(F.count("feature_value") > 0, or_zero(correlation("feature_value", effect))).alias("correlation"),
+        )
+    )
+    is_subgroup = F.col("subgroup").isNotNull()
+    subgroup_mean = F.when(is_subgroup, F.col("mean_cate"))
+    per_feature = totals.groupBy("feature").agg(
+        (F.max(subgroup_mean) - F.min(subgroup_mean)).alias("cate_range"),
+        F.max(F.when(~is_subgroup, F.col("correlation"))).alias("correlation"),
     )
-    return means.join(F.broadcast(ranges), "feature").join(F.broadcast(correlations), "feature", "left")
+    return totals.where(is_subgroup).drop("correlation").join(F.broadcast(per_feature), "feature")

@@ -1,18 +1,18 @@
-"""Feature preparation that is learned in Spark and saved as part of a model's pipeline."""
+"""Features for tree models: a code for every value of a category, and quantile bins for numbers."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import math
+from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskscope.operators.core.joins import fits_broadcast, join_on_groups, salted_join
+from deskscope.operators.core.ordering import with_position
 from deskscope.operators.core.percentiles import column_percentiles
-from deskscope.session import concurrently
+from deskscope.session import checkpointed
 
 MISSING = "missing"
 
@@ -21,69 +21,71 @@ NUMBER_BINS = 32
 BIN_FRACTIONS = [cut / NUMBER_BINS for cut in range(1, NUMBER_BINS)]
 
 
-def frequent_values(frame: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[str]]:
-    """Each text column's commonest values, commonest first, with null counted as 'missing'.
-
-    MLlib's own indexer would gather every distinct value in one place, however many there are.
-    """
-    by_frequency = Window.partitionBy("column").orderBy(F.desc("count"), "value")
-    commonest = (
-        frame.fillna(MISSING, list(columns))
-        .unpivot([], list(columns), "column", "value")
-        .groupBy("column", "value")
-        .count()
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= limit)
-        .groupBy("column")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"])
-    )
-    return dict(commonest.collect())
-
-
 def as_category(code: Column, name: str, levels: int) -> Column:
     """Name a column of codes from 0 and mark it for MLlib as that many unordered levels."""
-    return code.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": levels}})
+    # MLlib heeds the mark only on doubles.
+    return code.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": levels}})
 
 
 def code_column(feature: str) -> str:
-    """The column in which ``Preparation.encoders`` put a feature's code."""
+    """The column that holds a category's code or a number's bin."""
     return f"{feature}_code"
 
 
-@dataclass(frozen=True)
-class Preparation:
-    """What the training rows say about the features: each category's vocabulary and each number's quantiles."""
+def _bin_sql(name: str, quantiles: Sequence[float]) -> str:
+    upper_ends = []
+    for cut, repeats in sorted(Counter(quantiles).items()):
+        upper_ends += [f"< {cut!r}D"] * (repeats > 1) + [f"<= {cut!r}D"]
+    median_bin = upper_ends.index(f"<= {quantiles[len(quantiles) // 2]!r}D")
+    bins = " ".join(f"WHEN {name} {upper_end} THEN {place}" for place, upper_end in enumerate(upper_ends))
+    return f"CASE WHEN {name} IS NULL OR isnan({name}) THEN {median_bin} {bins} ELSE {len(upper_ends)} END"
+
+
+def learn_bins(frame: DataFrame, numbers: Sequence[str]) -> dict[str, str]:
+    """For each number, the SQL of its bin column, cut at its exact quantiles. Null and NaN go with the median.
+
+    A value so common that it is several quantiles gets a bin of its own, which keeps rare values on either side apart.
+    """
+    quantiles = column_percentiles(frame, numbers, BIN_FRACTIONS) if numbers else {}
+    return {name: f"{_bin_sql(name, quantiles.get(name, [0.0]))} AS {code_column(name)}" for name in numbers}
+
+
+class Vocabulary:
+    """A table with a ``code`` for every ``value`` of every ``feature``, however many there are.
+
+    MLlib's own indexer would gather all values in one place. Here only their number per feature is collected.
+    """
 
-    vocabularies: Mapping[str, Sequence[str]]
-    quantiles: Mapping[str, Sequence[float]]
+    def __init__(self, codes: DataFrame):
+        self.codes = codes
+        self.sizes = dict(codes.groupBy("feature").count().collect())
+        self._is_small = fits_broadcast(codes)
 
     @classmethod
-    def learn(cls, training: DataFrame, categories: Sequence[str], numbers: Sequence[str], limit: int) -> Preparation:
-        """Learn both from the training rows. Values beyond the ``limit`` commonest are treated as unseen."""
-        learned = concurrently(
-            training.sparkSession,
-            {
-                "vocabularies": lambda: frequent_values(training, categories, limit),
-                "quantiles": lambda: column_percentiles(training, numbers, BIN_FRACTIONS),
-            },
-        )
-        return cls(**learned)
-
-    def _bin_sql(self, name: str) -> str:
-        """SQL for a number's bin. Null and NaN fall in the bin of the median."""
-        quantiles = self.quantiles.get(name, [0.0])
-        cuts, median = sorted(set(quantiles)), quantiles[len(quantiles) // 2]
-        bins = " ".join(f"WHEN {name} <= {cut!r}D THEN {place}" for place, cut in enumerate(cuts))
-        return f"CASE WHEN {name} IS NULL OR isnan({name}) THEN {bisect_left(cuts, median)} {bins} ELSE {len(cuts)} END"
-
-    def encoders(self, categories: Sequence[str], numbers: Sequence[str]) -> list[Transformer]:
-        """Pipeline stages that give each feature a small whole code. A category's unseen values share one."""
-        fills = [f"coalesce({name}, '{MISSING}') AS {name}_filled" for name in categories]
-        bins = [f"{self._bin_sql(name)} AS {code_column(name)}" for name in numbers]
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            [list(self.vocabularies[name]) for name in categories],
-            inputCols=[f"{name}_filled" for name in categories],
-            outputCols=[code_column(name) for name in categories],
-            handleInvalid="keep",
-        )
-        return [SQLTransformer(statement=f"SELECT *, {', '.join(fills + bins)} FROM __THIS__"), indexer]
+    def of(cls, values: DataFrame, order: Sequence[str] = ()) -> Vocabulary:
+        """Number distinct rows of ``feature`` and ``value`` from 0 per feature, by ``order`` and then by value."""
+        placed = with_position(values, ["feature"], [*order, "value"], "code")
+        return cls(checkpointed(placed.select("feature", "value", F.col("code").cast("int"))))
+
+    def levels(self, feature: str) -> int:
+        """The number of the feature's codes, of which the last stands for values never seen."""
+        return self.sizes.get(feature, 0) + 1
+
+    def encode(self, frame: DataFrame, categories: Sequence[str]) -> DataFrame:
+        """Add each category's code column, with null counted as 'missing'. A small table needs no shuffle."""
+        for name in categories:
+            codes = self.codes.where(F.col("feature") == name).select("value", "code").toDF("_value", "_code")
+            valued = frame.withColumn("_value", F.coalesce(name, F.lit(MISSING)))
+            if self._is_small:
+                coded = join_on_groups(valued, F.broadcast(codes), ["_value"])
+            else:
+                coded = salted_join(valued, codes, ["_value"], frame.columns, "left")
+            code = F.coalesce("_code", F.lit(self.levels(name) - 1))
+            frame = coded.select(*frame.columns, as_category(code, code_column(name), self.levels(name)))
+        return frame
+
+
+def with_enough_rows(weighted: DataFrame, weight: str, rows: int, levels: int) -> DataFrame:
+    """MLlib refuses fewer ``rows`` than a category has ``levels``; if need be, split each row and its weight evenly."""
+    copies = math.ceil(levels / rows)
+    return weighted.withColumn(weight, F.explode(F.array_repeat(F.col(weight) / copies, copies)))

@@ -2,7 +2,7 @@
 
 Trees only see a feature's code, so tickets with equal codes and labels are merged into one weighted row before
 MLlib gets them. Every ticket counts, but the rows that the forests pass over again and again are bounded by the
-combinations of codes. Predictions are likewise made once per combination and joined back to the tickets.
+combinations of codes. Predicting is one pass over the tickets.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from enum import Enum, auto
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -24,20 +24,27 @@ from deskscope.functions.aggregates import row_count
 from deskscope.functions.labels import lookup
 from deskscope.functions.numeric import clip, named
 from deskscope.operators.core.bootstrap import uniform_from_hash
-from deskscope.operators.core.joins import join_on_groups
 from deskscope.operators.learning.evaluation import Scores, class_scores, regression_scores
-from deskscope.operators.learning.features import Preparation, as_category, code_column
+from deskscope.operators.learning.features import (
+    MISSING,
+    NUMBER_BINS,
+    Vocabulary,
+    as_category,
+    code_column,
+    learn_bins,
+    with_enough_rows,
+)
 from deskscope.session import checkpointed
 
 SEED = 42
 TEST_SHARE = 0.2
-FOREST = {"numTrees": 100, "maxDepth": 8, "maxBins": 64, "seed": SEED, "weightCol": "weight", "cacheNodeIds": True}
+FOREST = {"numTrees": 100, "maxDepth": 8, "seed": SEED, "weightCol": "weight", "cacheNodeIds": True}
 
 # Bagging takes or leaves whole rows, so a merged row with more than this share of the tickets is split up again.
 MAX_ROW_SHARE = 1e-4
 
-# Every task reports statistics for every node of the forest, which doesn't pay for fewer tickets than this.
-MIN_TICKETS_PER_TASK = 10_000
+# Every task reports statistics for every node of the forest, which doesn't pay for fewer rows than this.
+ROWS_PER_TASK = 10_000
 
 
 class Target(Enum):
@@ -75,6 +82,14 @@ class ModelSpec:
         return ["breach_probability", self.prediction] if self.target is Target.BREACH else [self.prediction]
 
 
+@dataclass(frozen=True)
+class TicketModel:
+    """A fitted model: its categories' codes, and the pipeline that bins the numbers and applies the forest."""
+
+    vocabulary: Vocabulary
+    pipeline: PipelineModel
+
+
 _CALENDAR = ["is_weekend", "is_business_hours"]
 
 PRIORITY_MODEL = ModelSpec(
@@ -130,36 +145,45 @@ def split_examples(tickets: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
     )
 
 
-def learn_preparation(examples: DataFrame, specs: Sequence[ModelSpec]) -> Preparation:
-    """Vocabularies and quantiles for all the models at once, from the training rows alone."""
-    categories, numbers = _distinct(spec.categories for spec in specs), _distinct(spec.numbers for spec in specs)
-    preparation = Preparation.learn(examples.where(~F.col("is_test")), categories, numbers, FOREST["maxBins"] - 1)
-    if not preparation.vocabularies:
-        raise ValueError("There are no tickets to train on")
-    return preparation
+def learn_number_bins(examples: DataFrame, specs: Sequence[ModelSpec]) -> dict[str, str]:
+    """The bins of the numbers of all the models at once, from the training rows alone."""
+    return learn_bins(examples.where(~F.col("is_test")), _distinct(spec.numbers for spec in specs))
+
+
+def _vocabulary(merged: DataFrame, spec: ModelSpec) -> Vocabulary:
+    """Codes in the order of each value's commonest label, by which MLlib groups values that are equally pure."""
+    values = (
+        merged.unpivot([spec.label, "weight"], list(spec.categories), "feature", "value")
+        .groupBy("feature", "value", spec.label)
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("feature", "value")
+        .agg(F.max(F.struct("weight", spec.label))[spec.label].alias("commonest"))
+    )
+    return Vocabulary.of(values, order=["commonest"])
 
 
-def _rows_for_bagging(merged: DataFrame, tickets: int) -> DataFrame:
-    """Split heavy rows, and lay all rows out by their content so that the input's files don't affect the forest."""
-    copies = F.ceil(F.col("weight") / math.ceil(tickets * MAX_ROW_SHARE)).cast("int")
-    tasks = min(merged.sparkSession.sparkContext.defaultParallelism, math.ceil(tickets / MIN_TICKETS_PER_TASK))
+def _rows_for_bagging(merged: DataFrame, rows: int, tickets: int) -> DataFrame:
+    """Split heavy rows, and lay all rows out by their content so that neither files nor cores affect the forest."""
+    heaviest = math.ceil(tickets * MAX_ROW_SHARE)
+    copies = F.ceil(F.col("weight") / heaviest).cast("int")
     return (
-        merged.repartition(tasks, *merged.columns)
+        merged.repartition(math.ceil((rows + tickets / heaviest) / ROWS_PER_TASK), *merged.columns)
         .sortWithinPartitions(*merged.columns)
         .withColumn("weight", F.explode(F.array_repeat(F.col("weight") / copies, copies)))
     )
 
 
-def _fit_forest(rows: DataFrame, spec: ModelSpec, class_sizes: Mapping[object, int]) -> list[Transformer]:
+def _fit_forest(rows: DataFrame, spec: ModelSpec, class_sizes: Mapping[object, int], levels: int) -> list[Transformer]:
     """The forest, followed for a class by the stage that names its prediction."""
+    settings = FOREST | {"maxBins": max(2 * NUMBER_BINS, levels)}
 
     def classify(weighted: DataFrame, classes: Sequence[object]) -> Transformer:
         index = lookup(spec.label, {value: float(place) for place, value in enumerate(classes)})
         label = as_category(index, "label", max(len(classes), 2))
-        return RandomForestClassifier(**FOREST).fit(weighted.select("features", "weight", label))
+        return RandomForestClassifier(**settings).fit(weighted.select("features", "weight", label))
 
     if spec.target is Target.RATING:
-        return [RandomForestRegressor(labelCol=spec.label, **FOREST).fit(rows)]
+        return [RandomForestRegressor(labelCol=spec.label, **settings).fit(rows)]
     if spec.target is Target.BREACH:
         balance = {value: sum(class_sizes.values()) / (2 * size) for value, size in class_sizes.items()}
         return [classify(rows.withColumn("weight", F.col("weight") * lookup(spec.label, balance)), [False, True])]
@@ -167,16 +191,26 @@ def _fit_forest(rows: DataFrame, spec: ModelSpec, class_sizes: Mapping[object, i
     return [classify(rows, names), IndexToString(inputCol="prediction", outputCol="predicted_class", labels=names)]
 
 
-def train(examples: DataFrame, spec: ModelSpec, preparation: Preparation) -> PipelineModel:
+def train(examples: DataFrame, spec: ModelSpec, number_bins: Mapping[str, str]) -> TicketModel:
     """Fit one model on the rows not marked ``is_test``. The result includes its feature preparation and class names."""
-    encoders, codes = preparation.encoders(spec.categories, spec.numbers), spec.codes
-    encoded = PipelineModel(encoders).transform(examples.where(~F.col("is_test")))
-    merged = checkpointed(encoded.groupBy(*codes, spec.label).agg(row_count().alias("weight")))
+    bin_columns = ", ".join(number_bins[name] for name in spec.numbers)
+    binner = SQLTransformer(statement=f"SELECT *, {bin_columns} FROM __THIS__")
+    training = binner.transform(examples.where(~F.col("is_test")).fillna(MISSING, list(spec.categories)))
+    cell = [*spec.categories, *map(code_column, spec.numbers), spec.label]
+    merged = checkpointed(training.groupBy(*cell).agg(row_count().alias("weight")))
     own_class = F.lit("any") if spec.target is Target.RATING else spec.label
-    class_sizes = dict(merged.groupBy(own_class).sum("weight").collect())
-    assembler = VectorAssembler(inputCols=codes, outputCol="features")
-    rows = checkpointed(assembler.transform(_rows_for_bagging(merged, sum(class_sizes.values()))).drop(*codes))
-    return PipelineModel([*encoders, assembler, *_fit_forest(rows, spec, class_sizes)])
+    classes = merged.groupBy(own_class).agg(F.sum("weight"), row_count()).collect()
+    if not classes:
+        raise ValueError("There are no tickets to train on")
+    class_sizes, merged_rows = {name: size for name, size, _ in classes}, sum(rows for *_, rows in classes)
+
+    vocabulary = _vocabulary(merged, spec)
+    levels = max(map(vocabulary.levels, spec.categories))
+    coded = vocabulary.encode(merged, spec.categories).select(*spec.codes, spec.label, "weight")
+    bagged = _rows_for_bagging(coded, merged_rows, sum(class_sizes.values()))
+    assembler = VectorAssembler(inputCols=spec.codes, outputCol="features")
+    rows = checkpointed(assembler.transform(with_enough_rows(bagged, "weight", merged_rows, levels)).drop(*spec.codes))
+    return TicketModel(vocabulary, PipelineModel([binner, assembler, *_fit_forest(rows, spec, class_sizes, levels)]))
 
 
 def _outputs(spec: ModelSpec) -> list[Column]:
@@ -190,20 +224,16 @@ def _outputs(spec: ModelSpec) -> list[Column]:
     return named(dict(zip(spec.outputs, values)))
 
 
-def predict(tickets: DataFrame, spec: ModelSpec, model: PipelineModel) -> DataFrame:
-    """Add the model's ``outputs`` to clean tickets, which are read twice."""
-    assembly = [type(stage) for stage in model.stages].index(VectorAssembler)
-    encoders, forest = PipelineModel(model.stages[:assembly]), PipelineModel(model.stages[assembly:])
-    encoded = encoders.transform(tickets).select(*tickets.columns, *spec.codes)
-    # Sorted combinations take similar paths through the trees, which keeps these in the processor's cache.
-    combinations = (
-        encoded.select(*spec.codes)
-        .distinct()
-        .repartition(tickets.sparkSession.sparkContext.defaultParallelism)
-        .sortWithinPartitions(*spec.codes)
-    )
-    answers = checkpointed(forest.transform(combinations).select(*spec.codes, *_outputs(spec)))
-    return join_on_groups(encoded, answers, spec.codes).drop(*spec.codes)
+def predict(tickets: DataFrame, spec: ModelSpec, model: TicketModel) -> DataFrame:
+    """Add the model's ``outputs`` to clean tickets."""
+    scored = model.pipeline.transform(model.vocabulary.encode(tickets, spec.categories))
+    return scored.select(*tickets.columns, *_outputs(spec))
+
+
+def without_predictions(tickets: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Add the model's ``outputs`` as nulls of their types."""
+    kinds = {"breach_probability": "double", spec.prediction: dict(tickets.dtypes)[spec.label]}
+    return tickets.withColumns({name: F.lit(None).cast(kinds[name]) for name in spec.outputs})
 
 
 def held_out_scores(predictions: DataFrame, spec: ModelSpec) -> Scores:

@@ -12,7 +12,7 @@ from deskscope.operators.learning.forests import TICKET_MODELS, ModelSpec
 from deskscope.plans.etl.processed import open_processed_store
 from deskscope.plans.inputs import read_clean_tickets
 from deskscope.plans.models import saved
-from deskscope.session import checkpointed, concurrently, small_frame, spread_out
+from deskscope.session import checkpointed, concurrently, small_frame
 from deskscope.sources.store import Store
 
 OPEN_STATUSES = ["Open", "Pending"]
@@ -37,9 +37,13 @@ def train_all_models(spark: SparkSession, data_dir: str, output_dir: str | None
 def _train_one(spark: SparkSession, data_dir: str, output_dir: str | None, spec: ModelSpec, shown: str) -> DataFrame:
     """Train and save one model, and return its prediction for every ticket next to the feature ``shown``."""
     examples = saved.stored_examples(read_clean_tickets(spark, data_dir), [spec])
-    model = forests.train(examples, spec, forests.learn_preparation(examples, [spec]))
-    predictions = checkpointed(forests.predict(examples, spec, model))
-    saved.save_model(Store(spark, output_dir), spec, model, predictions)
+    if examples.isEmpty():
+        predictions = forests.without_predictions(examples, spec)
+    else:
+        model = forests.train(examples, spec, forests.learn_number_bins(examples, [spec]))
+        # Sorted tickets take similar paths through the trees, which keeps these in the processor's cache.
+        predictions = checkpointed(forests.predict(examples.sortWithinPartitions(*spec.features), spec, model))
+        saved.save_model(Store(spark, output_dir), spec, model, predictions)
     return predictions.select("ticket_id", shown, spec.label, "is_test", *spec.outputs)
 
 
@@ -72,7 +76,7 @@ def score_open_tickets(spark: SparkSession, data_dir: str, output_dir: str | Non
     models = concurrently(spark, {spec.name: partial(saved.load_model, store, spec) for spec in TICKET_MODELS})
     shown = ["ticket_id", "ticket_created_at", "status"]
     features = sorted({name for spec in TICKET_MODELS for name in spec.features})
-    backlog = spread_out(tickets.where(F.col("status").isin(OPEN_STATUSES)).select(*shown, *features))
+    backlog = tickets.where(F.col("status").isin(OPEN_STATUSES)).select(*shown, *features)
     for spec in TICKET_MODELS:
-        backlog = forests.predict(checkpointed(backlog), spec, models[spec.name])
+        backlog = forests.predict(backlog, spec, models[spec.name])
     return backlog.drop(*features)

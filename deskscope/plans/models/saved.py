@@ -1,4 +1,4 @@
-"""Training models into a store and loading them again. Each is an MLlib pipeline, committed with its scores."""
+"""Training models into a store and loading them again. Each is saved with its category codes and scores."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskscope.operators.learning import evaluation, forests
-from deskscope.operators.learning.forests import TICKET_MODELS, ModelSpec
+from deskscope.operators.learning.features import Vocabulary
+from deskscope.operators.learning.forests import TICKET_MODELS, ModelSpec, TicketModel
 from deskscope.plans.etl.processed import CLEAN_TABLE, PROCESSED
 from deskscope.session import checkpointed, concurrently, spread_out
 from deskscope.sources.store import Store
@@ -19,6 +20,7 @@ from deskscope.sources.store import Store
 logger = logging.getLogger(__name__)
 
 _MODEL_FOLDER = "model"
+_CODES_TABLE = "category_codes"
 
 
 def stored_examples(tickets: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
@@ -27,12 +29,13 @@ def stored_examples(tickets: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame
 
 
 def save_model(
-    store: Store, spec: ModelSpec, model: PipelineModel, predictions: DataFrame, built_from: str | None = None
+    store: Store, spec: ModelSpec, model: TicketModel, predictions: DataFrame, built_from: str | None = None
 ) -> None:
     """Save a model in place of its earlier version, along with the held-out scores of its ``predictions``."""
     with store.publishing(spec.name) as version:
         steps = {
-            "files": partial(model.save, version.path(_MODEL_FOLDER)),
+            "files": partial(model.pipeline.save, version.path(_MODEL_FOLDER)),
+            "codes": partial(version.write, _CODES_TABLE, model.vocabulary.codes),
             "scores": partial(forests.held_out_scores, predictions, spec),
         }
         version.notes.update(scores=concurrently(store.spark, steps)["scores"], built_from=built_from)
@@ -41,10 +44,10 @@ def save_model(
 def train_and_save(tickets: DataFrame, specs: Sequence[ModelSpec], store: Store, built_from: str | None = None) -> None:
     """Fit, evaluate and save the models side by side."""
     examples = stored_examples(tickets, specs)
-    preparation = forests.learn_preparation(examples, specs)
+    number_bins = forests.learn_number_bins(examples, specs)
 
     def build(spec: ModelSpec) -> None:
-        model = forests.train(examples, spec, preparation)
+        model = forests.train(examples, spec, number_bins)
         tested = forests.predict(examples.where("is_test"), spec, model)
         predictions = tested.unionByName(examples.where("NOT is_test"), allowMissingColumns=True)
         save_model(store, spec, model, predictions, built_from)
@@ -61,9 +64,10 @@ def train_from_published(store: Store, specs: Sequence[ModelSpec] = TICKET_MODEL
     train_and_save(tickets.where(has_targets), specs, store, built_from=processed.folder)
 
 
-def load_model(store: Store, spec: ModelSpec) -> PipelineModel:
+def load_model(store: Store, spec: ModelSpec) -> TicketModel:
     """The current saved version of a model."""
-    return PipelineModel.load(store.current(spec.name).path(_MODEL_FOLDER))
+    version = store.current(spec.name)
+    return TicketModel(Vocabulary(version.read(_CODES_TABLE)), PipelineModel.load(version.path(_MODEL_FOLDER)))
 
 
 def load_scores(store: Store, spec: ModelSpec) -> evaluation.Scores:

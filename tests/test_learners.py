@@ -1,4 +1,4 @@
-"""The effect learners: accuracy against a linear fit per arm, their formulas, and the refit bootstrap."""
+"""The effect learners: accuracy against a linear fit per arm and against planted effects, and their formulas."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from deskscope.operators.causal import learners, refit
+from deskscope.operators.causal import learners
 from deskscope.operators.causal.learners import LEARNERS, Boosting
 from deskscope.plans.causal import jobs
 from deskscope.plans.causal.jobs import CATEGORIES, COVARIATES, OUTCOME
@@ -113,7 +113,7 @@ def test_awkward_cases_are_all_scored(spark, awkward_dir, as_if_large, job):
     assert all(np.isfinite(list(row.values())).all() for row in scored.values())
 
 
-@pytest.mark.parametrize("job", [jobs.cate_compare_learners, jobs.cate_heterogeneity, jobs.cate_refit_bootstrap])
+@pytest.mark.parametrize("job", [jobs.cate_compare_learners, jobs.cate_heterogeneity])
 def test_no_cases_give_no_rows(spark, empty_dir, job):
     assert rows(job(spark, empty_dir)) == []
 
@@ -125,21 +125,29 @@ def test_one_arm_is_too_few_but_one_tier_is_not(spark, awkward_dir, kept, has_ro
     assert bool(rows(learners.learn_effects(binned, ["t_learner"], ONE_STUMP))) == has_rows
 
 
-def test_refit_bootstrap_gives_the_error_of_a_two_arm_comparison(spark, sample_dir, effects):
-    residuals = [(effects.outcome - effects[f"line{arm}"])[effects.treatment == arm] for arm in (0, 1)]
-    error = textbook.unpooled_error(*residuals)
-    estimates = keyed(jobs.cate_refit_bootstrap(spark, sample_dir), "learner")
-    for learner in LEARNERS:
-        assert estimates[learner]["resamples"] == 100
-        assert estimates[learner]["ate"] == pytest.approx(effects[learner].mean(), abs=0.1 * effects.outcome.std())
-        assert estimates[learner]["ate_se"] == pytest.approx(error, rel=0.35)
-
-
-def test_refitting_in_tasks_and_across_the_cluster_find_a_planted_effect(spark, monkeypatch):
-    study = spark.range(600).selectExpr("id AS case_id", "int(id % 2) AS treatment", "double(id % 3 = 0) AS x")
-    binned = learners.bin_cases(study.selectExpr("*", "x + 2 * treatment AS y"), "y", [], ["x"])
-    in_tasks = rows(refit.resampled_effects(binned, 1, Boosting(trees=80, depth=2)))
-    monkeypatch.setattr(refit, "MAX_CELLS_PER_TASK", 0)
-    across_cluster = rows(refit.resampled_effects(binned, 1, Boosting(trees=1, depth=2)))
-    for estimates in (in_tasks, across_cluster):
-        assert [row["ate"] for row in estimates] == pytest.approx([2.0] * 8, abs=0.01)
+def test_the_comparison_and_heterogeneity_jobs_describe_the_same_effects(spark, awkward_dir):
+    compared = keyed(jobs.cate_compare_learners(spark, awkward_dir, ONE_STUMP), "learner")
+    assert compared.keys() == LEARNERS.keys() and sum(row["is_recommended"] for row in compared.values()) == 1
+    subgroups = pd.DataFrame(rows(jobs.cate_heterogeneity(spark, awkward_dir, ONE_STUMP)))
+    for feature in FEATURES:
+        own = subgroups[subgroups.feature == feature]
+        assert own.n.sum() == len(_usable_ids(awkward_dir))
+        assert np.average(own.mean_cate, weights=own.n) == pytest.approx(compared["x_learner"]["ate"])
+
+
+def test_each_of_forty_tiers_keeps_its_own_effect(spark):
+    study = spark.range(16_000).selectExpr(
+        "id AS case_id", "int(id % 2) AS treatment", "string(id div 400) AS tier", "id div 400 % 2 * 2 - 1 AS effect"
+    )
+    binned = learners.bin_cases(study.selectExpr("*", "3D + treatment * effect AS y"), "y", ["tier"], [])
+    learned = learners.learn_effects(binned, list(LEARNERS), Boosting(trees=3))
+    tiers = keyed(learned.select("tier", *LEARNERS).distinct(), "tier")
+    for tier in range(40):
+        assert [tiers[str(tier)][name] for name in LEARNERS] == pytest.approx([tier % 2 * 2 - 1] * 4, abs=0.1)
+
+
+@pytest.mark.parametrize("flag", ["id % 50 = 0", "id % 50 != 0"])
+def test_a_rare_flag_survives_binning(spark, flag):
+    study = spark.range(1000).selectExpr("id AS case_id", "1 AS treatment", "1D AS y", f"double({flag}) AS flag")
+    binned = learners.bin_cases(study, "y", [], ["flag"])
+    assert binned.cases.select(*binned.bins).distinct().count() == 2

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from deskscope.operators.learning import forests
 from deskscope.operators.learning.forests import CSAT_MODEL, PRIORITY_MODEL, ROUTING_MODEL, SLA_MODEL, TICKET_MODELS
+from deskscope.operators.tickets.cleaning import PRIORITIES
 from deskscope.plans.definitions import sql_definition
 from deskscope.plans.etl.jobs import etl_publish_tables
 from deskscope.plans.inputs import read_clean_tickets
@@ -17,7 +20,7 @@ from deskscope.sources.files import MissingInputError
 from deskscope.sources.store import Store
 from tests import textbook
 from tests.awkward_tables import awkward_rows
-from tests.support import add_table_file, assert_same_rows, keyed, query_tables, rows
+from tests.support import add_table_file, assert_same_rows, keyed, plan_of, query_tables, rows
 
 
 @pytest.fixture(scope="module")
@@ -104,11 +107,21 @@ def test_reported_scores_are_those_of_the_reloaded_models(report, predictions):
     assert report == pytest.approx(expected)
 
 
-def test_predicting_by_combination_equals_applying_the_saved_stages_to_every_row(spark, awkward_dir, store, report):
-    tickets, model = read_clean_tickets(spark, awkward_dir), load_model(store, CSAT_MODEL)
-    row_by_row = model.transform(tickets).withColumnRenamed("prediction", "predicted_csat")
-    predicted = forests.predict(tickets, CSAT_MODEL, model)
-    assert_same_rows(rows(predicted), rows(row_by_row.select(predicted.columns)))
+def test_the_backlog_is_scored_in_one_pass_over_the_export(spark, awkward_dir, store, report):
+    plan = plan_of(jobs.score_open_tickets(spark, awkward_dir, store.root))
+    assert plan.count("helpdesk_tickets") == 1 and not re.findall(r"\bExchange|ExistingRDD", plan)
+
+
+def test_every_one_of_two_hundred_sub_issues_is_told_apart(spark, tmp_path, small_forests, monkeypatch, as_if_large):
+    monkeypatch.setitem(forests.FOREST, "featureSubsetStrategy", "all")
+    tickets = [
+        {"ticket_id": number, "sub_issue": f"topic {number % 200}", "priority": PRIORITIES[number % 4]}
+        for number in range(4000)
+    ]
+    data_dir, store = add_table_file(tmp_path, "helpdesk_tickets", tickets), Store(spark, tmp_path / "output")
+    predicted = rows(jobs.train_priority_model(spark, data_dir, store.root))
+    assert len(predicted) == 4000 and all(row["predicted_priority"] == row["priority"] for row in predicted)
+    assert load_model(store, PRIORITY_MODEL).vocabulary.sizes["sub_issue"] == 200
 
 
 def test_saved_models_score_unseen_and_null_values_without_retraining(spark, awkward_dir, store, report):
@@ -138,13 +151,17 @@ def test_the_forest_does_not_depend_on_how_rows_are_stored(spark, awkward_dir, t
         (jobs.train_sla_model, "predicted_breach", False),
     ],
 )
-def test_tickets_with_nothing_but_an_id_train_a_constant_model(spark, tmp_path, small_forests, job, column, value):
+def test_tickets_with_nothing_but_an_id_train_a_constant_model(
+    spark, tmp_path, empty_dir, small_forests, job, column, value
+):
     data_dir = add_table_file(tmp_path, "helpdesk_tickets", [{"ticket_id": number} for number in range(30)])
-    assert [row[column] for row in rows(job(spark, data_dir))] == [value] * 30
+    trained, of_no_tickets = job(spark, data_dir), job(spark, empty_dir)
+    assert [row[column] for row in rows(trained)] == [value] * 30
+    assert rows(of_no_tickets) == [] and of_no_tickets.dtypes == trained.dtypes
 
 
 def test_training_needs_a_published_table_with_rows(spark, empty_dir, tmp_path):
     with pytest.raises(MissingInputError, match="processed"):
         jobs.train_all_models(spark, empty_dir, str(tmp_path))
     with pytest.raises(ValueError, match="no tickets"):
-        jobs.train_priority_model(spark, empty_dir)
+        jobs.train_all_models(spark, empty_dir)
