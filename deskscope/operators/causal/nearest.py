@@ -7,36 +7,49 @@ at one score is paired with an equally long stretch at another, be it one case o
 
 1. Cases are numbered by id within their arm and score.
 2. Equal scores are paired at once, which leaves at most one pile of free cases per score.
-3. The score line is cut into bands, and tasks pair off the piles of each band. What a task can't decide waits
-   for the next pass, whose bands are shifted by half their width. Two passes usually settle everything.
-4. The runs are expanded into places and joined back to the cases.
+3. The piles are cut into bands of bounded weight, and a task pairs off those of each band. It knows a few ids per
+   pile, which settles small ties. What it can't decide waits for the next pass, whose bands are shifted by half.
+4. Two piles that tie for a third are settled in bulk between passes, by ranking their merged ids across the cluster.
+   Only chains of several ties go back to a task, with more ids each.
+5. The runs are expanded into places and joined back to the cases.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import cycle
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from deskscope.functions.aggregates import row_count
-from deskscope.functions.numeric import named
+from deskscope.functions.numeric import named, or_zero
 from deskscope.operators.causal import piles as pile_pairing
-from deskscope.operators.causal.piles import COLUMNS, pair_off_band
-from deskscope.operators.core.ordering import with_position
+from deskscope.operators.causal.piles import OUTCOME, RUN, Band, Pile
+from deskscope.operators.core.joins import attach
+from deskscope.operators.core.ordering import grid_blocks, running_totals, with_position
 from deskscope.operators.core.reshape import expand_counts, union_all
 from deskscope.session import checkpointed, ship_with_tasks, shuffle_partitions
 
-CALIPERS_PER_BAND = 8
+_PILE = ["score", "treatment", "start", "stop"]
 
-# Ids only matter for breaking ties between equally near piles. A task gets at most this many, shared among
-# its piles; a tie that outlasts them goes on in the next pass.
-IDS_PER_TASK = 2_000_000
+ship_with_tasks(pile_pairing)
 
-_SLOT = ["treatment", "score", "place"]
 
-ship_with_tasks(pile_pairing)
+@dataclass(frozen=True)
+class TaskBudget:
+    """How many case ids a task holds, in all and per pile. These change the number of passes, never the pairs."""
+
+    ids_per_task: int = 1 << 19
+    ids_per_pile: int = 16
+
+    @property
+    def ids_per_tied_pile(self) -> int:
+        """Few enough that any band has sixteen piles, so that each pile lies well inside one of its two bands."""
+        return max(self.ids_per_task // 16, self.ids_per_pile)
 
 
 def _pair_equal_scores(slots: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,8 +57,8 @@ def _pair_equal_scores(slots: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = slots.groupBy("score").agg(
         F.count_if(F.col("treatment") == 1).alias("treated"), F.count_if(F.col("treatment") == 0).alias("controls")
     )
-    paired, score = F.least("treated", "controls"), F.col("score")
-    run = {"start": F.lit(0), "stop": paired, "partner_score": score, "partner_start": F.lit(0)}
+    paired, score, zero = F.least("treated", "controls"), F.col("score"), F.lit(0)
+    run = {"treatment": zero, "start": zero, "stop": paired, "partner_score": score, "partner_start": zero}
     surplus = {
         "treatment": (F.col("treated") > F.col("controls")).cast("long"),
         "start": paired,
@@ -55,71 +68,128 @@ def _pair_equal_scores(slots: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts.select(score, *named(run)).where(has_cases), counts.select(score, *named(surplus)).where(has_cases)
 
 
-def _pair_off_bands(
-    piles: DataFrame, slots: DataFrame, caliper: int, width: int, shift: int, ids_per_task: int
-) -> DataFrame:
-    """One pass over all bands. A task sees no more than ``width`` piles and ``ids_per_task`` further ids."""
+def _with_ids(piles: DataFrame, slots: DataFrame, count: int) -> DataFrame:
+    """The piles with the ``ids`` of their first ``count`` cases."""
+    last_known = F.least(F.col("start") + count, F.col("stop")) - 1
+    return (
+        piles.select(*_PILE, F.explode(F.sequence("start", last_known)).alias("place"))
+        .join(slots.hint("merge"), ["treatment", "score", "place"])
+        .groupBy(*_PILE)
+        .agg(F.sort_array(F.collect_list("case_id")).alias("ids"))
+    )
 
-    def pair_off(key: tuple, fronts: pd.DataFrame) -> pd.DataFrame:
-        low = int(key[0]) * width + shift
-        return pair_off_band(fronts, low, low + width - 1, caliper)
 
-    share_of_ids = F.floor(ids_per_task / row_count().over(Window.partitionBy("band")))
-    return (
-        piles.withColumn("band", F.floor((F.col("score") - shift) / width))
-        .withColumn("last_known", F.least(F.col("start") + share_of_ids, F.col("stop") - 1))
-        .withColumn("place", F.explode(F.sequence("start", "last_known")))
-        .join(slots.hint("merge"), _SLOT)
-        .select("band", *_SLOT, "stop", "case_id")
-        .repartition(shuffle_partitions(slots.sparkSession), "band")
-        .groupBy("band")
-        .applyInPandas(pair_off, ", ".join(f"{name} bigint" for name in COLUMNS))
+def _in_bands(piles: DataFrame, budget: TaskBudget, shift: float) -> DataFrame:
+    """Add each pile's ``band``, and per arm the scores of the nearest piles ``outside`` that band."""
+    weighted = piles.withColumn("weight", F.greatest(F.size("ids"), F.lit(budget.ids_per_pile)))
+    band = F.floor(F.col("weight_before") / (16 * budget.ids_per_tied_pile) + shift)
+    fits_one_task = F.col("weight_total") <= budget.ids_per_task
+    banded = running_totals(grid_blocks(weighted, "score"), [], ["score"], ["weight"]).select(
+        *piles.columns, F.when(fits_one_task, 0).otherwise(band).alias("band")
     )
+    # These windows run over one row per band.
+    earlier = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def outside(arm: int) -> Column:
+        score = F.when(F.col("treatment") == arm, F.col("score"))
+        return F.array_compact(F.array(F.max(F.max(score)).over(earlier), F.min(F.min(score)).over(later)))
+
+    surroundings = banded.groupBy("band").agg(F.array(outside(0), outside(1)).alias("outside"))
+    return banded.repartition(shuffle_partitions(piles.sparkSession), "band").join(surroundings, "band")
+
+
+def _pair_off_bands(banded: DataFrame, caliper: int | None) -> DataFrame:
+    schema, columns = to_arrow_schema(StructType.fromDDL(OUTCOME)), [*_PILE, "ids"]
+
+    def pair_off(band: pa.Table) -> pa.Table:
+        piles = [Pile(**row) for row in band.sort_by("score").select(columns).to_pylist()]
+        return pa.Table.from_pylist(Band(piles, band["outside"][0].as_py(), caliper).pair_off(), schema)
+
+    return banded.groupBy("band").applyInArrow(pair_off, OUTCOME)
 
 
-def _find_runs(slots: DataFrame, caliper: int, ids_per_task: int) -> DataFrame:
+def _settle_shared_piles(piles: DataFrame, slots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each shared pile to the cases of its two rivals in order of id. Returns the runs and the piles left."""
+    rivals = piles.where(F.col("shares").isNotNull()).select(*_PILE, "shares")
+    queue = attach(slots, rivals, ["treatment", "score"], ["place"]).where(F.col("place") >= F.col("start"))
+    run = {
+        "start": F.col("place"),
+        "stop": F.col("place") + 1,
+        "partner_score": F.col("shares.score"),
+        "partner_start": F.col("shares.start") + F.col("turn"),
+    }
+    served = with_position(queue, ["shares"], ["case_id"], "turn").where(run["partner_start"] < F.col("shares.stop"))
+    runs = checkpointed(served.select("score", "treatment", *named(run)))
+    used = runs.select(F.explode(F.array("score", "partner_score")).alias("score")).groupBy("score").count()
+    left = piles.join(used, "score", "left").withColumns(
+        {"start": F.col("start") + or_zero("count"), "is_tied": F.col("is_tied") | F.col("count").isNotNull()}
+    )
+    return runs, left.where(F.col("start") < F.col("stop"))
+
+
+def _find_runs(slots: DataFrame, caliper: int | None, budget: TaskBudget) -> DataFrame:
     equal_scores, piles = _pair_equal_scores(slots)
-    runs = [equal_scores]
-    width = CALIPERS_PER_BAND * (caliper + 1)
-    # The nearest free pair lies well inside a band in one of the two layouts, so every two passes make progress.
-    for shift in cycle([0, width // 2]):
-        outcome = checkpointed(_pair_off_bands(piles, slots, caliper, width, shift, ids_per_task))
-        runs.append(outcome.where(F.col("partner_score").isNotNull()).drop("treatment"))
-        piles = outcome.where(F.col("partner_score").isNull()).select(*piles.columns)
-        if piles.isEmpty():
+    runs, piles = [equal_scores], _with_ids(piles, slots, budget.ids_per_pile)
+    # The nearest free pair lies well inside a band in one of the two layouts, so the passes keep making progress.
+    for shift in cycle([0.0, 0.5]):
+        outcome = checkpointed(_pair_off_bands(_in_bands(checkpointed(piles), budget, shift), caliper))
+        runs.append(outcome.where(F.col("partner_score").isNotNull()).select(*StructType.fromDDL(RUN).names))
+        piles = outcome.where(F.col("partner_score").isNull())
+        waiting, tied, sharing = piles.agg(row_count(), F.count_if("is_tied"), F.count("shares")).first()
+        if not waiting:
             break
+        if sharing:
+            shared, piles = _settle_shared_piles(piles, slots)
+            runs.append(shared)
+        untied = piles.where(~F.col("is_tied")).select(*_PILE, F.slice("ids", 1, budget.ids_per_pile).alias("ids"))
+        piles = untied.union(_with_ids(piles.where("is_tied"), slots, budget.ids_per_tied_pile)) if tied else untied
     return union_all(runs)
 
 
 def _expand_runs(runs: DataFrame) -> DataFrame:
     """One row per pair of places."""
+    own, partner = (
+        F.struct(F.col(f"{side}score").alias("score"), (F.col(f"{side}start") + F.col("offset")).alias("place"))
+        for side in ("", "partner_")
+    )
     return expand_counts(runs, F.col("stop") - F.col("start")).select(
-        F.col("score").alias("treated_score"),
-        (F.col("start") + F.col("offset")).alias("treated_place"),
-        F.col("partner_score").alias("control_score"),
-        (F.col("partner_start") + F.col("offset")).alias("control_place"),
+        F.when(F.col("treatment") == 1, own).otherwise(partner).alias("treated"),
+        F.when(F.col("treatment") == 0, own).otherwise(partner).alias("control"),
     )
 
 
-def match_nearest(cases: DataFrame, caliper: int, matches: int = 1, ids_per_task: int = IDS_PER_TASK) -> DataFrame:
-    """Pair each treated case with up to ``matches`` nearest controls within the caliper, using no control twice.
-
-    ``cases`` has a unique ``case_id``, a ``treatment`` of 1 or 0, a whole-number ``score`` and an ``outcome``.
-    """
-    seats = cases.select("case_id", F.col("treatment").cast("long"), F.col("score").cast("long"), "outcome")
-    if matches > 1:
-        copies = F.when(F.col("treatment") == 1, matches).otherwise(1)
-        seats = seats.withColumn("case_id", F.explode(F.array_repeat("case_id", copies)))
-    slots = checkpointed(with_position(seats, ["treatment", "score"], ["case_id"], "place"))
-    pairs = _expand_runs(_find_runs(slots, caliper, ids_per_task))
+def _match_once(cases: DataFrame, caliper: int | None, budget: TaskBudget) -> DataFrame:
+    slots = checkpointed(with_position(cases, ["treatment", "score"], ["case_id"], "place"))
+    pairs = _expand_runs(_find_runs(slots, caliper, budget))
     for arm, side in enumerate(["control", "treated"]):
-        own = slots.where(F.col("treatment") == arm).select("score", "place", "case_id", "outcome")
-        own = own.toDF(f"{side}_score", f"{side}_place", f"{side}_id", f"{side}_outcome")
+        own = slots.where(F.col("treatment") == arm).select(F.struct("score", "place"), "case_id", "outcome")
         # Spark sizes exploded rows by their source, and would broadcast any number of pairs without the hint.
-        pairs = pairs.join(own.hint("merge"), [f"{side}_score", f"{side}_place"])
+        pairs = pairs.join(own.toDF(side, f"{side}_id", f"{side}_outcome").hint("merge"), side)
     return pairs.select(
         "treated_id",
         "control_id",
-        F.abs(F.col("treated_score") - F.col("control_score")).alias("distance"),
+        F.abs(F.col("treated.score") - F.col("control.score")).alias("distance"),
         (F.col("treated_outcome") - F.col("control_outcome")).alias("outcome_difference"),
     )
+
+
+def match_nearest(
+    cases: DataFrame, caliper: int | None, matches: int = 1, budget: TaskBudget = TaskBudget()
+) -> DataFrame:
+    """Pair each treated case with up to ``matches`` nearest controls, within the caliper if there is one.
+
+    ``cases`` has a unique ``case_id``, a ``treatment`` of 1 or 0, a whole-number ``score`` and an ``outcome``. Each
+    ``match_no`` is a greedy matching of all treated cases to the controls that no earlier one has used.
+    """
+    free = cases.select("case_id", F.col("treatment").cast("long"), F.col("score").cast("long"), "outcome")
+    matchings = [_match_once(free, caliper, budget)]
+    for _ in range(1, matches):
+        matchings[-1] = checkpointed(matchings[-1])
+        used = matchings[-1].select(F.col("control_id").alias("case_id"))
+        free = free.join(used.hint("merge"), "case_id", "left_anti")
+        matchings.append(_match_once(free, caliper, budget))
+    return union_all(
+        pairs.select("treated_id", F.lit(match_no).alias("match_no"), *pairs.columns[1:])
+        for match_no, pairs in enumerate(matchings, 1)
+    )

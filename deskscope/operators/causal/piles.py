@@ -7,18 +7,18 @@ those, and hands back the piles whose best partner it cannot know.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 
-import numpy as np
-import pandas as pd
-
-COLUMNS = ["score", "treatment", "start", "stop", "partner_score", "partner_start"]
+RUN = "score long, treatment long, start long, stop long, partner_score long, partner_start long"
+OUTCOME = f"{RUN}, ids array<long>, is_tied boolean, shares struct<score long, start long, stop long>"
 
 
 class Pile:
     """The free places ``start`` to ``stop - 1`` at one score, with the case ids of the first few."""
 
-    def __init__(self, score: int, treatment: int, start: int, stop: int, ids: list[int]):
+    def __init__(self, score: int, treatment: int, start: int, stop: int, ids: Sequence[int]):
         self.score, self.treatment, self.start, self.stop = score, treatment, start, stop
         self.is_deferred = False
         self._ids, self._first_known = ids, start
@@ -28,40 +28,53 @@ class Pile:
         offset = self.start - self._first_known
         return self._ids[offset] if offset < len(self._ids) else None
 
+    def free_ids(self) -> Sequence[int]:
+        """The known ids of the cases that are still free."""
+        return self._ids[self.start - self._first_known :]
+
+    def places(self) -> dict:
+        """The pile as a row."""
+        return {"score": self.score, "treatment": self.treatment, "start": self.start, "stop": self.stop}
+
 
 class Band:
-    """The piles with scores from ``low`` to ``high``, in order of score."""
+    """A run of piles in order of score. ``outside`` holds, per arm, the scores of the nearest piles beyond its ends."""
 
-    def __init__(self, piles: list[Pile], low: int, high: int, caliper: int):
+    def __init__(self, piles: list[Pile], outside: Sequence[Iterable[int]], caliper: int | None):
         self.piles = {pile.score: pile for pile in piles}
-        self.free_scores = [[pile.score for pile in piles if pile.treatment == arm] for arm in (0, 1)]
-        self.low, self.high, self.caliper = low, high, caliper
+        self.free_scores = [
+            sorted([*outside[arm], *[pile.score for pile in piles if pile.treatment == arm]]) for arm in (0, 1)
+        ]
+        self.caliper = math.inf if caliper is None else caliper
 
-    def best_partners(self, pile: Pile) -> list[Pile] | None:
-        """The nearest piles of the other arm within the caliper, best first; ``None`` if that can't be known."""
+    def nearest_scores(self, pile: Pile) -> list[int]:
+        """The scores of the none, one or two nearest piles of the other arm within the caliper."""
         scores = self.free_scores[1 - pile.treatment]
         above = bisect_left(scores, pile.score)
         neighbours = scores[max(above - 1, 0) : above + 1]
         reach = min([self.caliper, *[abs(score - pile.score) for score in neighbours]])
-        if pile.is_deferred or pile.score - reach < self.low or pile.score + reach > self.high:
+        return [score for score in neighbours if abs(score - pile.score) == reach]
+
+    def best_partners(self, pile: Pile) -> list[Pile] | None:
+        """The nearest piles, best first; ``None`` if that depends on another band or on ids that aren't known."""
+        nearest = [self.piles.get(score) for score in self.nearest_scores(pile)]
+        if pile.is_deferred or None in nearest:
             return None
-        nearest = [self.piles[score] for score in neighbours if abs(score - pile.score) == reach]
         if len(nearest) < 2:
             return nearest
         return None if any(other.next_id() is None for other in nearest) else sorted(nearest, key=Pile.next_id)
 
-    def pair(self, pile: Pile, partner: Pile, count: int) -> tuple:
-        """Pair the next ``count`` cases of both piles, and describe that run from the treated side."""
-        treated, control = (pile, partner) if pile.treatment else (partner, pile)
-        run = (treated.score, 1, treated.start, treated.start + count, control.score, control.start)
-        for side in (treated, control):
+    def pair(self, pile: Pile, partner: Pile, count: int) -> dict:
+        """Pair the next ``count`` cases of both piles, and describe that run."""
+        run = dict(pile.places(), stop=pile.start + count, partner_score=partner.score, partner_start=partner.start)
+        for side in (pile, partner):
             side.start += count
             if side.start == side.stop:
                 scores = self.free_scores[side.treatment]
                 del scores[bisect_left(scores, side.score)]
         return run
 
-    def settle(self, first: Pile) -> list[tuple]:
+    def settle(self, first: Pile) -> list[dict]:
         """Follow best partners from ``first`` to mutual ones until it is used up, out of reach or deferred."""
         runs, chain = [], [first]
         while chain:
@@ -82,15 +95,24 @@ class Band:
                 runs.append(self.pair(pile, partners[0], whole if len(partners) == len(suitors) == 1 else 1))
         return runs
 
-
-def pair_off_band(fronts: pd.DataFrame, low: int, high: int, caliper: int) -> pd.DataFrame:
-    """From the leading cases of a band's piles to its runs of pairs and, without a partner, its deferred piles."""
-    fronts = fronts.sort_values(["score", "place"])
-    firsts = np.unique(fronts["score"], return_index=True)[1]
-    heads = fronts.iloc[firsts][["score", "treatment", "place", "stop"]].to_numpy().tolist()
-    known_ids = np.split(fronts["case_id"].to_numpy(), firsts[1:])
-    piles = [Pile(*head, ids.tolist()) for head, ids in zip(heads, known_ids)]
-    band = Band(piles, low, high, caliper)
-    runs = [run for pile in piles for run in band.settle(pile)]
-    deferred = [(pile.score, pile.treatment, pile.start, pile.stop, None, None) for pile in piles if pile.is_deferred]
-    return pd.DataFrame(runs + deferred, columns=COLUMNS, dtype="Int64")
+    def pair_off(self) -> list[dict]:
+        """Rows of ``OUTCOME``: the runs of pairs and, without a partner, the piles that have to wait.
+
+        Two piles that are equally near to a third are marked ``is_tied``. If neither has another partner as near,
+        the third's cases simply go to theirs in order of id, and both name it under ``shares``.
+        """
+        runs = [run for pile in self.piles.values() for run in self.settle(pile)]
+        nearest = {score: self.nearest_scores(pile) for score, pile in self.piles.items() if pile.is_deferred}
+        waiting = {
+            score: self.piles[score].places() | {"ids": self.piles[score].free_ids(), "is_tied": False}
+            for score, partners in nearest.items()
+            if partners
+        }
+        for score, rivals in nearest.items():
+            if len(rivals) == 2 and all(rival in waiting for rival in rivals):
+                is_only_choice = all(nearest[rival] == [score] for rival in rivals)
+                for rival in rivals:
+                    waiting[rival]["is_tied"] = True
+                    if is_only_choice:
+                        waiting[rival]["shares"] = self.piles[score].places()
+        return [*runs, *waiting.values()]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskscope.operators.causal import designs, learners, matching, nearest, refit, subgroups
+from deskscope.operators.causal import designs, learners, matching, nearest, subgroups
 from deskscope.operators.causal.learners import DEFAULT_BOOSTING, Boosting
 from deskscope.operators.causal.matching import DEFAULT_CALIPER
 from deskscope.operators.core.reshape import union_all
@@ -39,26 +39,40 @@ def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def propensity_matching_effect(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, caliper: int = DEFAULT_CALIPER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    caliper: int | None = DEFAULT_CALIPER,
+    matches: int = 1,
 ) -> DataFrame:
     """Fit propensities, match in three ways and estimate the effect on the called cases.
 
-    The share of cases on common support and the covariates' balance are exported as a JSON report.
+    The share of cases on common support and the covariates' balance are exported as a JSON report. Without a
+    caliper, nearest matches may lie at any distance, while radius matching keeps its default reach.
     """
     with_propensity = _read_cases_with_propensity(spark, data_dir)
     scored = matching.scored_cases(with_propensity, matching.in_millionths("propensity"), OUTCOME)
     cases = checkpointed(scored.select("case_id", "treatment", "score", "outcome", "on_support", *COVARIATES))
-    pairs = checkpointed(nearest.match_nearest(cases, caliper))
+    pairs = checkpointed(nearest.match_nearest(cases, caliper, matches))
     report = matching.covariate_balance(cases, pairs, COVARIATES).agg(
         cases.agg(F.avg(F.col("on_support").cast("int"))).scalar().alias("support_share"),
         F.collect_list(F.struct("*")).alias("balance"),
     )
     Store(spark, output_dir).export_json("matching_report", report)
-    return matching.effects_on_treated(cases, pairs, caliper)
+    return matching.effects_on_treated(cases, pairs, DEFAULT_CALIPER if caliper is None else caliper)
 
 
-def match_nearest(spark: SparkSession, data_dir: str, caliper: int = DEFAULT_CALIPER, matches: int = 1) -> DataFrame:
+def match_nearest(
+    spark: SparkSession, data_dir: str, caliper: int | None = DEFAULT_CALIPER, matches: int = 1
+) -> DataFrame:
     """Match each called case to its nearest uncalled case or cases by score, using no control twice."""
+    return match_without_caliper(spark, data_dir, matches, caliper).drop("match_no")
+
+
+def match_without_caliper(
+    spark: SparkSession, data_dir: str, matches: int = 2, caliper: int | None = None
+) -> DataFrame:
+    """Give each called case its nearest unused controls one after the other, by default however far away."""
     return nearest.match_nearest(_read_cases_with_given_scores(spark, data_dir), caliper, matches)
 
 
@@ -158,10 +172,3 @@ def cate_compare_learners(spark: SparkSession, data_dir: str, boosting: Boosting
 def cate_heterogeneity(spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Show how the X-learner's effect varies with each feature."""
     return learners.effects_by_feature(_learn(spark, data_dir, "x_learner", boosting), "cate", CATEGORIES, COVARIATES)
-
-
-def cate_refit_bootstrap(
-    spark: SparkSession, data_dir: str, resamples: int = 100, boosting: Boosting = refit.REFIT_BOOSTING
-) -> DataFrame:
-    """Measure the uncertainty of each learner's average effect by refitting it on resamples of the cases."""
-    return refit.refit_bootstrap(_read_binned_cases(spark, data_dir), resamples, boosting)

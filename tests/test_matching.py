@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from deskscope.operators.causal import nearest
-from deskscope.operators.causal.piles import pair_off_band
+from deskscope.operators.causal.piles import Band, Pile
 from deskscope.plans.causal import jobs
 from deskscope.plans.causal.jobs import COVARIATES
 from deskscope.sources.store import Store
@@ -52,42 +52,71 @@ def test_nearest_matching_is_the_greedy_one(spark, data_dir):
     assert_keyed_rows(jobs.match_nearest(spark, data_dir), ["treated_id"], expected)
 
 
-@pytest.mark.parametrize(("caliper", "matches", "ids_per_task"), [(0, 1, 1000), (3, 1, 60), (5, 2, 1000)])
+@pytest.mark.parametrize(("caliper", "matches", "ids_per_task"), [(0, 1, 1000), (3, 1, 200), (None, 2, 1000)])
 def test_nearest_matching_with_ties_across_bands(spark, as_if_large, caliper, matches, ids_per_task):
     """Arms alternate along the low scores, so every pile there has two equally near neighbours."""
     random = np.random.default_rng(caliper)
     scores = np.concatenate([random.integers(-30, 30, 500), random.integers(30, 300, 250), np.full(250, 100)])
     arms = np.where(scores < 30, scores % 2, random.integers(0, 2, len(scores)))
     cases = pd.DataFrame({"case_id": random.permutation(len(scores)), "treatment": arms, "score": scores, "outcome": 0})
-    pairs = nearest.match_nearest(spark.createDataFrame(cases), caliper, matches, ids_per_task)
-    assert set(keyed(pairs, "treated_id", "control_id")) == textbook.greedy_pairs(cases, caliper, matches)
+    pairs = nearest.match_nearest(spark.createDataFrame(cases), caliper, matches, nearest.TaskBudget(ids_per_task, 4))
+    expected = textbook.greedy_matchings(cases, caliper, matches)
+    assert set(keyed(pairs, "treated_id", "control_id", "match_no")) == expected
 
 
-def _random_piles(random: np.random.Generator) -> pd.DataFrame:
-    """Cases on forty scores, each score with one arm only, in the columns that a band's task gets."""
-    scores, arms = random.integers(0, 40, random.integers(5, 90)), random.integers(0, 2, 40)
-    cases = pd.DataFrame({"case_id": range(len(scores)), "treatment": arms[scores], "score": scores})
-    by_score = cases.groupby("score").case_id
-    return cases.assign(place=by_score.cumcount(), stop=by_score.transform("size"))
+def test_matching_without_a_caliper(spark, awkward_dir):
+    pairs = keyed(jobs.match_without_caliper(spark, awkward_dir), "treated_id", "control_id", "match_no")
+    assert set(pairs) == textbook.greedy_matchings(_with_given_scores(awkward_dir), None, 2)
+
+
+@pytest.fixture
+def band_sizes(monkeypatch) -> list[list[int]]:
+    """For each pass, the number of piles in each band."""
+    passes, pair_off = [], nearest._pair_off_bands
+
+    def counting(banded, caliper):
+        passes.append([row["count"] for row in rows(banded.groupBy("band").count())])
+        return pair_off(banded, caliper)
+
+    monkeypatch.setattr(nearest, "_pair_off_bands", counting)
+    return passes
+
+
+def test_distant_arms_are_matched_without_one_task_holding_every_pile(spark, band_sizes):
+    scores = np.concatenate([np.arange(20), 10**9 + np.arange(25)])
+    cases = pd.DataFrame({"case_id": range(45), "treatment": (scores > 20) * 1, "score": scores, "outcome": 0})
+    pairs = nearest.match_nearest(spark.createDataFrame(cases), None, budget=nearest.TaskBudget(32, 1))
+    assert set(keyed(pairs, "treated_id", "control_id")) == textbook.greedy_pairs(cases, None)
+    assert max(map(max, band_sizes)) <= 32
+
+
+@pytest.mark.parametrize("size", [3_000, 12_000])
+def test_a_tie_of_any_size_takes_the_same_number_of_passes(spark, band_sizes, size):
+    scores = np.random.default_rng(size).integers(9, 12, size)
+    cases = pd.DataFrame({"case_id": range(size), "treatment": (scores == 10) * 1, "score": scores, "outcome": 0})
+    pairs = nearest.match_nearest(spark.createDataFrame(cases), 5, budget=nearest.TaskBudget(600))
+    in_id_order = zip(cases.case_id[scores == 10], cases.case_id[scores != 10])
+    assert set(keyed(pairs, "treated_id", "control_id")) == set(in_id_order) and len(band_sizes) == 2
 
 
 def test_a_band_decides_only_what_holds_whatever_lies_outside_it():
     random = np.random.default_rng(7)
     for _ in range(500):
-        cases, caliper = _random_piles(random), int(random.integers(1, 7))
-        low, high, ids_known = random.integers(-10, 10), random.integers(28, 50), random.integers(1, 6)
-        inside = cases[cases.score.between(low, high)]
-        outcome = pair_off_band(inside[inside.place < ids_known], low, high, caliper)
-        ids = cases.groupby("score").case_id.agg(list)
+        scores, arms = random.integers(0, 40, random.integers(5, 90)), random.integers(0, 2, 40)
+        cases = pd.DataFrame({"case_id": range(len(scores)), "treatment": arms[scores], "score": scores})
+        low, high, ids_known = random.integers(-10, 10), random.integers(28, 50), random.integers(0, 6)
+        caliper, ids = random.choice([*range(1, 7), None]), cases.groupby("score").case_id.agg(list)
+        piles = [Pile(score, arms[score], 0, len(own), own[:ids_known]) for score, own in ids.loc[low:high].items()]
+        outside = [[score for score in ids.index if arms[score] == arm and not low <= score <= high] for arm in (0, 1)]
         decided, deferred = set(), set()
-        for run in outcome.itertuples():
-            own = ids[run.score][run.start : run.stop]
-            if pd.isna(run.partner_score):
-                deferred.update(own)
+        for run in Band(piles, outside, caliper).pair_off():
+            own = ids[run["score"]][run["start"] : run["stop"]]
+            if "partner_score" in run:
+                decided.update(map(frozenset, zip(own, ids[run["partner_score"]][run["partner_start"] :])))
             else:
-                decided.update(zip(own, ids[run.partner_score][run.partner_start :]))
-        settled = set(inside.case_id) - deferred
-        assert decided == {pair for pair in textbook.greedy_pairs(cases, caliper) if settled.intersection(pair)}
+                deferred.update(own)
+        settled = set(cases.case_id[cases.score.between(low, high)]) - deferred
+        assert decided == {pair for pair in map(frozenset, textbook.greedy_pairs(cases, caliper)) if settled & pair}
 
 
 def test_covariate_balance(spark, data_dir):

@@ -204,19 +204,26 @@ def logistic(predictors: pd.DataFrame, event) -> SimpleNamespace:
     return SimpleNamespace(coefficients=coefficients, errors=np.sqrt(covariance.diagonal()), probability=probability)
 
 
-def greedy_pairs(cases: pd.DataFrame, caliper: int, matches: int = 1) -> set[tuple[int, int]]:
+def greedy_pairs(cases: pd.DataFrame, caliper: int | None) -> set[tuple[int, int]]:
     """Go through all pairs within the caliper by distance and ids, accepting those whose cases are free."""
     treated, controls = (cases.loc[cases.treatment == arm, ["case_id", "score"]].to_numpy("int64") for arm in (1, 0))
     distances = np.abs(treated[:, [1]] - controls[:, 1])
-    rows, columns = np.nonzero(distances <= caliper)
+    rows, columns = np.nonzero(distances <= (math.inf if caliper is None else caliper))
     candidates = np.column_stack([distances[rows, columns], treated[rows, 0], controls[columns, 0]]).tolist()
-    seats = dict.fromkeys(treated[:, 0].tolist(), matches) | dict.fromkeys(controls[:, 0].tolist(), 1)
-    accepted = set()
+    taken, accepted = set(), set()
     for _, one, other in sorted(candidates):
-        if seats[one] and seats[other]:
+        if one not in taken and other not in taken:
             accepted.add((one, other))
-            seats[one] -= 1
-            seats[other] -= 1
+            taken |= {one, other}
+    return accepted
+
+
+def greedy_matchings(cases: pd.DataFrame, caliper: int | None, matches: int) -> set[tuple[int, int, int]]:
+    """The treated id, control id and number of each pair when greedy matching is repeated on the unused controls."""
+    accepted = set()
+    for match_no in range(1, matches + 1):
+        free = cases[~cases.case_id.isin([control for _, control, _ in accepted])]
+        accepted |= {(*pair, match_no) for pair in greedy_pairs(free, caliper)}
     return accepted
 
 
