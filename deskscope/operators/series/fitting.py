@@ -8,16 +8,27 @@ from itertools import product
 import numpy as np
 
 FIT_SCHEMA = "params array<double>, predicted array<double>, std_errors array<double>, aic double, bic double"
+ORDER_SCHEMA = """p int, d int, q int, n int, ar array<double>, ma array<double>, log_likelihood double, aic double,
+    bic double, predicted array<double>"""
 
 _MAX_REFINEMENTS = 40
 
-# Each doubling covers twice as many past shocks; after this many, the rest have died out.
-_DOUBLINGS = 14
+# Each doubling covers twice as many past shocks, until the rest have died out.
+_MAX_DOUBLINGS = 40
 
+# The partial autocorrelations of a fitted order stay this far inside (-1, 1).
+_LARGEST_PARTIAL = 0.999
 
-def minimize(loss: Callable, grids: Sequence[Sequence[float]], bounds: tuple[float, float], precision: float):
-    """The best point of the grid, refined by trying its neighbours at a shrinking distance."""
-    candidates = np.array(list(product(*grids)), dtype=float)
+
+def minimize(
+    loss: Callable,
+    grids: Sequence[Sequence[float]],
+    bounds: tuple[float, float],
+    precision: float,
+    starts: Sequence[np.ndarray] = (),
+):
+    """The best point of the grid and the ``starts``, refined by trying its neighbours at a shrinking distance."""
+    candidates = np.array([*product(*grids), *starts], dtype=float)
     moves = np.array(list(product(*[(0, -1, 1) if len(grid) > 1 else (0,) for grid in grids])))
     step = 0.1
     with np.errstate(all="ignore"):
@@ -124,8 +135,10 @@ def _stationary_covariances(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
     power = np.eye(ar.shape[1], k=1) + np.zeros((len(ar), 1, 1))
     power[:, :-1, 0] -= ar[:, 1:]
     covariance = ma[:, :, None] * ma[:, None, :]
-    for _ in range(_DOUBLINGS):
+    for _ in range(_MAX_DOUBLINGS):
         covariance, power = covariance + power @ covariance @ power.transpose(0, 2, 1), power @ power
+        if np.abs(power).max() < 1e-9:
+            break
     return covariance[:, 0].T
 
 
@@ -164,6 +177,8 @@ def fit_seasonal_arima(
     (p, d, q), (seasonal_p, seasonal_d, seasonal_q) = order, seasonal_order
     count, size = p + q + seasonal_p + seasonal_q, max(p + period * seasonal_p, q + period * seasonal_q) + 1
     changes, differencing = _difference(y, [1] * d + [period] * seasonal_d)
+    if not len(changes):
+        return {"params": [None] * count, "predicted": [None] * horizon, "std_errors": [None] * horizon}
     if not changes.any():
         flat = np.zeros(horizon)
         return {"params": np.zeros(count), "predicted": _solve_forward(differencing, y, flat), "std_errors": flat}
@@ -188,3 +203,77 @@ def fit_seasonal_arima(
         "aic": deviance + 2 * (count + 1),
         "bic": deviance + np.log(len(changes)) * (count + 1),
     }
+
+
+def _partials(coefficients: np.ndarray) -> np.ndarray:
+    """The inverse of ``_stable_coefficients``."""
+    partials = coefficients.copy()
+    for lag in range(partials.shape[1] - 1, 0, -1):
+        last = partials[:, [lag]]
+        partials[:, :lag] = (partials[:, :lag] + last * partials[:, lag - 1 :: -1]) / (1 - last**2)
+    return partials
+
+
+def _admissible_params(coefficients: np.ndarray, p: int) -> np.ndarray:
+    """The partial autocorrelations of those rows of AR and MA coefficients that are stationary and invertible."""
+    with np.errstate(all="ignore"):
+        params = np.hstack([_partials(coefficients[:, :p]), -_partials(-coefficients[:, p:])])
+    return params[(np.abs(params) < 1 - 1e-9).all(axis=1)]
+
+
+def _arma_polynomials(params: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
+    phi, theta = _arma_coefficients(params, p)
+    size, no_season = max(p, params.shape[1] - p) + 1, params[:, :0]
+    return _lag_polynomial(-phi, no_season, 1, size), _lag_polynomial(theta, no_season, 1, size)
+
+
+def _most_likely_params(changes: np.ndarray, p: int, q: int, fitted: dict) -> np.ndarray:
+    """Search from a coarse grid and from the ``fitted`` orders nested in this one, so that none of them beats it."""
+
+    def deviance(params: np.ndarray) -> np.ndarray:
+        return np.nan_to_num(arma_likelihood(changes, *_arma_polynomials(params, p))[0], nan=np.inf)
+
+    grid = _admissible_params(0.4 * np.array(list(product(range(-4, 5), repeat=p + q))), p) if p + q <= 4 else []
+    nested = [
+        np.concatenate([params[:own_p], np.zeros(p - own_p), params[own_p:], np.zeros(q - own_q)])
+        for (own_p, own_q), params in fitted.items()
+        if own_p <= p and own_q <= q
+    ]
+    bounds = (-_LARGEST_PARTIAL, _LARGEST_PARTIAL)
+    best = minimize(deviance, [(0.0, -0.7, 0.7)] * (p + q), bounds, 0.005, starts=[*grid, *nested])
+    # A narrow ridge can stall that search, so single coefficients are nudged for as long as it pays.
+    nudges = 0.02 * np.vstack([np.eye(p + q), -np.eye(p + q)])
+    while True:
+        candidates = np.vstack([best, _admissible_params(np.hstack(_arma_coefficients(best[None], p)) + nudges, p)])
+        losses = deviance(candidates)
+        if not losses.min() < losses[0] - 0.02:
+            return best
+        best = candidates[losses.argmin()]
+
+
+def fit_orders(y: np.ndarray, horizon: int, orders: Sequence[Sequence[int]]) -> list[dict]:
+    """A row of ``ORDER_SCHEMA`` for each ARIMA order, by exact maximum likelihood and without a constant.
+
+    An order has no estimates if the differenced series is all 0, or no longer than the order has parameters.
+    """
+    rows, fitted = [], {d: {} for _, d, _ in orders}
+    for p, d, q in sorted(set(map(tuple, orders))):
+        changes, differencing = _difference(np.asarray(y, float), [1] * d)
+        rows.append({"p": p, "d": d, "q": q, "n": len(changes)})
+        if len(changes) <= p + q + 1 or not changes.any():
+            continue
+        with np.errstate(all="ignore"):
+            fitted[d][p, q] = best = _most_likely_params(changes, p, q, fitted[d]) if p + q else np.zeros(0)
+        [phi], [theta] = _arma_coefficients(best[None], p)
+        ar, ma = _arma_polynomials(best[None], p)
+        [deviance], _, [state] = arma_likelihood(changes, ar, ma)
+        future_changes = _solve_forward(ar[0], [], np.pad(state, (0, horizon))[:horizon])
+        rows[-1] |= {
+            "ar": phi,
+            "ma": theta,
+            "log_likelihood": -deviance / 2,
+            "aic": deviance + 2 * (p + q + 1),
+            "bic": deviance + np.log(len(changes)) * (p + q + 1),
+            "predicted": _solve_forward(differencing, y, future_changes),
+        }
+    return rows

@@ -10,9 +10,11 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from deskscope.functions.distributions import z_critical
 from deskscope.functions.numeric import at_least, interval, named, or_zero, ratio, square
@@ -125,17 +127,17 @@ def seasonal_arima(
     seasonal_order: tuple[int, int, int] = (1, 1, 1),
     period: int = WEEK,
     alpha: float = 0.05,
+    simplify_short: bool = False,
 ) -> DataFrame:
     """Maximum-likelihood seasonal ARIMA, with ``model_name``, ``aic`` and ``bic``.
 
-    A series shorter than four periods is fitted without the seasonal part, and one under two weeks as a random walk.
+    A series that differencing leaves empty gets null estimates. With ``simplify_short``, a series shorter than four
+    periods is instead fitted without the seasonal part, and one under two weeks as a random walk.
     """
     none = (0, 0, 0)
-    models = [
-        ("seasonal_arima", MIN_PERIODS * period, order, seasonal_order),
-        ("arima", MIN_DAYS_TO_FIT, order, none),
-        ("random_walk", 1, (0, 1, 0), none),
-    ]
+    models = [("seasonal_arima", MIN_PERIODS * period if simplify_short else 1, order, seasonal_order)]
+    if simplify_short:
+        models += [("arima", MIN_DAYS_TO_FIT, order, none), ("random_walk", 1, (0, 1, 0), none)]
     fit_model = partial(fitting.fit_seasonal_arima, period=period)
 
     def fit(history):
@@ -147,6 +149,26 @@ def seasonal_arima(
     return _days_ahead(fitted, keys, alpha, "model_name", "fit.aic", "fit.bic")
 
 
+def compare_arima_orders(
+    series: DataFrame, keys: Sequence[str], value: str, orders: Sequence[Sequence[int]], horizon: int = 7
+) -> DataFrame:
+    """One row per series and order (p, d, q): its coefficients, likelihood, AIC, BIC and forecast.
+
+    ``is_best`` marks the lowest AIC, then the smallest p and q. Likelihoods only compare at equal d, so each d has one.
+    """
+    rows_type, fit_orders = ArrayType(StructType.fromDDL(fitting.ORDER_SCHEMA)), fitting.fit_orders
+    arrow_type = to_arrow_type(rows_type)
+
+    @F.arrow_udf(rows_type)
+    def fit(histories: pa.Array) -> pa.Array:
+        return pa.array([fit_orders(history, horizon, orders) for history in histories.to_pylist()], arrow_type)
+
+    histories = _histories(series, keys, value).repartition(series.sparkSession.sparkContext.defaultParallelism)
+    fits = histories.select(*keys, fit.asNondeterministic()("history").alias("fits")).select(*keys, F.inline("fits"))
+    place = F.row_number().over(Window.partitionBy(*keys, "d").orderBy(F.asc_nulls_last("aic"), "p", "q"))
+    return fits.withColumn("is_best", (place == 1) & F.col("aic").isNotNull())
+
+
 MODELS = {"simple": simple_smoothing, "holt_winters": holt_winters, "arima": arima}
 
 

@@ -140,13 +140,14 @@ def with_outcomes(tickets: DataFrame) -> DataFrame:
     )
 
 
-def clean_tickets(raw: DataFrame) -> DataFrame:
+def clean_tickets(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One clean row per raw row: ``CLEAN_COLUMNS`` first, then the remaining raw columns unchanged.
 
-    Apart from finding the medians this is a pure projection, so ticket rows are never shuffled.
+    Apart from finding the medians this is a pure projection, so ticket rows are never shuffled. Naming fewer
+    ``measures`` leaves the others out and spares their medians; the rating and the resolution time are always needed.
     """
     tickets = conform(raw, "helpdesk_tickets").withColumn("csat_score", clip(finite("csat_score"), 1, 5))
-    tickets = fill_with_medians(tickets, MEASURES).withColumns(
+    tickets = fill_with_medians(tickets, measures).withColumns(
         {
             "first_response_time_min": at_least("first_response_time_min", 1.0),
             "resolution_time_min": at_least("resolution_time_min", 1.0),
@@ -157,4 +158,5 @@ def clean_tickets(raw: DataFrame) -> DataFrame:
         }
     )
     tickets = with_outcomes(with_calendar_parts(standardize_labels(tickets)))
-    return tickets.select(*CLEAN_COLUMNS, *[f"`{name}`" for name in tickets.columns if name not in CLEAN_COLUMNS])
+    others = [f"`{name}`" for name in tickets.columns if name not in CLEAN_COLUMNS]
+    return tickets.select(*CLEAN_COLUMNS, *others).drop(*[name for name in MEASURES if name not in measures])

@@ -13,6 +13,9 @@ from deskscope.functions.numeric import named, percent
 from deskscope.operators.core.percentiles import summarize
 from deskscope.operators.tickets.cleaning import LOW_CSAT, PRIORITIES
 
+# The measures of the clean table that the marts read.
+MEASURES = ["first_response_time_min", "resolution_time_min", "csat_score"]
+
 
 def _averages() -> list[Column]:
     return named(

@@ -52,7 +52,7 @@ def portal_fill_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_mart(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    mart = checkpointed(marts.MARTS[name](read_clean_tickets(spark, data_dir)))
+    mart = checkpointed(marts.MARTS[name](read_clean_tickets(spark, data_dir, marts.MEASURES)))
     Store(spark, output_dir).publish(name, marts.for_readers(name, mart))
     return mart
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from deskscope.sources.store import Store
 QUEUE = ["queue_name"]
 VOLUME = "tickets"
 HISTORY_DAYS_SHOWN = 30
+ARIMA_ORDERS = tuple((p, 1, q) for p in range(3) for q in range(3))
 
 
 def _queue_series(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
@@ -87,9 +90,26 @@ def forecast_arima(spark: SparkSession, data_dir: str, horizon: int = 7) -> Data
     return _with_named_params(forecast, "phi", "theta")
 
 
-def forecast_seasonal_arima(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
-    """Forecast every queue's volume with a maximum-likelihood weekly ARIMA(1,1,1)(1,1,1)."""
-    forecast = forecasts.seasonal_arima(queue_daily_series(spark, data_dir), QUEUE, VOLUME, horizon)
+def arima_order_selection(
+    spark: SparkSession, data_dir: str, orders: Sequence[Sequence[int]] = ARIMA_ORDERS, horizon: int = 7
+) -> DataFrame:
+    """Fit ARIMA models of several orders (p, d, q) to every queue's volume, and mark the one to forecast with.
+
+    The result has a column ``d`` only if the orders differ in it.
+    """
+    fits = forecasts.compare_arima_orders(queue_daily_series(spark, data_dir), QUEUE, VOLUME, orders, horizon)
+    return fits if len({d for _, d, _ in orders}) > 1 else fits.drop("d")
+
+
+def forecast_seasonal_arima(
+    spark: SparkSession, data_dir: str, horizon: int = 7, simplify_short: bool = False
+) -> DataFrame:
+    """Forecast every queue's volume with a maximum-likelihood weekly ARIMA(1,1,1)(1,1,1).
+
+    ``simplify_short`` gives queues of under four weeks a simpler model.
+    """
+    series = queue_daily_series(spark, data_dir)
+    forecast = forecasts.seasonal_arima(series, QUEUE, VOLUME, horizon, simplify_short=simplify_short)
     return _with_named_params(forecast, "phi", "theta", "seasonal_phi", "seasonal_theta")
 
 
@@ -102,7 +122,7 @@ def forecast_daily_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 7, model: str = "auto"
 ) -> DataFrame:
     """Choose a model for each of the four daily KPIs and publish its forecast along with its last 30 actual days."""
-    daily = marts.daily_metrics(read_clean_tickets(spark, data_dir), only=KPI_METRICS)
+    daily = marts.daily_metrics(read_clean_tickets(spark, data_dir, marts.MEASURES), only=KPI_METRICS)
     values = daily.select("created_date", metric_rows(KPI_METRICS))
     series = regular_series(values, [METRIC], "created_date", {VALUE: F.max(VALUE)})
     series = checkpointed(series.where(F.col(VALUE).isNotNull()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from deskscope.operators.tickets import cleaning, portal
 from deskscope.sources.tables import read_table
 
 
-def read_clean_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_clean_tickets(spark: SparkSession, data_dir: str, measures: Sequence[str] = cleaning.MEASURES) -> DataFrame:
     """The help desk's export, cleaned on the fly."""
-    return cleaning.clean_tickets(read_table(spark, data_dir, "helpdesk_tickets"))
+    return cleaning.clean_tickets(read_table(spark, data_dir, "helpdesk_tickets"), measures)
 
 
 def read_portal_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 from itertools import accumulate, product
 
@@ -215,8 +215,57 @@ def test_higher_order_arima_recovers_planted_parameters():
     assert fitting.fit_arima(series, 7, (2, 1, 1))["params"] == pytest.approx([0.9, -0.4, 0.3], abs=0.1)
 
 
-def test_seasonal_arima_forecasts_every_queue(spark, data_dir):
-    forecasts = keyed(jobs.forecast_seasonal_arima(spark, data_dir), "queue_name", "horizon")
+def test_short_queues_get_the_seasonal_model_too_or_else_no_estimates(spark, tmp_path):
+    tickets = [
+        {"queue_name": str(days), "ticket_created_at": datetime(2024, 1, 1 + day)}
+        for days in (8, 9, 20)
+        for day in range(days)
+        for _ in range(1 + day * day % 5)
+    ]
+    forecasts = rows(jobs.forecast_seasonal_arima(spark, add_table_file(tmp_path, "helpdesk_tickets", tickets)))
+    assert len(forecasts) == 21 and {row["model_name"] for row in forecasts} == {"seasonal_arima"}
+    for row in forecasts:
+        assert {row[name] is None for name in ("seasonal_phi", "predicted", "ci_upper")} == {row["queue_name"] == "8"}
+
+
+def _is_admissible(phi, theta) -> bool:
+    return all(np.abs(np.roots([1, *terms])).max(initial=0) < 1 - 1e-6 for terms in (-np.array(phi), theta))
+
+
+def _by_covariance_matrix(changes: np.ndarray, phi, theta) -> tuple[float, np.ndarray]:
+    """The exact log-likelihood of an ARMA model of at most two lags each, and its next seven expected changes."""
+    n, transition, shock = len(changes), np.eye(3, k=1), np.pad([1, *theta], (0, 2 - len(theta)))
+    transition[: len(phi), 0] = phi
+    state = np.linalg.solve(np.eye(9) - np.kron(transition, transition), np.outer(shock, shock).ravel())[:3]
+    by_lag = np.array(list(accumulate(range(n + 6), lambda earlier, _: transition @ earlier, initial=state)))[:, 0]
+    covariance = by_lag[np.abs(np.subtract.outer(range(n + 7), range(n)))]
+    weights = np.linalg.solve(covariance[:n], changes)
+    deviance = n * (math.log(2 * math.pi * changes @ weights / n) + 1) + np.linalg.slogdet(covariance[:n])[1]
+    return -deviance / 2, covariance[n:] @ weights
+
+
+def test_every_arima_order_is_at_its_greatest_likelihood(spark, data_dir):
+    fits, orders = keyed(jobs.arima_order_selection(spark, data_dir), "queue_name", "p", "q"), [*np.ndindex(3, 3)]
+    for queue, series in _volumes(data_dir).items():
+        changes, own = np.diff(series), {order: fits.pop((queue, *order)) for order in orders}
+        fitted = {(p, q): row for (p, q), row in own.items() if len(changes) > p + q + 1 and changes.any()}
+        best = min(fitted, key=lambda order: fitted[order]["aic"], default=None)
+        for order, row in own.items():
+            assert (row["n"], row["is_best"], row["ar"] is None) == (len(changes), order == best, order not in fitted)
+        for (p, q), row in fitted.items():
+            likelihood, ahead = _by_covariance_matrix(changes, row["ar"], row["ma"])
+            expected = {"log_likelihood": likelihood, "bic": (p + q + 1) * math.log(len(changes)) - 2 * likelihood}
+            assert_close(row, expected, rel=1e-5)
+            assert row["predicted"] == pytest.approx(series.iloc[-1] + ahead.cumsum(), abs=1e-3)
+            moved = [np.split(row["ar"] + row["ma"] + move, [p]) for move in np.kron(np.eye(p + q), [[0.02], [-0.02]])]
+            rivals = [_by_covariance_matrix(changes, *terms)[0] for terms in moved if _is_admissible(*terms)]
+            rivals += [fitted[nested]["log_likelihood"] for nested in np.ndindex(p + 1, q + 1)]
+            assert max(rivals) < likelihood + 0.1
+    assert not fits
+
+
+def test_seasonal_arima_can_simplify_for_short_queues(spark, data_dir):
+    forecasts = keyed(jobs.forecast_seasonal_arima(spark, data_dir, simplify_short=True), "queue_name", "horizon")
     for queue, series in _volumes(data_dir).items():
         week = pd.DataFrame([forecasts.pop((queue, ahead)) for ahead in AHEAD])
         model_name = "seasonal_arima" if len(series) >= 28 else "arima" if len(series) >= 14 else "random_walk"
