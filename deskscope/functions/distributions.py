@@ -13,7 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskscope.functions.numeric import add_up, all_of, as_column, ratio, square
+from deskscope.functions.numeric import add_up, all_of, as_column, polynomial, ratio, square
 
 SMALLEST_P_VALUE = 1e-12
 
@@ -27,6 +27,17 @@ _HALVINGS = 40
 _AMPLE_NONCENTRALITY = 100
 _MAX_POISSON_TERMS = 1000
 
+# Acklam's rational approximations of the normal quantile: numerator and denominator, lowest power first.
+_CENTRAL_QUANTILE = (
+    (2.50662827745924, -30.6647980661472, 138.357751867269, -275.9285104469687, 220.9460984245205, -39.6968302866538),
+    (1.0, -13.28068155288572, 66.80131188771972, -155.6989798598866, 161.5858368580409, -54.47609879822406),
+)
+_TAIL_QUANTILE = (
+    (2.938163982699, 4.374664141465, -2.549732539344, -2.400758277162, -0.3223964580411, -0.00778489400243),
+    (1.0, 3.754408661907, 2.445134137143, 0.32246712907, 0.007784695709041),
+)
+_TAIL_BELOW = 0.02425
+
 
 def _special(method: str, *arguments: Column | float) -> Column:
     owner, name = method.split(".")
@@ -56,8 +67,14 @@ def normal_cdf(z: Column | str) -> Column:
 
 
 def normal_score(probability: Column) -> Column:
-    """The standard normal quantile of a probability strictly between 0 and 1."""
-    return _special("Erf.erfInv", 2 * probability - 1) * math.sqrt(2)
+    """The standard normal quantile of a probability strictly between 0 and 1, to nine digits.
+
+    It is plain arithmetic, so it is cheap enough to be computed for every row of a table.
+    """
+    offset, tail = probability - 0.5, F.least(probability, 1 - probability)
+    central = offset * ratio(*[polynomial(offset * offset, terms) for terms in _CENTRAL_QUANTILE])
+    lower = ratio(*[polynomial(F.sqrt(-2 * F.log(tail)), terms) for terms in _TAIL_QUANTILE])
+    return F.when(tail < _TAIL_BELOW, -F.signum(offset) * lower).otherwise(central)
 
 
 def normal_p(z: Column | str) -> Column:

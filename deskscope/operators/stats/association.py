@@ -11,7 +11,7 @@ from deskscope.functions.aggregates import row_count, varies
 from deskscope.functions.distributions import chi_square_p, t_p
 from deskscope.functions.labels import CORRELATION_BANDS, CRAMERS_V_BANDS, band_below
 from deskscope.functions.numeric import add_up, at_least, clip, is_finite, ratio, square
-from deskscope.operators.core.joins import join_on_groups
+from deskscope.operators.core.joins import attach
 from deskscope.operators.core.ranks import are_integers, centred_ranks
 from deskscope.operators.core.reshape import METRIC, VALUE, long_form, rows_of
 from deskscope.session import checkpointed, small_frame
@@ -63,7 +63,7 @@ def independence_tests(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> Da
     for side in ("a", "b"):
         is_side = F.col("side") == side
         totals = margins.where(is_side).select(*pair, F.col("level").alias(side), F.col("total").alias(f"total_{side}"))
-        cells = join_on_groups(cells, totals, [*pair, side], "inner")
+        cells = attach(cells, totals, [*pair, side], spread_by=["a", "b"])
         shape.append(F.count_if(is_side).alias(f"levels_{side}"))
     shapes = margins.groupBy(*pair).agg(*shape).where(F.least("levels_a", "levels_b") > 1)
 
@@ -100,7 +100,7 @@ def _coefficients(frame: DataFrame, metrics: Sequence[str], target: str) -> Data
     centred = checkpointed(centred_ranks(sides, [METRIC, "side"], are_integers(frame, [*metrics, target])))
     for side in ("x", "y"):
         own = centred.where(F.col("side") == side).select(METRIC, VALUE, F.struct("deviation", "rank"))
-        points = join_on_groups(points, own.toDF(METRIC, side, f"centred_{side}"), [METRIC, side], "inner")
+        points = attach(points, own.toDF(METRIC, side, f"centred_{side}"), [METRIC, side], spread_by=["x", "y"])
 
     def correlation_of(measure: str) -> Column:
         n, x, y = F.col("n"), F.col("centred_x")[measure], F.col("centred_y")[measure]

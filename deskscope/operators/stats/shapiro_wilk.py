@@ -75,7 +75,7 @@ def _p_value(w: Column, n: Column) -> Column:
     tail = (
         F.when(n == 3, 6 / math.pi * F.asin(F.sqrt(w)) - 2)
         .when(n <= 11, upper_tail(-F.log(polynomial(n, _SMALL_SHIFT) - misfit), n, _SMALL_MEAN, _SMALL_LOG_SPREAD))
-        .when(n <= LARGEST_CALIBRATED_SAMPLE, upper_tail(misfit, F.log(n), _LARGE_MEAN, _LARGE_LOG_SPREAD))
+        .otherwise(upper_tail(misfit, F.log(n), _LARGE_MEAN, _LARGE_LOG_SPREAD))
     )
     return at_least(tail, SMALLEST_P_VALUE)
 
@@ -83,7 +83,7 @@ def _p_value(w: Column, n: Column) -> Column:
 def shapiro_wilk(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str], alpha: float = 0.05) -> DataFrame:
     """The statistic W for every key and metric with three or more values that aren't all equal.
 
-    W is given for groups of any size. Beyond 5,000 values no p-value is known for it; use ``normality`` there.
+    The p-value is given at every size. Beyond 5,000 values it is an extrapolation, and ``is_calibrated`` is false.
     """
     return (
         _score_sums(frame, keys, metrics)
@@ -91,4 +91,5 @@ def shapiro_wilk(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str],
         .select(*keys, METRIC, "n", _w_statistic().alias("w_statistic"))
         .withColumn("p_value", _p_value(F.col("w_statistic"), F.col("n")))
         .withColumn("is_normal", F.col("p_value") > alpha)
+        .withColumn("is_calibrated", F.col("n") <= LARGEST_CALIBRATED_SAMPLE)
     )

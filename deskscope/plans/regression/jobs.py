@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskscope.functions.numeric import finite
-from deskscope.operators.regression import diagnostics, lines, models
+from deskscope.operators.regression import diagnostics, lines, models, report
 from deskscope.plans.inputs import read_queued_tickets
 from deskscope.sources.tables import read_table
 
@@ -15,7 +15,8 @@ HIGH_CSAT_ABOVE = 4
 
 
 def _read_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "outreach_study")
+    study = read_table(spark, data_dir, "outreach_study")
+    return study.withColumn("is_high_csat", finite(OUTCOME) > HIGH_CSAT_ABOVE)
 
 
 def simple_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,7 @@ def multiple_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain high satisfaction by the same four predictors, as odds ratios."""
-    study = _read_study(spark, data_dir).withColumn("is_high_csat", finite(OUTCOME) > HIGH_CSAT_ABOVE)
-    return models.logistic_regression(study, "is_high_csat", PREDICTORS)
+    return models.logistic_regression(_read_study(spark, data_dir), "is_high_csat", PREDICTORS)
 
 
 def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +55,8 @@ def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every case of the satisfaction regression as an outlier and for its influence on the fit."""
     return diagnostics.regression_influence(_read_study(spark, data_dir), OUTCOME, PREDICTORS, "case_id")
+
+
+def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the simple, multiple and logistic fits, test each linear model as a whole and judge its assumptions."""
+    return report.regression_report(_read_study(spark, data_dir), OUTCOME, "is_high_csat", PREDICTORS, "case_id")

@@ -203,3 +203,34 @@ def test_a_perfect_fit_has_no_tests_and_no_outliers(points):
     assert_close(residuals, {"residual_std": 0.0, "skewness": None, "breusch_pagan": None, "durbin_watson": None})
     for case in rows(diagnostics.regression_influence(cases, "y", ["x", "wave"], "id")):
         assert_close(case, {"cooks_d": None, "is_outlier": False, "is_influential": False})
+
+
+def test_the_report_agrees_with_plain_fits_and_the_single_jobs(spark, filled_dir):
+    cases = _cases(filled_dir)
+    line, fit = (textbook.least_squares(cases[names], cases[OUTCOME]) for names in (PREDICTORS[:1], PREDICTORS))
+    checks = only_row(jobs.regression_diagnostics(spark, filled_dir))
+    outliers = jobs.regression_influence(spark, filled_dir).where("is_outlier").count()
+    expected = {
+        ("simple", "slope"): line.coefficients[1],
+        ("simple", "intercept_p"): textbook.t_p(line.coefficients[0] / line.errors[0], line.df),
+        ("simple", "intercept_ci_upper"): line.coefficients[0] + textbook.t_critical(line.df) * line.errors[0],
+        ("simple", "f_p"): textbook.f_p((line.coefficients[1] / line.errors[1]) ** 2, 1, line.df),
+        ("multiple", "n"): len(cases),
+        ("multiple", "f_p"): textbook.f_p(fit.r_squared / 4 / (1 - fit.r_squared) * fit.df, 4, fit.df),
+        ("multiple", "max_vif"): np.linalg.inv(cases[PREDICTORS].corr()).diagonal().max(),
+        ("logistic", "event_rate"): (cases[OUTCOME] > 4).mean(),
+        ("residuals", "residual_min"): fit.residuals.min(),
+        ("residuals", "dagostino_p"): textbook.chi_square_p(textbook.dagostino(fit.residuals), 2),
+        ("residuals", "durbin_watson"): checks["durbin_watson"],
+        ("residuals", "n_outliers"): outliers,
+        ("assumptions", "no_outliers"): outliers == 0,
+        ("assumptions", "homoscedasticity"): checks["breusch_pagan_p"] > 0.05,
+    }
+    report = keyed(jobs.regression_report(spark, filled_dir), "analysis", "statistic")
+    assert len(report) == 28 and all(row["stat_value"] is not None for row in report.values())
+    for key, value in expected.items():
+        assert_close(report[key], {"stat_value": float(value)})
+
+
+def test_no_cases_give_no_report(spark, empty_dir):
+    assert rows(jobs.regression_report(spark, empty_dir)) == []

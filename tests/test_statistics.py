@@ -8,7 +8,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
+from deskscope.functions.distributions import normal_score
 from deskscope.operators.stats.shapiro_wilk import shapiro_wilk
 from deskscope.plans.definitions import sql_definition
 from deskscope.plans.statistics import jobs
@@ -81,6 +84,24 @@ def test_shapiro_wilk_follows_the_normal_probability_plot(spark, data_dir):
     assert not results
 
 
+def test_shapiro_wilk_flags_its_p_value_for_large_groups(spark):
+    random = np.random.default_rng(5)
+    samples = pd.DataFrame({"normal": random.normal(size=20_000), "heavy": random.standard_t(8, 20_000)})
+    samples["few"] = samples.normal[:5000]
+    expected = {
+        "normal": {"is_normal": True, "is_calibrated": False},
+        "heavy": {"is_normal": False, "is_calibrated": False},
+        "few": {"is_normal": True, "is_calibrated": True},
+    }
+    assert_keyed_rows(shapiro_wilk(spark.createDataFrame(samples), [], list(samples)), ["metric_name"], expected)
+
+
+def test_normal_scores_are_exact_to_nine_digits(spark):
+    shares = [1e-12, 1e-4, 0.024, 0.025, 0.3, 0.5, 0.9, 0.98, 1 - 1e-6]
+    scores = spark.range(1).select(*[normal_score(F.lit(share)) for share in shares]).first()
+    assert list(scores) == pytest.approx([NormalDist().inv_cdf(share) for share in shares], rel=2e-9)
+
+
 def test_welch_and_levene_tests(spark, data_dir):
     samples = _samples(table_frame(data_dir, "helpdesk_tickets"), "priority", "resolution_time_min")
     expected = {}
