@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import row_count, varies
 from deskscope.functions.clock import EPOCH, moment
-from deskscope.functions.labels import direction
+from deskscope.functions.labels import direction, lookup
 from deskscope.functions.numeric import is_finite
 from deskscope.operators.core.joins import attach
 from deskscope.operators.core.ordering import with_position
@@ -34,6 +34,11 @@ METRIC_GOALS = {
 }
 
 
+def one_or_many(names: Sequence[str] | str) -> list[str]:
+    """The names as a list, also if there is just one."""
+    return [names] if isinstance(names, str) else list(names)
+
+
 def _per_metric(log: DataFrame) -> DataFrame:
     value = F.col("metric_value")
     return (
@@ -79,6 +84,26 @@ def compare_experiments(registry: DataFrame, log: DataFrame, goals: Mapping[str,
     )
 
 
+def compare_on_all_metrics(chosen: DataFrame, log: DataFrame, goals: Mapping[str, str] = METRIC_GOALS) -> DataFrame:
+    """A row per chosen experiment and metric that it logged, with its latest value next to the metric's winner.
+
+    Higher is better for a metric without a goal, and ties go to the smallest id.
+    """
+    latest = checkpointed(
+        _per_metric(log)
+        .join(chosen, "experiment_id")
+        .select("experiment_id", "metric_name", "experiment_name", "status", "tags", "latest_value")
+    )
+    sign = lookup("metric_name", {name: GOAL_SIGNS[goal] for name, goal in goals.items()}, GOAL_SIGNS["maximize"])
+    winner = F.min(F.struct(-sign * F.col("latest_value"), "experiment_id", "latest_value"))
+    winners = latest.groupBy("metric_name").agg(
+        row_count().alias("candidates"),
+        winner["experiment_id"].alias("best_experiment_id"),
+        winner["latest_value"].alias("best_value"),
+    )
+    return attach(latest, winners, ["metric_name"], spread_by=["experiment_id"])
+
+
 def best_by_tag(registry: DataFrame, log: DataFrame) -> DataFrame:
     """The best completed experiment per tag, metric and goal. The null tag stands for no tag filter.
 
@@ -104,14 +129,17 @@ def best_by_tag(registry: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def experiment_records(registry: DataFrame, log: DataFrame) -> DataFrame:
-    """The registry with ``params`` parsed into a map, null if malformed, and the extent of each experiment's log."""
+    """The registry with the extent of each experiment's log, and ``params`` parsed with their types kept.
+
+    They are null if malformed; ``params_text`` holds them as they were given.
+    """
     extents = (
         log.groupBy("experiment_id", "metric_name")
         .count()
         .groupBy("experiment_id")
         .agg(row_count().alias("metric_count"), F.sum("count").alias("entry_count"))
     )
-    records = registry.withColumn("params", F.from_json("params", "map<string, string>"))
+    records = registry.withColumns({"params": F.try_parse_json("params"), "params_text": F.col("params")})
     return records.join(extents, "experiment_id", "left").fillna(0, ["metric_count", "entry_count"])
 
 
@@ -121,14 +149,14 @@ def registered_entries(registry: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def list_experiments(
-    registry: DataFrame, tags: Sequence[str] | None = None, status: str | None = None, limit: int | None = None
+    registry: DataFrame, tags: Sequence[str] | str | None = None, status: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """Experiments with the status and any of the tags, numbered in ``list_place`` from the latest update."""
     matches = registry
     if status is not None:
         matches = matches.where(F.col("status") == status)
     if tags:
-        matches = matches.where(F.arrays_overlap("tags", F.lit(list(tags))))
+        matches = matches.where(F.arrays_overlap("tags", F.lit(one_or_many(tags))))
     age = moment(EPOCH) - F.col("updated_at")
     if limit is not None:
         return top_rows(matches, [age, "experiment_id"], limit, "list_place")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 
 from deskscope.functions.numeric import or_zero
 from deskscope.operators import experiments
+from deskscope.plans.experiments.merging import EXPERIMENTS, merge_changes
+from deskscope.session import checkpointed
 from deskscope.sources.store import Store
 from deskscope.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def _read_registry_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "experiments"), read_table(spark, data_dir, "experiment_metrics")
@@ -27,6 +32,42 @@ def experiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_experiments(*_read_registry_and_log(spark, data_dir))
 
 
+def compare_chosen_experiments(
+    spark: SparkSession,
+    data_dir: str,
+    experiment_ids: Sequence[int] | None = None,
+    metrics: Sequence[str] | str | None = None,
+) -> DataFrame:
+    """Compare some experiments on some metrics, by default those that ran as A/B tests on all that they logged.
+
+    Unknown ids and names are skipped. With fewer than two known experiments there is a warning, and no rows.
+    """
+    registry, log = _read_registry_and_log(spark, data_dir)
+    if experiment_ids is None:
+        tested = read_table(spark, data_dir, "ab_tickets").select("experiment_id").distinct()
+        chosen = checkpointed(registry.join(tested, "experiment_id", "left_semi"))
+    else:
+        chosen = registry.where(F.col("experiment_id").isin(list(experiment_ids)))
+    if (known := chosen.count()) < 2:
+        logger.warning("A comparison needs at least two known experiments, and %d were chosen", known)
+        chosen = chosen.where(F.lit(False))
+    if metrics is not None:
+        log = log.where(F.col("metric_name").isin(experiments.one_or_many(metrics)))
+    return experiments.compare_on_all_metrics(chosen, log)
+
+
+def experiment_registry_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the log of status changes, parameter updates, notes and deletions to the stored registry.
+
+    Changes that can't be applied are stored beside it, each with its reason.
+    """
+    registry, changes = (read_table(spark, data_dir, table) for table in ("experiments", "experiment_changes"))
+    merged = merge_changes(registry, changes, Store(spark, output_dir)).read(EXPERIMENTS)
+    return merged.select(
+        "experiment_id", "experiment_name", "status", "params", "notes", "created_at", "updated_at", "changes_applied"
+    )
+
+
 def experiment_best_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best completed experiment for every tag and metric, whether higher or lower is better."""
     return experiments.best_by_tag(*_read_registry_and_log(spark, data_dir))
@@ -42,7 +83,7 @@ def experiment_export(spark: SparkSession, data_dir: str, output_dir: str | None
         "experiment_id",
         "experiment_name",
         "status",
-        or_zero(F.array_size(F.map_keys("params"))).alias("parameter_count"),
+        or_zero(F.array_size(F.json_object_keys(F.to_json("params")))).alias("parameter_count"),
         or_zero(F.array_size("notes")).alias("note_count"),
         "metric_count",
         "entry_count",
@@ -52,7 +93,7 @@ def experiment_export(spark: SparkSession, data_dir: str, output_dir: str | None
 def experiment_listing(
     spark: SparkSession,
     data_dir: str,
-    tags: Sequence[str] | None = ("routing", "csat"),
+    tags: Sequence[str] | str | None = ("routing", "csat"),
     status: str | None = "completed",
     limit: int | None = 100,
 ) -> DataFrame:

@@ -40,6 +40,8 @@ TABLE_SCHEMAS = {
     "experiment_metrics": """
         entry_id bigint, experiment_id bigint, metric_name string, metric_value double, step int,
         logged_at timestamp_ntz""",
+    "experiment_changes": """
+        change_id bigint, experiment_id bigint, kind string, payload string, changed_at timestamp_ntz""",
 }
 
 # Column names of the customer portal's export, with the help desk's name for the same thing.

@@ -241,6 +241,29 @@ def _experiment_metrics(random: Random) -> list[dict]:
     ]
 
 
+def _experiment_changes(random: Random) -> list[dict]:
+    payloads = [
+        *[None, "", "{}", "[1]", '"text"', '{"status": "fai', "{'status': 'failed'}", '{"rate": NaN}', '{"a": 1} x'],
+        *['{"status": "failed"}', '{"status": "running", "note_text": ""}', '{"status": "Running"}', '{"status": 1}'],
+        *['{"note_text": "Grüße", "note_type": "result"}', '{"note_text": "x", "note_type": 1}', '{"note_text": 5}'],
+        '{"trees": "100", "loss": null, "a b": 1.0, "a": {"z": [1, {"y": true, "x": "\\u00e9\\n"}], "B": 2}}',
+        '{"a": {"only": 1e-05}, "\\uffee": 1, "🙂": 2, "trees": 1, "trees": 12345678901234567890}',
+    ]
+    return [
+        {
+            "change_id": change,
+            **_pick(
+                random,
+                experiment_id=[*[3] * 4, *range(22), 404, None],
+                kind=[*["status", "note", "params"] * 12, "delete", "Delete", None],
+                payload=payloads,
+                changed_at=[START - timedelta(days=1), SKIPPED_TIME, START + timedelta(days=20)],
+            ),
+        }
+        for change in random.sample(range(1000), 300)
+    ]
+
+
 _BUILDERS = {
     "helpdesk_tickets": _helpdesk_tickets,
     "portal_export": _portal_export,
@@ -251,6 +274,7 @@ _BUILDERS = {
     "rollout_panel": _rollout_panel,
     "experiments": _experiments,
     "experiment_metrics": _experiment_metrics,
+    "experiment_changes": _experiment_changes,
 }
 
 
