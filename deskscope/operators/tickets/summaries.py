@@ -38,7 +38,8 @@ _DAILY_TOTALS = ["tickets", "solved", "breaches", "csat_count", "csat_sum", "low
 class Summary:
     """A stored summary: ``tally`` maps cleaned tickets to totals, and ``finish`` maps totals to its rows.
 
-    Totals have one row per ``keys`` and ``detail``; the summary has one per ``keys``.
+    Totals have one row per ``keys`` and ``detail``; the summary has one per ``keys``. If one of the keys is named
+    as ``day``, a stream stores the totals day by day, and redoes only the days that a batch touches.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Summary:
     finish: Callable[[DataFrame], DataFrame]
     volume: str
     detail: Sequence[str] = ()
+    day: str | None = None
 
     @property
     def grain(self) -> list[str]:

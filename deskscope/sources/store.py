@@ -4,6 +4,7 @@ Overwriting a folder in place leaves readers with half a table while the job run
 dies. So every publication goes to a new folder, ``<root>/<name>/v<number>-<id>``, and takes the place of the
 one before it when its commit file appears. Several tables can share one version and then change together.
 What earlier runs published is never deleted; ``Store.superseded`` lists what a retention policy may expire.
+A table kept in parts is replaced part by part, and its commit points to the earlier versions that hold the others.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import json
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -21,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskscope.session import fills_cluster, new_shared_subfolder
+from deskscope.session import fills_cluster, new_shared_subfolder, small_frame
 from deskscope.sources.files import Files, MissingInputError
 
 _COMMIT_FILE = "_COMMIT.json"
+_PART = "part"
 _VERSION_FOLDER = re.compile(r"v([0-9]{9})-[0-9a-f]{8}")
 
 # Perfectly clustered rows make one file per task and one more per partition. This many times that is still fine.
@@ -63,6 +65,26 @@ class Version:
         rows.write.partitionBy(*partition_by).parquet(self.path(table))
         self.tables[table] = {"format": "parquet", "schema": frame.schema.jsonValue()}
 
+    def write_parts(self, table: str, frame: DataFrame, column: str, earlier: Version | None) -> None:
+        """Add a Parquet table with a part per value of ``column``. Parts that ``frame`` lacks stay the earlier ones."""
+        self.write(table, frame.withColumn(_PART, F.col(column)), [_PART])
+        written = [entry for entry in Files(self.spark).children(self.path(table)) if entry.startswith(f"{_PART}=")]
+        own = {entry.partition("=")[2]: self.folder.rpartition("/")[2] for entry in written}
+        parts = (earlier.tables[table]["parts"] if earlier else {}) | own
+        self.tables[table] |= {"schema": frame.schema.jsonValue(), "parts": parts}
+
+    def read_parts(self, table: str, values: Iterable[str]) -> DataFrame:
+        """The rows of those parts of a table that have one of the values, given as text."""
+        entry, versions = self.tables[table], self.folder.rpartition("/")[0]
+        schema, holders = StructType.fromJson(entry["schema"]), entry["parts"]
+        paths = [f"{versions}/{holders[value]}/{table}/{_PART}={value}" for value in values if value in holders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema.toDDL())
+
+    def folders_used(self) -> set[str]:
+        """Its own folder, and those of the earlier versions that hold parts of its tables."""
+        holders = {holder for entry in self.tables.values() for holder in entry.get("parts", {}).values()}
+        return {self.folder, *[f"{self.folder.rpartition('/')[0]}/{holder}" for holder in holders]}
+
     def write_json(self, table: str, frame: DataFrame) -> None:
         """Add a table as JSON lines, with nulls spelled out."""
         frame.write.option("ignoreNullFields", False).json(self.path(table))
@@ -71,6 +93,8 @@ class Version:
     def read(self, table: str) -> DataFrame:
         """Read a table back with the schema and column order that it was written with."""
         entry = self.tables[table]
+        if "parts" in entry:
+            return self.read_parts(table, entry["parts"])
         schema = StructType.fromJson(entry["schema"])
         return self.spark.read.load(self.path(table), entry["format"], schema).select(*schema.names)
 
@@ -82,7 +106,7 @@ class Store:
         self.spark = spark
         self.root = str(root) if root else new_shared_subfolder(spark)
         self._files = Files(spark)
-        self._own_versions: dict[str, list[str]] = defaultdict(list)
+        self._own_versions: dict[str, list[Version]] = defaultdict(list)
 
     def _version_names(self, name: str) -> list[str]:
         return [entry for entry in self._files.children(self.folder(name)) if _VERSION_FOLDER.fullmatch(entry)]
@@ -108,9 +132,9 @@ class Store:
         return version
 
     def superseded(self, name: str) -> list[str]:
-        """The folders older than the current version, which only readers still running can need."""
-        folders = [f"{self.folder(name)}/{entry}" for entry in self._version_names(name)]
-        return folders[: folders.index(self.current(name).folder)]
+        """The older folders that the current version doesn't use, which only readers still running can need."""
+        folders, current = [f"{self.folder(name)}/{entry}" for entry in self._version_names(name)], self.current(name)
+        return sorted(set(folders[: folders.index(current.folder)]) - current.folders_used())
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[Version]:
@@ -121,13 +145,16 @@ class Store:
         yield version
         commit = json.dumps({"tables": version.tables, "notes": version.notes})
         self._files.create_text(version.path(_COMMIT_FILE), commit)
-        self._own_versions[name].append(version.folder)
+        self._own_versions[name].append(version)
 
     def discard_own_versions(self, name: str, keep: int) -> None:
-        """Remove the versions that this very object published, except for the newest ``keep``."""
+        """Remove the versions that this very object published, except for the newest ``keep`` and what they use."""
         own = self._own_versions[name]
-        while len(own) > max(keep, 1):
-            self._files.remove_folder(own.pop(0))
+        needed = {folder for version in own[-max(keep, 1) :] for folder in version.folders_used()}
+        for version in own:
+            if version.folder not in needed:
+                self._files.remove_folder(version.folder)
+        self._own_versions[name] = [version for version in own if version.folder in needed]
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a publication that consists of one table."""

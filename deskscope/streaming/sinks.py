@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deskscope.operators.core.joins import join_on_groups
+from deskscope.operators.core.reshape import union_all
 from deskscope.operators.tickets.summaries import TOTALS, Summary
 from deskscope.operators.tickets.warehouse import clean_landed_tickets
-from deskscope.sources.store import Store
+from deskscope.session import concurrently
+from deskscope.sources.store import Store, Version
 
 # How many of its own versions a running stream keeps, for readers that are still at work on an older one.
 VERSIONS_KEPT = 10
@@ -42,19 +46,38 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE_SETTING)
 
 
+def _replacing(stored: DataFrame, changed: DataFrame, summary: Summary) -> DataFrame:
+    return join_on_groups(stored, changed.hint("merge"), summary.grain, "left_anti").unionByName(changed)
+
+
+def _rewrite_all(changed: DataFrame, summary: Summary, earlier: Version | None, version: Version) -> None:
+    version.write(TOTALS, _replacing(earlier.read(TOTALS), changed, summary) if earlier else changed)
+    version.write(summary.name, summary.finish(version.read(TOTALS)))
+
+
+def _rewrite_touched_days(changed: DataFrame, summary: Summary, earlier: Version | None, version: Version) -> None:
+    day = F.col(summary.day).cast("string")
+    days = [row[0] for row in changed.select(day).distinct().collect()]
+    totals = _replacing(earlier.read_parts(TOTALS, days), changed, summary) if earlier else changed
+    finished = summary.finish(totals)
+    untouched = [earlier.read(summary.name).where(~day.isin(days))] if earlier else []
+    writes = {
+        "totals": partial(version.write_parts, TOTALS, totals, summary.day, earlier),
+        "summary": partial(version.write, summary.name, union_all([*untouched, finished]).coalesce(1)),
+    }
+    concurrently(version.spark, writes)
+
+
 def upsert_totals(changed: DataFrame, summary: Summary, store: Store) -> None:
     """Put changed totals in place of the stored ones, insert new ones, and publish the summary that follows.
 
     The changed rows carry running totals and not increments, so applying a batch twice changes nothing.
     """
-    totals = changed.persist()
+    rewrite, earlier = _rewrite_touched_days if summary.day else _rewrite_all, store.find(summary.name)
+    changed.persist()
     try:
-        if earlier := store.find(summary.name):
-            untouched = join_on_groups(earlier.read(TOTALS), changed.hint("merge"), summary.grain, "left_anti")
-            totals = untouched.unionByName(changed)
         with store.publishing(summary.name) as version:
-            version.write(TOTALS, totals)
-            version.write(summary.name, summary.finish(version.read(TOTALS)))
+            rewrite(changed, summary, earlier, version)
     finally:
         changed.unpersist()
     store.discard_own_versions(summary.name, keep=VERSIONS_KEPT)

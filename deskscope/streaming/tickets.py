@@ -116,6 +116,7 @@ LIVE_DAILY_METRICS = Summary(
     finish=_finish_days_on_time,
     volume="total_tickets",
     detail=["is_late", METRIC, VALUE],
+    day="created_date",
 )
 LIVE_HOURLY_VOLUME = Summary(
     name="live_hourly_volume",

@@ -14,7 +14,7 @@ from deskscope.sources.store import Store
 from deskscope.sources.tables import stream_table
 from deskscope.streaming import sinks
 from deskscope.streaming.metric_log import REJECTED_ENTRIES, read_entries
-from deskscope.streaming.tickets import SLA_ALERTS, recent_sla_alerts
+from deskscope.streaming.tickets import LIVE_DAILY_METRICS, SLA_ALERTS, recent_sla_alerts
 from tests.awkward_tables import awkward_rows
 from tests.support import add_table_file, assert_same_rows, query_tables, rows, stored_rows
 
@@ -43,6 +43,23 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_pat
     assert_same_rows(rows(job(spark, data_dir, output_dir)), query_tables(data_dir, sql_definition(job.__name__)))
 
 
+def test_a_batch_rewrites_only_its_days_and_parts_in_use_outlive_their_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "VERSIONS_KEPT", 1)
+    store = Store(spark, tmp_path / "output")
+    for ticket_id, days in enumerate([(1, 2), (2,), (2, 3)]):
+        ticket = {"ticket_id": ticket_id, "resolution_minutes": 10 * ticket_id, "loaded_at": datetime(2024, 5, 3)}
+        landed = [{**ticket, "created_at": datetime(2024, 5, day)} for day in days]
+        data_dir = add_table_file(tmp_path, "raw_tickets", landed)
+        sinks.keep_current(stream_table(spark, data_dir, "raw_tickets"), LIVE_DAILY_METRICS, store).awaitTermination()
+    parts = tmp_path.glob("output/*/*/totals/part=*")
+    versions_and_days = sorted((int(part.parts[-3][1:10]), int(part.name[-2:])) for part in parts)
+    assert versions_and_days == [(1, 1), (1, 2), (3, 2), (3, 3)] and store.superseded(LIVE_DAILY_METRICS.name) == []
+    version = store.current(LIVE_DAILY_METRICS.name)
+    expected = query_tables(data_dir, sql_definition("stream_daily_metrics"))
+    assert_same_rows(rows(version.read(LIVE_DAILY_METRICS.name)), expected)
+    assert_same_rows(rows(LIVE_DAILY_METRICS.finish(version.read("totals"))), expected)
+
+
 def test_a_running_stream_raises_and_withdraws_alerts(spark, tmp_path):
     time, store = datetime(2024, 5, 1, 12), Store(spark, tmp_path / "output")
 
