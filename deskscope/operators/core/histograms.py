@@ -13,6 +13,11 @@ from deskscope.operators.core.reshape import METRIC, VALUE, long_form
 from deskscope.session import checkpointed
 
 
+def bin_of(value: Column, low: Column, span: Column, bins: int) -> Column:
+    """Which of ``bins`` equal bins, from 0, holds the value. The last includes its upper end."""
+    return F.least(F.floor(or_zero(ratio(bins * (value - low), span))), F.lit(bins - 1)).cast("int")
+
+
 def histograms(
     frame: DataFrame, keys: Sequence[str], metrics: Sequence[str], counts: Mapping[str, Column], bins: int = 50
 ) -> DataFrame:
@@ -26,11 +31,10 @@ def histograms(
         values.groupBy(*group).agg(F.min(VALUE).alias("low"), (F.max(VALUE) - F.min(VALUE)).alias("span"))
     )
     low, span, bin_no = F.col("low"), F.col("span"), F.col("bin_no")
-    own_bin = F.least(F.floor(or_zero(ratio(bins * (F.col(VALUE) - low), span))), F.lit(bins - 1))
     every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return (
         attach(values, ranges, group, spread_by=[VALUE])
-        .withColumn("bin_no", own_bin.cast("int"))
+        .withColumn("bin_no", bin_of(F.col(VALUE), low, span, bins))
         .unionByName(every_bin, allowMissingColumns=True)
         .groupBy(*group, bin_no)
         .agg(

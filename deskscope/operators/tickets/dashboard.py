@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskscope.functions.aggregates import correlation, percent_of_rows, row_count
 from deskscope.functions.labels import band_up_to, lookup
 from deskscope.functions.numeric import all_of, named, or_zero, percent
-from deskscope.operators.core.histograms import histograms
+from deskscope.operators.core.histograms import bin_of, histograms
+from deskscope.operators.core.joins import attach, join_on_groups
 from deskscope.operators.core.percentiles import with_percentiles
 from deskscope.operators.core.reshape import METRIC, VALUE, long_form, top_rows, union_all
 from deskscope.session import checkpointed
@@ -112,6 +115,57 @@ def duration_histograms(tickets: DataFrame, bins: int = 50) -> DataFrame:
     return histograms(tickets, [], ["resolution_time_min", "first_response_time_min"], {"tickets": F.lit(True)}, bins)
 
 
+def _setting_histograms(tickets: DataFrame, in_settings: Callable[[DataFrame], DataFrame], bins: int) -> DataFrame:
+    durations, group = {"resolution": "resolution_time_min", "response": "first_response_time_min"}, [*FILTERS, METRIC]
+    counted = long_form(tickets, FILTERS, list(durations.values())).groupBy(*group, VALUE).agg(row_count().alias("n"))
+    values = in_settings(checkpointed(counted))
+    ranges = checkpointed(values.groupBy(*group).agg(F.min(VALUE).alias("lo"), F.max(VALUE).alias("hi")))
+    binned = attach(values, ranges, group, spread_by=[VALUE]).withColumn(
+        "bin_no", bin_of(F.col(VALUE), F.col("lo"), F.col("hi") - F.col("lo"), bins)
+    )
+    counts = [F.sum(F.when(F.col("bin_no") == bin_no, F.col("n")).otherwise(0)) for bin_no in range(bins)]
+    per_metric = binned.groupBy(*group, "lo", "hi").agg(F.sum("n").alias("n"), F.array(*counts).alias("bins"))
+    side_by_side = {
+        f"{prefix}_{part}": F.max(F.when(F.col(METRIC) == metric, F.col(part)))
+        for prefix, metric in durations.items()
+        for part in ("lo", "hi", "bins")
+    }
+    return per_metric.groupBy(*FILTERS).agg(F.max("n").alias("total_tickets"), *named(side_by_side))
+
+
+def _setting_lists(tickets: DataFrame, in_settings: Callable[[DataFrame], DataFrame], limit: int) -> DataFrame:
+    details = ["ticket_id", "issue_type", "priority", "status", "csat_score"]
+    order = [F.desc("ticket.ticket_created_at"), *[F.asc_nulls_last(f"ticket.{name}") for name in details]]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        """Spark applies such a limit before the shuffle too, so a setting with most of the tickets isn't gathered."""
+        place = F.row_number().over(Window.partitionBy(*FILTERS).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= limit)
+
+    dated = tickets.dropna(subset=["ticket_created_at"])
+    candidates = newest(dated.select(*FILTERS, F.struct("ticket_created_at", *details).alias("ticket")))
+    listed = F.sort_array(F.collect_list(F.struct("place", "ticket")))["ticket"]
+    return newest(in_settings(candidates)).groupBy(*FILTERS).agg(listed.alias("recent_tickets"))
+
+
+def drilldown(
+    tickets: DataFrame, setting: Mapping[str, str | None] | None = None, bins: int = 50, limit: int = 50
+) -> DataFrame:
+    """Both duration histograms and the ``recent_tickets`` of one ``setting`` of the filters, or else of every one.
+
+    Null stands for All. Only value counts and each combination's newest tickets are multiplied out to the settings.
+    """
+
+    def in_settings(rows: DataFrame) -> DataFrame:
+        if setting is None:
+            return _for_every_setting(rows)
+        return rows.withColumns({name: F.lit(setting.get(name)).cast("string") for name in FILTERS})
+
+    passing = apply_filters(tickets, **(setting or {}))
+    shapes, lists = _setting_histograms(passing, in_settings, bins), _setting_lists(passing, in_settings, limit)
+    return join_on_groups(shapes, lists, FILTERS).withColumn("recent_tickets", F.coalesce("recent_tickets", F.array()))
+
+
 def agent_leaderboard(agent_mart: DataFrame, top: int = 10) -> DataFrame:
     """Every agent's tier next to the team's averages, with places for the ``top`` by satisfaction and workload."""
     agent = ["agent_id", "agent_name"]

@@ -14,6 +14,7 @@ from deskscope.operators.tickets.contacts import mark_repeat_contacts
 from deskscope.plans.etl.processed import CLEAN_TABLE, PROCESSED, open_processed_store
 from deskscope.plans.inputs import read_clean_tickets
 from deskscope.session import concurrently
+from deskscope.sources.store import Store
 from deskscope.sources.tables import read_table
 
 # Each panel with the operator that computes it and the processed table that this reads.
@@ -50,9 +51,13 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
+def _read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_clean_tickets(spark, data_dir, marts.MEASURES)
+
+
 def kpi_cards_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four KPI cards of the latest thirty days, each with its change against the previous day."""
-    daily = marts.daily_metrics(read_clean_tickets(spark, data_dir), only=dashboard.KPI_METRICS)
+    daily = marts.daily_metrics(_read_tickets(spark, data_dir), only=dashboard.KPI_METRICS)
     return dashboard.kpi_cards(daily)
 
 
@@ -63,37 +68,56 @@ def ticket_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_filter_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket statistics for every setting of the three filters; null stands for All."""
-    return dashboard.filter_statistics(read_clean_tickets(spark, data_dir))
+    return dashboard.filter_statistics(_read_tickets(spark, data_dir))
 
 
 def recent_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty newest tickets and the fifty newest SLA breaches."""
-    return dashboard.recent_tickets(read_clean_tickets(spark, data_dir))
+    return dashboard.recent_tickets(_read_tickets(spark, data_dir))
 
 
 def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin histograms of resolution time and first response time."""
-    return dashboard.duration_histograms(read_clean_tickets(spark, data_dir))
+    return dashboard.duration_histograms(_read_tickets(spark, data_dir))
+
+
+def ticket_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    channel: str | None = None,
+    priority: str | None = None,
+    issue_type: str | None = None,
+) -> DataFrame:
+    """Both duration histograms and the newest tickets for every setting of the filters; null stands for All.
+
+    Naming any filter, if only as "All", asks for that one setting. The published table has the tickets' details.
+    """
+    named = zip(dashboard.FILTERS, (channel, priority, issue_type))
+    setting = {name: None if value == "All" else value for name, value in named if value is not None}
+    panels = dashboard.drilldown(_read_tickets(spark, data_dir), setting or None)
+    published = Store(spark, output_dir).publish("ticket_drilldown", panels)
+    return published.withColumn("recent_ticket_ids", F.col("recent_tickets.ticket_id")).drop("recent_tickets")
 
 
 def agent_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents by satisfaction and workload, with their performance tier and the team's averages."""
-    return dashboard.agent_leaderboard(marts.agent_performance(read_clean_tickets(spark, data_dir)))
+    return dashboard.agent_leaderboard(marts.agent_performance(_read_tickets(spark, data_dir)))
 
 
 def issue_improvement_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue types scored by volume and poor satisfaction, to show which to improve first."""
-    return dashboard.improvement_ranking(marts.issue_type_metrics(read_clean_tickets(spark, data_dir)))
+    return dashboard.improvement_ranking(marts.issue_type_metrics(_read_tickets(spark, data_dir)))
 
 
 def sla_csat_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall SLA breaches, mean daily changes, and how daily volume relates to quality."""
-    return dashboard.trend_summary(read_clean_tickets(spark, data_dir))
+    return dashboard.trend_summary(_read_tickets(spark, data_dir))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, satisfaction and times by weekday and by hour, with the peak and the weakest slot marked."""
-    return dashboard.weekday_hour_profile(read_clean_tickets(spark, data_dir))
+    return dashboard.weekday_hour_profile(_read_tickets(spark, data_dir))
 
 
 def repeat_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

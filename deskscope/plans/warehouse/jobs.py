@@ -9,11 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskscope.functions.aggregates import row_count
 from deskscope.functions.clock import moment
+from deskscope.functions.numeric import or_zero
 from deskscope.operators.core.reshape import union_all
 from deskscope.operators.tickets import summaries, trends, warehouse
-from deskscope.plans.warehouse.refresh import refresh_summaries
-from deskscope.session import checkpointed
+from deskscope.plans.warehouse.refresh import extent_of, publish_summary, refresh_summaries
+from deskscope.session import checkpointed, concurrently
 from deskscope.sources.store import Store
 from deskscope.sources.tables import read_table
 
@@ -24,19 +26,28 @@ def _read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.clean_landed_tickets(read_table(spark, data_dir, "raw_tickets")).drop("loaded_at")
 
 
-def _create_table(store: Store, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    table = store.publish_once(name, build)
+def _offered_to_sql(table: DataFrame, name: str) -> DataFrame:
     table.createOrReplaceTempView(name)
     return table
 
 
+def _create_table(store: Store, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    return _offered_to_sql(store.publish_once(name, build), name)
+
+
 def _with_rounded_rates(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.round(name, 2) for name in frame.columns if name.endswith("_rate")})
 
 
 def warehouse_cleaned_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the table ``cleaned_tickets`` from the landing table, unless it exists."""
-    return _create_table(Store(spark, output_dir), "cleaned_tickets", lambda: _read_cleaned(spark, data_dir))
+    store = Store(spark, output_dir)
+    if store.find("cleaned_tickets") is None:
+        landed = read_table(spark, data_dir, "raw_tickets")
+        with store.publishing("cleaned_tickets") as version:
+            version.write("cleaned_tickets", warehouse.clean_landed_tickets(landed).drop("loaded_at"))
+            version.notes.update(extent_of(landed))
+    return _offered_to_sql(store.read("cleaned_tickets"), "cleaned_tickets")
 
 
 def warehouse_standardized_tickets(
@@ -63,29 +74,34 @@ def daily_overall_metrics(spark: SparkSession, data_dir: str, output_dir: str |
     return metrics
 
 
+def _export_kpis(cleaned: DataFrame, store: Store) -> DataFrame:
+    kpis = checkpointed(warehouse.executive_kpis(cleaned))
+    store.export_json("executive_kpis", _with_rounded_rates(kpis).withColumn("csat_avg", F.round("csat_avg", 1)))
+    return kpis
+
+
+def _export_segments(cleaned: DataFrame, store: Store) -> DataFrame:
+    segments = checkpointed(warehouse.bottleneck_segments(cleaned))
+    in_order = _with_rounded_rates(segments).coalesce(1).sortWithinPartitions("volume_rank")
+    store.export_json("bottleneck_segments", in_order)
+    return segments
+
+
 def export_executive_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute the company-wide KPIs and export them, rounded, as JSON."""
-    kpis = checkpointed(warehouse.executive_kpis(_read_cleaned(spark, data_dir)))
-    rounded = _with_rounded_rates(kpis).withColumn("csat_avg", F.round("csat_avg", 1))
-    Store(spark, output_dir).export_json("executive_kpis", rounded)
-    return kpis
+    return _export_kpis(_read_cleaned(spark, data_dir), Store(spark, output_dir))
 
 
 def export_bottleneck_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the twenty busiest segments and export them, in rank order, as JSON."""
-    segments = checkpointed(warehouse.bottleneck_segments(_read_cleaned(spark, data_dir)))
-    in_order = _with_rounded_rates(segments).coalesce(1).sortWithinPartitions("volume_rank")
-    Store(spark, output_dir).export_json("bottleneck_segments", in_order)
-    return segments
+    return _export_segments(_read_cleaned(spark, data_dir), Store(spark, output_dir))
 
 
 def _refresh_view(
     spark: SparkSession, data_dir: str, output_dir: str | None, summary: summaries.Summary
 ) -> DataFrame:
     landed = read_table(spark, data_dir, "raw_tickets")
-    table = refresh_summaries(landed, Store(spark, output_dir), [summary])[summary.name]
-    table.createOrReplaceTempView(summary.name)
-    return table
+    return _offered_to_sql(refresh_summaries(landed, Store(spark, output_dir), [summary])[summary.name], summary.name)
 
 
 def view_agent_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,10 +129,12 @@ def refresh_views(
     data_dir: str,
     output_dir: str | None = None,
     first_load_before: datetime = FIRST_LOAD_BEFORE,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Refresh all four stored summaries and report what changed in each.
 
-    A summary that doesn't exist yet is first built from the rows loaded before ``first_load_before``.
+    A summary that doesn't exist yet is first built from the rows loaded before ``first_load_before``. With
+    ``rebuild`` all rows are read again, as is needed after landed files were corrected in place.
     """
     store = Store(spark, output_dir)
     landed = read_table(spark, data_dir, "raw_tickets")
@@ -124,7 +142,7 @@ def refresh_views(
     if missing := [view for view in views if store.find(view.name) is None]:
         refresh_summaries(landed.where(F.col("loaded_at") < moment(first_load_before)), store, missing)
     before = {view.name: store.read(view.name) for view in views}
-    after = refresh_summaries(landed, store)
+    after = refresh_summaries(landed, store, rebuild=rebuild)
     return union_all(summaries.compare_versions(view, before[view.name], after[view.name]) for view in views)
 
 
@@ -153,3 +171,46 @@ def priority_customer_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_segment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate the resolution-time percentiles of every segment in a single pass."""
     return warehouse.approximate_segment_percentiles(_read_cleaned(spark, data_dir))
+
+
+def _describe(store: Store, name: str, step_no: int) -> DataFrame:
+    """A row with the number of rows of a stored object, and of the tickets that they stand for."""
+    table = store.read(name)
+    volumes = [or_zero(F.sum(column)) for column in ("total_tickets", "ticket_volume") if column in table.columns]
+    tickets = row_count() if "ticket_id" in table.columns else F.coalesce(*volumes, F.lit(None).cast("long"))
+    counted = table.agg(F.lit(name), F.lit(step_no), row_count(), tickets)
+    return counted.toDF("object_name", "step_no", "row_count", "tickets")
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the whole warehouse in five steps, and list its objects as they read back.
+
+    The steps are cleaning, the taxonomy, the daily tables, the stored summaries and the exports, and all start from
+    the stored cleaned table. A rerun keeps the tables of the first three, adds newly landed tickets to the summaries
+    and replaces the exports.
+    """
+    store, views = Store(spark, output_dir), summaries.WAREHOUSE_SUMMARIES
+    cleaned = warehouse_cleaned_tickets(spark, data_dir, store.root)
+
+    taxonomy = _create_table(store, "issue_taxonomy", lambda: warehouse.issue_taxonomy(spark).coalesce(1))
+    _create_table(store, "standardized_tickets", lambda: warehouse.with_taxonomy(cleaned, taxonomy))
+
+    daily = {
+        "daily_ticket_metrics": lambda: warehouse.daily_segment_metrics(cleaned),
+        "daily_overall_metrics": lambda: _with_rounded_rates(warehouse.daily_overall_metrics(cleaned)),
+    }
+    concurrently(spark, {name: partial(_create_table, store, name, build) for name, build in daily.items()})
+
+    extent, missing = store.current("cleaned_tickets").notes, [view for view in views if not store.find(view.name)]
+    first_builds = {view.name: partial(publish_summary, view, view.tally(cleaned), extent, store) for view in missing}
+    concurrently(spark, first_builds)
+    refreshed = refresh_summaries(read_table(spark, data_dir, "raw_tickets"), store)
+    for name, table in refreshed.items():
+        _offered_to_sql(table, name)
+    trends.register_sql_functions(refreshed[summaries.DAILY_METRICS.name])
+
+    exports = {"executive_kpis": _export_kpis, "bottleneck_segments": _export_segments}
+    concurrently(spark, {name: partial(export, cleaned, store) for name, export in exports.items()})
+
+    steps = [["cleaned_tickets"], ["issue_taxonomy", "standardized_tickets"], daily, refreshed, exports]
+    return union_all(_describe(store, name, step_no) for step_no, names in enumerate(steps, 1) for name in names)

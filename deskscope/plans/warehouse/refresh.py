@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,21 +19,33 @@ def _covered_by(version: Version) -> Column:
     return F.col("loaded_at") <= F.lit(version.notes["loaded_until"]).cast("timestamp_ntz")
 
 
+def extent_of(landed: DataFrame, *also: Column) -> dict:
+    """How many ``rows`` have landed, and until when."""
+    until = F.max("loaded_at").cast("string").alias("loaded_until")
+    return landed.agg(row_count().alias("rows"), until, *also).first().asDict()
+
+
+def publish_summary(summary: Summary, totals: DataFrame, extent: Mapping, store: Store) -> DataFrame:
+    """Store the totals of the landed rows within ``extent`` and the summary that follows, and return the summary."""
+    with store.publishing(summary.name) as version:
+        version.write(TOTALS, totals)
+        version.write(summary.name, summary.finish(version.read(TOTALS)))
+        version.notes.update(rows=extent["rows"], loaded_until=extent["loaded_until"])
+    return version.read(summary.name)
+
+
 def refresh_summaries(
-    landed: DataFrame, store: Store, summaries: Sequence[Summary] = WAREHOUSE_SUMMARIES
+    landed: DataFrame, store: Store, summaries: Sequence[Summary] = WAREHOUSE_SUMMARIES, rebuild: bool = False
 ) -> dict[str, DataFrame]:
     """Make each stored summary equal to its definition over all of ``landed``, and return the stored tables.
 
     A summary is committed together with the latest ``loaded_at`` and the number of rows that it covers, so a
     repeated or restarted refresh adds nothing twice. If rows have since appeared or vanished behind that
-    time, the count no longer agrees and the summary is rebuilt from scratch.
+    time, the count no longer agrees and the summary is rebuilt from scratch. Rows that were corrected in place
+    don't show in the count, so after such a correction ask for a ``rebuild``.
     """
-    stored = {summary.name: version for summary in summaries if (version := store.find(summary.name))}
-    extent = landed.agg(
-        row_count().alias("rows"),
-        F.max("loaded_at").cast("string").alias("loaded_until"),
-        *[F.count_if(_covered_by(version)).alias(name) for name, version in stored.items()],
-    ).first()
+    stored = {summary.name: version for summary in summaries if not rebuild and (version := store.find(summary.name))}
+    extent = extent_of(landed, *[F.count_if(_covered_by(version)).alias(name) for name, version in stored.items()])
 
     def refresh(summary: Summary) -> DataFrame:
         earlier = stored.get(summary.name)
@@ -44,10 +56,6 @@ def refresh_summaries(
             totals = merge_totals(summary, earlier.read(TOTALS), arrived)
         else:
             totals = summary.tally(clean_landed_tickets(landed))
-        with store.publishing(summary.name) as version:
-            version.write(TOTALS, totals)
-            version.write(summary.name, summary.finish(version.read(TOTALS)))
-            version.notes.update(rows=extent["rows"], loaded_until=extent["loaded_until"])
-        return version.read(summary.name)
+        return publish_summary(summary, totals, extent, store)
 
     return concurrently(store.spark, {summary.name: partial(refresh, summary) for summary in summaries})

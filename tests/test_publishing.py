@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from deskscope.operators import experiments, quality
+from deskscope.operators.quality_report import report_lines
 from deskscope.operators.tickets.summaries import WAREHOUSE_SUMMARIES
 from deskscope.operators.tickets.warehouse import flagged_tickets
 from deskscope.plans.dashboard import jobs as dashboard
@@ -32,6 +35,13 @@ from tests.support import (
     stored_rows,
 )
 
+# The definitions of the marts that dashboard panels read in their published, rounded form.
+MART_DEFINITIONS = {
+    "daily_metrics": "mart_daily_metrics",
+    "agent_performance": "mart_agents",
+    "issue_type_metrics": "mart_issue_types",
+}
+
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
@@ -136,8 +146,75 @@ def test_the_snapshot_holds_every_panel(spark, awkward_dir, store):
     counts = keyed(dashboard.dashboard_snapshot(spark, "unused", store.root), "panel")
     for panel, (_, table) in dashboard.PANELS.items():
         assert counts[panel]["row_count"] == len(_defined(awkward_dir, panel))
-        if table == "tickets_cleaned":
-            assert_same_rows(rows(store.current("dashboard").read(panel)), _defined(awkward_dir, panel))
+        definition = sql_definition(panel)
+        if mart := MART_DEFINITIONS.get(table):
+            published = f"FROM '{store.current('processed').path(table)}/*.parquet'"
+            definition = definition.replace(sql_definition(mart), published)
+        assert_same_rows(rows(store.current("dashboard").read(panel)), query_tables(awkward_dir, definition))
+
+
+def test_one_setting_of_the_drilldown_comes_with_its_tickets_details(spark, awkward_dir, store):
+    panel = only_row(dashboard.ticket_drilldown(spark, awkward_dir, store.root, channel="Chat", priority="All"))
+    assert panel in _defined(awkward_dir, "ticket_drilldown")
+    assert (panel["channel"], panel["priority"], panel["issue_type"]) == ("Chat", None, None)
+    [published] = stored_rows(store, "ticket_drilldown")
+    chats = [row for row in _defined(awkward_dir, "etl_clean_tickets") if row["channel"] == "Chat"]
+    assert [ticket["ticket_id"] for ticket in published["recent_tickets"]] == panel["recent_ticket_ids"]
+    assert all(any(ticket.items() <= row.items() for row in chats) for ticket in published["recent_tickets"])
+
+
+def test_a_warehouse_rerun_keeps_its_tables_and_refreshes_its_summaries(spark, store, tmp_path):
+    by_arrival = sorted(awkward_rows("raw_tickets"), key=lambda row: row["loaded_at"])
+    (tmp_path / "output/cleaned_tickets/v000000001-0000abcd/cleaned_tickets").mkdir(parents=True)
+    tickets = []
+    for batch in (by_arrival[:250], by_arrival[250:]):
+        data_dir = add_table_file(tmp_path, "raw_tickets", batch)
+        objects = keyed(warehouse.build_warehouse(spark, data_dir, store.root), "object_name")
+        tickets.append(len(_defined(data_dir, "warehouse_cleaned_tickets")))
+    assert [objects[name]["tickets"] for name in ("daily_ticket_metrics", "view_daily_metrics")] == tickets
+    assert all(spark.table(name).count() == row["row_count"] for name, row in objects.items() if row["step_no"] < 5)
+    whole_span = only_row(spark.sql("SELECT * FROM executive_dashboard(DATE '1900-01-01', DATE '2100-01-01')"))
+    assert whole_span["total_tickets"] == tickets[1] and len(store.superseded("executive_kpis")) == 1
+
+
+def test_a_rebuild_picks_up_a_file_that_was_corrected_in_place(spark, store, tmp_path):
+    ticket = {"ticket_id": 1, "created_at": datetime(2024, 1, 1), "loaded_at": datetime(2024, 1, 2)}
+    for csat, rebuild in ((1, False), (5, True)):
+        data_dir = add_table_file(tmp_path / str(csat), "raw_tickets", [{**ticket, "csat": csat}])
+        warehouse.refresh_views(spark, data_dir, store.root, rebuild=rebuild)
+        assert [row["avg_csat"] for row in stored_rows(store, "view_daily_metrics")] == [csat]
+
+
+def test_the_quality_report_holds_scores_issues_gaps_and_advice(spark, data_dir, store):
+    scores = _defined(data_dir, "quality_assessment")
+    gaps = [row for row in _defined(data_dir, "quality_time_gaps") if row["expected_freq"] == "D"]
+    failed = [row for row in scores if not row["passed"] and row["dimension"] != "overall"]
+    advice = rows(checks.quality_recommendations(spark, data_dir))
+    advice += [{"finding": "gaps", "column_name": "ticket_created_at", "measure": len(gaps)}] * bool(gaps)
+    lines = [
+        *[("score", row["dimension"], "all", row["score"], row["passed"]) for row in scores],
+        *[("issue", row["dimension"], "all", row["score"], None) for row in failed],
+        *[("gap", f"{row['gap_start']:%F %T}", "ticket_created_at", row["gap_hours"], None) for row in gaps],
+        *[("recommendation", row["finding"], row["column_name"], row["measure"], None) for row in advice],
+    ]
+    expected = {line[:3]: {"measure": line[3], "passed": line[4]} for line in lines}
+    assert_keyed_rows(checks.quality_report(spark, data_dir, store.root), ["section", "item", "column_name"], expected)
+    markdown = Path(store.current("full_quality_report").path("report.md")).read_text()
+    assert len(re.findall(r"^\d+\. ", markdown, re.MULTILINE)) == len(advice)
+    assert all(f"{row['score']:.1%}" in markdown for row in scores)
+
+
+def test_a_flawless_table_is_reported_as_satisfactory(spark):
+    table = spark.range(5).selectExpr("id", "TIMESTAMP_NTZ '2024-01-01' AS created_at")
+    inspection = quality.inspect_table(table, "id", "created_at", ["id"], datetime(2024, 1, 1))
+    report = report_lines(inspection, quality.time_gaps(table, "created_at", ["D"]), "created_at")
+    assert [row["item"] for row in rows(report) if row["section"] != "score"] == ["satisfactory"]
+
+
+def test_a_date_must_be_written_exactly_in_its_format(spark):
+    texts = ["2024-01-05", "+02024-01-05", "02024-01-05", "2024-1-5", "2024-02-30", "2024-01-05 ", None]
+    holds = quality.Rule("day", date_format="yyyy-MM-dd").holds()
+    assert rows(spark.createDataFrame([(text,) for text in texts], "day string").where(holds)) == [{"day": texts[0]}]
 
 
 def test_recommendations_follow_from_the_checks(spark, filled_dir, store):
