@@ -52,6 +52,8 @@ def small_forests(monkeypatch):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, in their version with extra nulls and repeats if that is there."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables' sf0.01.", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return str(root / "odd" if (root / "odd").is_dir() else root / "sf0.01")
 

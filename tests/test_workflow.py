@@ -67,6 +67,17 @@ def test_a_job_takes_options_and_saves_its_result(command_line, awkward_dir, tmp
         command_line(*job, "--set", "colour=red")
 
 
+def test_json_options_become_the_dataclasses_that_a_job_wants(command_line, awkward_dir, tmp_path):
+    def result_of(job: str, option: str) -> list[dict]:
+        assert command_line("job", job, "--data-dir", awkward_dir, "--set", option, "--save-to", tmp_path / job) == 0
+        return pq.read_table(tmp_path / job).to_pylist()
+
+    checked = result_of("quality_rule_violations", 'rules=[{"column": "channel", "allowed": ["Chat"]}]')
+    assert {row["column_name"] for row in checked} == {"channel", "date_of_purchase"}
+    findings = result_of("quality_recommendations", 'thresholds={"missing_rate": 1}')
+    assert findings and "incomplete" not in {row["finding"] for row in findings}
+
+
 def test_a_failed_run_is_reported_in_the_exit_code(command_line, tmp_path, capsys):
     assert command_line("run", "--data-dir", tmp_path, "--output-dir", tmp_path, "--step", 3) == 1
     assert "Step 3 (train the models) failed" in capsys.readouterr().err
