@@ -5,7 +5,7 @@ WITH hashed AS (
 )
 SELECT page_id, payload_bytes,
        -- Five hexadecimal digits make four base32 digits.
-       array_to_string(list_transform(range(32), place -> substr(
+       array_to_string(list_transform(range(32), lambda place: substr(
            'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
            1 + ((('0x' || substr(hex_digest, 1 + place // 4 * 5, 5))::BIGINT >> (15 - place % 4 * 5)) & 31), 1
        )), '') AS payload_digest,

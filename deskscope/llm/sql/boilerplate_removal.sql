@@ -5,7 +5,7 @@ WITH lines AS (
     FROM (SELECT line FROM (SELECT DISTINCT * FROM lines) WHERE line <> '' GROUP BY line HAVING count(*) >= 10)
 ), cleaned AS (
     SELECT doc_id, text, string_split(text, chr(10)) AS every_line,
-           list_filter(every_line, line -> NOT list_contains(widespread, trim(line, ' ' || chr(9) || chr(13)))) AS kept
+           [line FOR line IN every_line IF NOT list_contains(widespread, trim(line, ' ' || chr(9) || chr(13)))] AS kept
     FROM documents, boilerplate
 )
 SELECT doc_id, CASE WHEN text IS NOT NULL THEN coalesce(array_to_string(kept, chr(10)), '') END AS text,
