@@ -9,7 +9,7 @@ from deskscope.functions.aggregates import percent_of_rows, row_count
 from deskscope.functions.clock import is_weekend
 from deskscope.functions.labels import lookup
 from deskscope.functions.numeric import percent, ratio
-from deskscope.operators.core.joins import join_on_groups
+from deskscope.operators.core.joins import attach
 from deskscope.operators.core.percentiles import column_percentiles, summarize
 from deskscope.operators.core.reshape import top_rows
 from deskscope.operators.tickets.cleaning import LOW_CSAT, PRIORITIES
@@ -113,10 +113,10 @@ def with_taxonomy(cleaned: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def flagged_tickets(cleaned: DataFrame, flags: DataFrame, flagged: bool = True) -> DataFrame:
     """The tickets whose id was flagged at least once, or with ``flagged=False`` all the others.
 
-    Repeated flags collapse before the shuffle; adaptive execution splits a ticket id with very many rows.
+    Repeated flags collapse before the join, and a ticket id with very many versions is spread over several tasks.
     """
     flagged_ids = flags.select("ticket_id").dropna().distinct()
-    return join_on_groups(cleaned, flagged_ids, ["ticket_id"], "left_semi" if flagged else "left_anti")
+    return attach(cleaned, flagged_ids, ["ticket_id"], cleaned.columns, "left_semi" if flagged else "left_anti")
 
 
 def daily_segment_metrics(cleaned: DataFrame) -> DataFrame:
