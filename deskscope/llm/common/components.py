@@ -1,6 +1,6 @@
 """Connected components of a graph that no machine holds whole.
 
-Rounds alternate two steps that keep the components as they are (after Kiveris et al., "Connected Components in
+Two steps alternate, and both keep the components as they are (after Kiveris et al., "Connected Components in
 MapReduce and Beyond"). Each task turns the links it holds into stars around their smallest node, and a join then
 points every node at its parent's parent. Links are dealt by their larger end, so a popular centre is never gathered.
 """

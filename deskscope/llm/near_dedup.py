@@ -140,18 +140,22 @@ def _descend(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch(columns, ["doc_id", "weight", "tree", "region", "neighbour", "depth"]).filter(has_company)
 
 
-def _forest_entries(distinct: DataFrame, forest: Forest) -> DataFrame:
-    """The keys that aren't alone in their region, each with its longest-common-prefix neighbour in that tree."""
+def _descents(distinct: DataFrame, forest: Forest) -> DataFrame:
+    """Per document with company: the ``regions`` it shares, and its longest-common-prefix ``neighbour``, if any."""
     order = ["tree", "key", "doc_id"]
     keys = distinct.select("doc_id", "weight", F.posexplode("signature").alias("tree", "key"))
     trees = keys.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpointed(trees.mapInArrow(partial(_descend, forest), _ENTRIES))
+    closest = F.min(F.when(F.col("depth") > 0, F.struct(-F.col("depth"), "neighbour")))["neighbour"]
+    return checkpointed(
+        trees.mapInArrow(partial(_descend, forest), _ENTRIES)
+        .groupBy("doc_id", "weight")
+        .agg(closest.alias("neighbour"), F.collect_list(F.struct("tree", "region")).alias("regions"))
+    )
 
 
-def _neighbour_tiles(entries: DataFrame) -> DataFrame:
+def _neighbour_tiles(descents: DataFrame) -> DataFrame:
     """Tiles of one document on the left and, on the right, some of those whose closest neighbour it is."""
-    closest = F.min(F.struct(-F.col("depth"), "neighbour"))["neighbour"]
-    followers = entries.where(F.col("depth") > 0).groupBy("doc_id").agg(closest.alias("neighbour"))
+    followers = descents.select("doc_id", "neighbour").dropna()
     lot = F.floor(F.monotonically_increasing_id() / FOLLOWERS_PER_TILE)
     dealt = followers.sortWithinPartitions("neighbour", "doc_id").withColumn("tile", F.xxhash64("neighbour", lot))
     sides = dealt.select("tile", F.posexplode(F.array("neighbour", "doc_id")).alias("side", "doc_id")).distinct()
@@ -176,9 +180,11 @@ def _plausible_members(forest: Forest, tile: pa.RecordBatch) -> pa.RecordBatch:
     return members.filter(is_left | is_right)
 
 
-def _remaining_tiles(entries: DataFrame, distinct: DataFrame, components: DataFrame, forest: Forest) -> DataFrame:
+def _remaining_tiles(descents: DataFrame, distinct: DataFrame, components: DataFrame, forest: Forest) -> DataFrame:
     """Tiles that cover every plausible pair which shares a region but not yet a component."""
-    placed = with_component(entries.select("doc_id", "weight", "tree", "region"), "doc_id", components)
+    placed = checkpointed(
+        with_component(descents, "doc_id", components).select("doc_id", "component_id", "weight", F.inline("regions"))
+    )
     mixed_regions = (
         placed.groupBy("tree", "region", "component_id")
         .agg(F.sum("weight").alias("weight"))
@@ -257,9 +263,9 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
             F.first("signature").alias("signature"),
         )
     )
-    entries = _forest_entries(distinct, forest)
-    by_neighbours = connected_components(_confirmed_links(texts, _neighbour_tiles(entries), forest))
-    remaining = _confirmed_links(texts, _remaining_tiles(entries, distinct, by_neighbours, forest), forest)
+    descents = _descents(distinct, forest)
+    by_neighbours = connected_components(_confirmed_links(texts, _neighbour_tiles(descents), forest))
+    remaining = _confirmed_links(texts, _remaining_tiles(descents, distinct, by_neighbours, forest), forest)
 
     originals = distinct.where(F.col("copies") > 1).select("fingerprint", F.col("doc_id").alias("original"))
     copies = attach(linkable, originals, ["fingerprint"], ["doc_id"]).select("doc_id", "original")
