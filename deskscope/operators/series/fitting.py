@@ -177,7 +177,7 @@ def fit_seasonal_arima(
     (p, d, q), (seasonal_p, seasonal_d, seasonal_q) = order, seasonal_order
     count, size = p + q + seasonal_p + seasonal_q, max(p + period * seasonal_p, q + period * seasonal_q) + 1
     changes, differencing = _difference(y, [1] * d + [period] * seasonal_d)
-    if not len(changes):
+    if count and not len(changes):
         return {"params": [None] * count, "predicted": [None] * horizon, "std_errors": [None] * horizon}
     if not changes.any():
         flat = np.zeros(horizon)
