@@ -34,6 +34,9 @@ from deskscope.operators.core.ordering import grid_blocks, running_totals, with_
 from deskscope.operators.core.reshape import expand_counts, union_all
 from deskscope.session import checkpointed, ship_with_tasks, shuffle_partitions
 
+# With this many piles in a band, each pile lies well inside one of its two bands.
+LEAST_PILES_PER_BAND = 16
+
 _PILE = ["score", "treatment", "start", "stop"]
 
 ship_with_tasks(pile_pairing)
@@ -48,8 +51,8 @@ class TaskBudget:
 
     @property
     def ids_per_tied_pile(self) -> int:
-        """Few enough that any band has sixteen piles, so that each pile lies well inside one of its two bands."""
-        return max(self.ids_per_task // 16, self.ids_per_pile)
+        """The larger number of ids that a pile gets once it is known to be in a tie."""
+        return max(self.ids_per_task // LEAST_PILES_PER_BAND, self.ids_per_pile)
 
 
 def _pair_equal_scores(slots: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,11 +85,11 @@ def _with_ids(piles: DataFrame, slots: DataFrame, count: int) -> DataFrame:
 def _in_bands(piles: DataFrame, budget: TaskBudget, shift: float) -> DataFrame:
     """Add each pile's ``band``, and per arm the scores of the nearest piles ``outside`` that band."""
     weighted = piles.withColumn("weight", F.greatest(F.size("ids"), F.lit(budget.ids_per_pile)))
-    band = F.floor(F.col("weight_before") / (16 * budget.ids_per_tied_pile) + shift)
-    fits_one_task = F.col("weight_total") <= budget.ids_per_task
-    banded = running_totals(grid_blocks(weighted, "score"), [], ["score"], ["weight"]).select(
-        *piles.columns, F.when(fits_one_task, 0).otherwise(band).alias("band")
-    )
+    if (weighted.agg(F.sum("weight")).first()[0] or 0) <= budget.ids_per_task:
+        return piles.withColumns({"band": F.lit(0), "outside": F.array_repeat(F.array().cast("array<long>"), 2)})
+    band = F.floor(F.col("weight_before") / (LEAST_PILES_PER_BAND * budget.ids_per_tied_pile) + shift)
+    placed = running_totals(grid_blocks(weighted, "score"), [], ["score"], ["weight"])
+    banded = placed.select(*piles.columns, band.alias("band"))
     # These windows run over one row per band.
     earlier = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     later = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
