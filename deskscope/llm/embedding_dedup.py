@@ -5,14 +5,16 @@ it evenly over the coordinates. Cut into blocks, a close pair therefore has a bl
 block's share of the distance. Each block is range-joined by itself on a grid, and the pairs found are checked on
 the original vectors in double precision. No link is missed.
 
-The rotation is a signed Hadamard transform of vectors rounded to whole numbers. Its arithmetic is exact, so all
-tasks agree on the one block and the one cell that answer for a pair, and links can be counted where they are found.
-Pairs never leave a task: it reports a count and one parent per vector.
+The rotation is a signed Hadamard transform. The grid holds *codes*, the rotated coordinates rounded to a byte each,
+and the budgets leave room for that rounding. A vector itself is shuffled only if its code has a candidate. Codes are
+whole numbers, so all tasks agree on the one block and the one cell that answer for a pair, and links can be counted
+where they are confirmed. Pairs never leave a task: it reports a count and one parent per vector.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,21 +24,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskscope.llm.common.batches import matrix_of, numpy_of
+from deskscope.llm.common.batches import joined_bytes, matrix_of, numpy_of
 from deskscope.llm.common.components import connected_components, stars, with_component
+from deskscope.llm.common.rows import sieve
 from deskscope.llm.common.tiles import map_tiles, tiled
 from deskscope.llm.common.words import ODD_MULTIPLIER
 from deskscope.operators.core.joins import attach
 from deskscope.session import checkpointed
 
-# The length to which vectors are stretched before rounding.
-UNIT = 1 << 16
+# The root mean square of a code's coordinates. Clipping the rare ones beyond a byte only brings codes closer.
+SPREAD = 32
 
 # A task compares this many vectors at a time with the others of its tile.
 STRIP_ROWS = 128
 
 _PLACEMENTS = "array<struct<block long, cell long, borrowed long>>"
-_FOUND = "fingerprint struct<high long, low long>, node long, parent long, links long"
+_FINGERPRINT = "fingerprint struct<high long, low long>"
+_MEMBERS = f"{_FINGERPRINT}, block long, cell long, tile long, borrowed long, left boolean, right boolean, code binary"
+_FOUND = f"{_FINGERPRINT}, node long, parent long, links long"
+_CELL = ["space", "block", "cell"]
 
 
 @dataclass(frozen=True)
@@ -56,21 +62,24 @@ class SubspaceJoin:
         if not (-1 <= self.min_cosine <= 1 and self.blocks.bit_count() == 1):
             raise ValueError(f"Not a usable join: {self}")
 
-    def rotated(self, vectors: np.ndarray) -> np.ndarray:
-        """The rotated directions by block, vector and coordinate, as whole numbers."""
+    def codes(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's rotated direction, as a row of signed bytes."""
         count, dims = vectors.shape
         width = max(1 << (dims - 1).bit_length(), self.blocks)
         signs = 1.0 - 2.0 * (np.random.PCG64(self.seed).random_raw(dims) % 2)
-        codes = np.zeros((width, count))
-        codes[:dims] = np.rint(vectors * signs * (UNIT / _lengths(vectors))[:, None]).T
+        rotated = np.zeros((width, count))
+        rotated[:dims] = (vectors * signs * (SPREAD / _lengths(vectors))[:, None]).T
         for step in range(width.bit_length() - 1):
-            halves = codes.reshape(1 << step, 2, -1)
-            codes = np.stack([halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]], axis=1)
-        return np.ascontiguousarray(codes.reshape(self.blocks, -1, count).transpose(0, 2, 1))
+            halves = rotated.reshape(1 << step, 2, -1)
+            rotated = np.stack([halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]], axis=1)
+        return np.rint(rotated.reshape(width, count).T).clip(-128, 127).astype(np.int8, order="C")
 
-    def block_budget(self, dims: int, block_dims: int) -> int:
-        """A block's share of the greatest squared distance of a linked pair, with room for the rounding."""
-        return math.ceil((UNIT * math.sqrt(2 - 2 * self.min_cosine) + math.sqrt(dims) + 1) ** 2 * block_dims)
+    def budget(self, coordinates: int) -> int:
+        """So many coordinates' share of the greatest squared distance between the codes of a linked pair.
+
+        Rounding moves the difference of two codes by at most one in each coordinate.
+        """
+        return math.ceil((SPREAD * math.sqrt(2 - 2 * self.min_cosine) + 1) ** 2 * coordinates)
 
 
 def _doubles(embeddings: pa.Array) -> np.ndarray:
@@ -83,78 +92,107 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(vectors).sum(axis=1))
 
 
-def _grid_cells(join: SubspaceJoin, vectors: np.ndarray, axes: int) -> np.ndarray:
+def _code(join: SubspaceJoin, embedding: Column) -> Column:
+    def encode(embeddings: pa.Array) -> pa.Array:
+        dims, codes = pc.list_value_length(embeddings).to_numpy(), np.empty(len(embeddings), object)
+        for size in np.unique(dims):
+            rows = np.flatnonzero(dims == size)
+            codes[rows] = np.fromiter(map(bytes, join.codes(_doubles(embeddings.take(rows)))), object)
+        return pa.array(codes, pa.binary())
+
+    return F.arrow_udf(encode, "binary")(embedding)
+
+
+def _code_matrix(codes: pa.Array) -> np.ndarray:
+    return joined_bytes(pa.concat_arrays([codes]))[0].view(np.int8).reshape(len(codes), -1).astype(np.float64)
+
+
+def _grid_cells(join: SubspaceJoin, codes: np.ndarray, axes: int) -> np.ndarray:
     """Rows of (vector, block, cell, borrowed) for a grid on the first ``axes`` coordinates of every block.
 
     Along each axis a vector lies in its own cell, and is also lent to the cell below if that is within reach.
     ``borrowed`` has a bit for each axis on which it is lent. Two close vectors then share exactly one cell in which
     they are never both borrowed.
     """
-    codes = join.rotated(vectors)
-    reach = math.isqrt(join.block_budget(vectors.shape[1], codes.shape[2])) + 1
-    rows, blocks = np.divmod(np.arange(len(vectors) * join.blocks), join.blocks)
+    parts = codes.reshape(len(codes), join.blocks, -1)
+    reach = math.isqrt(join.budget(parts.shape[2]))
+    rows, blocks = np.divmod(np.arange(len(codes) * join.blocks), join.blocks)
     placed = np.column_stack([rows, blocks, np.zeros((len(rows), 2), np.int64)])
-    for axis in range(min(axes, codes.shape[2])):
-        own, beyond_edge = np.divmod(codes[placed[:, 1], placed[:, 0], axis].astype(np.int64), 2 * reach)
+    for axis in range(min(axes, parts.shape[2])):
+        own, beyond_edge = np.divmod(parts[placed[:, 0], placed[:, 1], axis].astype(np.int64), 2 * reach)
         placed[:, 2] = placed[:, 2] * ODD_MULTIPLIER.view(np.int64) + own
         placed = np.concatenate([placed, placed[beyond_edge < reach] + [0, 0, -1, 1 << axis]])
     return placed
 
 
-def _placements(join: SubspaceJoin, embedding: Column, grid_axes: Column) -> Column:
-    """The list of cells that each vector goes to."""
+def _placements(join: SubspaceJoin, code: Column, grid_axes: Column) -> Column:
+    """The list of cells that each code goes to."""
 
-    def place(embeddings: pa.Array, axes: pa.Array) -> pa.Array:
-        shapes = np.column_stack([pc.list_value_length(embeddings).to_numpy(), axes.to_numpy()])
+    def place(codes: pa.Array, axes: pa.Array) -> pa.Array:
+        shapes = np.column_stack([pc.binary_length(codes).to_numpy(), axes.to_numpy()])
         parts = [np.empty((0, 4), np.int64)]
         for shape in np.unique(shapes, axis=0):
             rows = np.flatnonzero((shapes == shape).all(axis=1))
-            parts.append(_grid_cells(join, _doubles(embeddings.take(rows)), shape[1]))
+            parts.append(_grid_cells(join, _code_matrix(codes.take(rows)), shape[1]))
             parts[-1][:, 0] = rows[parts[-1][:, 0]]
         placed = np.concatenate(parts)
         rows, *fields = placed[np.argsort(placed[:, 0])].T
-        bounds = np.searchsorted(rows, np.arange(len(embeddings) + 1)).astype(np.int32)
+        bounds = np.searchsorted(rows, np.arange(len(codes) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["block", "cell", "borrowed"]))
 
-    return F.arrow_udf(place, _PLACEMENTS)(embedding, grid_axes)
+    return F.arrow_udf(place, _PLACEMENTS)(code, grid_axes)
 
 
-def _within(first: np.ndarray, second: np.ndarray, budget: int) -> np.ndarray:
+def _within(join: SubspaceJoin, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     squared_distances = np.square(first).sum(axis=1)[:, None] + np.square(second).sum(axis=1) - 2 * first @ second.T
-    return squared_distances <= budget
+    return squared_distances <= join.budget(first.shape[1])
 
 
-def _link_tile(join: SubspaceJoin, tile: pa.RecordBatch) -> pa.RecordBatch:
-    """Range-join a tile by sweeping along its block's last coordinate, and check the pairs that it answers for."""
-    vectors = _doubles(tile["embedding"])
-    lengths, codes, block = _lengths(vectors), join.rotated(vectors), tile["block"][0].as_py()
-    budget = join.block_budget(vectors.shape[1], codes.shape[2])
-    ids, copies, borrowed = (tile[name].to_numpy() for name in ("vec_id", "copies", "borrowed"))
-    sweep, reach = codes[block, :, -1], math.isqrt(budget) + 1
+def _candidates(join: SubspaceJoin, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Range-join a tile by sweeping along its block's last coordinate.
+
+    Each strip gives two lists of rows, and a matrix that marks the close pairs of codes that this tile answers for.
+    """
+    codes, block, borrowed = _code_matrix(tile["code"]), tile["block"][0].as_py(), tile["borrowed"].to_numpy()
+    parts = np.split(codes, join.blocks, axis=1)
+    sweep, reach = parts[block][:, -1], math.isqrt(join.budget(parts[block].shape[1])) + 1
     order = np.argsort(sweep)
     is_left = numpy_of(tile["left"])
     lefts, rights = order[is_left[order]], order[numpy_of(tile["right"])[order]]
-
-    links, parents = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for start in range(0, len(lefts), STRIP_ROWS):
         rows = lefts[start : start + STRIP_ROWS]
         others = rights[slice(*np.searchsorted(sweep[rights], [sweep[rows[0]] - reach, sweep[rows[-1]] + reach]))]
-        found = _within(codes[block, rows], codes[block, others], budget)
+        found = _within(join, parts[block][rows], parts[block][others])
         found &= (rows[:, None] < others) | ~is_left[others]
         has_row, has_other = found.any(axis=1), found.any(axis=0)
         rows, others, found = rows[has_row], others[has_other], found[np.ix_(has_row, has_other)]
-        found &= (borrowed[rows, None] & borrowed[others]) == 0
-        for earlier in codes[:block]:
+        found &= ((borrowed[rows, None] & borrowed[others]) == 0) & _within(join, codes[rows], codes[others])
+        for earlier in parts[:block]:
             if found.any():
-                found &= ~_within(earlier[rows], earlier[others], budget)
+                found &= ~_within(join, earlier[rows], earlier[others])
         if found.any():
-            found &= vectors[rows] @ vectors[others].T / np.outer(lengths[rows], lengths[others]) >= join.min_cosine
-            links[rows] += found @ copies[others]
-            links[others] += copies[rows] @ found
-            first, second = np.nonzero(found)
-            merged, into = stars(parents[rows[first]], parents[others[second]])
-            parents[merged] = into
-            parents = parents[parents]
+            yield rows, others, found
+
+
+def _members_with_candidates(join: SubspaceJoin, tile: pa.RecordBatch) -> pa.RecordBatch:
+    has_candidate = np.zeros(len(tile), bool)
+    for rows, others, found in _candidates(join, tile):
+        has_candidate[rows[found.any(axis=1)]] = has_candidate[others[found.any(axis=0)]] = True
+    return tile.drop_columns("space").filter(has_candidate)
+
+
+def _link_tile(join: SubspaceJoin, tile: pa.RecordBatch) -> pa.RecordBatch:
+    """Check a tile's candidates on the vectors themselves."""
+    vectors, ids, copies = _doubles(tile["embedding"]), tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+    lengths, links, parents = _lengths(vectors), np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for rows, others, found in _candidates(join, tile):
+        found &= vectors[rows] @ vectors[others].T / np.outer(lengths[rows], lengths[others]) >= join.min_cosine
+        links[rows] += found @ copies[others]
+        links[others] += copies[rows] @ found
+        first, second = np.nonzero(found)
+        merged, into = stars(parents[rows[first]], parents[others[second]])
+        parents[merged] = into
+        parents = parents[parents]
     smallest = ids.copy()
     np.minimum.at(smallest, parents, ids)
     columns = [tile["fingerprint"], ids, smallest[parents], links]
@@ -165,19 +203,34 @@ def _with_shards(rows: DataFrame, keys: list[str], shard_rows: int) -> DataFrame
     """Add ``shards``, the number of shards that the rows of the key fill."""
     needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
     crowded = checkpointed(needed.where(F.col("shards") > 1))
-    return attach(rows, crowded, keys, ["vec_id"], "left").fillna({"shards": 1})
+    return attach(rows, crowded, keys, ["fingerprint"], "left").fillna({"shards": 1})
 
 
-def _linked(distinct: DataFrame, join: SubspaceJoin) -> DataFrame:
-    """Per tile and vector that has links there: their number, and the smallest id that they lead to."""
-    grid_axes = F.ceil(F.log2("shards"))
+def _merged_copies(rows: DataFrame, value: str) -> DataFrame:
+    """One row per distinct vector, with its smallest ``vec_id``, its number of ``copies`` and the column ``value``."""
+    return rows.groupBy("space", "fingerprint").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first(value).alias(value)
+    )
+
+
+def _candidate_tiles(distinct: DataFrame, join: SubspaceJoin) -> DataFrame:
+    """The tiles of the grid, each narrowed to the codes that have a candidate in it."""
     placed = _with_shards(distinct, ["space"], join.shard_rows).select(
-        *distinct.columns, F.inline(_placements(join, F.col("embedding"), grid_axes))
+        "space", "fingerprint", "code", F.inline(_placements(join, F.col("code"), F.ceil(F.log2("shards"))))
     )
-    cell = ["space", "block", "cell"]
     shard = F.pmod(F.col("fingerprint.low"), F.col("shards"))
-    tiles = tiled(_with_shards(placed, cell, join.shard_rows), shard, F.col("shards"))
-    return map_tiles(tiles, [*cell, "tile"], partial(_link_tile, join), _FOUND)
+    tile = (F.col("tile.low") * F.col("shards") + F.col("tile.high")).alias("tile")
+    tiles = tiled(_with_shards(placed, _CELL, join.shard_rows), shard, F.col("shards")).select(
+        "space", "fingerprint", "block", "cell", tile, "borrowed", "left", "right", "code"
+    )
+    return checkpointed(map_tiles(tiles, [*_CELL, "tile"], partial(_members_with_candidates, join), _MEMBERS))
+
+
+def _linked(linkable: DataFrame, members: DataFrame, join: SubspaceJoin) -> DataFrame:
+    """Per tile and vector that has links there: their number, and the smallest id that they lead to."""
+    wanted, _ = sieve(linkable, F.col("fingerprint"), members.select("fingerprint"))
+    tiles = members.join(_merged_copies(wanted, "embedding"), "fingerprint")
+    return map_tiles(tiles, [*_CELL, "tile"], partial(_link_tile, join), _FOUND)
 
 
 def near_duplicate_vectors(vectors: DataFrame, join: SubspaceJoin = SubspaceJoin()) -> DataFrame:
@@ -200,12 +253,9 @@ def near_duplicate_vectors(vectors: DataFrame, join: SubspaceJoin = SubspaceJoin
         F.struct("label", F.size(embedding).alias("dims")).alias("space"),
         F.when(is_linkable, fingerprint).alias("fingerprint"),
     )
-    distinct = checkpointed(
-        rows.where(F.col("fingerprint").isNotNull())
-        .groupBy("space", "fingerprint")
-        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first(embedding).alias("embedding"))
-    )
-    found = checkpointed(_linked(distinct, join))
+    linkable = rows.where(F.col("fingerprint").isNotNull())
+    distinct = checkpointed(_merged_copies(linkable.withColumn("code", _code(join, embedding)), "code"))
+    found = checkpointed(_linked(linkable, _candidate_tiles(distinct, join), join))
     among_copies = distinct.where(F.col("copies") > 1).select("fingerprint", "vec_id", F.col("copies") - 1)
     totals = checkpointed(
         found.select("fingerprint", "node", "links")

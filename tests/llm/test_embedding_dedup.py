@@ -48,6 +48,30 @@ def test_clusters_around_the_threshold(spark, as_if_large, dims, shard_rows):
     assert_keyed_rows(found, ["vec_id"], expected)
 
 
+def _pairs_at(cosines: np.ndarray, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of unit vectors with the given cosines."""
+    planes = np.linalg.qr(np.random.default_rng(dims).normal(size=(len(cosines), dims, 2))).Q
+    first, across = planes[..., 0], planes[..., 1]
+    return first, cosines[:, None] * first + np.sqrt(1 - cosines**2)[:, None] * across
+
+
+@pytest.mark.parametrize("dims", [2, 7, 64, 300])
+@pytest.mark.parametrize("min_cosine", [0.0, 0.98, 0.9999, 1.0])
+def test_rounding_never_takes_a_linked_pair_out_of_its_budgets(dims, min_cosine):
+    join = SubspaceJoin(min_cosine)
+    first, second = (join.codes(vectors).astype(int) for vectors in _pairs_at(np.full(2000, min_cosine), dims))
+    squares = np.square(first - second).reshape(2000, join.blocks, -1)
+    assert squares.sum(axis=(1, 2)).max() <= join.budget(first.shape[1])
+    assert squares.sum(axis=2).min(axis=1).max() <= join.budget(squares.shape[2])
+
+
+def test_pairs_that_codes_cannot_tell_apart_are_decided_on_the_vectors(spark):
+    embeddings = np.concatenate(_pairs_at(0.98 + np.tile([1e-12, -1e-12], 100), 48))
+    listed = [(vec_id, embedding, 1) for vec_id, embedding in enumerate(embeddings.tolist())]
+    found = near_duplicate_vectors(_vectors(spark, listed, "double"), SubspaceJoin(shard_rows=50))
+    assert {row["vec_id"]: row["n_links"] for row in rows(found)} == {vec_id: 1 - vec_id % 2 for vec_id in range(400)}
+
+
 def test_unusable_extreme_and_repeated_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(vec_id, embedding, 1) for vec_id, embedding in enumerate(unusable * 2)]
