@@ -5,26 +5,33 @@ case, punctuation and white space, and settles on one of each set of equivalent
 joined to the known licences by SHA-256 digest, so a licence with even one word changed isn't taken for the original.
 
 A licence is often only part of a document, so besides the entire document, each entire paragraph and each entire
-line is looked up too.
+line is looked up too. So is any *passage*, a run of whole paragraphs, that opens like a known text and is exactly as
+long. That finds a licence of several paragraphs at the head of a source file without hashing every such run.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskscope.llm.common.batches import joined_bytes, numpy_of, per_text
 from deskscope.llm.common.rows import ROW_KEY, per_document, row_key, sieve
-from deskscope.llm.common.words import bare_words
+from deskscope.llm.common.words import ODD_MULTIPLIER, bare_words
 from deskscope.operators.core.joins import attach
 from deskscope.session import checkpointed
 
-SCOPES = ("document", "paragraph", "line")
+SCOPES = ("document", "paragraph", "line", "passage")
+
+# A text's outline is its first canonical bytes and its length. Outlines are marked in a table of fixed size.
+OPENING_BYTES = 8
+OUTLINE_BITS = 19
 
 # Spellings that mean the same in a licence, and the one that stands for them.
 SPELLINGS = {
@@ -65,6 +72,7 @@ _RESERVATION_LINE = rf"(?i)^{_DECORATION}all rights reserved{_DECORATION}$"
 _LIST_MARKER = rf"(?i)^{_DECORATION}(\d{{1,2}}|[a-z]|[ivx]{{2,4}})[.)]\s+(\S)"
 
 _SPANS = "array<struct<scope string, first_line long, last_line long, digest binary>>"
+_OUTLINE = "length long, opening_slot long, slot long"
 
 
 def _canonical_lines(lines: pa.Array, first_lines: np.ndarray) -> tuple[memoryview, np.ndarray]:
@@ -83,34 +91,114 @@ def _canonical_lines(lines: pa.Array, first_lines: np.ndarray) -> tuple[memoryvi
     return data.data, word_bounds[words.bounds]
 
 
-def _span_digests(texts: pa.Array) -> pa.Array:
-    """For each text, the digests of its spans that aren't empty, each under the widest scope that it fills."""
+class _Lines(NamedTuple):
+    """The lines of a chunk of texts that aren't empty in canonical form."""
+
+    data: memoryview
+    starts: np.ndarray
+    ends: np.ndarray
+    # The text that each line belongs to, and its number there, from 1.
+    owners: np.ndarray
+    numbers: np.ndarray
+
+    def opens_text(self) -> np.ndarray:
+        return np.diff(self.owners, prepend=-1) != 0
+
+    def openings(self) -> np.ndarray:
+        """The bytes from each line's start on, as a number."""
+        padded = bytes(self.data) + bytes(OPENING_BYTES)
+        return np.ndarray(len(self.data) + 1, "<u8", padded, strides=1)[self.starts]
+
+
+def _filled_lines(texts: pa.Array) -> _Lines:
     split = pc.split_pattern(texts, "\n")
     text_bounds = split.offsets.to_numpy().astype(np.int64)
     data, offsets = _canonical_lines(split.flatten(), text_bounds[:-1])
     filled = np.flatnonzero(np.diff(offsets))
     owners = np.searchsorted(text_bounds, filled, "right") - 1
-
-    opens_text = np.diff(owners, prepend=-1) != 0
-    opens_paragraph = opens_text | (np.diff(filled, prepend=-1) != 1)
-    spans = []
-    for scope, opens in enumerate([opens_text, opens_paragraph, np.ones(len(filled), bool)]):
-        first, last = filled[opens], filled[np.roll(opens, -1)]
-        spans.append(np.stack([first, last, owners[opens], np.full(len(first), scope)]))
-    spans = np.concatenate(spans, axis=1)
-    first, last, owner, scope = spans[:, np.unique(spans[0] * len(offsets) + spans[1], return_index=True)[1]]
-
-    ranges = zip(offsets[first].tolist(), offsets[last + 1].tolist())
-    digests = pa.array([sha256(data[start:end]).digest() for start, end in ranges], pa.binary())
-    fields = [pa.array(SCOPES).take(scope), first - text_bounds[owner] + 1, last - text_bounds[owner] + 1, digests]
+    return _Lines(data, offsets[filled], offsets[filled + 1], owners, filled - text_bounds[owners] + 1)
+
+
+def _runs(opens: np.ndarray) -> np.ndarray:
+    """Rows of the first and the last line of each run, given which lines open one."""
+    return np.column_stack([np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))])
+
+
+def _slots(openings: np.ndarray, lengths: np.ndarray | int = 0) -> np.ndarray:
+    """Where an outline is marked, or without a length an opening by itself."""
+    mixed = (openings * ODD_MULTIPLIER + np.asarray(lengths, np.uint64)) * ODD_MULTIPLIER
+    return (mixed >> (64 - OUTLINE_BITS)).astype(np.int64)
+
+
+def _outline(texts: pa.Array) -> pa.Array:
+    lines = _filled_lines(texts)
+    first, last = _runs(lines.opens_text()).T
+    openings, lengths = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.int64)
+    openings[lines.owners[first]] = lines.openings()[first]
+    lengths[lines.owners[first]] = lines.ends[last] - lines.starts[first]
+    fields = [lengths, _slots(openings), _slots(openings, lengths)]
+    return pa.StructArray.from_arrays(fields, ["length", "opening_slot", "slot"])
+
+
+class Outlines(NamedTuple):
+    """The marks of the known texts, and the length of the longest. A mark met by chance only costs a digest."""
+
+    marks: np.ndarray
+    longest: int
+
+    def passages(self, lines: _Lines, paragraphs: np.ndarray) -> np.ndarray:
+        """Rows of the first and the last line of each run of ``paragraphs`` that has a marked outline."""
+        firsts, lasts = paragraphs.T
+        openings, owners = lines.openings()[firsts], lines.owners[firsts]
+        starts, ends = lines.starts[firsts], lines.ends[lasts]
+        promising = np.flatnonzero(self.marks[_slots(openings)])
+        within_reach = np.searchsorted(ends, starts[promising] + self.longest, "right")
+        within_text = np.searchsorted(owners, owners[promising], "right")
+        found = []
+        for at, beyond in zip(promising, np.minimum(within_reach, within_text)):
+            fits = self.marks[_slots(openings[[at]], ends[at:beyond] - starts[at])]
+            found += [(firsts[at], last) for last in lasts[at:beyond][fits]]
+        return np.array(found, np.int64).reshape(-1, 2)
+
+
+def license_outlines(catalog: DataFrame) -> Outlines:
+    """The outlines of the catalog's texts. At most one row per slot is collected, however many texts there are."""
+    outlines = catalog.select(per_text(_outline, F.col("text"), _OUTLINE).alias("outline")).select("outline.*")
+    marked = (
+        outlines.where(F.col("length") >= OPENING_BYTES)
+        .select(F.explode(F.array("opening_slot", "slot")).alias("slot"), "length")
+        .groupBy("slot")
+        .agg(F.max("length").alias("length"))
+        .toArrow()
+    )
+    marks = np.zeros(1 << OUTLINE_BITS, bool)
+    marks[marked["slot"].to_numpy()] = True
+    return Outlines(marks, pc.max(marked["length"]).as_py() or 0)
+
+
+def _span_digests(outlines: Outlines | None, texts: pa.Array) -> pa.Array:
+    """For each text, the digests of its spans that aren't empty, each under the first scope that it fills."""
+    lines = _filled_lines(texts)
+    paragraphs = _runs(lines.opens_text() | (np.diff(lines.numbers, prepend=0) != 1))
+    by_scope = [_runs(lines.opens_text()), paragraphs, _runs(np.ones(len(lines.starts), bool))]
+    if outlines:
+        by_scope.append(outlines.passages(lines, paragraphs))
+    first, last = np.concatenate(by_scope).T
+    scope = np.repeat(np.arange(len(by_scope)), [len(spans) for spans in by_scope])
+    distinct = np.unique(first * len(lines.starts) + last, return_index=True)[1]
+    first, last, scope = first[distinct], last[distinct], scope[distinct]
+
+    ranges = zip(lines.starts[first].tolist(), lines.ends[last].tolist())
+    digests = pa.array([sha256(lines.data[start:end]).digest() for start, end in ranges], pa.binary())
+    fields = [pa.array(SCOPES).take(scope), lines.numbers[first], lines.numbers[last], digests]
     return pa.ListArray.from_arrays(
-        np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32),
+        np.searchsorted(lines.owners[first], np.arange(len(texts) + 1)).astype(np.int32),
         pa.StructArray.from_arrays(fields, ["scope", "first_line", "last_line", "digest"]),
     )
 
 
-def _spans(text: Column) -> Column:
-    return F.inline(per_text(_span_digests, text, _SPANS))
+def _spans(text: Column, outlines: Outlines | None = None) -> Column:
+    return F.inline(per_text(partial(_span_digests, outlines), text, _SPANS))
 
 
 def license_digests(catalog: DataFrame) -> DataFrame:
@@ -124,17 +212,23 @@ def find_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``catalog`` holds a ``license_id`` and a ``text``, any number of texts per licence. The result has ``row_key``,
     ``doc_id``, ``license_id``, the ``scope`` that the text fills, and its ``first_line`` and ``last_line``, from 1.
+    A known text within a longer one, such as the sample notice in a licence's appendix, is no finding of its own.
     """
-    known = checkpointed(license_digests(catalog))
-    spans = docs.select(row_key().alias(ROW_KEY), "doc_id", "text").select(ROW_KEY, "doc_id", _spans(F.col("text")))
+    known, outlines = checkpointed(license_digests(catalog)), license_outlines(catalog)
+    keyed = docs.select(row_key().alias(ROW_KEY), "doc_id", "text")
+    spans = keyed.select(ROW_KEY, "doc_id", _spans(F.col("text"), outlines))
     candidates, _ = sieve(spans, F.col("digest"), known.select("digest"))
-    found = attach(candidates, known, ["digest"], [ROW_KEY])
-    return found.select(ROW_KEY, "doc_id", "license_id", "scope", "first_line", "last_line")
+    extent = F.struct("last_line", (-F.col("first_line")).alias("earliness"))
+    is_outermost = extent == F.max(extent).over(Window.partitionBy(ROW_KEY).orderBy("first_line"))
+    found = attach(candidates, known, ["digest"], [ROW_KEY]).withColumn("is_outermost", is_outermost)
+    return found.where("is_outermost").select(ROW_KEY, "doc_id", "license_id", "scope", "first_line", "last_line")
 
 
 def license_report(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """For every row: ``doc_id``, ``has_license``, its sorted ``licenses``, and whether it ``is_license_text`` itself.
 
+    Other paragraphs may add terms to a licence found, which ``is_license_text`` rules out.
+
     Texts of any length are read whole. A null or empty text, or one of only copyright lines, has no licence. Repeated
     rows and rows without an id are reported like any other, other columns are ignored, and no rows give no rows.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import textwrap
+from itertools import combinations_with_replacement
 from pathlib import Path
 from random import Random
 
@@ -47,6 +48,47 @@ def test_paragraphs_and_lines_are_found_with_their_places(spark):
     assert_keyed_rows(found, ["doc_id", "license_id"], expected)
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_source_file(spark):
+    def source_file(terms: str) -> str:
+        return f"#!/bin/sh\n# Copyright 2020 Example\n{textwrap.indent(terms, '# ')}\necho hello\n\nexit 0"
+
+    altered = [MIT.replace("free", "void"), MIT[:-30], f"{MIT}The Software shall be used for good.\n"]
+    found = find_licenses(documents(spark, [*map(source_file, [*TEXTS.values(), *altered])]), built_in_catalog(spark))
+    expected = {
+        (doc_id, license_id): {
+            "scope": "passage" if "\n\n" in terms else "paragraph",
+            "first_line": 3,
+            "last_line": 2 + terms.count("\n"),
+        }
+        for doc_id, (license_id, terms) in enumerate(TEXTS.items())
+    }
+    assert_keyed_rows(found, ["doc_id", "license_id"], expected)
+
+
+def test_the_findings_are_the_outermost_of_all_known_lines_and_runs_of_paragraphs(spark, tiny_batches):
+    random, clauses = Random(4), ["permission", "warranties", "conditions apply", ""]
+    known = {" ".join(random.choices(clauses[:3], k=random.randint(1, 4))) for _ in range(12)}
+    texts = [random.choices(clauses, k=random.randint(0, 12)) for _ in range(200)]
+    expected = []
+    for doc_id, lines in enumerate(texts):
+        filled = [number for number, line in enumerate(lines, 1) if line]
+        runs = {
+            (first, last): terms
+            for first, last in combinations_with_replacement(filled, 2)
+            if first == last or not {first - 1, last + 1} & set(filled)
+            if (terms := " ".join(filter(None, lines[first - 1 : last]))) in known
+        }
+        expected += [
+            {"doc_id": doc_id, "license_id": terms, "first_line": first, "last_line": last}
+            for (first, last), terms in runs.items()
+            if sum(start <= first and last <= end for start, end in runs) == 1
+        ]
+    catalog = spark.createDataFrame([(terms, terms) for terms in known], "license_id string, text string")
+    found = find_licenses(documents(spark, ["\n".join(lines) for lines in texts]), catalog)
+    assert len(expected) > 100
+    assert_same_rows(rows(found.select(*expected[0])), expected)
+
+
 def test_the_notices_in_the_sample_documents(spark, sample_dir):
     names = {
         "Apache License": "Apache-2.0",
