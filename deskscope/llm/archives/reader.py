@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache, partial
+from gzip import BadGzipFile
 from hashlib import sha1
 from itertools import groupby
 from operator import itemgetter
@@ -48,7 +50,7 @@ def _opened(archive: str) -> Iterator[pa.NativeFile]:
     with system.open_input_file(path) as file:
         try:
             yield file
-        except (ValueError, EOFError, zlib.error) as error:
+        except (ValueError, EOFError, BadGzipFile, struct.error, zlib.error) as error:
             raise ArchiveError(f"{archive}: {error}") from error
 
 
@@ -112,6 +114,8 @@ def _index_lines(file: pa.NativeFile, name: str, member: Member, start: int, end
 
 def _located(entry: dict, members: dict[str, Member]) -> dict:
     """An index entry with its offset counted from the start of the ZIP file."""
+    if missing := [name for name in ("filename", "offset", "length") if entry.get(name) is None]:
+        raise ArchiveError(f"An index entry has no {missing[0]}.")
     member = members.get(f"archive/{entry['filename']}")
     offset, length = int(entry["offset"]), int(entry["length"])
     if member is None or member.method != STORED or not 0 <= offset <= offset + length <= member.size:

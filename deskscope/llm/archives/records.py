@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import re
 from base64 import b32encode
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -15,10 +16,12 @@ PAGE_ID_HEADER = "WARC-Page-ID"
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_CHUNKED_HEADER = re.compile(rb"(?im)^transfer-encoding:[^\r\n]*\bchunked")
+_CHUNK_SIZE = re.compile(rb"(?:^|\r\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 class Record(NamedTuple):
-    """A record's headers by their lower-case names, and its payload without any HTTP headers."""
+    """A record's headers by their lower-case names, and its payload without any HTTP headers or chunk framing."""
 
     headers: dict[str, str]
     payload: bytes
@@ -41,6 +44,22 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return gzip.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), compresslevel=1, mtime=0)
 
 
+def _http_payload(message: bytes) -> bytes:
+    """The body of an HTTP message with its chunks joined.
+
+    Some crawlers join the chunks but keep the header, so a body that isn't whole chunks stays as it is.
+    """
+    head, _, body = message.partition(_BLANK_LINE)
+    if not _CHUNKED_HEADER.search(head):
+        return body
+    chunks, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        if (at := size.end() + int(size[1], 16)) == size.end():
+            return b"".join(chunks)
+        chunks.append(body[size.end() : at])
+    return body
+
+
 def parse_record(data: bytes) -> Record:
     """The record that ``data`` holds, compressed or not."""
     head, _, rest = (gzip.decompress(data) if data.startswith(_GZIP_MAGIC) else data).partition(_BLANK_LINE)
@@ -51,4 +70,4 @@ def parse_record(data: bytes) -> Record:
         raise ArchiveError("The index points at something that isn't a whole WARC record.")
     block = rest[: int(length)]
     is_http = headers.get("content-type", "").startswith("application/http")
-    return Record(headers, block.partition(_BLANK_LINE)[2] if is_http else block)
+    return Record(headers, _http_payload(block) if is_http else block)

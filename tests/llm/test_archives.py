@@ -15,6 +15,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from deskscope.llm.archives.reader import list_archives, read_index, read_records
+from deskscope.llm.archives.records import format_record, parse_record
 from deskscope.llm.archives.writer import write_archives
 from deskscope.llm.archives.zip_directory import ArchiveError, read_directory
 from tests.llm.corpus import prose, table
@@ -130,5 +131,29 @@ def test_a_deflated_warc_file_fails_with_the_name_of_its_package(spark, tmp_path
         read_index(list_archives(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize(
+    ("header", "body", "payload"),
+    [
+        (b"Transfer-Encoding: chunked", b"3\r\na\r\n\r\nA;x=y\r\n0123456789\r\n0\r\n\r\n", b"a\r\n0123456789"),
+        (b"transfer-encoding:Chunked", b"0\r\nTrailer: 1\r\n\r\n", b""),
+        (b"Transfer-Encoding: chunked", b"face\r\njoined already", b"face\r\njoined already"),
+        (b"X-Transfer-Encoding: chunked", b"1\r\na\r\n0\r\n\r\n", b"1\r\na\r\n0\r\n\r\n"),
+    ],
+)
+def test_the_chunks_of_a_response_are_joined(header, body, payload):
+    message = b"HTTP/1.1 200 OK\r\n%s\r\n\r\n%s" % (header, body)
+    assert parse_record(format_record({"Content-Type": "application/http"}, message)).payload == payload
+
+
+@pytest.mark.parametrize(("fields", "complaint"), [({}, "CRC"), ({"offset": None}, "no offset")])
+def test_damage_is_reported_with_the_name_of_its_package(spark, tmp_path, fields, complaint):
+    # The damage is made up for the test: the record's checksum is zeroed.
+    record = gzip.compress(_foreign_record("resource", "one", b"plain"))[:-8] + bytes(8)
+    members = {"archive/1.warc.gz": record, "indexes/index.cdxj": _index_line("1.warc.gz", record, **fields)}
+    (tmp_path / "damaged.wacz").write_bytes(_zipped(members))
+    with pytest.raises(PythonException, match=f"damaged.wacz: .*{complaint}"):
+        rows(read_records(read_index(list_archives(spark, str(tmp_path)))))
+
+
 def test_no_pages(spark, tmp_path):
     assert rows(read_records(read_index(write_archives(_pages(spark, []), str(tmp_path))))) == []
