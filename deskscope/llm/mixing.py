@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskscope.llm.common.rows import ROW_KEY, row_key
+from deskscope.llm.common.rows import ROW_KEY, row_key, sieve
 from deskscope.operators.core.joins import attach, join_on_groups
 from deskscope.operators.core.ordering import range_blocks, running_totals, with_position
 from deskscope.session import checkpointed
@@ -66,18 +66,50 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
         words_per_weight = raised
 
 
-def _ranked(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+def _sized(docs: DataFrame, *also: Column) -> DataFrame:
+    return docs.select(row_key("source").alias(ROW_KEY), "source", word_count(F.col("text")).alias("size"), *also)
+
+
+def _measure(mix: Mix) -> Column:
+    """What a row's inclusion probability is proportional to."""
+    return F.when(F.col("size") > 0, F.pow("size", F.lit(mix.size_power))).otherwise(0.0)
+
+
+def _ranked(sized: DataFrame, targets: DataFrame, mix: Mix, spread_by: str) -> DataFrame:
     """Add each row's ``certain`` copies, its source's remaining words, its ``probability`` and its Pareto ``rank``."""
     certain = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     remainder = F.col("target") - certain * F.col("source_size")
-    probability = F.least(F.coalesce(F.try_divide(remainder * F.col("measure"), "mass"), F.lit(0.0)), F.lit(1.0))
-    uniform = (F.shiftrightunsigned(F.xxhash64(ROW_KEY, F.lit(seed)), 12) + 0.5) / 2**52
+    probability = F.least(F.coalesce(F.try_divide(remainder * _measure(mix), "mass"), F.lit(0.0)), F.lit(1.0))
+    uniform = (F.shiftrightunsigned(F.xxhash64(ROW_KEY, F.lit(mix.seed)), 12) + 0.5) / 2**52
     rank = F.try_divide(uniform * (1 - probability), (1 - uniform) * probability)
-    return attach(sized, targets, ["source"], ["row_no"]).withColumns(
+    return attach(sized, targets, ["source"], [spread_by]).withColumns(
         {"certain": certain, "remainder": remainder, "probability": probability, "rank": rank}
     )
 
 
+def _copies(is_drawn: Column) -> Column:
+    return F.when(F.col("size") > 0, F.col("certain") + is_drawn.cast("long")).otherwise(0)
+
+
+def _draw(docs: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
+    """The sources with their targets, and the ranked rows, each with whether it ``is_drawn`` and its ``copies``."""
+    sized = checkpointed(_sized(docs, F.monotonically_increasing_id().alias("row_no")))
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum(_measure(mix) * F.col("size")).alias("mass")
+    )
+    listed = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+    sources = join_on_groups(totals, listed, ["source"]).withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    targets = _with_targets(checkpointed(sources), mix)
+
+    contends = F.col("probability") > 0
+    units = F.when(contends, F.lit(1) if mix.fix_documents else F.col("size")).otherwise(0)
+    ranked, order = _ranked(sized, targets, mix, "row_no").withColumn("units", units), ["rank", ROW_KEY, "row_no"]
+    lined_up = running_totals(range_blocks(ranked, ["source", *order]), ["source"], order, ["units", "probability"])
+    sample_size = F.col("probability_total" if mix.fix_documents else "remainder")
+    is_drawn = contends & (F.col("units_before") + F.col("units") / 2 <= sample_size)
+    return targets, lined_up.withColumns({"is_drawn": is_drawn, "copies": _copies(is_drawn)})
+
+
 def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Decide how often each row of ``docs`` (``doc_id``, ``text``, ``source``) goes into the mix.
 
@@ -90,33 +122,16 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     without an id each count as a document, and equal ranks are ordered by id. Other columns are ignored, and an
     empty table gives an empty plan.
     """
-    counted = docs.select(row_key("source").alias(ROW_KEY), "source", word_count(F.col("text")).alias("size"))
-    measure = F.when(F.col("size") > 0, F.pow("size", F.lit(mix.size_power))).otherwise(0.0)
-    sized = checkpointed(counted.withColumn("row_no", F.monotonically_increasing_id())).withColumn("measure", measure)
-
-    totals = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("measure") * F.col("size")).alias("mass")
-    )
-    listed = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-    sources = join_on_groups(totals, listed, ["source"]).withColumn("weight", F.greatest("weight", F.lit(0.0)))
-    ranked = _ranked(sized, _with_targets(checkpointed(sources), mix), mix.seed)
-
-    contends = F.col("probability") > 0
-    ranked = ranked.withColumn("units", F.when(contends, F.lit(1) if mix.fix_documents else F.col("size")).otherwise(0))
-    order = ["rank", ROW_KEY, "row_no"]
-    lined_up = running_totals(range_blocks(ranked, ["source", *order]), ["source"], order, ["units", "probability"])
-    sample_size = F.col("probability_total" if mix.fix_documents else "remainder")
-    is_drawn = contends & (F.col("units_before") + F.col("units") / 2 <= sample_size)
-    copies = F.when(F.col("size") > 0, F.col("certain") + is_drawn.cast("long")).otherwise(0)
-    return lined_up.select(
+    _, drawn = _draw(docs, weights, mix)
+    return drawn.select(
         ROW_KEY,
         F.col(ROW_KEY)["doc_id"].alias("doc_id"),
         "size",
         "source_size",
         "target",
-        (copies * F.col("size")).alias("taken"),
+        (F.col("copies") * F.col("size")).alias("taken"),
         "source",
-        copies.alias("copies"),
+        "copies",
         "probability",
     )
 
@@ -126,9 +141,22 @@ def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
 
     ``copy_no`` counts a document's copies from 1, and replaces an input column of that name. Rows that agree in id,
     text and source pool their copies.
+
+    A source's sample is all that ranks up to its last drawn document, so each document can work out its own copies
+    from that cut. While the cuts fit a broadcast, hardly any texts but those of repeated rows are shuffled.
     """
-    taken = plan_mix(docs, weights, mix).where(F.col("copies") > 0)
-    copies = taken.groupBy(ROW_KEY).agg(F.sum("copies").alias("copies"))
-    rows = docs.select(row_key("source").alias(ROW_KEY), F.struct("*").alias("row")).dropDuplicates([ROW_KEY])
-    repeated = rows.join(copies, ROW_KEY).select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
-    return repeated.select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row")).select("row.*")
+    targets, drawn = _draw(docs, weights, mix)
+    plan, place = checkpointed(drawn.select(ROW_KEY, "source", "rank", "is_drawn", "copies")), F.struct("rank", ROW_KEY)
+    last_drawn = plan.where("is_drawn").groupBy("source").agg(F.max(place).alias("cut"))
+    cuts = checkpointed(join_on_groups(targets, last_drawn, ["source"]))
+    per_key = plan.groupBy(ROW_KEY).agg(F.count("*").alias("rows"), F.sum("copies").alias("pooled"))
+    pools = checkpointed(per_key.where(F.col("rows") > 1).drop("rows"))
+
+    row = F.struct("*").alias("row")
+    suspects, others = (_sized(part, row) for part in sieve(docs, row_key("source"), pools.select(ROW_KEY)))
+    pooled = suspects.dropDuplicates([ROW_KEY]).join(pools, ROW_KEY, "left")
+    ranked = _ranked(pooled.unionByName(others, allowMissingColumns=True), cuts, mix, ROW_KEY)
+    is_drawn = (F.col("probability") > 0) & F.col("cut").isNotNull() & (place <= F.col("cut"))
+    copies = F.coalesce("pooled", _copies(is_drawn))
+    numbered = ranked.select("row", F.explode(F.array_remove(F.sequence(F.lit(0), copies), 0)).alias("copy_no"))
+    return numbered.select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row")).select("row.*")

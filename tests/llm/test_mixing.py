@@ -74,6 +74,15 @@ def test_fixed_size_samples_follow_the_inclusion_probabilities(spark, size_power
     assert (plan.groupby("size").copies.mean() - 1).tolist() == pytest.approx(shares, abs=0.02)
 
 
+@pytest.mark.parametrize("mix", [Mix(scale=0.4), Mix(scale=1.7, max_epochs=2.5, size_power=0.5, fix_documents=True)])
+def test_the_cuts_give_every_document_its_planned_copies(spark, mix):
+    listed = [{"doc_id": n, "source": [None, "a", "b", "unlisted"][n % 4], "text": "w " * (n % 23)} for n in range(900)]
+    docs, weights = table(spark, listed + listed[:40]), _weights(spark, [(None, 1), ("a", 2), ("b", 4)])
+    planned = Counter(row["doc_id"] for row in rows(plan_mix(docs, weights, mix)) for _ in range(row["copies"]))
+    expected = [(doc_id, copy_no) for doc_id in sorted(planned) for copy_no in range(1, planned[doc_id] + 1)]
+    assert sorted((row["doc_id"], row["copy_no"]) for row in rows(mix_documents(docs, weights, mix))) == expected
+
+
 def test_sources_without_a_positive_weight_are_left_out(spark):
     docs = table(spark, [{"doc_id": 1, "source": source, "text": "w w"} for source in "abcd"])
     plan = plan_mix(docs, _weights(spark, [("a", 1), ("a", 1), ("b", None), ("c", -1), ("z", 5)]), Mix(max_epochs=3))
