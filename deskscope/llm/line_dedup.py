@@ -113,8 +113,16 @@ def strip_boilerplate(docs: DataFrame, site: Column, min_sites: int = MIN_SITES)
     return _cleaned(narrow, F.col("site"), min_sites).select("row.doc_id", "text", "lines_removed")
 
 
-def without_boilerplate(docs: DataFrame, site: Column, min_sites: int = MIN_SITES) -> DataFrame:
-    """The rows with all their columns and their ``text`` cleaned, less those that cleaning leaves blank."""
-    cleaned = _cleaned(docs, site, min_sites)
+def without_boilerplate(
+    docs: DataFrame, site: Column, min_sites: int = MIN_SITES, article_chars: int | None = None
+) -> DataFrame:
+    """The rows with all their columns and their ``text`` cleaned, less those that cleaning leaves blank.
+
+    An article that many sites carry whole has only widespread lines, so cleaning erases every copy of it. Given
+    ``article_chars``, such texts of at least that length stay as they are, for document deduplication to keep one.
+    """
     has_content = (F.col("lines_removed") == 0) | (F.btrim("text", F.lit(" \t\r\n")) != "")
-    return cleaned.where(has_content).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    is_article = F.lit(False) if article_chars is None else F.length("row.text") >= article_chars
+    text = F.when(has_content, F.col("text")).otherwise(F.col("row.text"))
+    staying = _cleaned(docs, site, min_sites).where(has_content | is_article)
+    return staying.select(F.col("row").withField("text", text).alias("row")).select("row.*")
