@@ -20,6 +20,9 @@ from deskscope.llm.tables import read_corpus_table
 from deskscope.session import new_shared_subfolder
 from deskscope.sources.files import Files
 
+# From this length on, a text that many sources carry whole is taken for an article and not for a banner.
+ARTICLE_CHARS = 200
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep the texts that are clearly in one of them.
@@ -33,9 +36,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources share, and bring ``n_chars`` up to date.
 
-    A document goes only if that leaves it blank. Null is one source, and null texts and repeated rows stay.
+    A document that this would leave blank goes if it is short. Otherwise it is a syndicated article and stays whole,
+    so that the next stage keeps one copy of it. Null is one source, and null texts and repeated rows stay.
     """
-    return without_boilerplate(docs, F.col("source")).withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = without_boilerplate(docs, F.col("source"), article_chars=ARTICLE_CHARS)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
