@@ -54,6 +54,14 @@ def test_each_stage_removes_only_what_is_planted_for_it(spark, corpus_dir):
     assert copies.keys() == texts.keys() and set(copies.values()) <= {1, 2} and copies[None] == 2
 
 
+def test_one_copy_of_an_article_that_every_source_carries_survives(spark, corpus_dir):
+    carried = [(doc_id, ARTICLE if doc_id < 12 else BANNER) for doc_id in range(24)]
+    docs = table(spark, [{"doc_id": doc_id, "source": f"site{doc_id % 12}", "text": text} for doc_id, text in carried])
+    corpus_pipeline.remove_boilerplate(spark, docs, corpus_dir).write.parquet(f"{corpus_dir}/cleaned")
+    kept = corpus_pipeline.remove_near_duplicates(spark, spark.read.parquet(f"{corpus_dir}/cleaned"), corpus_dir)
+    assert rows(kept.select("doc_id", "text")) == [{"doc_id": 0, "text": ARTICLE}]
+
+
 def test_an_empty_corpus_runs_through(spark, corpus_dir):
     table(spark, []).write.parquet(f"{corpus_dir}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, corpus_dir)) == []
