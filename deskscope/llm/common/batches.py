@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -11,7 +13,28 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
+
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing_memory(task: Task) -> Task:
+    """Make a task hand its freed memory back to the system when it ends.
+
+    Spark keeps Python workers between tasks, and their allocators would hold on to the most that any task needed.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        _release_memory()
+
+    return run
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
@@ -29,8 +52,9 @@ def per_text(compute: Callable[[pa.Array], pa.Array], text: Column, result_type:
     """A column of what ``compute`` gives for each text. It is called once per chunk and never sees a null."""
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from map(compute, text_chunks(texts))
+        for chunks in map(text_chunks, batches):
+            yield from map(compute, chunks)
+            _release_memory()
 
     return F.arrow_udf(over_chunks, result_type)(text.cast("string"))
 

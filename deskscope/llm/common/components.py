@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskscope.llm.common.batches import releasing_memory
 from deskscope.operators.core.joins import join_on_groups
 from deskscope.session import checkpointed
 
@@ -59,7 +60,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
     while True:
-        links = checkpointed(links.repartition("node").mapInArrow(_contract, LINKS))
+        links = checkpointed(links.repartition("node").mapInArrow(releasing_memory(_contract), LINKS))
         if _are_stars(links):
             return links.toDF("node", "component_id")
         links = _to_grandparents(links)

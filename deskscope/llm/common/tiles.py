@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskscope.llm.common.batches import numpy_of
+from deskscope.llm.common.batches import numpy_of, releasing_memory
 from deskscope.session import shuffle_partitions
 
 RESULT_BATCH_ROWS = 10_000
@@ -66,4 +66,4 @@ def map_tiles(
 
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
     opens_tile = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) == 1
-    return dealt.withColumn(_OPENS_TILE, opens_tile).mapInArrow(over_tiles, schema)
+    return dealt.withColumn(_OPENS_TILE, opens_tile).mapInArrow(releasing_memory(over_tiles), schema)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskscope.llm.common.batches import joined_bytes, numpy_of, per_text, text_chunks
+from deskscope.llm.common.batches import joined_bytes, numpy_of, per_text, releasing_memory, text_chunks
 from deskscope.operators.core.joins import attach
 from deskscope.session import checkpointed
 
@@ -165,7 +165,7 @@ def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 1_000
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}, not {order}.")
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    counted = labelled.mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")
+    counted = labelled.mapInArrow(releasing_memory(partial(_count_grams, order)), "lang string, gram long, count long")
     longest = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     suffixes = F.array(*[F.col("gram").bitwiseAND(_gram_mask(length)) for length in range(order + 1)])
     nodes = (

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskscope.llm.common.batches import matrix_of, numpy_of, per_text, text_chunks
+from deskscope.llm.common.batches import matrix_of, numpy_of, per_text, releasing_memory, text_chunks
 from deskscope.llm.common.components import LINKS, connected_components, stars, with_component
 from deskscope.llm.common.rows import sieve
 from deskscope.llm.common.tiles import map_tiles, tiled
@@ -147,7 +147,7 @@ def _descents(distinct: DataFrame, forest: Forest) -> DataFrame:
     trees = keys.repartitionByRange(*order).sortWithinPartitions(*order)
     closest = F.min(F.when(F.col("depth") > 0, F.struct(-F.col("depth"), "neighbour")))["neighbour"]
     return checkpointed(
-        trees.mapInArrow(partial(_descend, forest), _ENTRIES)
+        trees.mapInArrow(releasing_memory(partial(_descend, forest)), _ENTRIES)
         .groupBy("doc_id", "weight")
         .agg(closest.alias("neighbour"), F.collect_list(F.struct("tree", "region")).alias("regions"))
     )
