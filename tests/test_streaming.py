@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from deskscope.plans.definitions import sql_definition
 from deskscope.plans.streams import jobs
-from deskscope.sources.store import Store
+from deskscope.session import shuffle_partitions
+from deskscope.sources.store import Store, Version
 from deskscope.sources.tables import stream_table
 from deskscope.streaming import sinks
 from deskscope.streaming.metric_log import REJECTED_ENTRIES, read_entries
 from deskscope.streaming.tickets import LIVE_DAILY_METRICS, SLA_ALERTS, recent_sla_alerts
 from tests.awkward_tables import awkward_rows
-from tests.support import add_table_file, assert_same_rows, query_tables, rows, stored_rows
+from tests.support import add_table_file, assert_same_rows, plan_of, query_tables, rows, stored_rows
 
 
 def _in_two_parts(table: str) -> list[list[dict]]:
@@ -60,6 +61,24 @@ def test_a_batch_rewrites_only_its_days_and_parts_in_use_outlive_their_version(s
     assert_same_rows(rows(LIVE_DAILY_METRICS.finish(version.read("totals"))), expected)
 
 
+def test_days_are_finished_in_parallel_and_stored_in_few_files(spark, tmp_path, monkeypatch):
+    days, plans, write = range(1, 21), {}, Version.write
+
+    def note_plan_and_write(version, table, frame, *arguments) -> None:
+        plans[table] = plan_of(frame)
+        write(version, table, frame, *arguments)
+
+    monkeypatch.setattr(Version, "write", note_plan_and_write)
+    times = [dict.fromkeys(("created_at", "loaded_at"), datetime(2024, 5, day)) for day in days]
+    landed = [{**time, "ticket_id": number, "resolution_minutes": number} for time in times for number in range(50)]
+    data_dir = add_table_file(tmp_path, "raw_tickets", landed)
+    metrics = jobs.stream_daily_metrics(spark, data_dir, str(tmp_path / "output"))
+    assert_same_rows(rows(metrics), query_tables(data_dir, sql_definition("stream_daily_metrics")))
+    assert "Coalesce" not in plans[LIVE_DAILY_METRICS.name]
+    files = list(tmp_path.glob("output/*/*/totals/part=*/*.parquet"))
+    assert len(days) <= len(files) < len(days) + shuffle_partitions(spark)
+
+
 def test_a_running_stream_raises_and_withdraws_alerts(spark, tmp_path):
     time, store = datetime(2024, 5, 1, 12), Store(spark, tmp_path / "output")
 
