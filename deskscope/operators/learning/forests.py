@@ -15,7 +15,6 @@ from enum import Enum, auto
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +33,9 @@ from deskscope.operators.learning.features import (
     learn_bins,
     with_enough_rows,
 )
+from deskscope.operators.learning.voting import Trees
 from deskscope.session import checkpointed
+from deskscope.sources.files import scratch_folder
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -46,6 +47,9 @@ MAX_ROW_SHARE = 1e-4
 # Every task reports statistics for every node of the forest, which doesn't pay for fewer rows than this.
 ROWS_PER_TASK = 10_000
 
+# The forest's place in a model's pipeline, after the stages that bin the numbers and assemble the codes.
+FOREST_STAGE = 2
+
 
 class Target(Enum):
     """The kinds of thing that a model predicts."""
@@ -84,10 +88,11 @@ class ModelSpec:
 
 @dataclass(frozen=True)
 class TicketModel:
-    """A fitted model: its categories' codes, and the pipeline that bins the numbers and applies the forest."""
+    """A fitted model: its categories' codes, the pipeline of number bins and forest, and that forest's trees."""
 
     vocabulary: Vocabulary
     pipeline: PipelineModel
+    trees: Trees
 
 
 _CALENDAR = ["is_weekend", "is_business_hours"]
@@ -210,24 +215,40 @@ def train(examples: DataFrame, spec: ModelSpec, number_bins: Mapping[str, str])
     bagged = _rows_for_bagging(coded, merged_rows, sum(class_sizes.values()))
     assembler = VectorAssembler(inputCols=spec.codes, outputCol="features")
     rows = checkpointed(assembler.transform(with_enough_rows(bagged, "weight", merged_rows, levels)).drop(*spec.codes))
-    return TicketModel(vocabulary, PipelineModel([binner, assembler, *_fit_forest(rows, spec, class_sizes, levels)]))
+    stages = [binner, assembler, *_fit_forest(rows, spec, class_sizes, levels)]
+    # MLlib hands out a forest's nodes only by saving them.
+    with scratch_folder(examples.sparkSession) as folder:
+        stages[FOREST_STAGE].save(folder)
+        return TicketModel(vocabulary, PipelineModel(stages), Trees.read(examples.sparkSession, folder))
 
 
-def _outputs(spec: ModelSpec) -> list[Column]:
+def _outputs(codes: Column, spec: ModelSpec, model: TicketModel) -> list[Column]:
     if spec.target is Target.RATING:
-        values = [clip("prediction", 1.0, 5.0)]
+        values = [clip(model.trees.mean(codes), 1.0, 5.0)]
     elif spec.target is Target.BREACH:
-        probability = vector_to_array(F.col("probability"))[1]
+        votes = model.trees.class_votes(codes)
+        probability = votes[1] / (votes[0] + votes[1])
         values = [probability, probability > 0.5]
     else:
-        values = [F.col("predicted_class")]
+        votes, names = model.trees.class_votes(codes), F.lit(model.pipeline.stages[-1].getLabels())
+        values = [F.element_at(names, F.array_position(votes, F.array_max(votes)).cast("int"))]
     return named(dict(zip(spec.outputs, values)))
 
 
+def predict_all(tickets: DataFrame, specs: Sequence[ModelSpec], models: Mapping[str, TicketModel]) -> DataFrame:
+    """Add the ``outputs`` of several models, given by name, to clean tickets. A task needs one Python worker for all."""
+    coded, outputs = tickets, []
+    for spec in specs:
+        model, codes = models[spec.name], f"_{spec.name}_codes"
+        binned = model.pipeline.stages[0].transform(model.vocabulary.encode(coded, spec.categories))
+        coded = binned.select(*coded.columns, F.array(*[F.col(name).cast("int") for name in spec.codes]).alias(codes))
+        outputs += _outputs(F.col(codes), spec, model)
+    return coded.select(*tickets.columns, *outputs)
+
+
 def predict(tickets: DataFrame, spec: ModelSpec, model: TicketModel) -> DataFrame:
     """Add the model's ``outputs`` to clean tickets."""
-    scored = model.pipeline.transform(model.vocabulary.encode(tickets, spec.categories))
-    return scored.select(*tickets.columns, *_outputs(spec))
+    return predict_all(tickets, [spec], {spec.name: model})
 
 
 def without_predictions(tickets: DataFrame, spec: ModelSpec) -> DataFrame:

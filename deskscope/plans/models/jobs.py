@@ -41,8 +41,7 @@ def _train_one(spark: SparkSession, data_dir: str, output_dir: str | None, spec:
         predictions = forests.without_predictions(examples, spec)
     else:
         model = forests.train(examples, spec, forests.learn_number_bins(examples, [spec]))
-        # Sorted tickets take similar paths through the trees, which keeps these in the processor's cache.
-        predictions = checkpointed(forests.predict(examples.sortWithinPartitions(*spec.features), spec, model))
+        predictions = checkpointed(forests.predict(examples, spec, model))
         saved.save_model(Store(spark, output_dir), spec, model, predictions)
     return predictions.select("ticket_id", shown, spec.label, "is_test", *spec.outputs)
 
@@ -77,6 +76,4 @@ def score_open_tickets(spark: SparkSession, data_dir: str, output_dir: str | Non
     shown = ["ticket_id", "ticket_created_at", "status"]
     features = sorted({name for spec in TICKET_MODELS for name in spec.features})
     backlog = tickets.where(F.col("status").isin(OPEN_STATUSES)).select(*shown, *features)
-    for spec in TICKET_MODELS:
-        backlog = forests.predict(backlog, spec, models[spec.name])
-    return backlog.drop(*features)
+    return forests.predict_all(backlog, TICKET_MODELS, models).drop(*features)

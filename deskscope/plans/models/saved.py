@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from deskscope.operators.learning import evaluation, forests
 from deskscope.operators.learning.features import Vocabulary
-from deskscope.operators.learning.forests import TICKET_MODELS, ModelSpec, TicketModel
+from deskscope.operators.learning.forests import FOREST_STAGE, TICKET_MODELS, ModelSpec, TicketModel
+from deskscope.operators.learning.voting import Trees
 from deskscope.plans.etl.processed import CLEAN_TABLE, PROCESSED
 from deskscope.session import checkpointed, concurrently, spread_out
+from deskscope.sources.files import Files
 from deskscope.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -67,7 +69,14 @@ def train_from_published(store: Store, specs: Sequence[ModelSpec] = TICKET_MODEL
 def load_model(store: Store, spec: ModelSpec) -> TicketModel:
     """The current saved version of a model."""
     version = store.current(spec.name)
-    return TicketModel(Vocabulary(version.read(_CODES_TABLE)), PipelineModel.load(version.path(_MODEL_FOLDER)))
+    folder = version.path(_MODEL_FOLDER)
+    [forest] = [name for name in Files(store.spark).children(f"{folder}/stages") if name.startswith(f"{FOREST_STAGE}_")]
+    parts = {
+        "vocabulary": partial(Vocabulary, version.read(_CODES_TABLE)),
+        "pipeline": partial(PipelineModel.load, folder),
+        "trees": partial(Trees.read, store.spark, f"{folder}/stages/{forest}"),
+    }
+    return TicketModel(**concurrently(store.spark, parts))
 
 
 def load_scores(store: Store, spec: ModelSpec) -> evaluation.Scores:

@@ -7,9 +7,19 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
+from deskscope.functions.numeric import clip
 from deskscope.operators.learning import forests
-from deskscope.operators.learning.forests import CSAT_MODEL, PRIORITY_MODEL, ROUTING_MODEL, SLA_MODEL, TICKET_MODELS
+from deskscope.operators.learning.forests import (
+    CSAT_MODEL,
+    PRIORITY_MODEL,
+    ROUTING_MODEL,
+    SLA_MODEL,
+    TICKET_MODELS,
+    Target,
+)
 from deskscope.operators.tickets.cleaning import PRIORITIES
 from deskscope.plans.definitions import sql_definition
 from deskscope.plans.etl.jobs import etl_publish_tables
@@ -112,6 +122,26 @@ def test_the_backlog_is_scored_in_one_pass_over_the_export(spark, awkward_dir, s
     assert plan.count("helpdesk_tickets") == 1 and not re.findall(r"\bExchange|ExistingRDD", plan)
 
 
+def test_all_models_score_the_backlog_in_one_step_over_batches(spark, awkward_dir, store, report):
+    plan = plan_of(jobs.score_open_tickets(spark, awkward_dir, store.root))
+    assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1 and plan.count("leaf_sums(") == len(TICKET_MODELS)
+    assert "UDF(" not in plan
+
+
+@pytest.mark.parametrize("spec", TICKET_MODELS, ids=lambda spec: spec.name)
+def test_predictions_equal_those_of_the_saved_pipeline_to_the_last_bit(spark, filled_dir, store, report, spec):
+    model = load_model(store, spec)
+    predicted = forests.predict(read_clean_tickets(spark, filled_dir), spec, model)
+    both = model.pipeline.transform(model.vocabulary.encode(predicted, spec.categories))
+    of_pipeline = {
+        Target.CLASS: F.col("predicted_class"),
+        Target.RATING: clip("prediction", 1.0, 5.0),
+        Target.BREACH: vector_to_array(F.col("probability"))[1],
+    }
+    actual, expected = both.select(spec.outputs[0], of_pipeline[spec.target]).toArrow().to_pydict().values()
+    assert actual and actual == expected
+
+
 def test_every_one_of_two_hundred_sub_issues_is_told_apart(spark, tmp_path, small_forests, monkeypatch, as_if_large):
     monkeypatch.setitem(forests.FOREST, "featureSubsetStrategy", "all")
     tickets = [
