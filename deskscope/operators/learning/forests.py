@@ -34,7 +34,7 @@ from deskscope.operators.learning.features import (
     with_enough_rows,
 )
 from deskscope.operators.learning.voting import Trees
-from deskscope.session import checkpointed
+from deskscope.session import checkpointed, one_reducer_per_core
 from deskscope.sources.files import scratch_folder
 
 SEED = 42
@@ -215,7 +215,8 @@ def train(examples: DataFrame, spec: ModelSpec, number_bins: Mapping[str, str])
     bagged = _rows_for_bagging(coded, merged_rows, sum(class_sizes.values()))
     assembler = VectorAssembler(inputCols=spec.codes, outputCol="features")
     rows = checkpointed(assembler.transform(with_enough_rows(bagged, "weight", merged_rows, levels)).drop(*spec.codes))
-    stages = [binner, assembler, *_fit_forest(rows, spec, class_sizes, levels)]
+    with one_reducer_per_core(examples.sparkSession):
+        stages = [binner, assembler, *_fit_forest(rows, spec, class_sizes, levels)]
     # MLlib hands out a forest's nodes only by saving them.
     with scratch_folder(examples.sparkSession) as folder:
         stages[FOREST_STAGE].save(folder)

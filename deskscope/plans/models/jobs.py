@@ -36,13 +36,13 @@ def train_all_models(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _train_one(spark: SparkSession, data_dir: str, output_dir: str | None, spec: ModelSpec, shown: str) -> DataFrame:
     """Train and save one model, and return its prediction for every ticket next to the feature ``shown``."""
-    examples = saved.stored_examples(read_clean_tickets(spark, data_dir), [spec])
-    if examples.isEmpty():
-        predictions = forests.without_predictions(examples, spec)
-    else:
-        model = forests.train(examples, spec, forests.learn_number_bins(examples, [spec]))
-        predictions = checkpointed(forests.predict(examples, spec, model))
-        saved.save_model(Store(spark, output_dir), spec, model, predictions)
+    with saved.stored_examples(read_clean_tickets(spark, data_dir), [spec]) as examples:
+        if examples.isEmpty():
+            predictions = checkpointed(forests.without_predictions(examples, spec))
+        else:
+            model = forests.train(examples, spec, forests.learn_number_bins(examples, [spec]))
+            predictions = checkpointed(forests.predict(examples, spec, model))
+            saved.save_model(Store(spark, output_dir), spec, model, predictions)
     return predictions.select("ticket_id", shown, spec.label, "is_test", *spec.outputs)
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -15,8 +16,8 @@ from deskscope.operators.learning.features import Vocabulary
 from deskscope.operators.learning.forests import FOREST_STAGE, TICKET_MODELS, ModelSpec, TicketModel
 from deskscope.operators.learning.voting import Trees
 from deskscope.plans.etl.processed import CLEAN_TABLE, PROCESSED
-from deskscope.session import checkpointed, concurrently, spread_out
-from deskscope.sources.files import Files
+from deskscope.session import concurrently, one_reducer_per_core, spread_out
+from deskscope.sources.files import Files, scratch_folder
 from deskscope.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -25,9 +26,16 @@ _MODEL_FOLDER = "model"
 _CODES_TABLE = "category_codes"
 
 
-def stored_examples(tickets: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    """The few columns that the models need, stored once for preparing, training and evaluating."""
-    return checkpointed(spread_out(forests.split_examples(tickets, specs)))
+@contextmanager
+def stored_examples(tickets: DataFrame, specs: Sequence[ModelSpec]) -> Iterator[DataFrame]:
+    """The few columns that the models need, stored for the length of the block.
+
+    Preparing, training and evaluating pass over them many times, and from Parquet each reads only its own columns.
+    """
+    examples = spread_out(forests.split_examples(tickets, specs))
+    with scratch_folder(tickets.sparkSession) as folder:
+        examples.write.parquet(folder)
+        yield tickets.sparkSession.read.schema(examples.schema).parquet(folder)
 
 
 def save_model(
@@ -45,16 +53,16 @@ def save_model(
 
 def train_and_save(tickets: DataFrame, specs: Sequence[ModelSpec], store: Store, built_from: str | None = None) -> None:
     """Fit, evaluate and save the models side by side."""
-    examples = stored_examples(tickets, specs)
-    number_bins = forests.learn_number_bins(examples, specs)
 
-    def build(spec: ModelSpec) -> None:
+    def build(examples: DataFrame, spec: ModelSpec, number_bins: dict[str, str]) -> None:
         model = forests.train(examples, spec, number_bins)
         tested = forests.predict(examples.where("is_test"), spec, model)
         predictions = tested.unionByName(examples.where("NOT is_test"), allowMissingColumns=True)
         save_model(store, spec, model, predictions, built_from)
 
-    concurrently(store.spark, {spec.name: partial(build, spec) for spec in specs})
+    with stored_examples(tickets, specs) as examples, one_reducer_per_core(store.spark):
+        number_bins = forests.learn_number_bins(examples, specs)
+        concurrently(store.spark, {spec.name: partial(build, examples, spec, number_bins) for spec in specs})
 
 
 def train_from_published(store: Store, specs: Sequence[ModelSpec] = TICKET_MODELS) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -165,6 +166,37 @@ def test_saved_models_score_unseen_and_null_values_without_retraining(spark, awk
     assert np.array_equal(scored.predicted_breach, scored.breach_probability > 0.5)
 
 
+def test_a_forest_of_many_tasks_is_summed_up_by_one_task_per_core(spark, tmp_path, small_forests, monkeypatch):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    monkeypatch.setattr(forests, "ROWS_PER_TASK", 10)
+    tickets = [
+        {"ticket_id": number, "sub_issue": f"topic {number % 8}", "priority": PRIORITIES[number % 4]}
+        for number in range(40 * context.defaultParallelism)
+    ]
+    data_dir, fit = add_table_file(tmp_path, "helpdesk_tickets", tickets), forests._fit_forest
+
+    def fit_in_a_group(*arguments):
+        context.setLocalProperty("spark.jobGroup.id", "forest")
+        try:
+            return fit(*arguments)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    monkeypatch.setattr(forests, "_fit_forest", fit_in_a_group)
+    jobs.train_priority_model(spark, data_dir)
+    last_level = tracker.getJobInfo(max(tracker.getJobIdsForGroup("forest")))
+    mappers, reducers = (tracker.getStageInfo(stage).numTasks for stage in sorted(last_level.stageIds))
+    assert mappers > reducers == context.defaultParallelism
+    assert not context.getConf().contains("spark.default.parallelism")
+
+
+def test_training_leaves_no_working_files_behind(spark, awkward_dir, tmp_path, small_forests):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/deskscope-*"))
+    assert rows(jobs.train_sla_model(spark, awkward_dir, str(tmp_path)))
+    assert set(shared.glob("*/deskscope-*")) == before
+
+
 def test_the_forest_does_not_depend_on_how_rows_are_stored(spark, awkward_dir, tmp_path, small_forests):
     tickets = awkward_rows("helpdesk_tickets")[::-1]
     for part in (tickets[:100], tickets[100:]):
