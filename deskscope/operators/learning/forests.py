@@ -237,7 +237,7 @@ def _outputs(codes: Column, spec: ModelSpec, model: TicketModel) -> list[Column]
 
 
 def predict_all(tickets: DataFrame, specs: Sequence[ModelSpec], models: Mapping[str, TicketModel]) -> DataFrame:
-    """Add the ``outputs`` of several models, given by name, to clean tickets. A task needs one Python worker for all."""
+    """Add the ``outputs`` of several models, given by name, to clean tickets. They share one Python worker."""
     coded, outputs = tickets, []
     for spec in specs:
         model, codes = models[spec.name], f"_{spec.name}_codes"

@@ -101,6 +101,22 @@ def test_only_scattered_rows_are_shuffled_into_their_partitions(spark, tmp_path,
     assert {len(list(folder.glob("part-*"))) for folder in Path(version.path("days")).glob("day=*")} == {files_per_day}
 
 
+def test_rows_that_start_scattered_are_read_only_once(spark, tmp_path):
+    tasks, rows_read = 4 * spark.sparkContext.defaultParallelism, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    scattered = spark.range(10_000 * tasks, numPartitions=tasks).mapInArrow(counted, "id long")
+    with Store(spark, tmp_path).publishing("days") as version:
+        version.write("days", scattered.withColumn("day", F.col("id") % 12), partition_by=["day"])
+    assert version.read("days").count() == 10_000 * tasks
+    assert 10_000 * tasks <= rows_read.value <= 10_000 * (tasks + 1)
+    assert len(list(Path(version.path("days")).glob("day=*/part-*"))) == 12
+
+
 def test_checkpoints_and_unnamed_outputs_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))
