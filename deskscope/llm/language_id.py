Score common byte sequences once in document_languages

Symptom: document_languages took 305 CPU seconds a GB on 0.51 GB of documents, 250 of them in Python.
Evidence: Scoring was 123 of 154 task seconds. Every megabyte of text searched each language's tree again for mostly the same byte sequences, and in unsorted order.
Fix: Training works out the bits of the commonest sequences once, in a table of fixed size. Scoring finds a chunk's distinct sequences with pandas and takes only the rare ones to the trees, in ascending order. Code lengths stay equal to the last bit.
Effect: at 0.6 GB of input CPU 613 -> 397 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3615 -> 1976 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 62 -> 27 s, peak JVM execution memory of a task 92 -> 92 MB; with hot keys, at 0.6 GB of input CPU 271 -> 260 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -14,6 +14,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,9 @@ from deskscope.session import checkpointed
 UNDETERMINED = "und"
 MAX_ORDER = 6
 
+# A model keeps this many code lengths ready, over all its languages.
+READY_CODE_LENGTHS = 1 << 19
+
 # UTF-8 never uses this byte, so it can stand for what comes before a text.
 _PADDING = 0xFF
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
@@ -93,21 +97,38 @@ def gram_bits(tree: list[Level], grams: np.ndarray) -> np.ndarray:
     return bits
 
 
+def _distinct_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different grams of the texts, each byte's place among them, and where each text's bytes start."""
+    grams, starts = _grams(texts, order)
+    # Without a hint, pandas starts with room for as many different grams as there are bytes.
+    places, distinct = pd.factorize(grams, size_hint=1 << 17)
+    return distinct, places, starts
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A frozen context tree for each language, in the order of their names."""
+    """A frozen context tree for each language, in the order of their names.
+
+    The ``common`` grams turn up in chunk after chunk, so their bits in each language are worked out only once.
+    """
 
     order: int
     trees: dict[str, list[Level]]
+    common: np.ndarray
+    common_bits: dict[str, np.ndarray]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (rows) in each language (columns)."""
-        grams, starts = _grams(texts, self.order)
-        coded = pa.array(grams).dictionary_encode()
-        distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        return np.column_stack(
-            [np.add.reduceat(gram_bits(tree, distinct)[places], starts) for tree in self.trees.values()]
-        )
+        distinct, places, starts = _distinct_grams(texts, self.order)
+        # Binary searches are much cheaper for ascending values.
+        ascending = np.argsort(distinct)
+        is_common, entries = _find(self.common, distinct[ascending])
+        common, rare = ascending[is_common], ascending[~is_common]
+        bits, lengths = np.empty(len(distinct)), []
+        for name, tree in self.trees.items():
+            bits[common], bits[rare] = self.common_bits[name][entries], gram_bits(tree, distinct[rare])
+            lengths.append(np.add.reduceat(bits[places], starts))
+        return np.column_stack(lengths)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         bits = self.code_lengths(texts)
@@ -155,6 +176,13 @@ def _commonest(nodes: DataFrame, max_nodes: int) -> DataFrame:
     return attach(nodes, cuts, ["lang"], ["gram"]).where(F.col("count") >= F.col("least")).drop("least")
 
 
+def _common_grams(nodes: pa.Table, order: int, count: int) -> np.ndarray:
+    """The ``count`` commonest grams of full length over all languages, in ascending order."""
+    longest = nodes.select(["gram", "count"]).filter(pc.equal(nodes["length"], order))
+    grams, places = np.unique(longest["gram"].to_numpy(), return_inverse=True)
+    return np.sort(grams[np.argsort(-np.bincount(places, longest["count"].to_numpy()))[:count]])
+
+
 def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from the whole ``text`` of all rows that have one and a ``lang``.
 
@@ -176,7 +204,8 @@ def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 1_000
     kept = _commonest(checkpointed(nodes), max_nodes).toArrow()
     languages = sorted(kept["lang"].unique().to_pylist())
     trees = {name: _context_tree(kept.filter(pc.equal(kept["lang"], name)), order) for name in languages}
-    return LanguageModel(order, trees)
+    common = _common_grams(kept, order, READY_CODE_LENGTHS // max(len(trees), 1))
+    return LanguageModel(order, trees, common, {name: gram_bits(tree, common) for name, tree in trees.items()})
 
 
 def keep_identified(

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from deskscope.llm import jobs
+from deskscope.llm import jobs, language_id
 from deskscope.llm.language_id import gram_bits, keep_identified, train_language_model
 from tests.llm.corpus import SYLLABLES, documents, prose, table
 from tests.support import keyed, rows, table_rows
@@ -66,6 +66,31 @@ def test_code_lengths_are_those_of_a_textbook_coder(model):
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
+def test_only_rare_grams_are_looked_up_in_the_trees(model, monkeypatch):
+    looked_up = []
+
+    def noting(tree, grams):
+        looked_up.append(grams[grams & 0xFF != 0xFF].tolist())
+        return gram_bits(tree, grams)
+
+    monkeypatch.setattr(language_id, "gram_bits", noting)
+    model.code_lengths(pa.array([*[row["text"] for row in TRAINING], "Это"]))
+    assert [len(grams) for grams in looked_up] == [len("Это".encode())] * len(SYLLABLES)
+    assert all(grams == sorted(grams) for grams in looked_up)
+
+
+@pytest.mark.parametrize(("order", "ready"), [(ORDER, 0), (ORDER, 600), (0, 20), (language_id.MAX_ORDER, 10**6)])
+def test_ready_code_lengths_are_bounded_and_change_no_bit(spark, monkeypatch, order, ready):
+    monkeypatch.setattr(language_id, "READY_CODE_LENGTHS", ready)
+    unusable = [{"lang": None, "text": "zzz"}, {"lang": "en", "text": None}, {"lang": "en", "text": ""}]
+    trained = train_language_model(table(spark, TRAINING + TRAINING[:3] + unusable), order)
+    texts = pa.array(["", *[prose(Random(96), 200, "fr")] * 2, "unseen 日本語 \0 thing", ""])
+    grams, starts = language_id._grams(texts, order)
+    byte_by_byte = [np.add.reduceat(gram_bits(tree, grams), starts).tolist() for tree in trained.trees.values()]
+    assert trained.code_lengths(texts).T.tolist() == byte_by_byte
+    assert sum(map(len, trained.common_bits.values())) <= ready
+
+
 def test_a_bounded_model_is_still_a_code_and_still_tells_languages_apart(spark, as_if_large):
     small = train_language_model(table(spark, TRAINING), ORDER, max_nodes=450)
     assert 300 < sum(len(level.grams) for tree in small.trees.values() for level in tree) <= 450
